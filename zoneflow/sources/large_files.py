@@ -1,0 +1,104 @@
+"""Landing files that are too large for one task.
+
+Spark's text reader cuts such a file into *pieces* at a separator, a split per task. A piece cannot
+tell whether its separator was inside quotes, but a running count of the quotes before it can. Pieces
+are then stitched back into records, so no task ever holds more than a split or a record.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from zoneflow.functions import csv_text, json_text
+from zoneflow.functions.values import evaluated_once
+from zoneflow.operators.joins import look_up
+from zoneflow.operators.running import running_total
+from zoneflow.scratch import checkpoint
+from zoneflow.sources.paths import escape_glob
+
+# Only broken quoting makes a record this long. It is reported as unreadable instead of being built.
+MAX_RECORD_BYTES = 64 << 20
+
+_SEPARATORS = {"csv": "\n", "json": "}", "txt": None}
+
+
+def split_large_files(
+    spark: SparkSession, locations: Sequence[str], file_format: str, path_of: Callable[[Column], Column]
+) -> DataFrame:
+    """Rows of ``(path, header, position, text)``; a null text marks what could not be read."""
+    pieces = spark.read.text(list(map(escape_glob, locations)), lineSep=_SEPARATORS[file_format]).select(
+        path_of(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("text"),
+        F.lit(None).cast("array<string>").alias("header"),
+    )
+    stitch = {"csv": _csv_records, "json": _json_records, "txt": lambda lines: lines}[file_format]
+    text = F.when(F.is_valid_utf8("text"), F.col("text"))
+    return stitch(pieces).select("path", "header", "position", text.alias("text"))
+
+
+def _csv_records(lines: DataFrame) -> DataFrame:
+    counted = _running(lines, "quotes", _count(F.col("text"), '"'))
+    records = checkpoint(
+        _stitched(counted, closes=F.col("quotes") % 2 == 0, separator="\n")
+        .withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+        .filter(F.col("text").isNull() | (F.col("text") != ""))
+    )
+    headers = records.groupBy("path").agg(
+        F.min("position").alias("header_position"), csv_text.fields(F.min_by("text", "position")).alias("header")
+    )
+    return look_up(records, headers, "path").filter(F.col("position") > F.col("header_position"))
+
+
+def _json_records(pieces: DataFrame) -> DataFrame:
+    unescaped = F.regexp_replace("text", r"\\.", "")
+    quoted = _running(pieces, "quotes", _count(unescaped, '"'))
+    ends_outside = F.col("quotes") % 2 == 0
+    starts_inside = (F.col("quotes") - _count(unescaped, '"')) % 2 == 1
+    structure = F.regexp_replace(F.concat(F.when(starts_inside, '"').otherwise(""), unescaped), '"[^"]*+"?', "")
+    nested = _running(checkpoint(quoted), "depth", _count(structure, "{") - ends_outside.cast("int"))
+    stitched = _stitched(nested, closes=ends_outside & (F.col("depth") == 0), separator="}")
+
+    # What is stitched is "[{...", then ",{..." for each further object, and finally "]".
+    text, first = F.col("text"), F.col("position") == 0
+    opener = F.when(first, r"\A\s*\[").otherwise(r"\A\s*,")
+    as_array = F.concat(F.regexp_replace(text, opener, F.lit("[")), F.lit("}]"))
+    objects = F.when(F.rlike(text, opener), json_text.split_objects(as_array))
+    is_end = F.rlike(text, F.when(first, r"\A\s*\[\s*\]\s*\z").otherwise(r"\A\s*\]\s*\z"))
+    parsed = checkpoint(
+        stitched.select("path", "position", is_end.alias("is_end"), evaluated_once(objects).alias("objects"))
+        .withColumn("text", F.get("objects", 0))
+        .drop("objects")
+    )
+    complete = F.max_by("is_end", "position") & (F.count("text") == F.count("*") - 1)
+    files = parsed.groupBy("path").agg(F.coalesce(complete, F.lit(False)).alias("complete"))
+    kept = F.when(F.col("complete"), text.isNotNull()).otherwise(first)
+    return (
+        look_up(parsed, files, "path")
+        .filter(kept)
+        .withColumns({"text": F.when(F.col("complete"), text), "header": F.lit(None).cast("array<string>")})
+    )
+
+
+def _stitched(pieces: DataFrame, closes: Column, separator: str) -> DataFrame:
+    """Join each run of pieces, up to one that ``closes`` a record, into ``(path, position, text)``."""
+    marked = checkpoint(pieces.select("path", "block", "position", "text", closes.cast("int").alias("closes")))
+    numbered = _running(marked, "closed", F.col("closes")).withColumn("record", F.col("closed") - F.col("closes"))
+    fits = F.sum(F.octet_length("text") + 1).over(Window.partitionBy("path", "record")) <= MAX_RECORD_BYTES
+    parts = F.sort_array(F.collect_list("part"))["text"]
+    return (
+        numbered.withColumn("part", F.when(fits, F.struct("block", "position", "text")))
+        .groupBy("path", "record")
+        .agg(F.when(F.count("part") > 0, F.array_join(parts, separator)).alias("text"))
+        .withColumnRenamed("record", "position")
+    )
+
+
+def _running(pieces: DataFrame, name: str, amount: Column) -> DataFrame:
+    return running_total(pieces, name, amount, group=["path"], block=["block"], order="position")
+
+
+def _count(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
