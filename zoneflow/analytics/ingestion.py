@@ -36,9 +36,9 @@ def header_drift(files: DataFrame) -> DataFrame:
 def reconcile(files: DataFrame, raw_transactions: DataFrame) -> DataFrame:
     """Compare how often each transaction id occurs in landing files ``(path, content)`` and in the raw zone."""
     routed = routing.route(files).filter(F.col("topic") == TRANSACTIONS.topic)
-    sent = messages.with_record_id(records.as_messages(records.accepted(records.split_files(routed))), [TRANSACTIONS])
     in_files = (
-        sent.select(present(F.col("record_id")).alias("transaction_id"), "path")
+        records.field_values(records.split_files(routed, spread=True), "transaction_id")
+        .withColumn("transaction_id", present(F.col("transaction_id")))
         .dropna()
         .groupBy("transaction_id")
         .agg(F.count("*").alias("n_in_files"), F.min("path").alias("first_path"))

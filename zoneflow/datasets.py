@@ -46,7 +46,18 @@ POST_TYPES = {
     "mentions": "array<bigint>",
     "timestamp": "string",
 }
-USER_ACTION_COLUMNS = ("log_id", "user_id", "action", "timestamp")
+# The columns that are read from the exports. Leaving out the accounts' password keeps it from every output.
+EXPORT_TYPES = {
+    "user_actions": {"log_id": "string", "user_id": "bigint", "action": "string", "timestamp": "string"},
+    "products": {
+        "id": "bigint",
+        **dict.fromkeys(("title", "price", "description", "category", "image", "rating"), "string"),
+    },
+    "users": {
+        "id": "bigint",
+        **dict.fromkeys(("email", "username", "name", "address", "phone", "customer_unique_id", "__v"), "string"),
+    },
+}
 
 # Stands in for a missing user in the cleansed zone.
 UNKNOWN_USER = -1

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _EITHER_QUOTE = {**_STRICT, "allowSingleQuotes": "true"}
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_APOSTROPHE_BODY = r"(?:[^'\\]++|\\.)*+"
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_APOSTROPHE_BODY = r"[^'\\]*+(?:\\.[^'\\]*+)*+"
 _EXPONENT = r"[eE][+-]?[0-9]++"
 # Other integers come through the parser unchanged and need no mark.
 _FRAGILE_NUMBER = rf"(?<![0-9])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:{_EXPONENT})?+|{_EXPONENT})|-0|NaN"
-_SCALAR = rf'"({_STRING_BODY})"?|({_FRAGILE_NUMBER})(?=\s*+[,\]}}])'
+_SCALAR = rf'"({_STRING_BODY})"?|(?=[-0-9N])({_FRAGILE_NUMBER})(?=\s*+[,\]}}])'
 _NAN = "NaN|"
 
 
@@ -62,6 +62,12 @@ def split_objects(document: Column) -> Column:
     return _with_value(_only_value(_marked(document), "array<string>", _STRICT), objects)
 
 
+def parse_string(document: Column) -> Column:
+    """The content of a document that is one complete JSON string, or null for any other text."""
+    listed = _only_value(F.concat(F.lit("["), _marked(document), F.lit("]")), "array<string>", _STRICT)
+    return _with_value(listed, lambda values: F.when(F.size(values) == 1, string(F.get(values, 0))))
+
+
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
     return (

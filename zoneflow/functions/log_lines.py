@@ -13,6 +13,11 @@ USER_ID_PATTERN = r"user_id=([\d.]+)"
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
+def lines(content: Column) -> Column:
+    """The lines of a whole file, blank ones included. A final line end starts no further line."""
+    return F.regexp_extract_all(content, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"), 1)
+
+
 def day_token(line: Column) -> Column:
     """The first word without its opening bracket. It names the line's day folder and is not validated."""
     return F.substr(day_prefix(line), F.lit(2))

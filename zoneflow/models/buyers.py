@@ -28,19 +28,21 @@ def segment(transactions: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     buyers = of_known_users(totals).select(
         "user_id", F.datediff(F.lit(today), "last").alias("recency_days"), "n_transactions", "revenue"
     )
-    if buyers.isEmpty():
+    coordinates = _standardised(buyers, ["recency_days", "n_transactions", "revenue"])
+    if not coordinates:
         return buyers.withColumn("segment", F.lit(0))
 
-    points = buyers.withColumn("point", _standardised(buyers, ["recency_days", "n_transactions", "revenue"]))
+    points = buyers.withColumn("point", F.array(*coordinates))
     model = KMeans(k=k, seed=seed, maxIter=60, tol=0.01).fit(points.select(array_to_vector("point").alias("features")))
     centres = _all_in_use(points, [centre.tolist() for centre in model.clusterCenters()], k)
     return points.withColumn("segment", _nearest(centres)["segment"]).drop("point")
 
 
-def _standardised(rows: DataFrame, names: Sequence[str]) -> Column:
+def _standardised(rows: DataFrame, names: Sequence[str]) -> list[Column]:
+    """The logarithms of the columns, scaled to mean 0 and variance 1. Constant ones are left out."""
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in names]
     spreads = rows.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs)).first()
-    return F.array(*((x - mean) / sd if varies else F.lit(0.0) for x, (mean, sd, varies) in zip(logs, spreads)))
+    return [(x - mean) / deviation for x, (mean, deviation, varies) in zip(logs, spreads) if varies]
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

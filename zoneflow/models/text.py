@@ -1,5 +1,7 @@
 """Structure learned from free text: the themes of posts and the shapes of log lines."""
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
@@ -13,14 +15,19 @@ from zoneflow.scratch import checkpoint
 VOCABULARY_SIZE = 20_000
 TERMS_PER_TOPIC = 6
 
-# Parts of a log line that vary by their nature, and what stands for them. They are applied in this order.
+# Parts of a log line that vary by their nature, and what stands for them, in the order they are applied.
 MASKS = (
     (r'"(?:[^"\\]++|\\.)*+"', '"<text>"'),
-    (r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b", "<uuid>"),
-    (r"\b\d{4}-\d\d-\d\d\b", "<date>"),
-    (r"\b\d\d:\d\d:\d\d\b", "<time>"),
+    (r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}", "<uuid>"),
     (r"\d++(?:\.\d++)?+", "<num>"),
+)
+# These only tidy up, so they are applied once per shape instead of once per line.
+TIDYING = (
+    ("<num>-<num>-<num>", "<date>"),
+    ("<num>:<num>:<num>", "<time>"),
     (r"\s++", " "),
+    (r"( \S++(?: \S++)?)\1{2,}+", "$1 ..."),
+    (r"\A | \z", ""),
 )
 # A word is a parameter if its place holds at least this many different words and it is rare there.
 MIN_VARIANTS = 20
@@ -48,6 +55,10 @@ def post_topics(posts: DataFrame, k: int = 12, language: str = "french", seed: i
 
     is_telling = F.size(F.unwrap_udt("counts")["values"]) > 0
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(vectorizer.transform(tokenised))
+    used = F.unwrap_udt("counts")["indices"]
+    if not vectors.filter(is_telling).agg(F.min(used) < F.max(used)).first()[0]:
+        return tokenised.drop("words").withColumns(unassigned)
+
     model = KMeans(k=k, seed=seed, maxIter=20, tol=0.01, initSteps=3).fit(vectors.filter(is_telling))
     terms = [[vocabulary[i] for i in np.argsort(-centre)[:TERMS_PER_TOPIC]] for centre in model.clusterCenters()]
     topic = F.when(is_telling, F.col("prediction"))
@@ -63,22 +74,22 @@ def log_templates(raw_logs: DataFrame) -> DataFrame:
     content = F.col("content")
     time = log_lines.request_time(content)
     lines = raw_logs.filter(content.isNotNull()).select(
-        _masked(content).alias("template"),
+        _rewritten(content, MASKS).alias("template"),
         F.lit(1).alias("n_lines"),
         log_lines.user_id(content).isNotNull().cast("int").alias("n_with_user"),
         log_lines.response_time(content).isNotNull().cast("int").alias("n_with_response_time"),
         time.alias("first_seen"),
         time.alias("last_seen"),
     )
-    shapes = checkpoint(_per_template(lines).withColumn("shape", F.md5("template")))
+    tidied = _per_template(lines).withColumn("template", _rewritten(F.col("template"), TIDYING))
+    shapes = checkpoint(_per_template(tidied).withColumn("shape", F.md5("template")))
     return _per_template(shapes.drop("template").join(_with_parameters_hidden(shapes), "shape"))
 
 
-def _masked(content: Column) -> Column:
-    for pattern, mask in MASKS:
-        content = F.regexp_replace(content, pattern, mask)
-    # A frame that a trace repeats is shown once.
-    return F.trim(F.regexp_replace(content, r"( \S++(?: \S++)?)\1{2,}+", "$1 ..."))
+def _rewritten(line: Column, rules: Iterable[tuple[str, str]]) -> Column:
+    for pattern, replacement in rules:
+        line = F.regexp_replace(line, pattern, replacement)
+    return line
 
 
 def _per_template(lines: DataFrame) -> DataFrame:

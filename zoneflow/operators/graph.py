@@ -4,21 +4,21 @@ Each step is a join and an aggregate, so a hub's neighbours are never gathered i
 step's result goes to shared storage, so a lost executor costs one step at most.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from zoneflow.operators.joins import look_up
-from zoneflow.scratch import Iterations, checkpoint
+from zoneflow.scratch import Iterations, checkpoint, store
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(node, in_degree, score)`` for distinct edges. A node without outgoing edges shares its score with all."""
-    spark = edges.sparkSession
-    edges = Iterations(spark, "edges").advance(edges)
+    edges = store(edges, "edges")
     ends = edges.select(F.posexplode(F.array("dst", "src")).alias("is_source", "node"))
-    nodes = Iterations(spark, "nodes").advance(
-        ends.groupBy("node").agg(F.sum("is_source").alias("out_degree"), F.sum(1 - F.col("is_source")).alias("in_degree"))
-    )
+    degrees = [F.sum("is_source").alias("out_degree"), F.sum(1 - F.col("is_source")).alias("in_degree")]
+    nodes = store(ends.groupBy("node").agg(*degrees), "nodes")
     n_nodes = max(nodes.count(), 1)
 
     # A score is what flows in along edges plus a base that all nodes share: whatever is left to reach 1.
@@ -56,25 +56,47 @@ def with_component_sizes(members: DataFrame) -> DataFrame:
     return look_up(members, members.groupBy("component").agg(F.count("*").alias("size")), "component")
 
 
-def distances_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
+def distances_from(sources: DataFrame, edges: DataFrame, plain_steps: int = 8) -> DataFrame:
     """``(node, hops, source)`` for every node that can be reached from a ``node`` of ``sources``.
 
-    A breadth-first search from all sources at once. Of equally near sources the least is reported.
+    A breadth-first search from all sources at once; of equally near sources the least is reported.
+    Social graphs are shallow. If ``plain_steps`` are not enough, what remains is mostly chains, and each
+    further step first halves those.
     """
-    spark = edges.sparkSession
-    edges = Iterations(spark, "edges").advance(edges)
-    steps = Iterations(spark, "reached")
-    reached = steps.advance(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"))
-    hops = 0
-    while True:
-        frontier = reached.filter(F.col("hops") == hops).selectExpr("node AS src", "source")
-        hops += 1
-        next_door = edges.join(frontier, "src").groupBy(F.col("dst").alias("node")).agg(F.min("source").alias("source"))
-        found = next_door.join(reached, "node", "left_anti").withColumn("hops", F.lit(hops))
-        farthest = Observation()
-        reached = steps.advance(reached.unionByName(found).observe(farthest, F.max("hops").alias("hops")))
-        if farthest.get["hops"] != hops:
-            return reached
+    edge_steps, node_steps = Iterations(edges.sparkSession, "edges"), Iterations(edges.sparkSession, "reached")
+    edges = edge_steps.advance(edges.withColumn("length", F.lit(1)))
+    reached = sources.distinct().selectExpr("node", "struct(0 AS hops, node AS source) AS route", "true AS improved")
+    reached = node_steps.advance(reached)
+    for step in count(1):
+        # Shortcuts move edges to earlier nodes, which must then offer their routes again.
+        frontier = reached.filter("improved") if step <= plain_steps else reached
+        offers = edges.join(frontier, F.col("src") == F.col("node")).selectExpr(
+            "dst AS node", "struct(route.hops + length AS hops, route.source) AS route", "true AS improved"
+        )
+        known = reached.withColumn("improved", F.lit(False))
+        best = known.union(offers).groupBy("node").agg(F.min(F.struct("route", "improved")).alias("best"))
+        progress = Observation()
+        reached = node_steps.advance(best.select("node", "best.*").observe(progress, F.max("improved").alias("any")))
+        if not progress.get["any"]:
+            return reached.select("node", "route.*")
+        if step == plain_steps:
+            # So far every edge has had length 1, so the nodes reached so far are settled.
+            edges = look_up(edges, reached.selectExpr("node AS dst"), "dst", "left_anti")
+        if step >= plain_steps:
+            edges = edge_steps.advance(_shortcut(edges))
+
+
+def _shortcut(edges: DataFrame) -> DataFrame:
+    """Where a node has only one way in, let its outgoing edges start from where that way starts."""
+    ways_in = edges.groupBy(F.col("dst").alias("via")).agg(
+        F.count("*").alias("n_ways"), F.min("src").alias("start"), F.min("length").alias("lead")
+    )
+    # Lengths only overflow by going around a cycle that nothing leads into.
+    return (
+        look_up(edges.withColumnRenamed("src", "via"), ways_in.filter("n_ways = 1"), "via", "left")
+        .selectExpr("coalesce(start, via) AS src", "dst", "try_add(length, zeroifnull(lead)) AS length")
+        .dropna()
+    )
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 
 from zoneflow.datasets import FEEDS, Feed
 from zoneflow.functions import json_text
-from zoneflow.functions.values import evaluated_once, non_empty
+from zoneflow.functions.values import evaluated_once
 from zoneflow.sources.formats import KEEP_NULLS
 
 POSITION = ("topic", "partition_id", "msg_offset")
 
+_REASON = """
+    CASE WHEN value IS NULL OR value = '' THEN 'no_value'
+         WHEN record IS NULL THEN 'not_an_object'
+         WHEN dt IS NULL THEN 'no_day' END
+"""
 _READERS = {
     "string": json_text.text,
     "bigint": json_text.integer,
@@ -29,7 +34,7 @@ def encode(*columns: Column | str) -> Column:
 def decode_fields(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Replace ``value`` by the named fields of its JSON object. They are null if it holds none."""
     others = [name for name in messages.columns if name != "value"]
-    return _parsed(messages, list(types)).select(*others, *_fields(types))
+    return messages.withColumn("record", _record(*types)).select(*others, *_fields(types))
 
 
 def decode(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -38,21 +43,18 @@ def decode(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     Adds the parsed ``record``, its day ``dt`` and, if it cannot be landed, the ``reason``.
     Messages of other topics are left out.
     """
-    topic = F.col("topic")
-    names = list(dict.fromkeys(name for feed in feeds for name in feed.raw_types))
-    days = [F.when(topic == feed.topic, feed.day(_field(feed.day_field, "string"))) for feed in feeds]
-    reason = (
-        F.when(non_empty(F.col("value")).isNull(), "no_value")
-        .when(F.col("record").isNull(), "not_an_object")
-        .when(F.col("dt").isNull(), "no_day")
+    names = dict.fromkeys(name for feed in feeds for name in feed.raw_types)
+    return (
+        messages.filter(F.col("topic").isin([feed.topic for feed in feeds]))
+        .withColumn("record", _record(*names))
+        .withColumn("dt", _day(*feeds))
+        .withColumn("reason", F.expr(_REASON))
     )
-    subscribed = messages.filter(topic.isin([feed.topic for feed in feeds]))
-    return _parsed(subscribed, names).withColumn("dt", F.coalesce(*days)).withColumn("reason", reason)
 
 
 def landable(decoded: DataFrame, feed: Feed) -> DataFrame:
     """One feed's accepted messages as rows of its raw dataset."""
-    accepted = decoded.filter((F.col("topic") == feed.topic) & F.col("dt").isNotNull())
+    accepted = decoded.filter(F.col("topic") == feed.topic).filter("dt IS NOT NULL")
     return accepted.select("dt", *_fields(feed.raw_types))
 
 
@@ -63,24 +65,54 @@ def feed_records(messages: DataFrame, feed: Feed) -> DataFrame:
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The messages that cannot be landed, unchanged, with their position and the reason."""
-    return decoded.filter(F.col("reason").isNotNull()).select(*POSITION, "reason", "value")
+    return decoded.filter("dt IS NULL").select(*POSITION, "reason", "value")
+
+
+def repaired(quarantined: DataFrame) -> DataFrame:
+    """The quarantined messages that can land once two producer mistakes are undone.
+
+    A value that was encoded twice is decoded once. A record that has another feed's day and id fields
+    and not its own topic's goes to that feed, named in ``resend_to``.
+    """
+    value = F.coalesce(json_text.parse_string(F.col("value")), "value")
+    names = dict.fromkeys(name for feed in FEEDS for name in (feed.id_field, feed.day_field))
+    fitting = [
+        F.when(F.isnotnull(_field(feed.id_field, "string")) & F.isnotnull(_day_in(feed)), feed.topic) for feed in FEEDS
+    ]
+    resend_to = F.coalesce(F.when(_day(*FEEDS).isNotNull(), F.col("topic")), *fitting)
+    return (
+        quarantined.withColumn("value", value)
+        .withColumn("record", _record(*names))
+        .select(*POSITION, "reason", resend_to.alias("resend_to"), "value")
+        .filter("resend_to IS NOT NULL")
+    )
 
 
 def with_record_id(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Add ``record_id``: the text of the field that identifies a record of the message's topic."""
     ids = [F.when(F.col("topic") == feed.topic, _field(feed.id_field, "string")) for feed in feeds]
-    parsed = _parsed(messages, [feed.id_field for feed in feeds])
+    parsed = messages.withColumn("record", _record(*(feed.id_field for feed in feeds)))
     return parsed.select(*messages.columns, F.coalesce(*ids).alias("record_id"))
 
 
-def _parsed(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    return messages.withColumn("record", evaluated_once(json_text.parse_object(F.col("value"), names)))
+def _fields(types: Mapping[str, str]) -> list[Column]:
+    return [_field(name, data_type) for name, data_type in types.items()]
 
 
-def _fields(types: Mapping[str, str]) -> list[Column]:
-    return [_field(name, data_type).alias(name) for name, data_type in types.items()]
+@cache
+def _record(*names: str) -> Column:
+    return evaluated_once(json_text.parse_object(F.col("value"), names))
 
 
 @cache
 def _field(name: str, data_type: str) -> Column:
-    return _READERS[data_type](json_text.member(F.col("record"), name))
+    return _READERS[data_type](json_text.member(F.col("record"), name)).alias(name)
+
+
+@cache
+def _day(*feeds: Feed) -> Column:
+    return F.coalesce(*(F.when(F.col("topic") == feed.topic, _day_in(feed)) for feed in feeds))
+
+
+def _day_in(feed: Feed) -> Column:
+    return feed.day(_field(feed.day_field, "string"))

@@ -1,62 +1,51 @@
 """From the text of landing files to records.
 
-A *record* row has ``path``, ``format``, ``topic``, ``header`` (the column names of a CSV file),
-``position``, ``text`` and ``reason``. A reason means that the record, or its whole file, is rejected.
+A *record* row has ``path``, ``format``, ``topic``, ``position``, ``text`` and ``reason``, and for CSV also
+``header`` and ``fields``. A reason means that the record, or its whole file, is rejected.
+
+The expressions are large and a stream needs them for every batch, so each is built only once.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions import csv_text, json_text, log_lines
+from zoneflow.functions.values import evaluated_once
 from zoneflow.operators.messages import decode_fields, encode
 
-RECORD_COLUMNS = ("path", "format", "topic", "header", "position", "text", "reason")
-
 REJECTS_TOPIC = "landing_rejects"
 REJECT_TYPES = {"path": "string", "position": "bigint", "text": "string", "reason": "string"}
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Cut routed files ``(path, format, topic, content)`` into records, without a shuffle."""
-    content, file_format = F.col("content"), F.col("format")
-    lines = F.regexp_extract_all(content, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"), 1)
-    pieces = (
-        F.when(file_format == "csv", csv_text.records(content))
-        .when(file_format == "json", json_text.split_objects(content))
-        .otherwise(lines)
-    )
-    # An unreadable file is left with a single null piece, which reports it.
-    pieces = F.coalesce(F.when(F.is_valid_utf8(content), pieces), F.array(F.lit(None).cast("string")))
-    split = files.withColumn("header", F.when(file_format == "csv", csv_text.header(content))).select(
-        "path", "format", "topic", "header", F.posexplode(pieces).alias("position", "text")
-    )
-    is_header = (file_format == "csv") & (F.col("position") == 0) & F.col("text").isNotNull()
-    return with_reason(split.filter(~is_header))
+def split_files(files: DataFrame, spread: bool = False) -> DataFrame:
+    """Cut routed files ``(path, format, topic, content)`` into records.
+
+    This needs no shuffle. Ask for one with ``spread`` if a single file may hold much of the data.
+    """
+    split = files.withColumn("header", _header()).select("path", "format", "topic", "header", _pieces())
+    pieces = split.filter("format <> 'csv' OR position > 0 OR text IS NULL")
+    return with_reason(pieces.hint("rebalance") if spread else pieces)
 
 
 def with_reason(pieces: DataFrame) -> DataFrame:
     """Turn pieces of files into records by rejecting the null ones and overlong CSV rows."""
-    too_long = (F.col("format") == "csv") & (F.size(csv_text.fields(F.col("text"))) > F.size("header"))
-    reason = F.when(F.col("text").isNull(), "unreadable").when(too_long, "too_many_fields")
-    return pieces.withColumns({"position": F.col("position").cast("bigint"), "reason": reason}).select(
-        *RECORD_COLUMNS
-    )
-
-
-def file_problems(files: DataFrame, reason: str) -> DataFrame:
-    """One rejected record for each ``path`` that is not read at all."""
-    absent = {"format": "string", "topic": "string", "header": "array<string>", "text": "string"}
-    return (
-        files.select("path", F.lit(0).cast("bigint").alias("position"), F.lit(reason).alias("reason"))
-        .withColumns({name: F.lit(None).cast(data_type) for name, data_type in absent.items()})
-        .select(*RECORD_COLUMNS)
+    return pieces.withColumn("fields", _fields()).selectExpr(
+        "path",
+        "format",
+        "topic",
+        "header",
+        "bigint(position) AS position",
+        "text",
+        "fields",
+        "CASE WHEN text IS NULL THEN 'unreadable' WHEN size(fields) > size(header) THEN 'too_many_fields' END AS reason",
     )
 
 
 def accepted(records: DataFrame, file_format: str | None = None) -> DataFrame:
-    kept = records.filter(F.isnull("reason"))
+    kept = records.filter("reason IS NULL")
     return kept.filter(F.col("format") == file_format) if file_format else kept
 
 
@@ -65,38 +54,78 @@ def as_messages(records: DataFrame) -> DataFrame:
 
     Rejected records go to a dead-letter topic, so that one pass over the files delivers both kinds.
     """
-    text, file_format, is_rejected = F.col("text"), F.col("format"), F.isnotnull("reason")
-    value = (
-        F.when(is_rejected, encode(*REJECT_TYPES))
-        .when(file_format == "csv", csv_text.as_json(F.col("fields"), F.col("header")))
-        .when(file_format == "txt", encode(*_log_fields(text)))
-        .otherwise(text)
-    )
-    topic = F.when(is_rejected, REJECTS_TOPIC).otherwise(F.col("topic"))
-    return records.withColumn("fields", F.when(file_format == "csv", csv_text.fields(text))).select(
-        topic.alias("topic"), value.alias("value"), "path", "position"
-    )
+    topic = F.expr(f"if(reason IS NULL, topic, '{REJECTS_TOPIC}') AS topic")
+    return records.select(topic, _value(), "path", "position")
+
+
+def file_problems(files: DataFrame, reason: str) -> DataFrame:
+    """One dead-letter message for each ``path`` that is not read at all."""
+    problems = files.selectExpr("path", "0L AS position", "string(NULL) AS text").withColumn("reason", F.lit(reason))
+    return problems.select(F.lit(REJECTS_TOPIC).alias("topic"), encode(*REJECT_TYPES).alias("value"), "path", "position")
 
 
 def csv_rows(records: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The accepted CSV records as text columns, bound by the names in each file's own header."""
-    fields, header = F.col("fields"), F.col("header")
-    return (
-        accepted(records, "csv")
-        .withColumn("fields", csv_text.fields(F.col("text")))
-        .select("path", *(csv_text.field_named(fields, header, name).alias(name) for name in columns))
-    )
+    return accepted(records, "csv").select("path", *map(_csv_column, columns))
 
 
 def json_rows(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The accepted JSON records as columns of the given types, bound by name."""
-    return decode_fields(accepted(records, "json").select("path", F.col("text").alias("value")), types)
+    return decode_fields(accepted(records, "json").selectExpr("path", "text AS value"), types)
+
+
+def field_values(records: DataFrame, name: str) -> DataFrame:
+    """``path`` and the text of one field, for the accepted CSV and JSON records."""
+    in_json = json_text.member(json_text.parse_object(F.col("text"), [name]), name)
+    members = accepted(records).withColumn("member", evaluated_once(F.when(F.col("format") == "json", in_json)))
+    return members.select("path", F.coalesce(_csv_column(name), json_text.text(F.col("member"))).alias(name))
 
 
 def log_rows(records: DataFrame) -> DataFrame:
     """The lines of text files as ``(path, date, content)``."""
-    return accepted(records, "txt").select("path", *_log_fields(F.col("text")))
+    return accepted(records, "txt").select("path", *_log_fields())
+
+
+@cache
+def _header() -> Column:
+    return F.when(F.col("format") == "csv", csv_text.header(F.col("content")))
+
+
+@cache
+def _pieces() -> Column:
+    content, file_format = F.col("content"), F.col("format")
+    pieces = (
+        F.when(file_format == "csv", csv_text.records(content))
+        .when(file_format == "json", json_text.split_objects(content))
+        .otherwise(log_lines.lines(content))
+    )
+    # An unreadable file is left with a single null piece, which reports it.
+    readable = F.when(F.is_valid_utf8(content), pieces)
+    return F.posexplode(F.coalesce(readable, F.array(F.lit(None).cast("string")))).alias("position", "text")
+
+
+@cache
+def _fields() -> Column:
+    return evaluated_once(F.when(F.col("format") == "csv", csv_text.fields(F.col("text"))))
+
+
+@cache
+def _value() -> Column:
+    file_format = F.col("format")
+    return (
+        F.when(F.isnotnull("reason"), encode(*REJECT_TYPES))
+        .when(file_format == "csv", csv_text.as_json(F.col("fields"), F.col("header")))
+        .when(file_format == "txt", encode(*_log_fields()))
+        .otherwise(F.col("text"))
+        .alias("value")
+    )
+
+
+@cache
+def _csv_column(name: str) -> Column:
+    return csv_text.field_named(F.col("fields"), F.col("header"), name).alias(name)
 
 
-def _log_fields(line: Column) -> list[Column]:
+def _log_fields() -> list[Column]:
+    line = F.col("text")
     return [log_lines.day_token(line).alias("date"), log_lines.stripped(line).alias("content")]

@@ -1,7 +1,6 @@
 """Which topic a landing file feeds, judged by its path below the landing folder."""
 
-import re
-from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +14,32 @@ ROUTES = (
     ("server_logs", "logs"),
 )
 
-Routes = Sequence[tuple[str, str]]
+Routes = tuple[tuple[str, str], ...]
 
 
 def format_of(path: Column) -> Column:
     """``csv``, ``json`` or ``txt``; null for a file that is not ingested."""
-    extension = F.substring_index(path, ".", -1)
-    return F.when(path.rlike(rf"\.(?:{'|'.join(map(re.escape, FORMATS))})\z"), extension)
+    return F.when(_is_ingested(path), F.substring_index(path, ".", -1))
 
 
 def topic_of(path: Column, routes: Routes = ROUTES) -> Column:
     """The topic of an ingested file; null if no route matches."""
-    matches = [F.when(path.contains(part), topic) for part, topic in routes]
-    return F.when(format_of(path).isNotNull(), F.coalesce(*matches))
+    return F.when(_is_ingested(path), F.coalesce(*(F.when(path.contains(part), topic) for part, topic in routes)))
+
+
+def _is_ingested(path: Column) -> Column:
+    return path.rlike(rf"\.(?:{'|'.join(FORMATS)})\z")
 
 
 def route(files: DataFrame, routes: Routes = ROUTES) -> DataFrame:
     """Add ``format`` and ``topic`` to rows that have a ``path``."""
+    return files.withColumns(_route_columns(routes))
+
+
+@cache
+def _route_columns(routes: Routes) -> dict[str, Column]:
     path = F.col("path")
-    return files.withColumns({"format": format_of(path), "topic": topic_of(path, routes)})
+    return {"format": format_of(path), "topic": topic_of(path, routes)}
 
 
 def routing_plan(files: DataFrame, routes: Routes = ROUTES) -> DataFrame:

@@ -1,6 +1,7 @@
 """Cleansing: rebuilding the cleansed tables from the raw zone."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -55,13 +56,17 @@ def rebuild(raw: RawZone, cleansed: CleansedZone, dataset: str) -> bool:
     return rebuild_from(raw.read(RAW_FEEDS[dataset]), cleansed, dataset)
 
 
-def rebuild_zone(raw: RawZone, cleansed: CleansedZone, datasets: tuple[str, ...] = REPORTED) -> DataFrame:
+def rebuild_zone(raw: RawZone, cleansed: CleansedZone, datasets: Sequence[str] = REPORTED) -> DataFrame:
     """Rebuild several tables side by side. One row each says whether it was written, skipped or failed."""
     spark = raw.path.spark
     outcomes = run_together(spark, [partial(_attempt, raw, cleansed, dataset) for dataset in datasets])
     return small_frame(spark, outcomes, "dataset string, status string, n_raw bigint, n_cleansed bigint, n_days bigint")
 
 
+def failed_datasets(outcomes: DataFrame) -> list[str]:
+    return [outcome.dataset for outcome in outcomes.collect() if outcome.status == "failed"]
+
+
 def _attempt(raw: RawZone, cleansed: CleansedZone, dataset: str) -> Outcome:
     try:
         rows = raw.read(RAW_FEEDS[dataset])

@@ -57,7 +57,6 @@ def run_lake(landing: LandingFolder, lake: Lake) -> list[str]:
     can be run again on a schedule or after a stop at any point.
     """
     publish.publish_changes(landing, lake.topics, lake.manifest)
-    lake.consumer.drain(lake.topics.stream(Consumer.topics))
-    outcomes = cleanse.rebuild_zone(lake.raw, lake.cleansed).collect()
-    failed = [outcome.dataset for outcome in outcomes if outcome.status == "failed"]
+    lake.consumer.follow(lake.topics).awaitTermination()
+    failed = cleanse.failed_datasets(cleanse.rebuild_zone(lake.raw, lake.cleansed))
     return failed + report.export_reports(lake.cleansed, lake.reports)

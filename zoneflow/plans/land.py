@@ -13,6 +13,7 @@ from zoneflow.session import cached, run_together
 from zoneflow.sources.formats import KEEP_NULLS
 from zoneflow.sources.raw_zone import RawZone
 from zoneflow.sources.table import Batch
+from zoneflow.sources.topics import Topics
 
 
 def land(received: DataFrame, raw: RawZone, feeds: Sequence[Feed] = FEEDS, batch: Batch | None = None) -> None:
@@ -40,6 +41,16 @@ def quarantine(decoded: DataFrame, raw: RawZone, batch: Batch | None = None) ->
     raw.quarantine.append(rejected, batch)
 
 
+def resend_repaired(raw: RawZone, topics: Topics) -> None:
+    """Publish the quarantined messages that can be repaired and have not been sent again yet."""
+    raw.repairs.recover()
+    waiting = without_keys(raw.quarantine.read(), raw.repairs.read(), messages.POSITION)
+    with cached(messages.repaired(waiting)) as repaired:
+        origin = "concat_ws('/', 'quarantine', topic, partition_id) AS path"
+        topics.publish(repaired.selectExpr(origin, "msg_offset AS position", "resend_to AS topic", "value"))
+        raw.repairs.append(repaired)
+
+
 def land_log_lines(received: DataFrame, raw: RawZone, batch: Batch | None = None) -> None:
     """Append log messages as one JSON object per line, by day token."""
     # Escaping keeps Unicode's own line separators out of the lines.

@@ -26,14 +26,13 @@ _VERSION = ("path", "modified_at", "length")
 
 def publish(landing: LandingFolder, files: DataFrame, topics: Topics, batch: Batch | None = None) -> None:
     """Send the records of some files to their topics, and whatever is wrong to the dead-letter topic."""
-    unrouted = files.filter(F.isnotnull("format") & F.isnull("topic"))
-    found = landing.records(files).unionByName(records.file_problems(unrouted, "unrouted"))
-    topics.publish(records.as_messages(found), batch)
+    unrouted = records.file_problems(files.filter("format IS NOT NULL AND topic IS NULL"), "unrouted")
+    topics.publish(records.as_messages(landing.records(files)).union(unrouted), batch)
 
 
 def backfill(landing: LandingFolder, topics: Topics) -> None:
     """The start-up job: publish the files that already lie at the top of the landing folder."""
-    publish(landing, landing.files(recursive=False), topics)
+    publish(landing, landing.files("[^/]+"), topics)
 
 
 def publish_files(landing: LandingFolder, paths: Iterable[str], topics: Topics, topic: str | None = None) -> None:
@@ -46,7 +45,7 @@ def publish_files(landing: LandingFolder, paths: Iterable[str], topics: Topics,
         if missing:
             log.warning("%d of the files do not exist, among them %s.", len(missing), missing[0])
             absent = small_frame(landing.spark, zip(missing), "path string")
-            topics.publish(records.as_messages(records.file_problems(absent, "missing")))
+            topics.publish(records.file_problems(absent, "missing"))
 
 
 def manifest_table(path: LakePath) -> Table:
@@ -64,17 +63,17 @@ def publish_changes(landing: LandingFolder, topics: Topics, manifest: Table, sca
     manifest.recover()
     if scan is None:
         scan = max(map(int, manifest.folders()), default=0) + 1
-    routed = landing.listing().filter(F.isnotnull("topic"))
-    with cached(without_keys(routed, manifest.read(), _VERSION)) as changed:
-        paths = (path for (path,) in changed.select("path").toLocalIterator(prefetchPartitions=True))
-        for step in batched(paths, FILES_PER_STEP):
-            files, vanished = landing.named_files(step)
-            sent = small_frame(landing.spark, zip(set(step) - set(vanished)), "path string")
-            with cached(landing.records(files)) as found:
-                topics.publish(records.as_messages(found))
-                counts = records.accepted(found).groupBy("path").agg(F.count("*").alias("n_messages"))
-                versions = changed.join(sent, "path", "left_semi").join(counts, "path", "left")
-                manifest.append(versions.fillna({"n_messages": 0}).withColumn("scan", F.lit(scan)))
+    # One short row per file: less than the listing that Spark itself holds for any scan of the folder.
+    changed = without_keys(landing.listing().filter("topic IS NOT NULL"), manifest.read(), _VERSION).toArrow()
+    for first in range(0, len(changed), FILES_PER_STEP):
+        step = changed.slice(first, FILES_PER_STEP)
+        files, vanished = landing.named_files(step["path"].to_pylist())
+        versions = landing.spark.createDataFrame(step).filter(~F.col("path").isin(vanished))
+        with cached(records.as_messages(landing.records(files))) as messages:
+            topics.publish(messages)
+            counts = messages.groupBy("path", "topic").count()
+            entry = {"n_messages": F.zeroifnull("count"), "scan": F.lit(scan)}
+            manifest.append(versions.join(counts, ["path", "topic"], "left").withColumns(entry))
 
 
 def rejected_records(topics: Topics) -> DataFrame:

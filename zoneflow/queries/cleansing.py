@@ -10,13 +10,15 @@ from zoneflow.functions.times import post_time, utc_text
 from zoneflow.operators.cleansing import TRANSACTION_SURVIVOR, clean_transactions
 from zoneflow.operators.joins import stack
 from zoneflow.operators.messages import feed_records
+from zoneflow.operators.routing import topic_of
 from zoneflow.plans import cleanse, maintain
 from zoneflow.plans.lake import Lake
 from zoneflow.queries import sql
 from zoneflow.queries.inputs import midnight, new_lake, open_snapshot, raw
 from zoneflow.scratch import checkpoint
 from zoneflow.session import run_together
-from zoneflow.sources.snapshot import instalments
+from zoneflow.sources.exports import read_export
+from zoneflow.sources.snapshot import instalments, restore_files
 
 
 def _lake_with_raw_zone(spark: SparkSession, snapshot_dir: str, *datasets: str) -> Lake:
@@ -86,6 +88,22 @@ def cleanse_products(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 CLEANSE_PRODUCTS_SQL = f"SELECT * FROM {sql.products()}"
 
 
+def cleanse_product_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The product table built from the catalogue's CSV exports in the landing folder, which no route picks up."""
+    lake = new_lake(spark)
+    unrouted = open_snapshot(spark, snapshot_dir).files(topic_of(F.col("path")).isNull())
+    exported = read_export(restore_files(unrouted, lake.root / "landing"), "products")
+    cleanse.rebuild_from(exported, lake.cleansed, "products")
+    return lake.cleansed.read("products")
+
+
+_EXPORTED_PRODUCTS = f"""(
+    SELECT {sql.integer(sql.field("id"))} AS id,
+           {sql.csv_fields(["title", "price", "description", "category", "image", "rating"])}
+    FROM {sql.file_records()} WHERE topic IS NULL AND split_part(path, '/', -1) LIKE 'products%.csv')"""
+CLEANSE_PRODUCT_FILES_SQL = f"SELECT * FROM {sql.products(_EXPORTED_PRODUCTS)}"
+
+
 def cleanse_users(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The stored user table: flat, the latest revision of each account, without passwords."""
     return _from_export(spark, snapshot_dir, "users")

@@ -13,7 +13,7 @@ from zoneflow.streaming.job import StreamJob
 
 
 def open_snapshot(spark: SparkSession, snapshot_dir: str) -> Snapshot:
-    return Snapshot(LakePath(tune(spark), str(snapshot_dir)))
+    return Snapshot(LakePath(tune(spark), snapshot_dir))
 
 
 def raw(spark: SparkSession, snapshot_dir: str, dataset: str) -> DataFrame:
@@ -30,7 +30,7 @@ def messages(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def new_lake(spark: SparkSession, cleansed_format: str = "parquet") -> Lake:
-    return Lake(scratch_folder(spark, "lake"), cleansed_format)
+    return Lake(scratch_folder(spark, "lake").path, cleansed_format)
 
 
 def midnight(day: str) -> Column:
@@ -44,4 +44,4 @@ def replay_messages(job: StreamJob, archived: DataFrame, lake: Lake) -> None:
         archived = archived.filter(F.col("topic").isin(*job.topics))
     for instalment in instalments(archived, F.unix_seconds("sent_at")):
         lake.topics.restore(instalment)
-        job.drain(lake.topics.stream(job.topics))
+        job.follow(lake.topics).awaitTermination()

@@ -74,6 +74,27 @@ FROM {sql.decoded()} WHERE dt IS NULL
 """
 
 
+def repair_quarantined_messages(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The quarantined messages that are sent again because they were only encoded twice or on the wrong topic."""
+    lake = new_lake(spark)
+    land.quarantine(decode(messages(spark, snapshot_dir)), lake.raw)
+    land.resend_repaired(lake.raw, lake.topics)
+    return lake.raw.repairs.read()
+
+
+_ON_EVERY_TOPIC = f"""(
+    SELECT topic AS sent_to, partition_id, msg_offset, reason,
+           coalesce(json_extract_string(CASE WHEN json_valid(value) AND value LIKE '"%' THEN value END, '$'), value) AS value,
+           unnest(['transactions', 'ads', 'logs', 'social_posts']) AS topic, unnest([1, 2, 3, 4]) AS preference
+    FROM ({QUARANTINE_MESSAGES_SQL}))"""
+REPAIR_QUARANTINED_MESSAGES_SQL = f"""
+SELECT sent_to AS topic, partition_id, msg_offset, reason, tried.topic AS resend_to, value
+FROM {sql.decoded(_ON_EVERY_TOPIC)} AS tried
+WHERE dt IS NOT NULL AND (tried.topic = sent_to OR {sql.RECORD_ID} IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY sent_to, partition_id, msg_offset ORDER BY tried.topic <> sent_to, preference) = 1
+"""
+
+
 def consume_topics_to_raw_zone(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The number of records in each day folder after the consumer has streamed all four topics."""
     lake = new_lake(spark)
@@ -97,7 +118,7 @@ def resume_consumer_after_stop(spark: SparkSession, snapshot_dir: str, stop_day:
 
     def consume(condition: str) -> None:
         lake.topics.restore(archived.filter(condition))
-        lake.consumer.drain(lake.topics.stream(lake.consumer.topics))
+        lake.consumer.follow(lake.topics).awaitTermination()
 
     consume("stop IS NULL OR msg_offset < stop")
     (last_of_first_run,) = lake.raw.receipts.read().selectExpr("coalesce(max(batch), -1)").first()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zoneflow.datasets import ADS, FEEDS, LOGS, SOCIAL_POSTS, USER_ACTION_COLUMNS, Feed
+from zoneflow.datasets import ADS, EXPORT_TYPES, FEEDS, LOGS, SOCIAL_POSTS, Feed
 from zoneflow.operators import records, routing
 from zoneflow.operators.messages import decode_fields, with_record_id
 from zoneflow.plans import publish
@@ -81,7 +81,7 @@ def publish_landing_stream(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     lake = new_lake(spark)
     for arrivals in instalments(open_snapshot(spark, snapshot_dir).files(), F.unix_seconds("modified_at")):
         landing = restore_files(arrivals, lake.root / "landing")
-        Watcher(lake.stream_folder("watcher"), landing, lake.topics).drain(landing.stream())
+        Watcher(lake.stream_folder("watcher"), landing, lake.topics).start(landing.stream()).awaitTermination()
     return _published(lake).select("path", "topic", "record_id")
 
 
@@ -114,7 +114,7 @@ def publish_to_named_topic(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     landing = restore_files(exports, lake.root / "landing").routed_to(topic)
     publish.publish(landing, landing.files(), lake.topics)
     sent = lake.topics.read([topic]).select("path", "topic", "value")
-    return decode_fields(sent, dict.fromkeys(USER_ACTION_COLUMNS, "string"))
+    return decode_fields(sent, dict.fromkeys(EXPORT_TYPES[topic], "string"))
 
 
 PUBLISH_TO_NAMED_TOPIC_SQL = f"""

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zoneflow.operators.joins import stack
 from zoneflow.operators.reports import ADS_PERFORMANCE, LOGS_SUMMARY, REPORTS, TOP_PRODUCTS, Report, weekly_rankings
 from zoneflow.plans.lake import Lake, run_lake
 from zoneflow.plans.report import export_reports, read_documents, run_report
@@ -13,8 +14,8 @@ from zoneflow.session import run_together
 from zoneflow.sources.snapshot import restore_files
 
 
-def _lake_ready_for(spark: SparkSession, snapshot_dir: str, *reports: Report) -> Lake:
-    lake = new_lake(spark)
+def _lake_ready_for(spark: SparkSession, snapshot_dir: str, *reports: Report, file_format: str = "parquet") -> Lake:
+    lake = new_lake(spark, file_format)
     tables = {report.dataset: cleansed(spark, snapshot_dir, report.dataset) for report in reports}
     run_together(spark, [partial(lake.cleansed.replace, dataset, rows) for dataset, rows in tables.items()])
     return lake
@@ -51,6 +52,15 @@ def export_reports_json(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return read_documents(lake.reports)
 
 
+def reports_from_csv_zone(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The three reports from a cleansed zone that is kept as headed CSV, for readers without Parquet."""
+    zone = _lake_ready_for(spark, snapshot_dir, *REPORTS, file_format="csv").cleansed
+    return stack(report.as_lines(run_report(report, zone)) for report in REPORTS)
+
+
+REPORTS_FROM_CSV_ZONE_SQL = sql.report_lines(sql.transactions(), sql.ads(), sql.logs())
+
+
 def files_to_reports(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The three reports after the landing files have gone through every stage of the lake."""
     lake = new_lake(spark)

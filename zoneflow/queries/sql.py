@@ -171,13 +171,13 @@ def _dict_field(column: str, name: str) -> str:
     return f"json_extract_string({json_of_type(requoted, 'OBJECT')}, '$.{name}')"
 
 
-def products() -> str:
+def products(raw: str = "raw_products") -> str:
     typed = f"""(
         SELECT id, {text("title")} AS title, {number("price")} AS price, {text("description")} AS description,
                {text("category")} AS category, {text("image")} AS image,
                {number(_dict_field("rating", "rate"))} AS rating_rate,
                {integer(_dict_field("rating", "count"))} AS rating_count
-        FROM raw_products WHERE id IS NOT NULL)"""
+        FROM {raw} WHERE id IS NOT NULL)"""
     return first_per_key(typed, "id", "price, category, title, description, image, rating_rate, rating_count")
 
 

@@ -34,7 +34,8 @@ def _from_files(spark: SparkSession, snapshot_dir: str, job_type: type, **time_c
     for arrivals in zip(*feeds):
         for rows, inbox in zip(arrivals, inboxes):
             rows.write.mode("append").parquet(str(inbox))
-        job.drain(*(file_stream(spark, rows.schema).parquet(inbox.literal) for rows, inbox in zip(arrivals, inboxes)))
+        sources = [file_stream(spark, rows.schema).parquet(inbox.literal) for rows, inbox in zip(arrivals, inboxes)]
+        job.start(*sources).awaitTermination()
     return job.result()
 
 

@@ -1,11 +1,10 @@
 """Working space on the cluster's shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneflow.sources.paths import LakePath
+from zoneflow.sources.paths import LakePath, WorkFolder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -21,10 +20,10 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> LakePath:
+def scratch_folder(spark: SparkSession, purpose: str) -> WorkFolder:
     """Make a new, empty folder that lasts until the application ends."""
-    folder = LakePath(spark, shared_root(spark)) / f"zoneflow-{purpose}-{uuid.uuid4().hex}"
-    folder.make_temporary()
+    folder = WorkFolder(LakePath(spark, shared_root(spark)), f"zoneflow-{purpose}")
+    folder.remove_at_exit()
     return folder
 
 
@@ -34,6 +33,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, as a Parquet table: compressed, prunable, and of a size that the optimizer knows."""
+    return Iterations(rows.sparkSession, purpose).advance(rows)
+
+
 class Iterations:
     """Stores the state of a loop as Parquet, each step in place of the one before.
 
@@ -47,8 +51,8 @@ class Iterations:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Write the next state and read it back. Earlier states can no longer be read."""
-        previous, current = self._folder / str(self._step), self._folder / str(self._step + 1)
-        rows.write.parquet(str(current))
-        previous.remove()
         self._step += 1
+        current = self._folder.path / str(self._step)
+        rows.write.parquet(str(current))
+        self._folder.remove(str(self._step - 1))
         return rows.sparkSession.read.schema(rows.schema).parquet(current.literal)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zoneflow.sources.paths import LakePath
+
 # The fixed schema of Spark's source of whole files.
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -26,12 +28,15 @@ class FileFormat:
     def writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
         return rows.write.format(self.source).options(**self.options).partitionBy(*partition_by)
 
+    def fix_names(self, folder: LakePath) -> None:
+        """Give freshly written files this format's extension, where Spark's writer does not."""
+
 
 @dataclass(frozen=True)
 class JsonArrayFormat(FileFormat):
     """Files that each hold one JSON array. Such a file cannot be split, so a large day gets many."""
 
-    max_file_bytes: int = 16 << 20
+    max_file_bytes: int = 64 << 20
 
     def writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
         fields = [name for name in rows.columns if name not in partition_by]
@@ -56,10 +61,15 @@ class JsonArrayFormat(FileFormat):
         )
         return files.write.format("text").option("maxRecordsPerFile", 1).partitionBy(*partition_by)
 
+    def fix_names(self, folder: LakePath) -> None:
+        for file in folder.children():
+            if file.name.endswith(".txt"):
+                file.move_to(folder / f"{file.name.removesuffix('txt')}{self.extension}")
+
 
 PARQUET = FileFormat("parquet", "parquet")
 TEXT_LINES = FileFormat("text", "txt")
-JSON_ARRAYS = JsonArrayFormat("json", "json", {"multiLine": "true"})
+JSON_ARRAYS = JsonArrayFormat("json", "json", {"multiLine": "true", "mode": "FAILFAST"})
 CSV = FileFormat(
     "csv",
     "csv",

@@ -7,13 +7,14 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import groupby
-from urllib.parse import urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneflow.functions.values import evaluated_once
 from zoneflow.operators import records, routing
 from zoneflow.operators.joins import stack
 from zoneflow.session import small_frame
@@ -50,10 +51,10 @@ class LandingFolder:
         """The same folder with every file going to one topic, whatever its path says."""
         return replace(self, routes=(("", topic),))
 
-    def files(self, recursive: bool = True) -> DataFrame:
-        """The files that lie in the folder now, at any depth or only at its top."""
-        files = self._describe(self._scan())
-        return files if recursive else files.filter(~F.col("path").contains("/"))
+    def files(self, pattern: str | None = None) -> DataFrame:
+        """The files that lie in the folder now, at any depth, or those whose whole path matches a pattern."""
+        scan = self._scan()
+        return self._describe(scan.filter(self._scanned_path.rlike(rf"(?s)\A(?:{pattern})\z")) if pattern else scan)
 
     def stream(self, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """Each file once, as it appears at any depth."""
@@ -77,14 +78,14 @@ class LandingFolder:
         """``(path, modified_at, length, format, topic)`` of every file. None is opened."""
         scan = self._scan()
         filled = scan.select(
-            self._path_of(F.col("_metadata.file_path")).alias("path"),
+            self._scanned_path.alias("path"),
             F.col("modificationTime").alias("modified_at"),
             "length",
         )
         # Spark lists empty files but gives them no row, so they are looked up one by one.
         listed = small_frame(self.spark, zip(scan.inputFiles()), "uri string")
         empty = listed.select(self._path_of(F.col("uri")).alias("path")).join(filled, "path", "left_anti")
-        times = [(path, self._locate(path).modified_millis()) for (path,) in empty.toLocalIterator()]
+        times = [(path, self._locate(path).modified_millis()) for (path,) in empty.collect()]
         unfilled = small_frame(self.spark, times, "path string, millis bigint").select(
             "path", F.timestamp_millis("millis"), F.lit(0)
         )
@@ -92,12 +93,12 @@ class LandingFolder:
 
     def records(self, files: DataFrame) -> DataFrame:
         """The records of the routed ones among some files."""
-        routed = files.filter(F.col("topic").isNotNull())
+        routed = files.filter("topic IS NOT NULL")
         parts = [records.split_files(routed.filter("is_whole"))]
         # There are fewer of these than there will be tasks to read them.
-        large = sorted(routed.filter(~F.col("is_whole")).select("format", "location").collect())
+        large = sorted(routed.filter("NOT is_whole").select("format", "location").collect())
         for file_format, group in groupby(large, key=lambda file: file.format):
-            pieces = split_large_files(self.spark, [file.location for file in group], file_format, self._path_of)
+            pieces = split_large_files(self.spark, [file.location for file in group], file_format, self._scanned_path)
             parts.append(records.with_reason(routing.route(pieces, self.routes)))
         return stack(parts)
 
@@ -109,18 +110,25 @@ class LandingFolder:
         return reader.load(self.root.literal)
 
     def _describe(self, scan: DataFrame) -> DataFrame:
-        # Conditions on _metadata are decided from the listing, before any file is opened.
-        path = self._path_of(F.col("_metadata.file_path"))
-        is_whole = routing.topic_of(path, self.routes).isNotNull() & (
-            F.col("_metadata.file_size") <= self.whole_file_bytes
+        files = scan.select(evaluated_once(self._scanned_path), "path", self._is_whole, "content").toDF(
+            "path", "location", "is_whole", "content"
         )
-        columns = [path.alias("path"), F.col("path").alias("location")]
-        opened = scan.filter(is_whole).select(*columns, F.lit(True).alias("is_whole"), F.col("content").cast("string"))
-        unopened = scan.filter(~is_whole).select(*columns, F.lit(False), F.lit(None).cast("string"))
+        opened = files.filter("is_whole").selectExpr("path", "location", "true AS is_whole", "string(content) AS content")
+        unopened = files.filter("NOT is_whole").selectExpr("path", "location", "false", "string(NULL)")
         return routing.route(opened.union(unopened), self.routes)
 
+    @cached_property
+    def _scanned_path(self) -> Column:
+        # Conditions on _metadata are decided from the listing, before any file is opened.
+        return self._path_of(F.col("_metadata.file_path"))
+
+    @cached_property
+    def _is_whole(self) -> Column:
+        is_routed = routing.topic_of(self._scanned_path, self.routes).isNotNull()
+        return is_routed & (F.col("_metadata.file_size") <= self.whole_file_bytes)
+
     def _path_of(self, uri: Column) -> Column:
-        depth = urlsplit(self.root.uri).path.rstrip("/").count("/")
+        depth = self.root.depth
         path = _percent_decoded(F.regexp_replace(uri, rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/", ""))
         return _percent_decoded(path) if self.encoded_names else path
 

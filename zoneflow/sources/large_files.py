@@ -5,16 +5,15 @@ tell whether its separator was inside quotes, but a running count of the quotes
 are then stitched back into records, so no task ever holds more than a split or a record.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions import csv_text, json_text
-from zoneflow.functions.values import evaluated_once
 from zoneflow.operators.joins import look_up
 from zoneflow.operators.running import running_total
-from zoneflow.scratch import checkpoint
+from zoneflow.scratch import store
 from zoneflow.sources.paths import escape_glob
 
 # Only broken quoting makes a record this long. It is reported as unreadable instead of being built.
@@ -23,76 +22,84 @@ MAX_RECORD_BYTES = 64 << 20
 _SEPARATORS = {"csv": "\n", "json": "}", "txt": None}
 
 
-def split_large_files(
-    spark: SparkSession, locations: Sequence[str], file_format: str, path_of: Callable[[Column], Column]
-) -> DataFrame:
-    """Rows of ``(path, header, position, text)``; a null text marks what could not be read."""
+def split_large_files(spark: SparkSession, locations: Sequence[str], file_format: str, path: Column) -> DataFrame:
+    """Rows of ``(path, header, position, text)``. Positions have gaps; a null text could not be read."""
     pieces = spark.read.text(list(map(escape_glob, locations)), lineSep=_SEPARATORS[file_format]).select(
-        path_of(F.col("_metadata.file_path")).alias("path"),
+        path.alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("text"),
-        F.lit(None).cast("array<string>").alias("header"),
     )
-    stitch = {"csv": _csv_records, "json": _json_records, "txt": lambda lines: lines}[file_format]
-    text = F.when(F.is_valid_utf8("text"), F.col("text"))
-    return stitch(pieces).select("path", "header", "position", text.alias("text"))
+    if file_format == "csv":
+        records = _below_headers(_csv_records(pieces))
+    else:
+        records = _json_records(pieces) if file_format == "json" else pieces
+        records = records.withColumn("header", F.lit(None).cast("array<string>"))
+    return records.select("path", "header", "position", F.try_validate_utf8("text").alias("text"))
 
 
 def _csv_records(lines: DataFrame) -> DataFrame:
-    counted = _running(lines, "quotes", _count(F.col("text"), '"'))
-    records = checkpoint(
-        _stitched(counted, closes=F.col("quotes") % 2 == 0, separator="\n")
-        .withColumn("text", F.regexp_replace("text", r"\r\z", ""))
-        .filter(F.col("text").isNull() | (F.col("text") != ""))
-    )
-    headers = records.groupBy("path").agg(
-        F.min("position").alias("header_position"), csv_text.fields(F.min_by("text", "position")).alias("header")
-    )
-    return look_up(records, headers, "path").filter(F.col("position") > F.col("header_position"))
+    """A record with line breaks runs from one line with an odd number of quotes to the next.
+
+    Files without such lines, which is most, need no shuffle.
+    """
+    lines = lines.withColumn("odd", _count(F.col("text"), '"') % 2)
+    with_breaks = store(lines.filter("odd = 1").select("path").distinct(), "paths")
+    records = lines.drop("odd")
+    if not with_breaks.isEmpty():
+        counted = _running(look_up(lines, with_breaks, "path", "left_semi"), "odd_lines", F.col("odd"))
+        # Negative numbers keep these records apart from single lines, which go by their position.
+        record = F.expr("if(odd = 1 OR odd_lines % 2 = 1, -ceil(odd_lines / 2), position)")
+        stitched = store(_stitched(counted.withColumn("record", record), "\n").drop("record"), "records")
+        records = look_up(records, with_breaks, "path", "left_anti").unionByName(stitched)
+    return records.withColumn("text", F.regexp_replace("text", r"\r\z", "")).filter("text IS NULL OR text <> ''")
+
+
+def _below_headers(records: DataFrame) -> DataFrame:
+    first = records.filter("block = 0").groupBy("path").agg(F.min(F.struct("position", "text")).alias("first"))
+    header = csv_text.fields(F.col("first.text")).alias("header")
+    headers = store(first.select("path", F.col("first.position").alias("header_position"), header), "headers")
+    return look_up(records, headers, "path").filter("position <> header_position")
 
 
 def _json_records(pieces: DataFrame) -> DataFrame:
+    """An object ends at a closing brace that is outside all strings and leaves no other brace open."""
     unescaped = F.regexp_replace("text", r"\\.", "")
-    quoted = _running(pieces, "quotes", _count(unescaped, '"'))
+    quoted = store(_running(pieces, "quotes", _count(unescaped, '"')), "pieces")
     ends_outside = F.col("quotes") % 2 == 0
     starts_inside = (F.col("quotes") - _count(unescaped, '"')) % 2 == 1
     structure = F.regexp_replace(F.concat(F.when(starts_inside, '"').otherwise(""), unescaped), '"[^"]*+"?', "")
-    nested = _running(checkpoint(quoted), "depth", _count(structure, "{") - ends_outside.cast("int"))
-    stitched = _stitched(nested, closes=ends_outside & (F.col("depth") == 0), separator="}")
+    nested = store(_running(quoted, "depth", _count(structure, "{") - ends_outside.cast("int")), "pieces")
+    closes = (ends_outside & (F.col("depth") == 0)).cast("int")
+    numbered = _running(nested, "closed", closes).withColumn("record", F.col("closed") - closes)
+    return _of_complete_arrays(_stitched(numbered, "}"))
+
 
-    # What is stitched is "[{...", then ",{..." for each further object, and finally "]".
-    text, first = F.col("text"), F.col("position") == 0
+def _of_complete_arrays(stitched: DataFrame) -> DataFrame:
+    """A complete array reads ``[{...``, then ``,{...`` for each further object, and finally ``]``."""
+    text, first = F.col("text"), F.col("record") == 0
     opener = F.when(first, r"\A\s*\[").otherwise(r"\A\s*,")
-    as_array = F.concat(F.regexp_replace(text, opener, F.lit("[")), F.lit("}]"))
-    objects = F.when(F.rlike(text, opener), json_text.split_objects(as_array))
+    alone = F.when(F.rlike(text, opener), F.concat(F.regexp_replace(text, opener, F.lit("[")), F.lit("}]")))
     is_end = F.rlike(text, F.when(first, r"\A\s*\[\s*\]\s*\z").otherwise(r"\A\s*\]\s*\z"))
-    parsed = checkpoint(
-        stitched.select("path", "position", is_end.alias("is_end"), evaluated_once(objects).alias("objects"))
-        .withColumn("text", F.get("objects", 0))
-        .drop("objects")
-    )
-    complete = F.max_by("is_end", "position") & (F.count("text") == F.count("*") - 1)
-    files = parsed.groupBy("path").agg(F.coalesce(complete, F.lit(False)).alias("complete"))
-    kept = F.when(F.col("complete"), text.isNotNull()).otherwise(first)
+    record = F.get(json_text.split_objects(alone), 0)
+    parsed = store(stitched.select("path", "record", is_end.alias("is_end"), record.alias("text")), "records")
+    complete = F.max_by("is_end", "record") & (F.count("text") == F.count("*") - 1)
     return (
-        look_up(parsed, files, "path")
-        .filter(kept)
-        .withColumns({"text": F.when(F.col("complete"), text), "header": F.lit(None).cast("array<string>")})
+        look_up(parsed, parsed.groupBy("path").agg(complete.alias("complete")), "path")
+        .filter(F.when(F.col("complete"), text.isNotNull()).otherwise(first))
+        .select("path", F.col("record").alias("position"), F.when(F.col("complete"), text).alias("text"))
     )
 
 
-def _stitched(pieces: DataFrame, closes: Column, separator: str) -> DataFrame:
-    """Join each run of pieces, up to one that ``closes`` a record, into ``(path, position, text)``."""
-    marked = checkpoint(pieces.select("path", "block", "position", "text", closes.cast("int").alias("closes")))
-    numbered = _running(marked, "closed", F.col("closes")).withColumn("record", F.col("closed") - F.col("closes"))
+def _stitched(pieces: DataFrame, separator: str) -> DataFrame:
+    """Join the pieces of each ``record``, which takes the block and position of its first."""
     fits = F.sum(F.octet_length("text") + 1).over(Window.partitionBy("path", "record")) <= MAX_RECORD_BYTES
-    parts = F.sort_array(F.collect_list("part"))["text"]
+    joined = F.array_join(F.sort_array(F.collect_list("part"))["text"], separator)
     return (
-        numbered.withColumn("part", F.when(fits, F.struct("block", "position", "text")))
+        pieces.withColumn("part", F.when(fits, F.struct("block", "position", "text")))
         .groupBy("path", "record")
-        .agg(F.when(F.count("part") > 0, F.array_join(parts, separator)).alias("text"))
-        .withColumnRenamed("record", "position")
+        .agg(F.min(F.struct("block", "position")).alias("start"), F.when(F.count("part") > 0, joined).alias("text"))
+        .select("path", "record", "start.*", "text")
     )
 
 

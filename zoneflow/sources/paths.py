@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import copy
 import re
-from dataclasses import dataclass, field
-from functools import cached_property
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -14,40 +14,55 @@ def escape_glob(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
-@dataclass(frozen=True)
 class LakePath:
-    """A file or folder, with the few metadata operations that DataFrames do not offer."""
+    """A file or folder, with the few metadata operations that DataFrames do not offer.
 
-    spark: SparkSession = field(repr=False)
-    location: str
+    Each call into the JVM costs far more than the operation behind it, so paths derived with ``/``
+    share their handles, and a listing comes back as one string.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+        path = self._new_path(str(location))
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._files.makeQualified(path).toString()
 
     def __str__(self) -> str:
         return self.location
 
+    def __repr__(self) -> str:
+        return f"LakePath({self.location!r})"
+
     def __truediv__(self, name: str) -> LakePath:
-        return LakePath(self.spark, f"{self.location.rstrip('/')}/{name}")
+        child = copy.copy(self)
+        child.location = f"{self.location.rstrip('/')}/{name}"
+        return child
 
-    @cached_property
+    @property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
-
-    @cached_property
-    def _files(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._new_path(self.location)
 
     @property
     def name(self) -> str:
-        return self.location.rstrip("/").rpartition("/")[2]
+        return self.location.rpartition("/")[2]
 
     @property
     def literal(self) -> str:
         """The location in the form to hand to a Spark reader."""
         return escape_glob(self.location)
 
-    @cached_property
+    @property
     def uri(self) -> str:
-        """The absolute, percent-encoded address, with its scheme."""
-        return self._files.makeQualified(self._path).toUri().toString()
+        """The location, percent-encoded."""
+        return self._path.toUri().toString()
+
+    @property
+    def depth(self) -> int:
+        """The number of names between the root of the file system and here."""
+        return self._path.depth()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -57,29 +72,21 @@ class LakePath:
 
     def children(self) -> list[LakePath]:
         """The entries of this folder that Spark would read, or none if the folder is absent."""
-        if not self.exists():
+        path = self._path
+        if not self._files.exists(path):
             return []
-        names = [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        # The text is "{folder/a,folder/b}". A name cannot hold a slash, so the folder separates them safely.
+        listing = self._as_text(self._paths_of(self._files.listStatus(path)))
+        names = f",{listing[1:-1]}".split(f",{self / ''}")[1:]
         return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
 
     def make(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.location)
-        self.make()
-        self._files.deleteOnExit(self._path)
-
     def move_to(self, target: LakePath) -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
-    def remove(self) -> None:
-        """Remove working files. Callers use this only on what they have just written themselves."""
-        self._files.delete(self._path, True)
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -93,3 +100,19 @@ class LakePath:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class WorkFolder:
+    """A folder with a new, random name. It is the only thing that this library ever deletes from."""
+
+    def __init__(self, parent: LakePath, prefix: str):
+        self.path = parent / f"{prefix}-{uuid.uuid4().hex}"
+        self.path.make()
+
+    def remove(self, name: str | None = None) -> None:
+        """Remove one entry of the folder, or else the folder itself."""
+        target = self.path / name if name else self.path
+        target._files.delete(target._path, True)
+
+    def remove_at_exit(self) -> None:
+        self.path._files.deleteOnExit(self.path._path)

@@ -44,6 +44,12 @@ class RawZone:
         schema = "topic string, partition_id bigint, msg_offset bigint, reason string, value string"
         return Table(self.path / "quarantine", schema, "topic")
 
+    @property
+    def repairs(self) -> Table:
+        """The quarantined messages that have been repaired and sent again."""
+        schema = "topic string, partition_id bigint, msg_offset bigint, reason string, resend_to string, value string"
+        return Table(self.path / "repairs", schema, "topic")
+
     @property
     def receipts(self) -> Table:
         """What the consumer did with each partition of each batch."""
@@ -66,10 +72,9 @@ class RawZone:
     @staticmethod
     def _bare_day_folders(table: Table, feed: Feed) -> DataFrame:
         folder = LandingFolder(table.path).routed_to(feed.topic)
-        path = F.col("path")
-        files = folder.files().filter(~path.startswith("dt=") & (F.col("format") == table.file_format.extension))
+        files = folder.files(rf"(?!dt=).*\.{table.file_format.extension}")
         # The zone has no rejects of its own: surplus fields are dropped, and a broken file fails the read.
-        broken = F.raise_error(F.concat(F.lit("Unreadable raw file: "), path))
+        broken = F.raise_error(F.concat(F.lit("Unreadable raw file: "), "path"))
         found = folder.records(files).withColumn("reason", F.when(F.col("text").isNull(), broken))
         bind = records.json_rows if table.file_format is JSON_ARRAYS else records.csv_rows
         return bind(found, feed.raw_types).withColumn("dt", feed.day(F.col(feed.day_field))).drop("path")

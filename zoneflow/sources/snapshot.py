@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.datasets import ADS, LOGS, SOCIAL_POSTS, TRANSACTIONS, Feed, schema_of
+from zoneflow.datasets import ADS, EXPORT_TYPES, LOGS, SOCIAL_POSTS, TRANSACTIONS, Feed, schema_of
 from zoneflow.sources.landing import LandingFolder, encoded_name
 from zoneflow.sources.paths import LakePath
 
@@ -19,15 +19,9 @@ SCHEMAS = {
     "raw_ads": schema_of(ADS.raw_types),
     "raw_logs": schema_of(LOGS.raw_types),
     "raw_social_posts": schema_of(SOCIAL_POSTS.raw_types),
-    "user_actions": "log_id string, user_id bigint, action string, timestamp string",
-    # The export also has a password column, which is left out so that nothing can read it.
-    "raw_users": (
-        "address string, id bigint, email string, username string, name string, phone string, __v string, "
-        "customer_unique_id string"
-    ),
-    "raw_products": (
-        "id bigint, title string, price string, description string, category string, image string, rating string"
-    ),
+    "user_actions": schema_of(EXPORT_TYPES["user_actions"]),
+    "raw_users": schema_of(EXPORT_TYPES["users"]),
+    "raw_products": schema_of(EXPORT_TYPES["products"]),
     "topic_messages": "topic string, partition_id bigint, msg_offset bigint, sent_at timestamp, value string",
     "landing_files": "path string, modified_at timestamp, content string",
 }

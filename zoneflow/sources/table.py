@@ -10,7 +10,6 @@ writer at a time.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -25,7 +24,7 @@ from pyspark.sql.types import StructType
 from zoneflow.operators.joins import without_keys
 from zoneflow.session import small_frame
 from zoneflow.sources.formats import BINARY_FILES, PARQUET, FileFormat
-from zoneflow.sources.paths import LakePath
+from zoneflow.sources.paths import LakePath, WorkFolder
 
 # Spark's name for the folder of null values.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -101,14 +100,14 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. Partitions that ``rows`` lacks vanish."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(str(self.path))
+        for folder in self.folders().values():
+            self.file_format.fix_names(folder)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows in new files: all of them or, after a stop, none."""
         self.recover()
         if not self.has_taken(batch):
-            stage = self._new_stage()
-            self._writer(rows).save(str(stage / "rows"))
-            self._commit(stage, {"replace": None, "batch": batch})
+            self._change(self._writer(rows), {"replace": None, "batch": batch})
 
     def update(
         self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
@@ -157,24 +156,21 @@ class Table:
         reader = self.file_format.reader(self.spark, self._file_schema).option("basePath", str(self.path))
         return self._from_files(reader.load([folder.literal for folder in chosen])).select(*self.columns)
 
-    def _new_stage(self) -> LakePath:
-        return self.path / "_staging" / uuid.uuid4().hex
-
     def _staged_rows(self, stage: LakePath) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet((stage / "rows").literal)
 
     def _replace(self, rows: DataFrame, files: Mapping[str, int | None], batch: Batch | None = None) -> None:
-        stage = self._new_stage()
-        rows.select(*self.columns).write.parquet(str(stage / "rows"))
-        self._commit(stage, {"replace": dict(files), "batch": batch})
-
-    def _commit(self, stage: LakePath, note: dict) -> None:
-        (stage / "draft").write_text(json.dumps(note))
-        (stage / "draft").move_to(stage / "note")
-        self._apply(stage, note)
+        self._change(PARQUET.writer(rows.select(*self.columns)), {"replace": dict(files), "batch": batch})
+
+    def _change(self, writer: DataFrameWriter, note: dict) -> None:
+        work = WorkFolder(self.path / "_staging", "change")
+        writer.save(str(work.path / "rows"))
+        (work.path / "draft").write_text(json.dumps(note))
+        (work.path / "draft").move_to(work.path / "note")
+        self._apply(work.path, note)
         # The note goes first, so that half-removed rows are never applied again.
-        (stage / "note").remove()
-        stage.remove()
+        work.remove("note")
+        work.remove()
 
     def _apply(self, stage: LakePath, note: dict) -> None:
         if note["replace"] is None:
@@ -186,19 +182,24 @@ class Table:
             (self.path / "_batches" / writer).write_text(str(number))
 
     def _move_in(self, staged: LakePath) -> None:
+        present = {folder.name for folder in self.path.children()}
         for folder in staged.children():
-            target = self.path / folder.name
-            target.make()
-            for file in folder.children():
-                file.move_to(target / f"{file.name.rpartition('.')[0]}.{self.file_format.extension}")
+            self.file_format.fix_names(folder)
+            if folder.name in present:
+                for file in folder.children():
+                    file.move_to(self.path / folder.name / file.name)
+            else:
+                folder.move_to(self.path / folder.name)
 
     def _overwrite_partitions(self, rows: DataFrame, files: Mapping[str, int | None]) -> None:
         writer = self._sized_writer(rows, files) if all(files.values()) else self._writer(rows)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(str(self.path))
-        # A dynamic overwrite does not visit the partitions that lose their last row.
-        emptied = files.keys() - self.partitions_of(rows)
+        written = self.partitions_of(rows)
         for name, folder in self.folders().items():
-            if name in emptied:
+            if name in written:
+                self.file_format.fix_names(folder)
+            elif name in files:
+                # A dynamic overwrite does not visit the partitions that lose their last row.
                 nothing = small_frame(self.spark, [], self._file_schema).drop(self.partition)
                 self.file_format.writer(nothing).mode("overwrite").save(str(folder))
 

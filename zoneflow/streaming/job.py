@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from zoneflow.session import cached, small_frame
 from zoneflow.sources.paths import LakePath
 from zoneflow.sources.table import Batch
+from zoneflow.sources.topics import Topics
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,7 @@ class StreamJob(ABC):
     folder: LakePath
 
     output_mode: ClassVar[str] = "update"
-    # The topics to subscribe to, for a job that reads messages.
+    # The topics that ``follow`` subscribes to; all of them if none are named.
     topics: ClassVar[Sequence[str] | None] = None
 
     def plan(self, *sources: DataFrame) -> DataFrame:
@@ -44,9 +45,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def drain(self, *sources: DataFrame) -> None:
-        """Work off what has arrived since the last run, then stop."""
-        self.start(*sources).awaitTermination()
+    def follow(self, broker: Topics, every: str | None = None) -> StreamingQuery:
+        """Start on the job's topics."""
+        return self.start(broker.stream(self.topics), every=every)
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         spark = self.folder.spark

@@ -4,15 +4,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from zoneflow.analytics.visits import SESSION_GAP
+from zoneflow.datasets import EXPORT_TYPES, TRANSACTIONS
 from zoneflow.functions.times import as_timestamp, time_slot, utc_day
 from zoneflow.functions.values import as_integer, present
 from zoneflow.operators import timelines
 from zoneflow.operators.cleansing import of_known_users
-from zoneflow.operators.joins import with_keys, without_keys
+from zoneflow.operators.joins import look_up, with_keys, without_keys
+from zoneflow.operators.messages import decode_fields, feed_records
 from zoneflow.session import cached
 from zoneflow.sources.table import Batch, Table
+from zoneflow.sources.topics import Topics
 from zoneflow.streaming.job import StreamJob
 
 
@@ -33,6 +37,9 @@ class LiveSessions(StreamJob):
         schema = "user_id bigint, session_start timestamp, session_end timestamp, n_actions bigint, end_date date"
         return Table(self.folder / "sessions", schema, "end_date")
 
+    def follow(self, broker: Topics, every: str | None = None) -> StreamingQuery:
+        return self.start(_actions_of(broker), every=every)
+
     def plan(self, actions: DataFrame) -> DataFrame:
         return _timed(actions).distinct().select("user_id", "acted_at")
 
@@ -80,6 +87,10 @@ class LivePurchaseMatches(StreamJob):
         schema = "user_id bigint, purchased_at timestamp, n_transactions bigint, first_booked_at timestamp, date date"
         return Table(self.folder / "matches", schema, "date")
 
+    def follow(self, broker: Topics, every: str | None = None) -> StreamingQuery:
+        transactions = feed_records(broker.stream([TRANSACTIONS.topic]), TRANSACTIONS)
+        return self.start(_actions_of(broker), transactions, every=every)
+
     def plan(self, actions: DataFrame, transactions: DataFrame) -> DataFrame:
         purchases = _timed(actions.filter("action = 'purchase'")).select(
             "user_id", F.unix_seconds("acted_at").alias("second")
@@ -93,15 +104,17 @@ class LivePurchaseMatches(StreamJob):
 
     def write(self, arrived: DataFrame, batch: Batch) -> None:
         second = F.col("second")
-        self.events.append(arrived.distinct().withColumn("date", _day(second)), batch)
+        self.events.append(arrived.withColumn("date", _day(second)), batch)
 
         # An event matters to the purchases of its slot and the one before, and these look one slot ahead.
         slot = time_slot(second, self.within)
+        in_view = F.explode(F.array(slot, slot + 1))
         days = F.sequence(_day((slot - 1) * self.within), _day((slot + 2) * self.within - 1))
         stored = self.events.read(self.events.partitions_of(arrived.select(F.explode(days).alias("date"))))
-        with cached(self._near(stored, arrived, (-1, 0, 1))) as context:
-            purchases = self._near(context.filter(F.isnull("id")), arrived, (-1, 0))
-            matched = timelines.distinct_after(purchases, context.filter(F.isnotnull("id")), self.within).select(
+
+        with cached(_sharing_a_slot(stored.filter("id IS NULL"), in_view, arrived, slot).distinct()) as purchases:
+            bookings = _sharing_a_slot(stored.filter("id IS NOT NULL"), slot, purchases, in_view)
+            matched = timelines.distinct_after(purchases, bookings, self.within).select(
                 "user_id",
                 F.timestamp_seconds("second").alias("purchased_at"),
                 F.col("n_ids").alias("n_transactions"),
@@ -114,11 +127,17 @@ class LivePurchaseMatches(StreamJob):
     def result(self) -> DataFrame:
         return self.matches.read().drop("date")
 
-    def _near(self, events: DataFrame, arrived: DataFrame, offsets: tuple[int, ...]) -> DataFrame:
-        """The events that lie so many slots away from one that has just arrived for the same user."""
-        slot = time_slot(F.col("second"), self.within)
-        slots = arrived.select("user_id", F.explode(F.array(*(slot + offset for offset in offsets))).alias("slot"))
-        return with_keys(events.withColumn("slot", slot), slots.distinct(), ["user_id", "slot"]).drop("slot")
+
+def _actions_of(broker: Topics) -> DataFrame:
+    """The action exports, once they have been published to a topic of their own."""
+    topic = "user_actions"
+    actions = decode_fields(broker.stream([topic]).select("value"), dict.fromkeys(EXPORT_TYPES[topic], "string"))
+    return actions.withColumn("user_id", as_integer(F.col("user_id")))
+
+
+def _sharing_a_slot(events: DataFrame, slots: Column, others: DataFrame, their_slots: Column) -> DataFrame:
+    occupied = others.select("user_id", their_slots.alias("slot")).distinct()
+    return look_up(events.withColumn("slot", slots), occupied, ["user_id", "slot"], "left_semi").drop("slot")
 
 
 def _timed(actions: DataFrame) -> DataFrame:
