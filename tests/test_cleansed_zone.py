@@ -13,7 +13,8 @@ from zoneflow.sources.table import Table
 
 def test_one_datasets_trouble_does_not_stop_the_others(spark, lake):
     cleanse.rebuild_from(frame_of(spark, LOGS.raw_types, [{"date": "earlier"}]), lake.cleansed, "logs")
-    lake.raw.table(TRANSACTIONS).append(raw_transactions(spark, transaction("a"), transaction("a"), transaction("b", "?")))
+    landed = raw_transactions(spark, transaction("a"), transaction("a"), transaction("b", "?"))
+    lake.raw.table(TRANSACTIONS).append(landed)
     write_files(lake.raw.path, {"logs/2024-03-01/logs.csv": b"date,content\n\xff,\xfe\n"})
     assert rows_of(cleanse.rebuild_zone(lake.raw, lake.cleansed)) == [
         ("transactions", "written", 3, 1, 1),
@@ -23,6 +24,14 @@ def test_one_datasets_trouble_does_not_stop_the_others(spark, lake):
     assert rows_of(lake.cleansed.read("logs"), "date") == [("earlier",)]
 
 
+def test_a_file_with_other_columns_is_bound_by_name_in_any_folder(spark, lake):
+    lake.raw.table(TRANSACTIONS).append(raw_transactions(spark, transaction("own")))
+    reordered = "date,product_id,transaction_id\n2024-03-01,8,b\n"
+    write_files(lake.raw.path, {"transactions/dt=2024-03-01/part-9.csv": reordered})
+    assert rows_of(cleanse.rebuild_zone(lake.raw, lake.cleansed))[0] == ("transactions", "written", 2, 2, 1)
+    assert sorted(rows_of(lake.cleansed.read("transactions"), "transaction_id", "product_id")) == [("b", 8), ("own", 7)]
+
+
 def test_an_empty_raw_dataset_leaves_the_earlier_table(spark, lake):
     assert cleanse.rebuild_from(raw_transactions(spark, transaction("a")), lake.cleansed, "transactions")
     write_files(lake.raw.path, {"transactions/2024-03-01/transactions.csv": "transaction_id,date\n"})

@@ -4,6 +4,7 @@ from tests.helpers import bag, frame_of, raw_transactions, rows_of, transaction
 from zoneflow.datasets import ADS, EXPORT_TYPES, LOGS, POST_TYPES
 from zoneflow.operators import cleansing
 from zoneflow.operators.reports import ADS_PERFORMANCE, LOGS_SUMMARY, TOP_PRODUCTS
+from zoneflow.session import small_frame
 
 MARCH_1, MARCH_2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
 
@@ -82,14 +83,19 @@ def test_logs_that_agree_in_day_user_and_time_count_once(spark):
 
 def test_means_that_differ_only_by_float_noise_are_tied(spark):
     times = [(2, 0.1), (2, 0.2), (1, 0.15)]
-    logs = frame_of(spark, {"user_id": "bigint", "response_time": "double"}, [dict(user_id=u, response_time=t) for u, t in times])
+    logs = small_frame(spark, times, "user_id bigint, response_time double")
     assert sorted(rows_of(LOGS_SUMMARY.rank(logs), "rank", "user_id")) == [(1, 1), (2, 2)]
 
 
 def test_the_latest_version_of_a_post_survives(spark):
     posts = [
         {"post_id": "a", "hashtags": ["#old"], "timestamp": "2024-03-01 00:00:00"},
-        {"post_id": "a", "hashtags": ["#Été", None, "", "#ÉTÉ", "#a"], "mentions": [3, None, 2, 3], "timestamp": "1709251200001"},
+        {
+            "post_id": "a",
+            "hashtags": ["#Été", None, "", "#ÉTÉ", "#a"],
+            "mentions": [3, None, 2, 3],
+            "timestamp": "1709251200001",
+        },
         {"post_id": "a", "timestamp": "later"},
         {"post_id": "b", "user_id": 5, "hashtags": ["#a", "#b"], "timestamp": "0"},
         {"post_id": "b", "user_id": 5, "hashtags": ["#a"], "timestamp": "0"},

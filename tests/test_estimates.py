@@ -36,9 +36,11 @@ def test_stored_sketches_take_late_and_repeated_lines(spark, lake):
 
 def test_latency_quantiles_are_observed_values_of_nearly_the_right_rank(spark, make_snapshot):
     chance = random.Random(7)
-    times = {user: [chance.randint(1, 90_000) / 1000 for _ in range(n)] for user, n in {1: 1, 2: 2, 3: 21, None: 60_000}.items()}
+    n_requests = {1: 1, 2: 2, 3: 21, None: 60_000}
+    times = {user: [chance.randint(1, 90_000) / 1000 for _ in range(n)] for user, n in n_requests.items()}
     lines = [{"content": f"user_id={user} response_time={time}s"} for user in times for time in times[user]]
-    found = rows_of(queries.approx_user_latency_quantiles(spark, make_snapshot(raw_logs=[*lines, {"content": "user_id=4"}])))
+    lines.append({"content": "user_id=4"})
+    found = rows_of(queries.approx_user_latency_quantiles(spark, make_snapshot(raw_logs=lines)))
     assert {user: n for user, n, *_ in found} == {user: len(times[user]) for user in times}
     for user, n, *quantiles in found:
         for share, value in zip((0.5, 0.95), quantiles):
@@ -48,13 +50,18 @@ def test_latency_quantiles_are_observed_values_of_nearly_the_right_rank(spark, m
 
 
 def test_frequent_products_merge_spellings_and_skip_junk(spark, make_snapshot):
-    spellings = Counter({"7": 10, "7.0": 10, "8": 3000, "junk": 900, None: 900, **{str(n): 1 for n in range(100, 7080)}})
+    spellings = Counter({"7": 10, "7.0": 10, "8": 3000, "junk": 900, None: 900}) + Counter(map(str, range(100, 7080)))
     snapshot = make_snapshot(raw_transactions=[{"product_id": text} for text in spellings.elements()])
     assert sorted(rows_of(queries.approx_frequent_products(spark, snapshot))) == [(7, 20, 10_000), (8, 3000, 10_000)]
 
 
 def test_audience_overlaps_including_an_empty_feed(spark, make_snapshot):
-    users = {"actions": set(range(90_000)), "logs": set(), "posts": {1, 2, 2**60}, "transactions": set(range(60_000, 140_000))}
+    users = {
+        "actions": set(range(90_000)),
+        "logs": set(),
+        "posts": {1, 2, 2**60},
+        "transactions": set(range(60_000, 140_000)),
+    }
     snapshot = make_snapshot(
         user_actions=[{"user_id": user} for user in [*users["actions"], None, -1]],
         raw_social_posts=[{"user_id": user} for user in [*users["posts"], 1, -1]],

@@ -32,14 +32,15 @@ def published(folder) -> Counter:
 
 
 def awkward_text(chance: random.Random) -> str:
-    return "".join(chance.choices(['"', ",", "\n", "\r\n", "\\", " ", "é", "😀", "{", "}", "]", "x"], k=chance.randint(0, 5)))
+    return "".join(chance.choices([*'",\n', "\r\n", *"\\ é😀{}]x"], k=chance.randint(0, 5)))
 
 
 def test_csv_records_bind_to_their_own_header(folder):
     chance = random.Random(2)
     files = {"ads_empty.csv": "", "ads_header.csv": "a,b\n"}
     expected = Counter()
-    for path, header, line_end in [("ads_1.csv", "abc", "\n"), ("a b+c/ads_2.csv", "cab", "\r\n"), ("ads_3.csv", "aba", "\n")]:
+    layouts = [("ads_1.csv", "abc", "\n"), ("a b+c/ads_2.csv", "cab", "\r\n"), ("ads_3.csv", "aba", "\n")]
+    for path, header, line_end in layouts:
         rows = [[awkward_text(chance) for _ in range(chance.choice([0, 1, 3, 3, 3, 4]))] for _ in range(150)]
         text = io.StringIO()
         csv.writer(text, lineterminator=line_end).writerows([[], list(header), *rows])
@@ -82,4 +83,3 @@ def test_a_broken_file_affects_no_other(landing):
 
 def test_an_absent_folder_has_no_files(landing):
     assert landing.records(landing.files()).isEmpty()
-    assert landing.listing().isEmpty()

@@ -42,7 +42,8 @@ def test_recommendations_find_each_buyers_taste(spark, make_snapshot, chance):
     rows = [(user, product, 3 if n == 0 else -9, 1) for user in history for n, product in enumerate(history[user])]
     rows += [(999, product, -9, 1) for product in range(3, 96)] + [(998, 500, -9, 1), (1, 501, 0, 1)]
     offers = defaultdict(list)
-    for user, rank, product, score in sorted(rows_of(models.recommend_products(spark, make_snapshot(raw_transactions=purchases(rows))))):
+    found = models.recommend_products(spark, make_snapshot(raw_transactions=purchases(rows)))
+    for user, rank, product, score in sorted(rows_of(found)):
         assert rank == len(offers[user]) + 1 and all(score <= earlier for _, earlier in offers[user])
         offers[user].append((product, score))
 
@@ -55,7 +56,11 @@ def test_recommendations_find_each_buyers_taste(spark, make_snapshot, chance):
 
 def test_segments_are_the_planted_kinds_of_buyer(spark, make_snapshot, chance):
     kinds = [(0, 1, 5), (0, 20, 500), (-60, 1, 5), (-60, 20, 5), (-7, 4, 5000)]
-    rows = [(user, 1, kinds[user % 5][0], kinds[user % 5][2] * chance.uniform(1, 1.2)) for user in range(100) for _ in range(kinds[user % 5][1])]
+    rows = [
+        (user, 1, offset, amount * chance.uniform(1, 1.2))
+        for user, (offset, n_purchases, amount) in enumerate(kinds * 20)
+        for _ in range(n_purchases)
+    ]
     found = models.segment_customers(spark, make_snapshot(raw_transactions=purchases(rows))).collect()
     assert sorted((row.user_id, -row.recency_days, row.n_transactions) for row in found) == [
         (user, *kinds[user % 5][:2]) for user in range(100)
@@ -77,7 +82,8 @@ def test_repeat_purchases_are_predicted_from_the_past_alone(spark, make_snapshot
     found = models.predict_repeat_purchase(spark, make_snapshot(raw_transactions=purchases(rows))).collect()
 
     returned = {user for user, _, offset, _ in rows if 0 <= offset < 14}
-    assert {row[:3] for row in found} == {(user, n, user in returned) for user, n in Counter(row[0] for row in past).items()}
+    n_before = Counter(user for user, *_ in past)
+    assert {row[:3] for row in found} == {(user, n, user in returned) for user, n in n_before.items()}
     yes, no = (np.array([row.probability for row in found if row.bought_again == outcome]) for outcome in (True, False))
     assert (yes[:, None] > no).mean() > 0.85
     assert fmean(row.probability for row in found) == pytest.approx(len(yes) / len(found), abs=0.1)
@@ -96,35 +102,50 @@ def test_ad_conversions_follow_budget_platform_and_objective(spark, make_snapsho
         platform, objective, budget = chance.choice("ab"), chance.choice("xy"), chance.randint(200, 900)
         rate = {"a": 0.1, "b": 0.3}[platform] * {"x": 1, "y": 2}[objective] * chance.uniform(0.95, 1.05)
         ads.append(ad(f"ad {n}", day(-30 if n < 300 else 0), platform, objective, budget, budget * rate))
-    odd = [ad("unseen", day(0), "new", None, 100, 1), ad("blank", day(0), "a", "x", 100, 0), ad("undated", None, "a", "x", 1, 1)]
+    odd = [
+        ad("unseen", day(0), "new", None, 100, 1),
+        ad("blank", day(0), "a", "x", 100, 0),
+        ad("undated", None, "a", "x", 1, 1),
+    ]
 
-    found = {row.ad_name: row for row in models.predict_ad_conversions(spark, make_snapshot(raw_ads=ads + odd)).collect()}
+    predicted = models.predict_ad_conversions(spark, make_snapshot(raw_ads=ads + odd))
+    found = {row.ad_name: row for row in predicted.collect()}
     assert 10 < found.pop("unseen").predicted_conversions < 60
     assert len(found) == 100
     assert all(row.predicted_conversions == pytest.approx(row.conversions, rel=0.15) for row in found.values())
-    assert rows_of(models.predict_ad_conversions(spark, make_snapshot(raw_ads=odd)), "predicted_conversions") == [(None,)]
+
+    untaught = models.predict_ad_conversions(spark, make_snapshot(raw_ads=odd))
+    assert rows_of(untaught, "predicted_conversions") == [(None,)]
 
 
 def test_the_forecast_beats_repeating_last_week(spark, make_snapshot):
     draw = np.random.default_rng(9).poisson
-    sold = {(product, offset): draw(product * (3 if offset % 7 == 5 else 1) / 4) for product in range(1, 30) for offset in range(-35, 14)}
-    rows = [(1, product, offset, 1) for (product, offset), n in sold.items() for _ in range(n)] + [(1, 77, -900, 1), (1, 88, 8, 1)]
+    sold = {
+        (product, offset): draw(product * (3 if offset % 7 == 5 else 1) / 4)
+        for product in range(1, 30)
+        for offset in range(-35, 14)
+    }
+    rows = [(1, product, offset, 1) for (product, offset), n in sold.items() for _ in range(n)]
+    rows += [(1, 77, -900, 1), (1, 88, 8, 1)]
     found = models.forecast_product_demand(spark, make_snapshot(raw_transactions=purchases(rows))).collect()
 
     week = [(product, offset) for product in [*range(1, 30), 77] for offset in range(7, 14)]
-    assert sorted((row.product_id, str(row.date), row.actual) for row in found) == [(p, day(o), sold.get((p, o), 0)) for p, o in week]
+    actual = [(product, day(offset), sold.get((product, offset), 0)) for product, offset in week]
+    assert sorted((row.product_id, str(row.date), row.actual) for row in found) == actual
     last_week_error = sum((sold.get((p, o), 0) - sold.get((p, o - 7), 0)) ** 2 for p, o in week)
     assert sum((row.actual - row.forecast) ** 2 for row in found) < 0.75 * last_week_error
 
-    blind = models.forecast_product_demand(spark, make_snapshot(raw_transactions=purchases(row for row in rows if row[2] < 7)))
+    past = purchases(row for row in rows if row[2] < 7)
+    blind = models.forecast_product_demand(spark, make_snapshot(raw_transactions=past))
     assert [row.forecast for row in sorted(blind.collect())] == pytest.approx([row.forecast for row in sorted(found)])
 
 
 def test_posts_about_one_theme_share_a_topic(spark, make_snapshot, chance):
     themes = [[f"thème{theme}{word}" for word in "abcdef"] for theme in "abcdefghijkl"]
-    texts = [" ".join([*chance.sample(themes[n % 12], 4), "avec", chance.choice(["super", "colis"])]) for n in range(600)]
+    texts = [f"{' '.join(chance.sample(words, 4))} avec {chance.choice(['super', 'colis'])}" for words in themes * 50]
     posts = [{"post_id": str(n), "content": text, "timestamp": "0"} for n, text in enumerate([*texts, None, "", "🎁 !"])]
-    found = {int(row.post_id): row for row in models.discover_post_topics(spark, make_snapshot(raw_social_posts=posts)).collect()}
+    assigned = models.discover_post_topics(spark, make_snapshot(raw_social_posts=posts))
+    found = {int(row.post_id): row for row in assigned.collect()}
     assert [found.pop(n).topic for n in (600, 601, 602)] == [None] * 3
     assert len(found) == 600
     assert fmean(row.terms[0] in themes[n % 12] for n, row in found.items()) > 0.8
@@ -134,8 +155,10 @@ def test_log_templates_hide_parameters_and_keep_rare_shapes(spark, make_snapshot
     def word():
         return "".join(chance.choices("ghijklmnop", k=6))
 
-    contents = [f'[{clock(n)}] GET session={word()} user_id={n} response_time=0.{n}s q="{word()} x"' for n in range(200)]
-    contents += [f"[{clock(500)}] GET user_id=1 response_time=250ms", "trace a > b > b > b > b", "  disk  full", "", None]
+    contents = [
+        f'[{clock(n)}] GET session={word()} user_id={n} response_time=0.{n}s q="{word()} x"' for n in range(200)
+    ]
+    contents += [f"[{clock(0)}] GET user_id=1 response_time=250ms", "trace a > b > b > b > b", "  disk  full", "", None]
     found = models.discover_log_templates(spark, make_snapshot(raw_logs=[{"content": content} for content in contents]))
     assert set(rows_of(found, "template", "n_lines", "n_with_user", "n_with_response_time")) == {
         ('[<date> <time>] GET session=<*> user_id=<num> response_time=<num>s q="<text>"', 200, 200, 200),
@@ -150,13 +173,17 @@ def test_sales_lift_recovers_planted_effects_and_their_delay(spark, make_snapsho
     effects, days = {"useful": 3.0, "useless": 0.0}, range(-120, 0)
     spend = {(platform, offset): chance.randint(0, 400) for platform in effects for offset in days}
     ads = [
-        {"ad_name": day(offset), "platform": platform, "start_date": day(offset), "end_date": day(offset), "budget": str(budget)}
+        dict(ad_name=day(offset), platform=platform, start_date=day(offset), end_date=day(offset), budget=str(budget))
         for (platform, offset), budget in spend.items()
     ]
     ads += [{"ad_name": "never runs", "start_date": day(0), "end_date": day(-50), "budget": "9999"}, {}]
 
     def revenue(offset):
-        caused = sum(effects[p] * 0.4 * 0.6**delay * spend.get((p, offset - delay), 0) for p in effects for delay in range(15))
+        caused = sum(
+            effect * 0.4 * 0.6**delay * spend.get((platform, offset - delay), 0)
+            for platform, effect in effects.items()
+            for delay in range(15)
+        )
         return 2000 + 900 * (offset % 7 == 5) + caused + chance.gauss(0, 10)
 
     rows = [(1, 1, offset, 25) for offset in days for _ in range(round(revenue(offset) / 25))] + [(1, 1, -9, 250_000)]

@@ -53,7 +53,8 @@ def test_periods_cover_exactly_their_days(spark, chance):
     spans += [(dt.date.min, dt.date.max, 0.5), (days[70], dt.date(2099, 12, 31), 100.0)]
     days += [dt.date.min, dt.date.max]
     found = periods.covering_totals(
-        small_frame(spark, zip(days), "date date"), small_frame(spark, spans, "start_date date, end_date date, amount double")
+        small_frame(spark, zip(days), "date date"),
+        small_frame(spark, spans, "start_date date, end_date date, amount double"),
     )
     covering = {day: [amount for start, end, amount in spans if start <= day <= end] for day in days}
     assert set(rows_of(found)) == {(day, len(amounts), math.fsum(amounts)) for day, amounts in covering.items()}
@@ -86,7 +87,7 @@ def test_the_as_of_join_finds_the_latest_event_within_reach(spark, chance):
         within=10,
     )
     assert bag(found) == Counter(
-        (user, at, tag, max((event[1:] for event in events if event[0] == user and 0 <= at - event[1] <= 10), default=None))
+        (user, at, tag, max((e[1:] for e in events if e[0] == user and 0 <= at - e[1] <= 10), default=None))
         for user, at, tag in probes
     )
 

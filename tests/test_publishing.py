@@ -94,7 +94,8 @@ def test_the_watcher_publishes_each_file_once_across_stops(landing, lake):
 
 
 def test_messages_convert_to_and_from_the_kafka_columns(spark):
-    outgoing = topics.to_kafka(small_frame(spark, [("ads", '{"é":1}', "ads.csv")], "topic string, value string, path string"))
+    message = small_frame(spark, [("ads", '{"é":1}', "ads.csv")], "topic string, value string, path string")
+    outgoing = topics.to_kafka(message)
     assert rows_of(outgoing) == [("ads", '{"é":1}', (("path", b"ads.csv"),))]
     schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
     incoming = topics.from_kafka(small_frame(spark, [("ads", 2, 9, START, '{"é":1}'.encode())], schema))

@@ -1,16 +1,18 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+import os
 import re
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import raw_transactions, transaction, write_files
+from tests.helpers import local, raw_transactions, transaction, write_files
 from zoneflow.datasets import TRANSACTIONS
 from zoneflow.operators import messages, records
 from zoneflow.operators.joins import look_up
 from zoneflow.operators.reports import TOP_PRODUCTS
-from zoneflow.plans import cleanse, report
+from zoneflow.plans import cleanse, publish, report
 from zoneflow.queries import inputs, reports
 
 
@@ -36,7 +38,8 @@ def test_rankings_per_group_are_cut_before_the_shuffle(spark, sample_dir):
 
 
 def test_a_message_is_parsed_once_and_its_topic_filtered_in_the_scan(spark, sample_dir):
-    plan = plan_of(cleanse.CLEANERS["transactions"](messages.feed_records(inputs.messages(spark, sample_dir), TRANSACTIONS)))
+    decoded = messages.feed_records(inputs.messages(spark, sample_dir), TRANSACTIONS)
+    plan = plan_of(cleanse.CLEANERS["transactions"](decoded))
     assert plan.count("from_json") == 1
     assert "EqualTo(topic,transactions)" in plan
 
@@ -47,22 +50,38 @@ def test_publishing_needs_no_shuffle_and_no_python(landing):
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_files_that_are_not_routed_are_never_opened(spark, landing):
-    write_files(landing.root, {"ads.csv": "a\n1\n", "backup.tar": "x" * 999, "products.csv": "x" * 999})
+@contextmanager
+def only_tiny_files_readable(spark):
     spark.conf.set("spark.sql.sources.binaryFile.maxLength", 100)
     try:
-        assert len(landing.files().collect()) == 3
+        yield
     finally:
         spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
 
 
+def test_files_that_are_not_routed_are_never_opened(spark, landing):
+    write_files(landing.root, {"ads.csv": "a\n1\n", "backup.tar": "x" * 999, "products.csv": "x" * 999})
+    with only_tiny_files_readable(spark):
+        assert len(landing.files().collect()) == 3
+
+
+def test_files_published_long_ago_are_not_opened_again(spark, landing, lake):
+    write_files(landing.root, {"ads_old.csv": "a\n" + "1\n" * 500})
+    os.utime(local(landing.root) / "ads_old.csv", (1e9, 1e9))
+    publish.publish_changes(landing, lake.topics, lake.manifest)
+    write_files(landing.root, {"ads_new.csv": "a\n1\n"})
+    with only_tiny_files_readable(spark):
+        publish.publish_changes(landing, lake.topics, lake.manifest)
+    assert lake.topics.read().count() == 501
+
+
 def test_a_hot_key_is_split_when_its_totals_cannot_be_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.shuffle.partitions", 32)
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         session.conf.set(f"spark.sql.adaptive.{setting}", "20k")
-    rows = session.range(0, 150_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS x")
+    rows = session.range(150_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) key", "xxhash64(id) x")
     joined = look_up(rows, rows.groupBy("key").count(), "key").agg(F.max(F.col("x") % F.col("count")))
     joined.collect()
     assert "skew=true" in plan_of(joined)

@@ -49,7 +49,8 @@ def test_records_land_as_written_in_headed_csv(spark, lake):
 
 
 def test_the_quarantine_keeps_each_rejected_message_once(spark, lake):
-    received = messages(spark, message_rows("transactions", [*UNLANDABLE, transaction("t")]) + message_rows("Ads", ["?"]))
+    rows = message_rows("transactions", [*UNLANDABLE, transaction("t")]) + message_rows("Ads", ["?"])
+    received = messages(spark, rows)
     for _ in range(2):
         land.quarantine(decode(received), lake.raw)
     assert bag(lake.raw.quarantine.read(), "value", "reason") == Counter(UNLANDABLE.items())
@@ -57,7 +58,8 @@ def test_the_quarantine_keeps_each_rejected_message_once(spark, lake):
 
 def test_repairable_messages_are_sent_again_once(spark, lake):
     line = {"date": "2024-03-01", "content": "on the wrong topic"}
-    land.quarantine(decode(messages(spark, message_rows("transactions", UNLANDABLE) + message_rows("ads", [line]))), lake.raw)
+    received = messages(spark, message_rows("transactions", UNLANDABLE) + message_rows("ads", [line]))
+    land.quarantine(decode(received), lake.raw)
     for _ in range(2):
         land.resend_repaired(lake.raw, lake.topics)
     assert sorted(rows_of(lake.topics.read(), "topic", "value")) == [

@@ -42,7 +42,8 @@ def test_a_late_copy_moves_a_transaction_to_its_earlier_day(lake, deliver):
     before = data_files(job.table)
     late = [transaction("moves", "1999-01-01"), transaction("", "2024-03-07"), transaction("undated", "x"), "ping"]
     deliver(job, (Table, "_overwrite_partitions"), transactions=late)
-    assert bag(job.result(), "transaction_id", "date") == {("moves", dt.date(1999, 1, 1)): 1, (None, dt.date(2024, 3, 6)): 1}
+    expected = {("moves", dt.date(1999, 1, 1)): 1, (None, dt.date(2024, 3, 6)): 1}
+    assert bag(job.result(), "transaction_id", "date") == expected
     assert data_files(job.table)["2024-03-06"] == before["2024-03-06"]
     assert job.quarantine.read().count() == 2
 
@@ -82,8 +83,10 @@ def request(seconds: int, fields: str) -> dict:
 
 def test_response_times_ignore_repeats_however_far_apart(lake, deliver):
     job = LiveUserResponseTimes(lake.stream_folder("live"))
-    deliver(job, logs=[request(0, "user_id=1 response_time=1s"), request(0, "user_id=2"), request(0, "response_time=1s")])
-    deliver(job, (WorkFolder, "remove"), logs=[request(9, "user_id=1 response_time=1.0s"), request(0, "response_time=2s")])
+    first = [request(0, "user_id=1 response_time=1s"), request(0, "user_id=2"), request(0, "response_time=1s")]
+    later = [request(9, "user_id=1 response_time=1.0s"), request(0, "response_time=2s")]
+    deliver(job, logs=first)
+    deliver(job, (WorkFolder, "remove"), logs=later)
     assert bag(job.result()) == {(1, 1, 1.0): 1, (2, 0, None): 1, (None, 2, 1.5): 1}
 
 
@@ -118,7 +121,8 @@ def test_a_late_action_joins_two_sessions_across_midnight(lake, deliver):
 def test_purchases_and_bookings_match_whichever_comes_first(lake, deliver):
     job = LivePurchaseMatches(lake.stream_folder("live"))
     deliver(job, user_actions=[action(-1), action(0, user=2)], transactions=[transaction("early", clock(5 * DAY + 9))])
-    bookings = [transaction(name, clock(seconds)) for name, seconds in [("a", 5), ("a", 6), ("b", 599), ("c", 600), ("", 1)]]
+    times = [("a", 5), ("a", 6), ("b", 599), ("c", 600), ("", 1)]
+    bookings = [transaction(name, clock(seconds)) for name, seconds in times]
     deliver(job, (Table, "upsert"), user_actions=[action(5 * DAY - 9)], transactions=bookings)
     assert sorted(rows_of(job.result())) == [
         (1, at(-1), 2, at(5)),

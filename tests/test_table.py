@@ -7,7 +7,7 @@ from tests.helpers import bag, data_files, local, stopping_at
 from zoneflow.session import small_frame
 from zoneflow.sources.formats import CSV, PARQUET
 from zoneflow.sources.paths import LakePath
-from zoneflow.sources.table import Batch, Table, TokenTable
+from zoneflow.sources.table import NULL_FOLDER, Batch, Table, TokenTable
 
 SCHEMA = "day string, text string"
 ROWS = [("a", "1"), ("b", "2"), (None, "3")]
@@ -70,10 +70,11 @@ def test_an_update_stopped_after_a_partition_was_cleared_loses_nothing(spark, ta
 
 @pytest.mark.parametrize("file_format", [CSV, PARQUET], ids=["csv", "parquet"])
 def test_any_token_and_text_survive_a_write(spark, lake, file_format):
-    tokens = ["007", "7", "../x", "a/b]", "a}{", "%2F", " ", "é😀", "~", "\0", "x" * 999, "__HIVE_DEFAULT_PARTITION__", None]
+    tokens = ["007", "7", "../x", "a/b]", "a}{", "%2F", " ", "é😀", "~", "\0", "x" * 999, NULL_FOLDER, None]
     chance = random.Random(4)
     pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "é", "\N{BYTE ORDER MARK}"]
-    rows = [(chance.choice(tokens), "".join(chance.choices(pieces, k=chance.randint(0, 5))) or None) for _ in range(2000)]
+    texts = ("".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(2000))
+    rows = [(chance.choice(tokens), text or None) for text in texts]
     table = TokenTable(lake.root / "table", SCHEMA, "day", file_format)
     table.append(small_frame(spark, rows, SCHEMA))
     assert bag(table.read()) == Counter(rows)

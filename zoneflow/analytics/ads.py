@@ -30,7 +30,8 @@ def ctr_mismatches(ads: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """Ads whose stored click-through rate is more than ``tolerance`` points off their own clicks and impressions."""
     return (
         ads.filter("impressions > 0 AND clicks > 0")
-        .selectExpr(*cleansing.AD_KEY, "impressions", "clicks", "ctr", "try_divide(100d * clicks, impressions) AS computed_ctr")
+        .select(*cleansing.AD_KEY, "impressions", "clicks", "ctr")
+        .withColumn("computed_ctr", F.try_divide(100.0 * F.col("clicks"), "impressions"))
         .withColumn("gap", F.col("ctr") - F.col("computed_ctr"))
         .filter(F.round(F.abs("gap"), 6) > tolerance)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.times import as_date
-from zoneflow.functions.values import as_integer
+from zoneflow.functions.values import as_integer, evaluated_once
 from zoneflow.operators.cleansing import of_known_users, prepare_logs
 from zoneflow.operators.joins import stack
 from zoneflow.session import cached
@@ -83,9 +83,10 @@ def frequent_products(raw_transactions: DataFrame, min_share: float = 0.0015) ->
     counts = (
         raw_transactions.groupBy("product_id")
         .count()
-        .groupBy(as_integer(F.col("product_id")).alias("product_id"))
+        .withColumn("product_id", evaluated_once(as_integer(F.col("product_id"))))
+        .dropna()
+        .groupBy("product_id")
         .agg(F.sum("count").alias("n_estimate"))
-        .withColumn("n_estimate", F.when(F.isnotnull("product_id"), F.col("n_estimate")))
     )
     total = counts.agg(F.sum("n_estimate")).scalar()
     return counts.withColumn("n_total", total).filter(F.col("n_estimate") >= F.col("n_total") * min_share)
@@ -99,7 +100,7 @@ def audience_overlap(audiences: Mapping[str, DataFrame]) -> DataFrame:
         of_known_users(members)
         .groupBy("feed", _merge_group())
         .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
-        .agg(*(F.theta_union_agg(F.when(F.col("feed") == feed, F.col("sketch")), SKETCH_BITS).alias(feed) for feed in feeds))
+        .selectExpr(*(f"theta_union_agg(if(feed = '{f}', sketch, NULL), {SKETCH_BITS}) AS `{f}`" for f in feeds))
     )
 
     def overlap(a: str, b: str) -> Column:

@@ -59,7 +59,7 @@ def field_census(received: DataFrame) -> DataFrame:
     """Which top-level fields and JSON types each topic carries, how often, and from when to when."""
     parsed = received.select("topic", "sent_at", evaluated_once(json_text.parse_entries(F.col("value"))).alias("all"))
     entries, keys = F.col("all"), F.col("all.key")
-    last_of_each = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
+    last_of_each = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
     counted = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_of_each)
     return (
         parsed.select("topic", "sent_at", F.inline(counted))

@@ -76,5 +76,9 @@ def before_purchase(actions: DataFrame, raw_logs: DataFrame, within: int = 1800)
         F.col("response_time").alias("value"),
     )
     return timelines.latest_before(purchases, requests, within).selectExpr(
-        "log_id", "user_id", "acted_at", "timestamp_seconds(latest.second) AS request_at", "latest.value AS response_time"
+        "log_id",
+        "user_id",
+        "acted_at",
+        "timestamp_seconds(latest.second) AS request_at",
+        "latest.value AS response_time",
     )

@@ -38,18 +38,14 @@ def daily_rollup(transactions: DataFrame) -> DataFrame:
 def top_products_per_category(transactions: DataFrame, products: DataFrame, k: int = TOP) -> DataFrame:
     """Each category's most-bought products, with their revenue and their share of its transactions."""
     catalogue = products.select(F.col("id").alias("product_id"), "title", "category")
-    sold = (
-        sales_by(transactions.filter(F.isnotnull("product_id")), "product_id")
-        .join(catalogue, "product_id", "left")
-        .fillna({"category": "Unknown"})
-    )
+    sales = sales_by(transactions.filter(F.isnotnull("product_id")), "product_id")
+    sold = catalogue.join(sales, "product_id", "right").fillna({"category": "Unknown"})
     totals = sold.groupBy("category").agg(F.sum("n_transactions").alias("in_category"))
     return (
         top(sold, best_first("n_transactions", "product_id"), k, per=["category"])
         .join(totals, "category")
-        .selectExpr(
-            "category", "rank", "product_id", "title", "n_transactions", "revenue", "n_transactions / in_category AS share"
-        )
+        .withColumn("share", F.col("n_transactions") / F.col("in_category"))
+        .drop("in_category")
     )
 
 
@@ -84,7 +80,8 @@ def bought_together(transactions: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = look_up(pairs, per_product.toDF(side, f"n_{side}"), side)
     lift = F.col("n") * all_baskets / (F.col("n_a").cast("double") * F.col("n_b"))
-    return pairs.select("a", "b", "n", "n_a", "n_b", lift).toDF("product_a", "product_b", "n_baskets", "n_a", "n_b", "lift")
+    named = pairs.select("a", "b", "n", "n_a", "n_b", lift.alias("lift"))
+    return named.withColumnsRenamed({"a": "product_a", "b": "product_b", "n": "n_baskets"})
 
 
 def unusual_amounts(transactions: DataFrame, factor: float = 10) -> DataFrame:

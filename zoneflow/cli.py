@@ -130,7 +130,7 @@ def _parser() -> ArgumentParser:
     lake.add_argument("--lake", required=True, help="the folder that holds the zones, reports and progress")
     lake.add_argument("--format", choices=FORMATS, default="parquet", help="the file format of the cleansed zone")
     lake.add_argument("--kafka", metavar="SERVERS", help="use these brokers instead of LAKE/topics")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else stop when caught up")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, stop when caught up")
 
     def command(name: str, job: Callable, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=job.__doc__, description=job.__doc__)

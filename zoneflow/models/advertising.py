@@ -22,6 +22,9 @@ PRIOR_ADS = 5
 # Spend keeps working for up to this many days, each day keeping one of these shares of the day before.
 MAX_DELAY = 14
 CARRY_OVERS = (0.0, 0.2, 0.4, 0.6, 0.8)
+# Platforms tend to spend in step, which leaves their separate effects ill-determined. Before the data speaks,
+# the revenue per unit of spend is taken to lie within about this distance of zero.
+PRIOR_SPREAD = 2.0
 # Platforms beyond the largest few are estimated together.
 NAMED_PLATFORMS = 3
 OTHER_PLATFORMS = "(others)"
@@ -124,10 +127,13 @@ def _fit_lift(revenue: pd.Series, spend: pd.DataFrame) -> list[tuple]:
 
 
 def _regress(revenue: np.ndarray, by_delay: np.ndarray, controls: np.ndarray, carry_over: float) -> _Fit:
+    """A Bayesian ridge regression of revenue on faded spend, both cleared of what the controls explain."""
     weights = carry_over ** np.arange(len(by_delay))
-    design = np.column_stack([np.tensordot(weights / weights.sum(), by_delay, axes=1), controls])
-    inverse = np.linalg.pinv(design)
-    slopes = inverse @ revenue
-    squared_error = float(np.sum((revenue - design @ slopes) ** 2))
-    variance = squared_error / (len(revenue) - design.shape[1])
-    return _Fit(squared_error, carry_over, slopes, np.sqrt(variance * np.sum(inverse**2, axis=1)))
+    series = np.column_stack([revenue, np.tensordot(weights / weights.sum(), by_delay, axes=1)])
+    cleared = series - controls @ np.linalg.lstsq(controls, series, rcond=None)[0]
+    target, spend = cleared[:, 0], cleared[:, 1:]
+
+    squared_error = float(np.sum((target - spend @ np.linalg.lstsq(spend, target, rcond=None)[0]) ** 2))
+    noise = squared_error / (len(target) - controls.shape[1] - spend.shape[1])
+    inverse = np.linalg.pinv(spend.T @ spend + noise / PRIOR_SPREAD**2 * np.eye(spend.shape[1]))
+    return _Fit(squared_error, carry_over, inverse @ spend.T @ target, np.sqrt(noise * np.diag(inverse)))

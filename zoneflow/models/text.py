@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,8 @@ from zoneflow.scratch import checkpoint
 
 VOCABULARY_SIZE = 20_000
 TERMS_PER_TOPIC = 6
+# With a single cluster per topic, k-means tends to split one theme and lump two others together.
+CLUSTERS_PER_TOPIC = 4
 
 # Parts of a log line that vary by their nature, and what stands for them, in the order they are applied.
 MASKS = (
@@ -40,29 +42,45 @@ def post_topics(posts: DataFrame, k: int = 12, language: str = "french", seed: i
     Posts are short and mostly about one thing, so they are clustered by the words they contain rather than
     treated as mixtures. A post without any telling word has a null topic.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.ifnull("content", F.lit(""))), F.lit(r"[\p{L}\p{M}]{3,}"), 0))
+    words = F.regexp_extract_all(F.lower(F.ifnull("content", F.lit(""))), F.lit(r"[\p{L}\p{M}]{3,}"), 0)
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))), " ")
     tokenised = checkpoint(posts.select("post_id", "date", F.array_except(words, stop_words).alias("words")))
-    unassigned = {"topic": F.lit(None).cast("int"), "terms": F.lit(None).cast("array<string>")}
 
     # A word that is in more posts than one theme has cannot be the mark of a theme.
     most_posts = max(2.0, tokenised.count() * 1.2 / k)
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=most_posts)
-    vectorizer = counter.fit(tokenised)
-    vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        return tokenised.drop("words").withColumns(unassigned)
+    vectorizer = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=most_posts
+    ).fit(tokenised)
+    vectors = vectorizer.transform(tokenised).withColumn("used", F.unwrap_udt("features")["indices"])
+    telling = vectors.filter("size(used) > 0")
+    no_topic = ("post_id", "date", "int(NULL) AS topic", "cast(NULL AS array<string>) AS terms")
+    if not telling.selectExpr("min(used) < max(used)").first()[0]:
+        return vectors.selectExpr(*no_topic)
+
+    model = KMeans(k=k * CLUSTERS_PER_TOPIC, distanceMeasure="cosine", maxIter=10, seed=seed).fit(telling)
+    profiles = np.array(model.clusterCenters())
+    topics, vocabulary = _merge_alike(profiles, k), vectorizer.vocabulary
+    strongest = (np.argsort(-profiles[topics == topic].sum(axis=0)) for topic in range(topics.max() + 1))
+    terms = [[vocabulary[word] for word in ranked[:TERMS_PER_TOPIC]] for ranked in strongest]
+    return (
+        model.transform(telling)
+        .select("post_id", "date", F.get(F.lit(topics.tolist()), "prediction").alias("topic"))
+        .withColumn("terms", F.get(F.lit(terms), "topic"))
+        .union(vectors.filter("size(used) = 0").selectExpr(*no_topic))
+    )
 
-    is_telling = F.size(F.unwrap_udt("counts")["values"]) > 0
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(vectorizer.transform(tokenised))
-    used = F.unwrap_udt("counts")["indices"]
-    if not vectors.filter(is_telling).agg(F.min(used) < F.max(used)).first()[0]:
-        return tokenised.drop("words").withColumns(unassigned)
 
-    model = KMeans(k=k, seed=seed, maxIter=20, tol=0.01, initSteps=3).fit(vectors.filter(is_telling))
-    terms = [[vocabulary[i] for i in np.argsort(-centre)[:TERMS_PER_TOPIC]] for centre in model.clusterCenters()]
-    topic = F.when(is_telling, F.col("prediction"))
-    return model.transform(vectors).select("post_id", "date", topic.alias("topic"), F.get(F.lit(terms), topic).alias("terms"))
+def _merge_alike(profiles: np.ndarray, k: int) -> np.ndarray:
+    """Number the clusters from 0 to ``k - 1`` by merging the two with the most similar words until ``k`` remain."""
+    labels = np.arange(len(profiles))
+    while labels.max() >= k:
+        # Square roots keep the one word that a cluster formed around from hiding the words it shares.
+        merged = np.sqrt([profiles[labels == label].sum(axis=0) for label in range(labels.max() + 1)])
+        merged /= np.linalg.norm(merged, axis=1, keepdims=True)
+        similarity = merged @ merged.T - 2 * np.eye(len(merged))
+        kept, absorbed = np.unravel_index(similarity.argmax(), similarity.shape)
+        labels = np.unique(np.where(labels == absorbed, kept, labels), return_inverse=True)[1]
+    return labels
 
 
 def log_templates(raw_logs: DataFrame) -> DataFrame:
@@ -103,7 +121,8 @@ def _per_template(lines: DataFrame) -> DataFrame:
 def _with_parameters_hidden(shapes: DataFrame) -> DataFrame:
     """``(shape, template)``. A word's *place* is its position, the length of its line and any ``key=`` before it."""
     split = F.split("template", " ")
-    words = shapes.select("shape", "n_lines", F.size(split).alias("length"), F.posexplode(split).alias("position", "word"))
+    each_word = F.posexplode(split).alias("position", "word")
+    words = shapes.select("shape", "n_lines", F.size(split).alias("length"), each_word)
     words = words.withColumn("key", F.regexp_extract("word", r"\A\w+=", 0))
     place = ["length", "position", "key"]
 

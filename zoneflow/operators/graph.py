@@ -19,7 +19,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ends = edges.select(F.posexplode(F.array("dst", "src")).alias("is_source", "node"))
     degrees = [F.sum("is_source").alias("out_degree"), F.sum(1 - F.col("is_source")).alias("in_degree")]
     nodes = store(ends.groupBy("node").agg(*degrees), "nodes")
-    n_nodes = max(nodes.count(), 1)
+    n_nodes = nodes.count()
+    if not n_nodes:
+        return nodes.selectExpr("node", "in_degree", "0d AS score")
 
     # A score is what flows in along edges plus a base that all nodes share: whatever is left to reach 1.
     at_rest = nodes.select("node", "out_degree", F.lit(0.0).alias("inflow"))
@@ -29,7 +31,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             F.col("node").alias("src"), ((F.col("inflow") + base) * damping / F.col("out_degree")).alias("inflow")
         )
         flows = edges.join(shares, "src").selectExpr("dst", "0", "inflow")
-        summed = at_rest.union(flows).groupBy("node").agg(*(F.sum(name).alias(name) for name in ("out_degree", "inflow")))
+        summed = at_rest.union(flows).groupBy("node").sum("out_degree", "inflow").toDF(*at_rest.columns)
         total = Observation()
         state = checkpoint(summed.observe(total, F.zeroifnull(F.sum("inflow")).alias("inflow")))
         base = (1 - total.get["inflow"]) / n_nodes
@@ -108,7 +110,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("lower").alias("least"))
-    return look_up(links, least, "node").selectExpr("if(lower = least, node, lower) AS node", "least AS lower").distinct()
+    relinked = look_up(links, least, "node").selectExpr("if(lower = least, node, lower) AS node", "least AS lower")
+    return relinked.distinct()
 
 
 def _forms_stars(links: DataFrame) -> bool:

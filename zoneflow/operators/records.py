@@ -40,7 +40,7 @@ def with_reason(pieces: DataFrame) -> DataFrame:
         "bigint(position) AS position",
         "text",
         "fields",
-        "CASE WHEN text IS NULL THEN 'unreadable' WHEN size(fields) > size(header) THEN 'too_many_fields' END AS reason",
+        "if(text IS NULL, 'unreadable', if(size(fields) > size(header), 'too_many_fields', NULL)) AS reason",
     )
 
 
@@ -61,7 +61,8 @@ def as_messages(records: DataFrame) -> DataFrame:
 def file_problems(files: DataFrame, reason: str) -> DataFrame:
     """One dead-letter message for each ``path`` that is not read at all."""
     problems = files.selectExpr("path", "0L AS position", "string(NULL) AS text").withColumn("reason", F.lit(reason))
-    return problems.select(F.lit(REJECTS_TOPIC).alias("topic"), encode(*REJECT_TYPES).alias("value"), "path", "position")
+    value = encode(*REJECT_TYPES).alias("value")
+    return problems.select(F.lit(REJECTS_TOPIC).alias("topic"), value, "path", "position")
 
 
 def csv_rows(records: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +55,14 @@ def rebuild_from(rows: DataFrame, cleansed: CleansedZone, dataset: str) -> bool:
 
 def rebuild(raw: RawZone, cleansed: CleansedZone, dataset: str) -> bool:
     """Replace a cleansed table from all day folders of its raw dataset."""
-    return rebuild_from(raw.read(RAW_FEEDS[dataset]), cleansed, dataset)
+    feed = RAW_FEEDS[dataset]
+    try:
+        return rebuild_from(raw.read(feed), cleansed, dataset)
+    except (Py4JJavaError, PySparkException) as error:
+        if "CSV header" not in str(error):
+            raise
+    log.warning("Some raw %s have other columns than declared; binding every file by its own header.", dataset)
+    return rebuild_from(raw.read_by_headers(feed), cleansed, dataset)
 
 
 def rebuild_zone(raw: RawZone, cleansed: CleansedZone, datasets: Sequence[str] = REPORTED) -> DataFrame:
@@ -69,12 +78,11 @@ def failed_datasets(outcomes: DataFrame) -> list[str]:
 
 def _attempt(raw: RawZone, cleansed: CleansedZone, dataset: str) -> Outcome:
     try:
-        rows = raw.read(RAW_FEEDS[dataset])
-        if not rebuild_from(rows, cleansed, dataset):
+        if not rebuild(raw, cleansed, dataset):
             return Outcome(dataset, "skipped", n_raw=0)
         per_day = cleansed.read(dataset).groupBy("date").count()
         n_cleansed, n_days = per_day.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        return Outcome(dataset, "written", rows.count(), n_cleansed, n_days)
+        return Outcome(dataset, "written", raw.read(RAW_FEEDS[dataset]).count(), n_cleansed, n_days)
     except Exception:
         log.exception("Cleansing %s failed; the other datasets go on.", dataset)
         return Outcome(dataset, "failed")

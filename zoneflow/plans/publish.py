@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators import records
-from zoneflow.operators.joins import without_keys
 from zoneflow.operators.messages import decode_fields
 from zoneflow.session import cached, small_frame
 from zoneflow.sources.landing import LandingFolder
@@ -21,8 +20,6 @@ log = logging.getLogger(__name__)
 # Files that are asked for by name are read and committed this many at a time.
 FILES_PER_STEP = 50_000
 
-_VERSION = ("path", "modified_at", "length")
-
 
 def publish(landing: LandingFolder, files: DataFrame, topics: Topics, batch: Batch | None = None) -> None:
     """Send the records of some files to their topics, and whatever is wrong to the dead-letter topic."""
@@ -63,17 +60,11 @@ def publish_changes(landing: LandingFolder, topics: Topics, manifest: Table, sca
     manifest.recover()
     if scan is None:
         scan = max(map(int, manifest.folders()), default=0) + 1
-    # One short row per file: less than the listing that Spark itself holds for any scan of the folder.
-    changed = without_keys(landing.listing().filter("topic IS NOT NULL"), manifest.read(), _VERSION).toArrow()
-    for first in range(0, len(changed), FILES_PER_STEP):
-        step = changed.slice(first, FILES_PER_STEP)
-        files, vanished = landing.named_files(step["path"].to_pylist())
-        versions = landing.spark.createDataFrame(step).filter(~F.col("path").isin(vanished))
-        with cached(records.as_messages(landing.records(files))) as messages:
-            topics.publish(messages)
-            counts = messages.groupBy("path", "topic").count()
-            entry = {"n_messages": F.zeroifnull("count"), "scan": F.lit(scan)}
-            manifest.append(versions.join(counts, ["path", "topic"], "left").withColumns(entry))
+    versions, files = landing.changed_since(manifest.read())
+    with cached(records.as_messages(landing.records(files))) as messages:
+        topics.publish(messages)
+        counted = versions.join(messages.groupBy("path", "topic").count(), ["path", "topic"], "left")
+        manifest.append(counted.withColumns({"n_messages": F.zeroifnull("count"), "scan": F.lit(scan)}))
 
 
 def rejected_records(topics: Topics) -> DataFrame:

@@ -43,7 +43,8 @@ AD_EFFICIENCY_CUBE_SQL = f"""
 SELECT *, 100 * clicks::DOUBLE / nullif(impressions, 0) AS weighted_ctr,
        100 * conversions::DOUBLE / nullif(clicks, 0) AS conversion_rate,
        budget / nullif(conversions, 0) AS cost_per_conversion
-FROM (SELECT ['both', 'platform', 'objective', 'total'][grouping(platform, objective) + 1] AS level, platform, objective,
+FROM (SELECT ['both', 'platform', 'objective', 'total'][grouping(platform, objective) + 1] AS level,
+             platform, objective,
              count(*) AS n_ads, coalesce(sum(budget), 0) AS budget, try_cast(sum(impressions) AS BIGINT) AS impressions,
              try_cast(sum(clicks) AS BIGINT) AS clicks, try_cast(sum(conversions) AS BIGINT) AS conversions,
              avg(ctr) AS avg_ctr
@@ -59,7 +60,8 @@ def ad_budget_against_sales(spark: SparkSession, snapshot_dir: str) -> DataFrame
 AD_BUDGET_AGAINST_SALES_SQL = f"""
 SELECT sales.*, count(start_date) AS n_running_ads, coalesce(sum(budget / (end_date - start_date + 1)), 0) AS ad_spend,
        revenue / nullif(ad_spend, 0) AS revenue_per_spend
-FROM (SELECT date, count(*) AS n_transactions, sum(total_amount) AS revenue FROM {sql.transactions()} GROUP BY ALL) AS sales
+FROM (SELECT date, count(*) AS n_transactions, sum(total_amount) AS revenue
+      FROM {sql.transactions()} GROUP BY ALL) AS sales
 LEFT JOIN {sql.ads()} ON sales.date BETWEEN start_date AND end_date
 GROUP BY sales.date, n_transactions, revenue
 """

@@ -84,14 +84,15 @@ def repair_quarantined_messages(spark: SparkSession, snapshot_dir: str) -> DataF
 
 _ON_EVERY_TOPIC = f"""(
     SELECT topic AS sent_to, partition_id, msg_offset, reason,
-           coalesce(json_extract_string(CASE WHEN json_valid(value) AND value LIKE '"%' THEN value END, '$'), value) AS value,
+           coalesce(if(json_valid(value) AND value LIKE '"%', value, NULL) ->> '$', value) AS value,
            unnest(['transactions', 'ads', 'logs', 'social_posts']) AS topic, unnest([1, 2, 3, 4]) AS preference
     FROM ({QUARANTINE_MESSAGES_SQL}))"""
 REPAIR_QUARANTINED_MESSAGES_SQL = f"""
 SELECT sent_to AS topic, partition_id, msg_offset, reason, tried.topic AS resend_to, value
 FROM {sql.decoded(_ON_EVERY_TOPIC)} AS tried
 WHERE dt IS NOT NULL AND (tried.topic = sent_to OR {sql.RECORD_ID} IS NOT NULL)
-QUALIFY row_number() OVER (PARTITION BY sent_to, partition_id, msg_offset ORDER BY tried.topic <> sent_to, preference) = 1
+QUALIFY row_number()
+        OVER (PARTITION BY sent_to, partition_id, msg_offset ORDER BY tried.topic <> sent_to, preference) = 1
 """
 
 
@@ -113,7 +114,8 @@ def resume_consumer_after_stop(spark: SparkSession, snapshot_dir: str, stop_day:
     """The consumer's receipts per topic partition, when it is stopped on a given day and then resumed."""
     lake, partition = new_lake(spark), ["topic", "partition_id"]
     archived = messages(spark, snapshot_dir)
-    stops = archived.filter(F.col("sent_at") >= midnight(stop_day)).groupBy(partition).agg(F.min("msg_offset").alias("stop"))
+    too_late = archived.filter(F.col("sent_at") >= midnight(stop_day))
+    stops = too_late.groupBy(partition).agg(F.min("msg_offset").alias("stop"))
     archived = look_up(archived, stops, partition, "left")
 
     def consume(condition: str) -> None:

@@ -100,7 +100,7 @@ FROM (
 def profile_raw_columns(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Blanks, unreadable values and variety in each raw column of transactions and ads."""
     datasets = {"transactions": TRANSACTION_TYPES, "ads": AD_TYPES}
-    return stack(quality.profile_columns(name, raw(spark, snapshot_dir, name), types) for name, types in datasets.items())
+    return stack(quality.profile_columns(name, raw(spark, snapshot_dir, name), datasets[name]) for name in datasets)
 
 
 PROFILE_RAW_COLUMNS_SQL = " UNION ALL ".join(

@@ -111,7 +111,8 @@ def link_duplicate_accounts(spark: SparkSession, snapshot_dir: str) -> DataFrame
 
 LINK_DUPLICATE_ACCOUNTS_SQL = f"""
 WITH RECURSIVE
-traits AS (SELECT id, unnest(['e' || lower({sql.trusted("email")}), 'c' || {sql.trusted("customer_unique_id")}]) AS trait
+traits AS (SELECT id,
+                  unnest(['e' || lower({sql.trusted("email")}), 'c' || {sql.trusted("customer_unique_id")}]) AS trait
            FROM raw_users WHERE id IS NOT NULL),
 links AS (SELECT DISTINCT a.id, b.id AS other FROM traits AS a JOIN traits AS b USING (trait)),
 tied(id, root) AS (SELECT id, id FROM traits UNION SELECT other, root FROM tied JOIN links USING (id))

@@ -15,7 +15,8 @@ def daily_latency_percentiles(spark: SparkSession, snapshot_dir: str) -> DataFra
 DAILY_LATENCY_PERCENTILES_SQL = f"""
 SELECT date, n_requests, len(times) AS n_timed, times[(50 * n_timed + 99) // 100] AS p50,
        times[(95 * n_timed + 99) // 100] AS p95, times[(99 * n_timed + 99) // 100] AS p99, times[-1] AS slowest
-FROM (SELECT date, count(*) AS n_requests, coalesce(list(seconds ORDER BY seconds) FILTER (seconds IS NOT NULL), []) AS times
+FROM (SELECT date, count(*) AS n_requests,
+             coalesce(list(seconds ORDER BY seconds) FILTER (seconds IS NOT NULL), []) AS times
       FROM (SELECT DISTINCT nullif(date, '') AS date, content, {sql.RESPONSE_TIME} AS seconds FROM raw_logs)
       GROUP BY date)
 """
@@ -69,12 +70,14 @@ def purchase_funnel(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 PURCHASE_FUNNEL_SQL = f"""
-WITH viewed AS (SELECT *, min(acted_at) FILTER (action = 'view_product') OVER (PARTITION BY user_id, session) AS viewed_at
+WITH viewed AS (SELECT *, min(acted_at) FILTER (action = 'view_product')
+                          OVER (PARTITION BY user_id, session) AS viewed_at
                 FROM {sql.sessions(sql.actions())}),
 carted AS (SELECT *, min(acted_at) FILTER (action = 'add_to_cart' AND acted_at >= viewed_at)
                      OVER (PARTITION BY user_id, session) AS carted_at
            FROM viewed),
-visits AS (SELECT min(date) AS date, viewed_at, carted_at, bool_or(action = 'purchase' AND acted_at >= carted_at) AS bought
+visits AS (SELECT min(date) AS date, viewed_at, carted_at,
+                  bool_or(action = 'purchase' AND acted_at >= carted_at) AS bought
            FROM carted GROUP BY user_id, session, viewed_at, carted_at)
 SELECT date, count(*) AS n_sessions, count(viewed_at) AS n_viewed, count(carted_at) AS n_carted,
        count(*) FILTER (bought) AS n_purchased, n_purchased / nullif(n_viewed, 0) AS conversion

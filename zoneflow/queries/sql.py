@@ -69,8 +69,8 @@ POST_FIELDS = f"""
     {field("post_id")} AS post_id,
     CASE WHEN json_type(record, '$.user_id') LIKE '%BIGINT' THEN try_cast({field("user_id")} AS BIGINT) END AS user_id,
     {field("content")} AS content,
-    CASE WHEN json_type(record, '$.hashtags') = 'ARRAY' THEN json_extract(record, '$.hashtags')::VARCHAR[] END AS hashtags,
-    CASE WHEN json_type(record, '$.mentions') = 'ARRAY' THEN json_extract(record, '$.mentions')::BIGINT[] END AS mentions,
+    if(json_type(record, '$.hashtags') = 'ARRAY', json_extract(record, '$.hashtags'), NULL)::VARCHAR[] AS hashtags,
+    if(json_type(record, '$.mentions') = 'ARRAY', json_extract(record, '$.mentions'), NULL)::BIGINT[] AS mentions,
     {field("timestamp")} AS "timestamp"
 """
 
@@ -161,7 +161,8 @@ def posts(raw: str = "raw_social_posts") -> str:
 def actions() -> str:
     timed = f"""(
         SELECT {text("log_id")} AS log_id, coalesce(user_id, -1) AS user_id,
-               coalesce({text("action")}, 'Unknown') AS action, {time('"timestamp"')} AS acted_at, acted_at::DATE AS date
+               coalesce({text("action")}, 'Unknown') AS action,
+               {time('"timestamp"')} AS acted_at, acted_at::DATE AS date
         FROM user_actions WHERE acted_at IS NOT NULL)"""
     return first_per_key(timed, "log_id", "acted_at, user_id, action")
 
@@ -229,7 +230,8 @@ LATEST_FILES = routed(first_per_key("landing_files", "path", "modified_at DESC")
 
 CSV_LINES = r"""[
     regexp_replace(line, '\r$', '')
-    FOR line IN regexp_extract_all(regexp_replace(content, '^\x{feff}', ''), '(?:"[^"]*"|[^\n])+') IF line <> chr(13)]"""
+    FOR line IN regexp_extract_all(regexp_replace(content, '^\x{feff}', ''), '(?:"[^"]*"|[^\n])+')
+    IF line <> chr(13)]"""
 
 
 def csv_cells(line: str) -> str:
@@ -255,7 +257,8 @@ def file_records(files: str = LATEST_FILES) -> str:
                                          FOR name IN list_distinct(names)]))::VARCHAR AS record
         FROM {csv_records(files)} WHERE len(cells) <= len(names)
         UNION ALL
-        SELECT path, modified_at, topic, format, unnest(json_extract({json_of_type("content", "ARRAY")}, '$[*]'))::VARCHAR
+        SELECT path, modified_at, topic, format,
+               unnest(json_extract({json_of_type("content", "ARRAY")}, '$[*]'))::VARCHAR
         FROM {files} WHERE format = 'json'
         UNION ALL
         SELECT path, modified_at, topic, 'txt',

@@ -104,7 +104,8 @@ def stream_user_sessions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return _from_files(spark, snapshot_dir, LiveSessions, user_actions="timestamp")
 
 
-_TIMED_ACTIONS = f"""(SELECT DISTINCT *, {sql.time('"timestamp"')} AS acted_at FROM user_actions WHERE acted_at NOT NULL)"""
+_TIMED_ACTIONS = f"""(
+    SELECT DISTINCT *, {sql.time('"timestamp"')} AS acted_at FROM user_actions WHERE acted_at IS NOT NULL)"""
 STREAM_USER_SESSIONS_SQL = f"""
 SELECT user_id, min(acted_at) AS session_start, max(acted_at) AS session_end, count(*) AS n_actions
 FROM {sql.sessions(_TIMED_ACTIONS)} GROUP BY user_id, session

@@ -35,15 +35,22 @@ def build_session(name: str = "zoneflow", settings: Mapping[str, str] | None = N
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the tuning that the session's owner has left unset. No result depends on it."""
-    # Spark's default lists every small folder in a task of its own.
-    listing_tasks = max(spark.sparkContext.defaultParallelism, 8)
-    settings = {**TUNING, "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
+    settings = dict(TUNING)
+    if is_local(spark):
+        # The defaults are meant for clusters: 200 state stores, and a task for every folder that is listed.
+        cores = str(spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = cores
+        settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few local rows. Going through Arrow spares it a job with Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

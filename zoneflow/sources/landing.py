@@ -14,9 +14,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneflow.functions.times import time_slot
 from zoneflow.functions.values import evaluated_once
 from zoneflow.operators import records, routing
-from zoneflow.operators.joins import stack
+from zoneflow.operators.joins import stack, without_keys
+from zoneflow.scratch import store
 from zoneflow.session import small_frame
 from zoneflow.sources.formats import BINARY_FILES
 from zoneflow.sources.large_files import split_large_files
@@ -25,6 +27,11 @@ from zoneflow.sources.topics import DEFAULT_BATCH_BYTES, file_stream
 
 log = logging.getLogger(__name__)
 
+# What tells one saved state of a file from another.
+VERSION = ("path", "modified_at", "length")
+
+# A file may be taken away between being listed and being read. Spark logs it and goes on.
+_LISTING = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
 _ESCAPES = (("%", "%25"), (":", "%3A"), (r"(?<![^/])\.", "%2E"), (r"(?<![^/])_", "%5F"))
 
 
@@ -59,7 +66,7 @@ class LandingFolder:
     def stream(self, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """Each file once, as it appears at any depth."""
         self.root.make()
-        reader = file_stream(self.spark, BINARY_FILES, batch_bytes).option("recursiveFileLookup", True)
+        reader = file_stream(self.spark, BINARY_FILES, batch_bytes).options(**_LISTING)
         return self._describe(reader.format("binaryFile").load(self.root.literal))
 
     def named_files(self, paths: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -74,22 +81,16 @@ class LandingFolder:
         found = [self._locate(path).literal for path in paths if path not in missing]
         return self._describe(reader.load(found)), sorted(missing)
 
-    def listing(self) -> DataFrame:
-        """``(path, modified_at, length, format, topic)`` of every file. None is opened."""
+    def changed_since(self, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The routed files whose ``VERSION`` is not among the known ones: their versions and topics, and the files."""
         scan = self._scan()
-        filled = scan.select(
-            self._scanned_path.alias("path"),
-            F.col("modificationTime").alias("modified_at"),
-            "length",
-        )
-        # Spark lists empty files but gives them no row, so they are looked up one by one.
-        listed = small_frame(self.spark, zip(scan.inputFiles()), "uri string")
-        empty = listed.select(self._path_of(F.col("uri")).alias("path")).join(filled, "path", "left_anti")
-        times = [(path, self._locate(path).modified_millis()) for (path,) in empty.collect()]
-        unfilled = small_frame(self.spark, times, "path string, millis bigint").select(
-            "path", F.timestamp_millis("millis"), F.lit(0)
-        )
-        return routing.route(filled.union(unfilled), self.routes)
+        routed = routing.route(self._versions(scan), self.routes).filter("topic IS NOT NULL")
+        changed = store(without_keys(routed, known, VERSION), "changes")
+        # A join cannot keep a file from being opened, but a condition on its modification time can.
+        hours = [hour for (hour,) in changed.select(_hour("modified_at")).distinct().collect()]
+        candidates = self._describe(scan.filter(_hour("_metadata.file_modification_time").isin(hours)))
+        unchanged = without_keys(known.filter(_hour("modified_at").isin(hours)), changed, ["path"])
+        return changed, candidates.join(store(unchanged.select("path"), "unchanged"), "path", "left_anti")
 
     def records(self, files: DataFrame) -> DataFrame:
         """The records of the routed ones among some files."""
@@ -103,17 +104,26 @@ class LandingFolder:
         return stack(parts)
 
     def _scan(self) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        reader = self.spark.read.format("binaryFile").options(**_LISTING)
         if not self.root.exists():
             log.warning("The landing folder %s does not exist.", self.root)
             return reader.load([])
         return reader.load(self.root.literal)
 
+    def _versions(self, scan: DataFrame) -> DataFrame:
+        filled = scan.select(self._scanned_path, "modificationTime", "length").toDF(*VERSION)
+        # A scan gives no row for an empty file, so these are found in Spark's listing and looked up one by one.
+        listed = small_frame(self.spark, zip(scan.inputFiles()), "uri string")
+        empty = listed.select(self._path_of(F.col("uri")).alias("path")).join(filled, "path", "left_anti")
+        times = [(path, self._locate(path).modified_millis()) for (path,) in empty.collect()]
+        unfilled = small_frame(self.spark, times, "path string, millis bigint")
+        return filled.union(unfilled.selectExpr("path", "timestamp_millis(millis)", "0"))
+
     def _describe(self, scan: DataFrame) -> DataFrame:
         files = scan.select(evaluated_once(self._scanned_path), "path", self._is_whole, "content").toDF(
             "path", "location", "is_whole", "content"
         )
-        opened = files.filter("is_whole").selectExpr("path", "location", "true AS is_whole", "string(content) AS content")
+        opened = files.filter("is_whole").selectExpr("path", "location", "true is_whole", "string(content) content")
         unopened = files.filter("NOT is_whole").selectExpr("path", "location", "false", "string(NULL)")
         return routing.route(opened.union(unopened), self.routes)
 
@@ -146,5 +156,9 @@ def encoded_name(path: Column) -> Column:
     return path
 
 
+def _hour(time: str) -> Column:
+    return time_slot(F.unix_seconds(time), 3600)
+
+
 def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -30,6 +30,9 @@ def split_large_files(spark: SparkSession, locations: Sequence[str], file_format
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("text"),
     )
+    if file_format != "txt":
+        # Several passes follow. Blocks and positions depend on how a scan is split, so they are fixed first.
+        pieces = store(pieces, "pieces")
     if file_format == "csv":
         records = _below_headers(_csv_records(pieces))
     else:

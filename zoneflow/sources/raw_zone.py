@@ -61,18 +61,19 @@ class RawZone:
     def read(self, feed: Feed) -> DataFrame:
         """All records of a feed with their ``dt``.
 
-        Folders named by the bare day come from other writers. Their files may order their columns in
-        any way, so they are bound by each file's own header.
+        The ``dt=`` folders are this library's own and take Spark's faster reader, which fails on any other
+        header. Folders named by the bare day come from other writers and are bound by their headers.
         """
         table = self.table(feed)
         if len(table.folders()) == len(table.path.children()):
             return table.read()
-        return table.read().unionByName(self._bare_day_folders(table, feed))
+        return table.read().unionByName(self.read_by_headers(feed, "(?!dt=)"))
 
-    @staticmethod
-    def _bare_day_folders(table: Table, feed: Feed) -> DataFrame:
+    def read_by_headers(self, feed: Feed, prefix: str = "") -> DataFrame:
+        """The records of files that may each have other columns, if their path starts with a pattern."""
+        table = self.table(feed)
         folder = LandingFolder(table.path).routed_to(feed.topic)
-        files = folder.files(rf"(?!dt=).*\.{table.file_format.extension}")
+        files = folder.files(rf"{prefix}.*\.{table.file_format.extension}")
         # The zone has no rejects of its own: surplus fields are dropped, and a broken file fails the read.
         broken = F.raise_error(F.concat(F.lit("Unreadable raw file: "), "path"))
         found = folder.records(files).withColumn("reason", F.when(F.col("text").isNull(), broken))

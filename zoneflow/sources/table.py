@@ -90,9 +90,10 @@ class Table:
 
     def file_sizes(self) -> DataFrame:
         """``(name, n_files, n_bytes)`` of each partition, from the listing alone."""
+        folders = [folder.literal for folder in self.folders().values()]
         schema = f"{BINARY_FILES}, `{self.partition}` string"
         reader = self.spark.read.format("binaryFile").schema(schema).option("basePath", str(self.path))
-        files = reader.load([folder.literal for folder in self.folders().values()])
+        files = reader.load(folders) if folders else small_frame(self.spark, [], schema)
         return files.groupBy(F.coalesce(self.partition, F.lit(NULL_FOLDER)).alias("name")).agg(
             F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")
         )
@@ -212,7 +213,8 @@ class Table:
     def _sized_writer(self, rows: DataFrame, files: Mapping[str, int]) -> DataFrameWriter:
         """A writer with one task for each file that is wanted."""
         first_tasks = accumulate(files.values(), initial=0)
-        layout = small_frame(self.spark, zip(files, files.values(), first_tasks), "_name string, _files int, _first int")
+        counts = zip(files, files.values(), first_tasks)
+        layout = small_frame(self.spark, counts, "_name string, _files int, _first int")
         task = (F.col("_first") + F.monotonically_increasing_id() % F.col("_files")).cast("int")
         spread = rows.join(layout, self.partition_name() == F.col("_name")).repartitionById(sum(files.values()), task)
         return self.file_format.writer(self._to_files(spread.select(*self.columns)), [self.partition])

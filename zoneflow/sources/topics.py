@@ -30,7 +30,9 @@ class Topics(Protocol):
         """The same as a stream, from the earliest message on."""
 
 
-def file_stream(spark: SparkSession, schema: str | StructType, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataStreamReader:
+def file_stream(
+    spark: SparkSession, schema: str | StructType, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataStreamReader:
     """A reader of new files that takes them however old their modification time is."""
     return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 

@@ -54,7 +54,8 @@ class LiveSessions(StreamJob):
 
         with cached(numbered.withColumn("changed", has_new_span).filter("changed")) as changed:
             superseded = changed.filter(F.isnotnull("end_date")).select(*self.table.columns)
-            merged = timelines.merge_sessions(changed, "n_actions").withColumn("end_date", utc_day(F.col("session_end")))
+            end_date = utc_day(F.col("session_end"))
+            merged = timelines.merge_sessions(changed, "n_actions").withColumn("end_date", end_date)
             self.table.update(
                 self.table.partitions_of(merged.unionByName(superseded)),
                 lambda rows: without_keys(rows, superseded, ["user_id", "session_start"]).unionByName(merged),
