@@ -22,7 +22,7 @@ def spark():
             "spark.master": "local[4]",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "2",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.driver.memory": "4g",

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against DuckDB on the sample snapshot."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
@@ -16,6 +18,20 @@ def database(sample_dir):
     return connection
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample_dir, request):
+    """The selected queries, run a few at a time: on so little data, each mostly waits."""
+
+    def run(name: str) -> tuple[list[str], list[tuple]]:
+        result = QUERIES[name].run(spark, sample_dir)
+        return result.columns, rows_of(result)
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(3)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def in_order(rows) -> list[tuple]:
     def exact_values_first(row):
         return [repr(value) for value in row if not isinstance(value, float)], repr(row)
@@ -28,8 +44,8 @@ def tolerant(row: tuple) -> tuple:
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_query_matches_its_sql(spark, sample_dir, database, name):
-    result, expected = QUERIES[name].run(spark, sample_dir), database.sql(QUERIES[name].sql)
-    assert result.columns == list(expected.columns)
-    rows = in_order(rows_of(result))
-    assert rows and rows == list(map(tolerant, in_order(map(plain, expected.fetchall()))))
+def test_query_matches_its_sql(results, database, name):
+    columns, rows = results[name].result()
+    expected = database.sql(QUERIES[name].sql)
+    assert columns == list(expected.columns)
+    assert rows and in_order(rows) == list(map(tolerant, in_order(map(plain, expected.fetchall()))))

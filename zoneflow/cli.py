@@ -151,10 +151,11 @@ def _parser() -> ArgumentParser:
     command("report", _report, lake).add_argument("--top", type=int, default=TOP, help="lines per report")
     command("compact", _compact, lake).add_argument("dataset", choices=cleanse.RAW_FEEDS)
     command("live", _live, lake, stream).add_argument("table", choices=LIVE_TABLES)
-    query = command("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
-    query.add_argument("snapshot", help="a folder of Parquet tables")
-    query.add_argument("--out", help="write the result to this new folder instead of showing its first rows")
+    queries = command("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, query in QUERIES.items():
+        named = queries.add_parser(name, help=query.run.__doc__, description=query.run.__doc__)
+        named.add_argument("snapshot", help="a folder of Parquet tables")
+        named.add_argument("--out", help="write the result to this new folder instead of showing its first rows")
     return parser
 
 

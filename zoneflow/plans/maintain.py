@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators import cleansing
-from zoneflow.operators.joins import with_keys, without_keys
+from zoneflow.operators.joins import stack, with_keys, without_keys
 from zoneflow.operators.survivors import SurvivorRule
 from zoneflow.session import cached
 from zoneflow.sources.cleansed_zone import CleansedZone
@@ -26,7 +26,10 @@ def load_missing_days(table: Table, offered: DataFrame) -> set[str]:
 
 def merge_transactions(cleansed: CleansedZone, raw: DataFrame) -> None:
     """Upsert newly landed transactions, with the same outcome as a rebuild over old and new together."""
-    merge_survivors(cleansed.table("transactions"), cleansing.TRANSACTION_SURVIVOR, cleansing.clean_transactions(raw))
+    with cached(cleansing.clean_transactions(raw)) as offered:
+        # Counting gives the optimizer the batch's true size, so that a small one spares the table a shuffle.
+        if offered.count():
+            merge_survivors(cleansed.table("transactions"), cleansing.TRANSACTION_SURVIVOR, offered)
 
 
 def merge_survivors(
@@ -38,24 +41,19 @@ def merge_survivors(
     Only partitions that gain, lose or change a row are rewritten.
     """
     table.recover()
-    with cached(offered):
-        # Counting gives the optimizer the batch's true size, so that a small one spares the table a shuffle.
-        if not offered.count():
-            return
-        rivals = with_keys(table.read(search), offered, rule.key).select(*rule.key, rule.version().alias("old"))
-        contests = (
-            offered.select(*rule.key, rule.version().alias("new"))
-            .unionByName(rivals, allowMissingColumns=True)
-            .groupBy(*rule.key)
-            .agg(F.min("new").alias("new"), F.min("old").alias("old"))
+    rivals = with_keys(table.read(search), offered, rule.key).select(*rule.key, rule.version().alias("old"))
+    contests = (
+        stack([offered.select(*rule.key, rule.version().alias("new")), rivals])
+        .groupBy(*rule.key)
+        .agg(F.min("new").alias("new"), F.min("old").alias("old"))
+    )
+    with cached(contests.filter("old IS NULL OR new < old")) as won:
+        both_sides = won.select(F.inline(F.array_compact(F.array("new", "old"))))
+        winners, replaced = won.select(*rule.unpack("new")), won.filter("old IS NOT NULL")
+        table.update(
+            table.partitions_of(both_sides),
+            lambda stored: without_keys(stored, replaced, rule.key).unionByName(winners),
         )
-        with cached(contests.filter(F.isnull("old") | (F.col("new") < F.col("old")))) as won:
-            winners = won.select(*rule.unpack("new"))
-            losers = won.filter(F.isnotnull("old")).select(*rule.unpack("old"))
-            table.update(
-                table.partitions_of(winners.union(losers)),
-                lambda stored: without_keys(stored, losers, rule.key).unionByName(winners),
-            )
 
 
 def refresh_log_days(cleansed: CleansedZone, raw: DataFrame) -> set[str]:

@@ -27,6 +27,13 @@ def publish(landing: LandingFolder, files: DataFrame, topics: Topics, batch: Bat
     topics.publish(records.as_messages(landing.records(files)).union(unrouted), batch)
 
 
+def read_keeping_rejects(landing: LandingFolder, topics: Topics) -> DataFrame:
+    """The records of the whole folder, for use as a table. Only the rejected ones are sent, as dead letters."""
+    found = landing.records(landing.files())
+    topics.publish(records.as_messages(found.filter("reason IS NOT NULL")))
+    return found
+
+
 def backfill(landing: LandingFolder, topics: Topics) -> None:
     """The start-up job: publish the files that already lie at the top of the landing folder."""
     publish(landing, landing.files("[^/]+"), topics)

@@ -30,8 +30,9 @@ FROM {sql.routed("(SELECT path, count(*) AS n_versions FROM landing_files GROUP
 def _records_of(spark: SparkSession, snapshot_dir: str, feed: Feed, file_format: str) -> DataFrame:
     path = F.col("path")
     wanted = (routing.topic_of(path) == feed.topic) & (routing.format_of(path) == file_format)
-    landing = restore_files(open_snapshot(spark, snapshot_dir).files(wanted), new_lake(spark).root / "landing")
-    return landing.records(landing.files())
+    lake = new_lake(spark)
+    landing = restore_files(open_snapshot(spark, snapshot_dir).files(wanted), lake.root / "landing")
+    return publish.read_keeping_rejects(landing, lake.topics)
 
 
 def read_ad_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -35,18 +35,25 @@ def build_session(name: str = "zoneflow", settings: Mapping[str, str] | None = N
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the tuning that the session's owner has left unset. No result depends on it."""
-    settings = dict(TUNING)
-    if is_local(spark):
-        # The defaults are meant for clusters: 200 state stores, and a task for every folder that is listed.
-        cores = str(spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = cores
-        settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
-    for key, value in settings.items():
+    for key, value in (TUNING | (_local_tuning(spark) if is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def _local_tuning(spark: SparkSession) -> dict[str, str]:
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        # The defaults are meant for clusters: 200 state stores, and a task for every folder that is listed.
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # On a local disk, the default manager starts several processes for each checkpoint file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

@@ -35,6 +35,7 @@ class Consumer(StreamJob):
     raw: RawZone
 
     output_mode = "append"
+    keeps_batch = False
     topics = tuple(feed.topic for feed in FEEDS)
 
     def write(self, messages: DataFrame, batch: Batch) -> None:

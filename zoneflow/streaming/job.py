@@ -21,6 +21,8 @@ class StreamJob(ABC):
     folder: LakePath
 
     output_mode: ClassVar[str] = "update"
+    # Whether ``write`` needs its rows kept, because it reads them more than once or they come from state.
+    keeps_batch: ClassVar[bool] = True
     # The topics that ``follow`` subscribes to; all of them if none are named.
     topics: ClassVar[Sequence[str] | None] = None
 
@@ -53,6 +55,9 @@ class StreamJob(ABC):
         spark = self.folder.spark
         # The query's id lives in its checkpoint, so it changes exactly when the numbers start over.
         batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        if not self.keeps_batch:
+            self.write(rows, batch)
+            return
         with cached(rows):
             if rows.count():
                 # A stateful stream's session has adaptive execution off. The union moves the rows to

@@ -10,6 +10,7 @@ from zoneflow.datasets import LOGS
 from zoneflow.functions.times import utc_day
 from zoneflow.operators import cleansing, messages
 from zoneflow.sources.table import Batch, Table, bucket_of
+from zoneflow.streaming.increments import add_to_totals, first_arrivals
 from zoneflow.streaming.job import StreamJob
 
 
@@ -24,20 +25,18 @@ class LiveUserResponseTimes(StreamJob):
 
     @property
     def table(self) -> Table:
-        schema = "user_id bigint, n_timed bigint, avg_response_time double, bucket int"
-        return Table(self.folder / "users", schema, "bucket")
+        return Table(self.folder / "users", "user_id bigint, n_timed bigint, seconds double, bucket int", "bucket")
 
     def plan(self, received: DataFrame) -> DataFrame:
-        lines = cleansing.clean_logs(messages.feed_records(received, LOGS))
-        return lines.groupBy("user_id").agg(
-            F.count("response_time").alias("n_timed"), F.avg("response_time").alias("avg_response_time")
-        )
+        return first_arrivals(cleansing.prepare_logs(messages.feed_records(received, LOGS)))
 
-    def write(self, changed_users: DataFrame, batch: Batch) -> None:
-        self.table.upsert(changed_users.select("*", bucket_of("user_id", self.buckets)), ["user_id"])
+    def write(self, lines: DataFrame, batch: Batch) -> None:
+        amounts = lines.selectExpr("user_id", "int(response_time IS NOT NULL) AS n_timed", "response_time AS seconds")
+        bucketed = amounts.select("*", bucket_of("user_id", self.buckets))
+        add_to_totals(self.table, bucketed, {"n_timed": F.sum, "seconds": F.sum}, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.table.read().selectExpr("user_id", "n_timed", "try_divide(seconds, n_timed) AS avg_response_time")
 
 
 @dataclass(frozen=True)
@@ -51,29 +50,27 @@ class LiveLatencyWindows(StreamJob):
 
     @property
     def table(self) -> Table:
-        schema = (
-            "window_start timestamp, window_end timestamp, n_requests bigint, "
-            "avg_response_time double, max_response_time double, date date"
-        )
+        schema = "start timestamp, end timestamp, n_requests bigint, seconds double, slowest double, date date"
         return Table(self.folder / "windows", schema, "date")
 
     def plan(self, received: DataFrame) -> DataFrame:
         requests = timed_requests(messages.feed_records(received, LOGS))
-        return (
-            requests.select("request_at", "response_time", F.unhex(F.sha2("content", 256)).alias("digest"))
-            .dropDuplicates(["digest"])
-            .groupBy(F.window("request_at", self.length, self.slide))
-            .agg(
-                F.count("*").alias("n_requests"),
-                F.avg("response_time").alias("avg_response_time"),
-                F.max("response_time").alias("max_response_time"),
-            )
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .drop("window")
+        # A digest tells lines apart as well as their text does, and keeps the state small.
+        return first_arrivals(requests.withColumn("content", F.unhex(F.sha2("content", 256))))
+
+    def write(self, requests: DataFrame, batch: Batch) -> None:
+        amounts = (
+            requests.select(F.window("request_at", self.length, self.slide), "response_time")
+            .selectExpr("window.*", "1 AS n_requests", "response_time AS seconds", "response_time AS slowest")
+            .withColumn("date", utc_day(F.col("start")))
         )
-
-    def write(self, changed_windows: DataFrame, batch: Batch) -> None:
-        self.table.upsert(changed_windows.withColumn("date", utc_day(F.col("window_start"))), ["window_start"])
+        add_to_totals(self.table, amounts, {"n_requests": F.sum, "seconds": F.sum, "slowest": F.max}, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("date")
+        return self.table.read().selectExpr(
+            "start AS window_start",
+            "end AS window_end",
+            "n_requests",
+            "seconds / n_requests AS avg_response_time",
+            "slowest AS max_response_time",
+        )

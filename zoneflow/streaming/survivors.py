@@ -20,10 +20,10 @@ from zoneflow.operators.reports import ADS_PERFORMANCE, TOP_PRODUCTS
 from zoneflow.operators.survivors import SurvivorRule
 from zoneflow.plans.maintain import merge_survivors
 from zoneflow.plans.report import read_document, write_document
-from zoneflow.session import cached
 from zoneflow.sources.cleansed_zone import CleansedZone
 from zoneflow.sources.raw_zone import RawZone
 from zoneflow.sources.table import Batch, Table, bucket_of
+from zoneflow.streaming.increments import add_to_totals
 from zoneflow.streaming.job import StreamJob
 
 
@@ -100,19 +100,13 @@ class SurvivorCounts(StreamJob):
             .select("latest.*")
         )
         moves = self._signed(survivors, 1).union(self._signed(replaced, -1))
-        with cached(self._summed(moves)) as changes:
-            touched = self.counts.partitions_of(changes)
-            self.counts.update(touched, lambda stored: self._summed(stored.unionByName(changes)), batch)
+        add_to_totals(self.counts, moves, {self.measure: F.sum}, batch, keep=f"{self.measure} <> 0")
         # Last, so that a batch whose counts are still missing sees the same ledger on its second run.
         ledger.append(entries, batch)
 
     def _signed(self, survivors: DataFrame, sign: int) -> DataFrame:
         return self.items(survivors).withColumn(self.measure, F.lit(sign))
 
-    def _summed(self, counts: DataFrame) -> DataFrame:
-        item = [name for name in counts.columns if name != self.measure]
-        return counts.groupBy(*item).agg(F.sum(self.measure).alias(self.measure)).filter(F.col(self.measure) != 0)
-
 
 @dataclass(frozen=True)
 class LiveTopProducts(SurvivorCounts):

@@ -12,11 +12,12 @@ from zoneflow.functions.times import as_timestamp, time_slot, utc_day
 from zoneflow.functions.values import as_integer, present
 from zoneflow.operators import timelines
 from zoneflow.operators.cleansing import of_known_users
-from zoneflow.operators.joins import look_up, with_keys, without_keys
+from zoneflow.operators.joins import look_up, without_keys
 from zoneflow.operators.messages import decode_fields, feed_records
 from zoneflow.session import cached
 from zoneflow.sources.table import Batch, Table
 from zoneflow.sources.topics import Topics
+from zoneflow.streaming.increments import first_arrivals
 from zoneflow.streaming.job import StreamJob
 
 
@@ -30,8 +31,6 @@ class LiveSessions(StreamJob):
 
     gap: int = SESSION_GAP
 
-    output_mode = "append"
-
     @property
     def table(self) -> Table:
         schema = "user_id bigint, session_start timestamp, session_end timestamp, n_actions bigint, end_date date"
@@ -41,13 +40,14 @@ class LiveSessions(StreamJob):
         return self.start(_actions_of(broker), every=every)
 
     def plan(self, actions: DataFrame) -> DataFrame:
-        return _timed(actions).distinct().select("user_id", "acted_at")
+        return first_arrivals(_timed(actions)).select("user_id", "acted_at")
 
     def write(self, actions: DataFrame, batch: Batch) -> None:
         self.table.recover()
         # A session that ended more than a gap before the earliest new action cannot be touched.
         (since,) = actions.select(_day(F.min(F.unix_seconds("acted_at")) - self.gap).cast("string")).first()
-        stored = with_keys(self.table.read([day for day in self.table.folders() if day >= since]), actions, ["user_id"])
+        recent = self.table.read([day for day in self.table.folders() if day >= since])
+        stored = look_up(recent, actions.select("user_id").distinct(), "user_id", "left_semi")
         spans = timelines.activity_spans(actions, self.gap, F.count("*").alias("n_actions"))
         numbered = timelines.number_sessions(stored.unionByName(spans, allowMissingColumns=True), self.gap)
         has_new_span = F.max(F.isnull("end_date")).over(Window.partitionBy("user_id", "session"))
