@@ -35,7 +35,7 @@ def test_a_file_with_other_columns_is_bound_by_name_in_any_folder(spark, lake):
 def test_an_empty_raw_dataset_leaves_the_earlier_table(spark, lake):
     assert cleanse.rebuild_from(raw_transactions(spark, transaction("a")), lake.cleansed, "transactions")
     write_files(lake.raw.path, {"transactions/2024-03-01/transactions.csv": "transaction_id,date\n"})
-    assert not cleanse.rebuild(lake.raw, lake.cleansed, "transactions")
+    assert cleanse.rebuild(lake.raw, lake.cleansed, "transactions") is None
     assert lake.cleansed.read("transactions").count() == 1
 
 

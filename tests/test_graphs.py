@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 
 from tests.helpers import rows_of, transaction
+from zoneflow.operators import graph
 from zoneflow.queries import sales, social
 
 
@@ -19,7 +20,8 @@ def network(chain_length: int) -> tuple[list[dict], set[tuple[int, int]]]:
     return posts, {edge for edge in mentions if None not in edge and edge[0] != edge[1]}
 
 
-def test_influence_is_twenty_steps_of_page_rank(spark, make_snapshot):
+def test_influence_is_twenty_steps_of_page_rank(spark, make_snapshot, monkeypatch):
+    monkeypatch.setattr(graph, "SHARD_EDGES", 2)
     posts, edges = network(chain_length=30)
     users = {user for edge in edges for user in edge}
     out_degree, in_degree = Counter(src for src, _ in edges), Counter(dst for _, dst in edges)

@@ -44,7 +44,7 @@ def test_a_message_is_parsed_once_and_its_topic_filtered_in_the_scan(spark, samp
     assert "EqualTo(topic,transactions)" in plan
 
 
-def test_publishing_needs_no_shuffle_and_no_python(landing):
+def test_making_messages_needs_no_shuffle_and_no_python(landing):
     write_files(landing.root, {"ads.csv": "a\n1\n"})
     plan = plan_of(records.as_messages(landing.records(landing.files())))
     assert "Exchange" not in plan and "Python" not in plan

@@ -137,7 +137,7 @@ def sent(*timed_values: tuple[int, str | None], topic: str = "ads") -> list[dict
 
 
 def test_the_replay_filter_forgets_old_messages(spark, lake):
-    job = ReplayFilter(lake.stream_folder("filter"))
+    job = ReplayFilter(lake.stream_folder("filter"), by_sent_at=True)
     for rows in (sent((0, "a"), (1, "b")), sent((23, "a"), (200, "c")), sent((201, "a"))):
         lake.topics.restore(messages(spark, rows))
         query = job.follow(lake.topics)
@@ -146,8 +146,8 @@ def test_the_replay_filter_forgets_old_messages(spark, lake):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-def test_the_replay_filter_by_arrival_accepts_any_lateness(spark, lake):
-    job = ReplayFilter(lake.stream_folder("filter"), by_arrival=True)
+def test_the_replay_filter_accepts_any_lateness_by_default(spark, lake):
+    job = ReplayFilter(lake.stream_folder("filter"))
     for rows in (sent((900, "a")), sent((0, "late"), (1, "a"))):
         lake.topics.restore(messages(spark, rows))
         job.follow(lake.topics).awaitTermination()

@@ -34,6 +34,7 @@ def response_time(content: Column) -> Column:
 
 
 def user_id(content: Column) -> Column:
+    """The user as an exact 64-bit integer."""
     return as_integer(F.regexp_extract(content, USER_ID_PATTERN, 1))
 
 

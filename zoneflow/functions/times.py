@@ -41,6 +41,7 @@ def time_slot(second: Column, width: int) -> Column:
 
 
 def utc_day(time: Column) -> Column:
+    """The date of a time. A plain cast would use the session's zone."""
     return F.date_from_unix_date(time_slot(F.unix_seconds(time), DAY_SECONDS).cast("int"))
 
 

@@ -20,6 +20,7 @@ def trusted(text: Column) -> Column:
 
 
 def non_empty(text: Column) -> Column:
+    """The text, or null if it is empty."""
     return F.nullif(text, F.lit(""))
 
 

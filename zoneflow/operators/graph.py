@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from zoneflow.operators.joins import look_up
 from zoneflow.scratch import Iterations, checkpoint, store
+from zoneflow.session import cached
+
+# A hub's outgoing edges are spread over shards of about this size.
+SHARD_EDGES = 100_000
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -24,20 +28,34 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         return nodes.selectExpr("node", "in_degree", "0d AS score")
 
     # A score is what flows in along edges plus a base that all nodes share: whatever is left to reach 1.
-    at_rest = nodes.select("node", "out_degree", F.lit(0.0).alias("inflow"))
+    at_rest = nodes.selectExpr("node", "out_degree", "0d AS inflow")
     state, base = at_rest, 1 / n_nodes
-    for _ in range(iterations):
-        shares = state.filter("out_degree > 0").select(
-            F.col("node").alias("src"), ((F.col("inflow") + base) * damping / F.col("out_degree")).alias("inflow")
-        )
-        flows = edges.join(shares, "src").selectExpr("dst", "0", "inflow")
-        summed = at_rest.union(flows).groupBy("node").sum("out_degree", "inflow").toDF(*at_rest.columns)
-        total = Observation()
-        state = checkpoint(summed.observe(total, F.zeroifnull(F.sum("inflow")).alias("inflow")))
-        base = (1 - total.get["inflow"]) / n_nodes
+    with cached(_sharded(edges, nodes)) as links:
+        for _ in range(iterations):
+            shares = state.filter("out_degree > 0").selectExpr(
+                "node AS src",
+                f"explode(sequence(0, out_degree div {SHARD_EDGES})) AS shard",
+                f"(inflow + {base!r}d) * {damping!r}d / out_degree AS inflow",
+            )
+            flows = links.join(shares, ["src", "shard"]).selectExpr("dst", "0", "inflow")
+            summed = at_rest.union(flows).groupBy("node").sum("out_degree", "inflow").toDF(*at_rest.columns)
+            total = Observation()
+            state = checkpoint(summed.observe(total, F.expr("sum(inflow) AS inflow")))
+            base = (1 - total.get["inflow"]) / n_nodes
     return nodes.join(state, "node").select("node", "in_degree", (F.col("inflow") + base).alias("score"))
 
 
+def _sharded(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges laid out by ``src`` and ``shard``, so that a join on these has to shuffle only its other side."""
+    hubs = nodes.selectExpr("node AS src", f"out_degree div {SHARD_EDGES} + 1 AS n_shards").filter("n_shards > 1")
+    return (
+        look_up(edges, hubs, "src", "left")
+        .selectExpr("src", "dst", "pmod(xxhash64(dst), coalesce(n_shards, 1)) AS shard")
+        .repartition("src", "shard")
+        .sortWithinPartitions("src", "shard")
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node linked to another; a component is named after its least node.
 

@@ -18,6 +18,7 @@ def top(rows: DataFrame, order: Sequence[Column], k: int = TOP, per: Sequence[st
 
     Every task keeps only its own first ``k`` rows of a group, so nothing large is shuffled or sorted.
     """
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
+    contenders = rows if per else rows.orderBy(*order).limit(k)
+    ranked = contenders.withColumn("rank", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
     others = [name for name in rows.columns if name not in per]
     return ranked.filter(F.col("rank") <= k).select(*per, "rank", *others)

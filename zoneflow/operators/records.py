@@ -45,6 +45,7 @@ def with_reason(pieces: DataFrame) -> DataFrame:
 
 
 def accepted(records: DataFrame, file_format: str | None = None) -> DataFrame:
+    """The records that are not rejected, of one format or of all."""
     kept = records.filter("reason IS NULL")
     return kept.filter(F.col("format") == file_format) if file_format else kept
 

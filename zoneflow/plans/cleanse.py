@@ -53,16 +53,18 @@ def rebuild_from(rows: DataFrame, cleansed: CleansedZone, dataset: str) -> bool:
     return True
 
 
-def rebuild(raw: RawZone, cleansed: CleansedZone, dataset: str) -> bool:
-    """Replace a cleansed table from all day folders of its raw dataset."""
-    feed = RAW_FEEDS[dataset]
+def rebuild(raw: RawZone, cleansed: CleansedZone, dataset: str) -> DataFrame | None:
+    """Replace a cleansed table from all day folders of its raw dataset. Returns the raw rows, if there were any."""
+    rows = raw.read(RAW_FEEDS[dataset])
     try:
-        return rebuild_from(raw.read(feed), cleansed, dataset)
+        written = rebuild_from(rows, cleansed, dataset)
     except (Py4JJavaError, PySparkException) as error:
         if "CSV header" not in str(error):
             raise
-    log.warning("Some raw %s have other columns than declared; binding every file by its own header.", dataset)
-    return rebuild_from(raw.read_by_headers(feed), cleansed, dataset)
+        log.warning("Some raw %s have other columns than declared; binding every file by its own header.", dataset)
+        rows = raw.read_by_headers(RAW_FEEDS[dataset])
+        written = rebuild_from(rows, cleansed, dataset)
+    return rows if written else None
 
 
 def rebuild_zone(raw: RawZone, cleansed: CleansedZone, datasets: Sequence[str] = REPORTED) -> DataFrame:
@@ -78,11 +80,12 @@ def failed_datasets(outcomes: DataFrame) -> list[str]:
 
 def _attempt(raw: RawZone, cleansed: CleansedZone, dataset: str) -> Outcome:
     try:
-        if not rebuild(raw, cleansed, dataset):
+        rows = rebuild(raw, cleansed, dataset)
+        if rows is None:
             return Outcome(dataset, "skipped", n_raw=0)
         per_day = cleansed.read(dataset).groupBy("date").count()
         n_cleansed, n_days = per_day.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        return Outcome(dataset, "written", raw.read(RAW_FEEDS[dataset]).count(), n_cleansed, n_days)
+        return Outcome(dataset, "written", rows.count(), n_cleansed, n_days)
     except Exception:
         log.exception("Cleansing %s failed; the other datasets go on.", dataset)
         return Outcome(dataset, "failed")

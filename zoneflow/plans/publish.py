@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.operators import records
 from zoneflow.operators.messages import decode_fields
+from zoneflow.scratch import scratch_scope
 from zoneflow.session import cached, small_frame
 from zoneflow.sources.landing import LandingFolder
 from zoneflow.sources.paths import LakePath
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 FILES_PER_STEP = 50_000
 
 
+@scratch_scope()
 def publish(landing: LandingFolder, files: DataFrame, topics: Topics, batch: Batch | None = None) -> None:
     """Send the records of some files to their topics, and whatever is wrong to the dead-letter topic."""
     unrouted = records.file_problems(files.filter("format IS NOT NULL AND topic IS NULL"), "unrouted")
@@ -58,6 +60,7 @@ def manifest_table(path: LakePath) -> Table:
     return Table(path, schema, "scan")
 
 
+@scratch_scope()
 def publish_changes(landing: LandingFolder, topics: Topics, manifest: Table, scan: int | None = None) -> None:
     """Scan the landing folder and publish in full every file that is new or has been modified.
 

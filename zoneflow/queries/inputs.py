@@ -9,6 +9,7 @@ from zoneflow.scratch import scratch_folder
 from zoneflow.session import tune
 from zoneflow.sources.paths import LakePath
 from zoneflow.sources.snapshot import Snapshot, instalments
+from zoneflow.sources.topics import FolderTopics
 from zoneflow.streaming.job import StreamJob
 
 
@@ -38,10 +39,10 @@ def midnight(day: str) -> Column:
     return F.lit(f"{day} 00:00:00Z").cast("timestamp")
 
 
-def replay_messages(job: StreamJob, archived: DataFrame, lake: Lake) -> None:
-    """Feed archived messages to a stream in the order they were sent, with a stop and a restart on the way."""
+def replay_messages(job: StreamJob, archived: DataFrame, broker: FolderTopics) -> None:
+    """Feed a stream the older half of some archived messages, stop it, and restart it on the newer half."""
     if job.topics:
         archived = archived.filter(F.col("topic").isin(*job.topics))
     for instalment in instalments(archived, F.unix_seconds("sent_at")):
-        lake.topics.restore(instalment)
-        job.follow(lake.topics).awaitTermination()
+        broker.restore(instalment)
+        job.follow(broker).awaitTermination()

@@ -99,7 +99,7 @@ QUALIFY row_number()
 def consume_topics_to_raw_zone(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The number of records in each day folder after the consumer has streamed all four topics."""
     lake = new_lake(spark)
-    replay_messages(lake.consumer, messages(spark, snapshot_dir), lake)
+    replay_messages(lake.consumer, messages(spark, snapshot_dir), lake.topics)
     landed = stack(lake.raw.read(feed).select(F.lit(feed.dataset).alias("dataset"), "dt") for feed in FEEDS)
     return landed.groupBy("dataset", "dt").agg(F.count("*").alias("n_rows"))
 

@@ -1,5 +1,8 @@
 """The live tables. Each query streams its whole input in instalments and restarts the stream in between."""
 
+import sys
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from zoneflow.streaming.visits import LivePurchaseMatches, LiveSessions
 def _from_topics(spark: SparkSession, snapshot_dir: str, job_type: type) -> DataFrame:
     lake = new_lake(spark)
     job = job_type(lake.stream_folder("live"))
-    replay_messages(job, messages(spark, snapshot_dir), lake)
+    replay_messages(job, messages(spark, snapshot_dir), lake.topics)
     return job.result()
 
 
@@ -129,8 +132,12 @@ WHERE action = 'purchase' AND user_id <> -1 GROUP BY ALL
 
 def stream_drop_recent_replays(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How often each message was received, and how often the filter of recent replays let it pass."""
-    passed = _from_topics(spark, snapshot_dir, ReplayFilter).selectExpr("topic", "value", "1 AS passed")
-    received = messages(spark, snapshot_dir).selectExpr("topic", "value", "1 AS received").dropna()
+    lake, archived = new_lake(spark), messages(spark, snapshot_dir)
+    job = ReplayFilter(lake.stream_folder("filter"), by_sent_at=True)
+    # The files of one instalment are in no order among themselves, so they must make up a single batch.
+    replay_messages(job, archived, replace(lake.topics, batch_bytes=sys.maxsize))
+    passed = job.result().selectExpr("topic", "value", "1 AS passed")
+    received = archived.selectExpr("topic", "value", "1 AS received").dropna()
     return (
         stack([received, passed])
         .groupBy("topic", "value")

@@ -1,12 +1,17 @@
 """Working space on the cluster's shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.session import is_local
 from zoneflow.sources.paths import LakePath, WorkFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -21,10 +26,21 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a job, the scratch folders that it made, so that a long-running stream leaves none."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> WorkFolder:
-    """Make a new, empty folder that lasts until the application ends."""
+    """Make a new, empty folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
     folder = WorkFolder(LakePath(spark, shared_root(spark)), f"zoneflow-{purpose}")
-    folder.remove_at_exit()
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return folder
 
 

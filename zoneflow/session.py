@@ -47,6 +47,8 @@ def _local_tuning(spark: SparkSession) -> dict[str, str]:
         # The defaults are meant for clusters: 200 state stores, and a task for every folder that is listed.
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # Local files open fast, so a task can take more of the small ones.
+        "spark.sql.files.openCostInBytes": "256k",
         # On a local disk, the default manager starts several processes for each checkpoint file.
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -105,7 +105,7 @@ class Table:
             self.file_format.fix_names(folder)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows in new files: all of them or, after a stop, none."""
+        """Add rows in new files. A stopped append either leaves no trace or is completed by the next writer."""
         self.recover()
         if not self.has_taken(batch):
             self._change(self._writer(rows), {"replace": None, "batch": batch})

@@ -5,7 +5,7 @@ Both give rows of ``topic``, ``partition_id``, ``msg_offset``, ``sent_at`` and `
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from zoneflow.sources.formats import PARQUET
 from zoneflow.sources.paths import LakePath
 from zoneflow.sources.table import Batch, Table
 
 DEFAULT_BATCH_BYTES = 64 << 30
 
+# Decoding is slow for its bytes, so small row groups let several tasks share one file.
+_MESSAGE_FILES = replace(PARQUET, options={"parquet.block.size": str(8 << 20)})
+
 
 class Topics(Protocol):
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
@@ -47,10 +51,10 @@ class FolderTopics:
     @property
     def table(self) -> Table:
         schema = "partition_id bigint, msg_offset bigint, sent_at timestamp, value string, path string, topic string"
-        return Table(self.path, schema, "topic", rebalance=False)
+        return Table(self.path, schema, "topic", _MESSAGE_FILES)
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        # Each publication of a file is a partition of its own, so positions need no shuffle.
+        # Each publication of a file is a partition of its own, so offsets need no coordination.
         position = {
             "partition_id": F.xxhash64("path", F.lit(uuid.uuid4().hex)),
             "msg_offset": F.col("position"),
@@ -60,7 +64,8 @@ class FolderTopics:
 
     def restore(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Add messages from another broker or an archive, under the positions and times that they have."""
-        self.table.append(messages.withColumn("path", F.lit(None).cast("string")), batch)
+        # Unlike landing files, these come in few and large parts already.
+        replace(self.table, rebalance=False).append(messages.withColumn("path", F.lit(None).cast("string")), batch)
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         return self.table.read(topics)

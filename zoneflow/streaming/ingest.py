@@ -46,13 +46,13 @@ class Consumer(StreamJob):
 class ReplayFilter(StreamJob):
     """Passes messages on unless the same topic and value passed within ``memory``. Older ones are forgotten.
 
-    By default time is the messages' ``sent_at``, which must not run backwards by more than ``memory``:
-    Spark discards what is older than that. With ``by_arrival`` time is the job's own clock instead,
-    under which no message is ever late.
+    Time is the job's own clock, under which no message is ever late. If the messages are known to come in
+    the order they were sent, ``by_sent_at`` uses their time instead and so forgets while working off a
+    backlog too. Spark then discards any message that is more than ``memory`` behind.
     """
 
     memory: str = "24 hours"
-    by_arrival: bool = False
+    by_sent_at: bool = False
 
     output_mode = "append"
 
@@ -61,7 +61,7 @@ class ReplayFilter(StreamJob):
         return FolderTopics(self.folder / "passed")
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        clock = F.current_timestamp() if self.by_arrival else F.col("sent_at")
+        clock = F.col("sent_at") if self.by_sent_at else F.current_timestamp()
         return (
             messages.filter(F.isnotnull("value"))
             .withColumns({"clock": clock, "digest": F.unhex(F.sha2("value", 256))})

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -55,11 +56,8 @@ class StreamJob(ABC):
         spark = self.folder.spark
         # The query's id lives in its checkpoint, so it changes exactly when the numbers start over.
         batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-        if not self.keeps_batch:
-            self.write(rows, batch)
-            return
-        with cached(rows):
-            if rows.count():
-                # A stateful stream's session has adaptive execution off. The union moves the rows to
-                # the job's own session, where skewed joins and writes are split.
+        with cached(rows) if self.keeps_batch else nullcontext():
+            if not self.keeps_batch or rows.count():
+                # A stream's session may have adaptive execution off. The union moves the rows to the
+                # job's own session, where skewed joins and writes are split.
                 self.write(small_frame(spark, [], rows.schema).union(rows), batch)
