@@ -58,7 +58,7 @@ def test_json_arrays_give_all_their_objects_or_none(folder):
     chance = random.Random(3)
     posts = [{"content": awkward_text(chance), "more": [{"n": n, awkward_text(chance): {}}]} for n in range(40)]
     whole = json.dumps(posts, indent=1)
-    broken = {"cut": whole[:-2], "object": '{"a": 1}', "number": '[{"a": 1}, 2, {}]', "tail": "[{}] x"}
+    broken = {"empty": "", "cut": whole[:-2], "object": '{"a": 1}', "number": '[{"a": 1}, 2, {}]', "tail": "[{}] x"}
     files = {f"social_posts_{name}.json": text for name, text in {"whole": whole, "none": " [ ] ", **broken}.items()}
     write_files(folder.root, files)
     expected = Counter(("social_posts_whole.json", json.dumps(post)) for post in posts)

@@ -22,7 +22,7 @@ from zoneflow.scratch import store
 from zoneflow.session import small_frame
 from zoneflow.sources.formats import BINARY_FILES
 from zoneflow.sources.large_files import split_large_files
-from zoneflow.sources.paths import LakePath
+from zoneflow.sources.paths import LakePath, input_files
 from zoneflow.sources.topics import DEFAULT_BATCH_BYTES, file_stream
 
 log = logging.getLogger(__name__)
@@ -58,13 +58,14 @@ class LandingFolder:
         """The same folder with every file going to one topic, whatever its path says."""
         return replace(self, routes=(("", topic),))
 
-    def files(self, pattern: str | None = None) -> DataFrame:
-        """The files that lie in the folder now, at any depth, or those whose whole path matches a pattern."""
-        scan = self._scan()
-        return self._describe(scan.filter(self._scanned_path.rlike(rf"(?s)\A(?:{pattern})\z")) if pattern else scan)
+    def files(self, pattern: str = ".*") -> DataFrame:
+        """The files that lie in the folder now, at any depth, whose whole path matches a pattern."""
+        scan, whole_path = self._scan(), rf"(?s)\A(?:{pattern})\z"
+        empty = self._empty_files(scan).filter(F.col("path").rlike(whole_path))
+        return self._describe(scan.filter(self._scanned_path.rlike(whole_path)), empty)
 
     def stream(self, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-        """Each file once, as it appears at any depth."""
+        """Each file once, as it appears at any depth. Files of zero bytes do not show."""
         self.root.make()
         reader = file_stream(self.spark, BINARY_FILES, batch_bytes).options(**_LISTING)
         return self._describe(reader.format("binaryFile").load(self.root.literal))
@@ -73,22 +74,24 @@ class LandingFolder:
         """The files with these relative paths, and the paths that do not exist."""
         reader = self.spark.read.format("binaryFile")
         try:
-            return self._describe(reader.load([self._locate(path).literal for path in paths])), []
+            scan, missing = reader.load([self._locate(path).literal for path in paths]), set()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-        missing = {path for path in paths if not self._locate(path).exists()}
-        found = [self._locate(path).literal for path in paths if path not in missing]
-        return self._describe(reader.load(found)), sorted(missing)
+            missing = {path for path in paths if not self._locate(path).exists()}
+            scan = reader.load([self._locate(path).literal for path in paths if path not in missing])
+        return self._describe(scan, self._empty_files(scan)), sorted(missing)
 
     def changed_since(self, known: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The routed files whose ``VERSION`` is not among the known ones: their versions and topics, and the files."""
         scan = self._scan()
-        routed = routing.route(self._versions(scan), self.routes).filter("topic IS NOT NULL")
+        empty = self._empty_files(scan)
+        versions = empty.union(scan.select(self._scanned_path, "modificationTime", "length"))
+        routed = routing.route(versions, self.routes).filter("topic IS NOT NULL")
         changed = store(without_keys(routed, known, VERSION), "changes")
         # A join cannot keep a file from being opened, but a condition on its modification time can.
         hours = [hour for (hour,) in changed.select(_hour("modified_at")).distinct().collect()]
-        candidates = self._describe(scan.filter(_hour("_metadata.file_modification_time").isin(hours)))
+        candidates = self._describe(scan.filter(_hour("_metadata.file_modification_time").isin(hours)), empty)
         unchanged = without_keys(known.filter(_hour("modified_at").isin(hours)), changed, ["path"])
         return changed, candidates.join(store(unchanged.select("path"), "unchanged"), "path", "left_anti")
 
@@ -110,22 +113,23 @@ class LandingFolder:
             return reader.load([])
         return reader.load(self.root.literal)
 
-    def _versions(self, scan: DataFrame) -> DataFrame:
-        filled = scan.select(self._scanned_path, "modificationTime", "length").toDF(*VERSION)
-        # A scan gives no row for an empty file, so these are found in Spark's listing and looked up one by one.
-        listed = small_frame(self.spark, zip(scan.inputFiles()), "uri string")
-        empty = listed.select(self._path_of(F.col("uri")).alias("path")).join(filled, "path", "left_anti")
+    def _empty_files(self, scan: DataFrame) -> DataFrame:
+        """The ``VERSION`` of each file of zero bytes. A scan lists such files but gives no row for them."""
+        listed = small_frame(self.spark, zip(input_files(scan)), "uri string").select(self._path_of(F.col("uri")))
+        empty = listed.toDF("path").join(scan.select(self._scanned_path.alias("path")), "path", "left_anti")
         times = [(path, self._locate(path).modified_millis()) for (path,) in empty.collect()]
-        unfilled = small_frame(self.spark, times, "path string, millis bigint")
-        return filled.union(unfilled.selectExpr("path", "timestamp_millis(millis)", "0"))
+        found = small_frame(self.spark, times, "path string, millis bigint")
+        return found.selectExpr("path", "timestamp_millis(millis)", "0L").toDF(*VERSION)
 
-    def _describe(self, scan: DataFrame) -> DataFrame:
-        files = scan.select(evaluated_once(self._scanned_path), "path", self._is_whole, "content").toDF(
+    def _describe(self, scan: DataFrame, empty: DataFrame | None = None) -> DataFrame:
+        scanned = scan.select(evaluated_once(self._scanned_path), "path", self._is_whole, "content").toDF(
             "path", "location", "is_whole", "content"
         )
-        opened = files.filter("is_whole").selectExpr("path", "location", "true is_whole", "string(content) content")
-        unopened = files.filter("NOT is_whole").selectExpr("path", "location", "false", "string(NULL)")
-        return routing.route(opened.union(unopened), self.routes)
+        opened = scanned.filter("is_whole").selectExpr("path", "location", "true is_whole", "string(content) content")
+        files = opened.union(scanned.filter("NOT is_whole").selectExpr("path", "location", "false", "NULL"))
+        if empty is not None:
+            files = files.union(empty.selectExpr("path", "NULL", "true", "''"))
+        return routing.route(files, self.routes)
 
     @cached_property
     def _scanned_path(self) -> Column:

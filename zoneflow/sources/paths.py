@@ -6,7 +6,7 @@ import copy
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(location: str) -> str:
@@ -14,6 +14,13 @@ def escape_glob(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()``, fetched from the JVM in one call instead of two per file."""
+    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    joined = strings.join("\n", scan._jdf.inputFiles())
+    return joined.split("\n") if joined else []
+
+
 class LakePath:
     """A file or folder, with the few metadata operations that DataFrames do not offer.
 
