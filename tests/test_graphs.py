@@ -9,6 +9,7 @@ import pytest
 from tests.helpers import rows_of, transaction
 from zoneflow.operators import graph
 from zoneflow.queries import sales, social
+from zoneflow.session import small_frame
 
 
 def network(chain_length: int) -> tuple[list[dict], set[tuple[int, int]]]:
@@ -45,20 +46,32 @@ def test_groups_follow_chains_of_any_length(spark, make_snapshot):
     assert sorted(found) == sorted((user, min(group), len(group)) for user, group in groups.items())
 
 
-def test_reach_is_the_distance_from_the_nearest_buyer(spark, make_snapshot):
-    posts, edges = network(chain_length=150)
-    sources = [1, 7, 20, 999]
-    purchases = [transaction(f"t{user}", user_id=str(user), product_id="5") for user in [*sources, -1]]
-    purchases += [transaction(f"{product}{n}", user_id="200", product_id=product) for product in "6x" for n in range(5)]
-
+def nearest_sources(sources: list[int], edges: set[tuple[int, int]]) -> list[tuple[int, int, int]]:
     reached = frontier = {user: (0, user) for user in sources}
     while frontier:
         steps = [(dst, (frontier[src][0] + 1, frontier[src][1])) for src, dst in edges if src in frontier]
         frontier = {dst: label for dst, label in sorted(steps, reverse=True) if dst not in reached}
         reached = reached | frontier
+    return sorted((user, *label) for user, label in reached.items())
+
 
+def test_reach_is_the_distance_from_the_nearest_buyer(spark, make_snapshot):
+    posts, edges = network(chain_length=150)
+    sources = [1, 7, 20, 999]
+    purchases = [transaction(f"t{user}", user_id=str(user), product_id="5") for user in [*sources, -1]]
+    purchases += [transaction(f"{product}{n}", user_id="200", product_id=product) for product in "6x" for n in range(5)]
     found = rows_of(social.mention_reach(spark, make_snapshot(raw_social_posts=posts, raw_transactions=purchases)))
-    assert sorted(found) == sorted((user, *label) for user, label in reached.items())
+    assert sorted(found) == nearest_sources(sources, edges)
+
+
+def test_shortcuts_keep_distances_where_chains_fork_and_meet(spark):
+    chance, sources = random.Random(10), [0, 1, 250]
+    edges = {*pairwise(range(400)), *pairwise([500, 501, 502, 500]), (502, 100)}
+    edges |= {tuple(chance.sample(range(400), 2)) for _ in range(25)}
+    found = graph.distances_from(
+        small_frame(spark, zip(sources), "node int"), small_frame(spark, edges, "src int, dst int"), plain_steps=1
+    )
+    assert sorted(rows_of(found)) == nearest_sources(sources, edges)
 
 
 def test_accounts_are_linked_through_shared_values_only(spark, make_snapshot):
