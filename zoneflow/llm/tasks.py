@@ -1,0 +1,89 @@
+"""Running NumPy code in Spark's tasks, on Arrow batches and groups of a bounded size."""
+
+import os
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+
+MIB = 1 << 20
+
+
+def reach_workers(spark: SparkSession) -> None:
+    """Let Python workers look for this package where the application found it, so a checkout runs uninstalled."""
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.Table]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each partition through ``function``."""
+    reach_workers(rows.sparkSession)
+    return rows.mapInArrow(
+        lambda batches: (batch for made in function(batches) for batch in made.to_batches()), from_arrow_schema(schema)
+    )
+
+
+def map_groups(
+    rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: pa.Schema
+) -> DataFrame:
+    """Apply ``function`` to each group. The caller chooses a key whose groups fit in memory."""
+    reach_workers(rows.sparkSession)
+    return rows.groupBy(*key).applyInArrow(lambda group: function(group), from_arrow_schema(schema))
+
+
+def slices_by_bytes(values: pa.Array | pa.ChunkedArray, limit: int) -> list[slice]:
+    """Cut strings into runs of about ``limit`` bytes. A run is longer only by its last string."""
+    sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + 1
+    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1)).tolist()
+    return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(sizes)])]
+
+
+def tables_by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.Table]:
+    """Regroup consecutive batches into tables in which ``column`` holds about ``limit`` bytes."""
+    held, size = [], 0
+    for batch in batches:
+        for part in slices_by_bytes(batch[column], max(limit // 8, 1)):
+            held.append(batch[part])
+            size += held[-1][column].nbytes
+            if size >= limit:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def offsets_of(lengths: Sequence[int]) -> np.ndarray:
+    """Where each of some consecutive runs starts, and lastly where they all end."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """``range(start, start + length)`` for every pair, one after the other."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
+def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary column whose rows are the runs of ``values`` between consecutive offsets."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of a binary or string column. Null is an empty run."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    if not len(column):
+        return np.zeros(0, dtype), np.zeros(1, np.int64)
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+    values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, (offsets - offsets[0]) // values.itemsize
