@@ -37,6 +37,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A snapshot of an invented shop's lake."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 
 from tests.helpers import clock, rows_of, transaction
+from zoneflow.models.text import post_topics
 from zoneflow.queries import models
+from zoneflow.queries.inputs import cleansed
 
 ODD_TRANSACTIONS = [
     transaction("undated", "soon", user_id="-7"),
@@ -151,6 +153,17 @@ def test_posts_about_one_theme_share_a_topic(spark, make_snapshot, chance):
     assert fmean(row.terms[0] in themes[n % 12] for n, row in found.items()) > 0.8
 
 
+@pytest.mark.parametrize("k", [3, 12])
+def test_themes_of_very_unequal_size_all_get_their_topics(spark, make_snapshot, chance, k):
+    themes = "a" * 420 + "b" * 150 + "c" * 30
+    texts = [" ".join(["colis", *(f"thème{theme}{word}" for word in chance.sample("uvwxyz", 4))]) for theme in themes]
+    posts = [{"post_id": f"{themes[n]}{n}", "content": own, "timestamp": "0"} for n, own in enumerate(texts)]
+    rows = cleansed(spark, make_snapshot(raw_social_posts=posts), "social_posts")
+    found = {(row.post_id[0], row.topic, row.terms[0][:6]) for row in post_topics(rows, k).collect()}
+    assert sorted(topic for _, topic, _ in found) == list(range(k))
+    assert all(term == f"thème{theme}" for theme, _, term in found)
+
+
 def test_log_templates_hide_parameters_and_keep_rare_shapes(spark, make_snapshot, chance):
     def word():
         return "".join(chance.choices("ghijklmnop", k=6))
@@ -169,8 +182,13 @@ def test_log_templates_hide_parameters_and_keep_rare_shapes(spark, make_snapshot
     }
 
 
-def test_sales_lift_recovers_planted_effects_and_their_delay(spark, make_snapshot, chance):
-    effects, days = {"useful": 3.0, "useless": 0.0}, range(-120, 0)
+@pytest.mark.parametrize(
+    ("effects", "has_sale"),
+    [({"useful": 3.0, "useless": 0.0}, False), ({"a": 3.0, "b": 0.0, "c": 1.0, "d": 0.5, "e": 2.0}, True)],
+    ids=["two platforms", "five platforms and a third of all sales on one day"],
+)
+def test_sales_lift_recovers_planted_effects_and_their_delay(spark, make_snapshot, chance, effects, has_sale):
+    days = range(-120, 0)
     spend = {(platform, offset): chance.randint(0, 400) for platform in effects for offset in days}
     ads = [
         dict(ad_name=day(offset), platform=platform, start_date=day(offset), end_date=day(offset), budget=str(budget))
@@ -187,6 +205,36 @@ def test_sales_lift_recovers_planted_effects_and_their_delay(spark, make_snapsho
         return 2000 + 900 * (offset % 7 == 5) + caused + chance.gauss(0, 10)
 
     rows = [(1, 1, offset, 25) for offset in days for _ in range(round(revenue(offset) / 25))] + [(1, 1, -9, 250_000)]
+    rows += [(1, 1, -40, 25)] * (has_sale * len(rows) // 2)
     found = models.estimate_ad_sales_lift(spark, make_snapshot(raw_ads=ads, raw_transactions=purchases(rows))).collect()
     assert {row.platform: row.revenue_per_spend for row in found} == pytest.approx(effects, abs=0.15)
     assert {(row.carry_over, row.n_days) for row in found} == {(0.6, 120)}
+    assert all(row.is_identified and row.attributed_revenue == row.spend * row.revenue_per_spend for row in found)
+
+
+def test_platforms_that_always_spend_alike_are_not_identified(spark, make_snapshot, chance):
+    budgets = {offset: chance.randint(0, 400) for offset in range(-40, 0)}
+    ads = [
+        dict(ad_name=day(offset), platform=platform, start_date=day(offset), end_date=day(offset), budget=str(budget))
+        for platform in "ab"
+        for offset, budget in budgets.items()
+    ]
+    rows = [(1, 1, offset, 2000 + 2 * budget + chance.gauss(0, 5)) for offset, budget in budgets.items()]
+    found = models.estimate_ad_sales_lift(spark, make_snapshot(raw_ads=ads, raw_transactions=purchases(rows)))
+    assert rows_of(found, "is_identified", "attributed_revenue") == [(False, None)] * 2
+
+    too_short = models.estimate_ad_sales_lift(spark, make_snapshot(raw_ads=ads, raw_transactions=purchases(rows[:5])))
+    assert rows_of(too_short, "revenue_per_spend", "is_identified") == [(None, False)] * 2
+
+
+def test_old_purchases_still_count(spark, make_snapshot, chance):
+    rows = [(user, 1, chance.randint(-40, -1), 1) for user in range(60) for _ in range(1 + user % 6)]
+    snapshot = make_snapshot(raw_transactions=purchases([*rows, (100, 2, -70, 1), (101, 3, -140, 1)]))
+    probability = dict(rows_of(models.predict_repeat_purchase(spark, snapshot), "user_id", "probability"))
+    forecast = dict(rows_of(models.forecast_product_demand(spark, snapshot).groupBy("product_id").sum("forecast")))
+    assert probability[100] != probability[101] and forecast[2] > forecast[3] > 0
+
+
+@pytest.mark.parametrize("name", ["recommend_products", "discover_post_topics", "estimate_ad_sales_lift"])
+def test_no_data_gives_no_rows(spark, make_snapshot, name):
+    assert getattr(models, name)(spark, make_snapshot()).collect() == []

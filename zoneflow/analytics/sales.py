@@ -25,7 +25,7 @@ def daily_rollup(transactions: DataFrame) -> DataFrame:
         "n_transactions": F.count("*"),
         "n_incomplete": F.count_if("is_incomplete"),
         "n_buyers": F.count_distinct(F.nullif("user_id", F.lit(UNKNOWN_USER))),
-        "units": F.try_sum(F.zeroifnull("quantity")),
+        "units": F.sum(F.zeroifnull("quantity").cast("decimal(38, 0)")),
         "revenue": F.sum("total_amount"),
     }
     return (
@@ -95,3 +95,13 @@ def unusual_amounts(transactions: DataFrame, factor: float = 10) -> DataFrame:
         .select(*priced.columns, "median_unit_price", F.try_divide("unit_price", "median_unit_price").alias("ratio"))
         .filter(~F.round("ratio", 6).between(1 / factor, factor))
     )
+
+
+def with_usual_prices(transactions: DataFrame, factor: float = 10) -> DataFrame:
+    """The transactions, with each amount that ``unusual_amounts`` finds too high set to its product's usual price.
+
+    That undoes amounts entered in cents, and leaves honest large orders as they are.
+    """
+    too_high = unusual_amounts(transactions, factor).filter("ratio > 1").selectExpr("transaction_id AS id", "ratio")
+    corrected = transactions.join(too_high, F.equal_null("transaction_id", "id"), "left")
+    return corrected.withColumn("total_amount", F.expr("total_amount / coalesce(ratio, 1)")).drop("id", "ratio")

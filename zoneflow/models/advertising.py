@@ -1,39 +1,15 @@
-"""What ads will achieve, and what they add to sales."""
+"""What ads will achieve, from what is known before they start."""
 
-from typing import NamedTuple
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.analytics.ads import running_periods
-from zoneflow.analytics.sales import sales_by
 from zoneflow.operators.joins import look_up
-from zoneflow.operators.periods import covering_totals
-from zoneflow.operators.ranking import best_first, top
 from zoneflow.scratch import checkpoint
-from zoneflow.session import small_frame
 
 FACTORS = ("objective", "platform")
 # A platform or objective needs about this many ads before half of its apparent effect is believed.
 PRIOR_ADS = 5
 
-# Spend keeps working for up to this many days, each day keeping one of these shares of the day before.
-MAX_DELAY = 14
-CARRY_OVERS = (0.0, 0.2, 0.4, 0.6, 0.8)
-# Platforms tend to spend in step, which leaves their separate effects ill-determined. Before the data speaks,
-# the revenue per unit of spend is taken to lie within about this distance of zero.
-PRIOR_SPREAD = 2.0
-# Platforms beyond the largest few are estimated together.
-NAMED_PLATFORMS = 3
-OTHER_PLATFORMS = "(others)"
-
-_LIFT_SCHEMA = (
-    "platform string, spend double, revenue_per_spend double, standard_error double, "
-    "attributed_revenue double, carry_over double, n_days int"
-)
-
 
 def predict_conversions(finished: DataFrame, planned: DataFrame) -> DataFrame:
     """Add ``predicted_conversions`` to planned ads, learned from finished ones with a budget and conversions.
@@ -60,80 +36,3 @@ def predict_conversions(finished: DataFrame, planned: DataFrame) -> DataFrame:
 def _add_effect(rows: DataFrame, effects: DataFrame, level: str) -> DataFrame:
     with_effect = look_up(rows, effects, level, "left")
     return with_effect.withColumn("fitted", F.col("fitted") + F.zeroifnull("effect")).drop("effect")
-
-
-def sales_lift(ads: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Estimate the revenue that a unit of each platform's spend brings in, with its standard error.
-
-    Daily revenue is regressed on spend that fades over the following days, on the weekday and on a trend.
-    Spark reduces both tables to one row per day and platform, and the fit runs on that small series. It is
-    an observational estimate: promotions that coincide with campaigns are credited to the campaigns.
-    """
-    sales = _trading_days(transactions)
-    periods = checkpoint(
-        running_periods(ads)
-        .groupBy("start_date", "end_date", F.lower(F.trim("platform")).alias("platform"))
-        .agg(F.sum("amount").alias("amount"))
-    )
-    totals = periods.groupBy("platform").agg(F.sum("amount").alias("amount"))
-    named = [row.platform for row in top(totals, best_first("amount", "platform"), NAMED_PLATFORMS).collect()]
-    platform = F.when(F.col("platform").isin(named), F.col("platform")).otherwise(OTHER_PLATFORMS)
-
-    delayed = sales.select(F.col("date").alias("sold_on"), F.explode(F.lit(list(range(MAX_DELAY + 1)))).alias("delay"))
-    delayed = delayed.withColumn("date", F.date_sub("sold_on", "delay"))
-    spend = covering_totals(delayed.select("date").distinct(), periods.withColumn("platform", platform), ["platform"])
-
-    revenue = dict(sales.select(F.unix_date("date"), "revenue").collect())
-    spent = spend.select(F.unix_date("date"), "platform", "amount").collect()
-    by_platform = pd.DataFrame(spent, columns=["day", "platform", "amount"]).pivot(
-        index="day", columns="platform", values="amount"
-    )
-    return small_frame(ads.sparkSession, _fit_lift(pd.Series(revenue).sort_index(), by_platform), _LIFT_SCHEMA)
-
-
-def _trading_days(transactions: DataFrame) -> DataFrame:
-    """Revenue per day, guarded against the two entry errors that would swamp the effect of ads."""
-    # Amounts entered in cents are a hundred times too large.
-    ceiling = transactions.agg(F.percentile_approx("total_amount", 0.99)).scalar()
-    daily = checkpoint(sales_by(transactions.withColumn("total_amount", F.least("total_amount", ceiling)), "date"))
-    # A day with a tiny part of the usual volume is a mistyped date, such as one in 1970.
-    usual = daily.selectExpr("sum(pow(n_transactions, 2)) / sum(n_transactions)").scalar()
-    return daily.filter(F.col("n_transactions") >= usual / 10)
-
-
-class _Fit(NamedTuple):
-    squared_error: float
-    carry_over: float
-    slopes: np.ndarray
-    standard_errors: np.ndarray
-
-
-def _fit_lift(revenue: pd.Series, spend: pd.DataFrame) -> list[tuple]:
-    """One result row per platform, under the carry-over that explains revenue best."""
-    if spend.empty:
-        return []
-    days = revenue.index.to_numpy()
-    by_delay = np.stack([spend.reindex(days - delay).fillna(0).to_numpy() for delay in range(MAX_DELAY + 1)])
-    totals = by_delay[0].sum(axis=0)
-    controls = np.column_stack([np.eye(7)[days % 7], days - days.mean()])
-    if len(days) <= controls.shape[1] + len(totals):
-        return [(name, total, None, None, None, None, len(days)) for name, total in zip(spend.columns, totals)]
-
-    best = min(_regress(revenue.to_numpy(), by_delay, controls, carry_over) for carry_over in CARRY_OVERS)
-    return [
-        (name, total, slope, error, slope * total, best.carry_over, len(days))
-        for name, total, slope, error in zip(spend.columns, totals, best.slopes, best.standard_errors)
-    ]
-
-
-def _regress(revenue: np.ndarray, by_delay: np.ndarray, controls: np.ndarray, carry_over: float) -> _Fit:
-    """A Bayesian ridge regression of revenue on faded spend, both cleared of what the controls explain."""
-    weights = carry_over ** np.arange(len(by_delay))
-    series = np.column_stack([revenue, np.tensordot(weights / weights.sum(), by_delay, axes=1)])
-    cleared = series - controls @ np.linalg.lstsq(controls, series, rcond=None)[0]
-    target, spend = cleared[:, 0], cleared[:, 1:]
-
-    squared_error = float(np.sum((target - spend @ np.linalg.lstsq(spend, target, rcond=None)[0]) ** 2))
-    noise = squared_error / (len(target) - controls.shape[1] - spend.shape[1])
-    inverse = np.linalg.pinv(spend.T @ spend + noise / PRIOR_SPREAD**2 * np.eye(spend.shape[1]))
-    return _Fit(squared_error, carry_over, inverse @ spend.T @ target, np.sqrt(noise * np.diag(inverse)))

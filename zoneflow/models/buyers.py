@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from zoneflow.operators.cleansing import of_known_users
 from zoneflow.scratch import checkpoint
 
-# How far back a buyer's activity is looked at, and how fast old shopping days fade, all in days.
-LOOK_BACK = 42
+# The ages in days at which a shopping day counts half, for a buyer's recent and lasting activity.
 HALF_LIVES = (7, 28)
 
 
@@ -100,7 +99,6 @@ def repeat_probability(transactions: DataFrame, as_of: dt.date, horizon: int = 1
 
 def _habits(age: Column) -> Column:
     """A buyer's features from the ages of their shopping days. Days that are not yet past are ignored."""
-    recent = F.when(age.between(1, LOOK_BACK), age)
-    recency = F.coalesce(F.min(recent), F.lit(LOOK_BACK + 1))
-    activity = [F.zeroifnull(F.sum(F.pow(0.5, recent / half_life))) for half_life in HALF_LIVES]
-    return F.array(*map(F.log1p, [recency, *activity])).alias("habits")
+    past = F.when(age >= 1, age)
+    activity = [F.sum(F.pow(0.5, past / half_life)) for half_life in HALF_LIVES]
+    return F.array(*map(F.log1p, [F.min(past), *activity])).alias("habits")

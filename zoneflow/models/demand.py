@@ -2,48 +2,57 @@
 
 import datetime as dt
 from collections.abc import Mapping
-from statistics import median
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.scratch import checkpoint
 
-# The days that a forecast learns from, and the age at which a day counts half.
-HISTORY = 56
+# The age in days at which a day counts half.
 HALF_LIFE = 21
 
 
 def forecast(transactions: DataFrame, start: dt.date, days: int = 7) -> DataFrame:
     """``(product_id, date, forecast)``: the expected transactions of every product sold before ``start``.
 
-    Most products sell too rarely to show a weekly rhythm of their own. So the rhythm is learned from the
-    whole shop, and each product only contributes its level, with recent days weighing more.
+    Most products sell too rarely to show a weekly rhythm of their own. So the rhythm is learned from the whole
+    shop, and each product only contributes its share of the sales. All earlier days count, recent ones more.
     """
     age = F.datediff(F.lit(start), "date")
     earlier = transactions.filter(F.isnotnull("product_id") & (age > 0))
-    sales = checkpoint(earlier.groupBy("product_id", F.when(age <= HISTORY, age).alias("age")).count())
+    sales = checkpoint(earlier.groupBy("product_id", age.alias("age")).count())
 
-    shop_totals = dict(sales.dropna().groupBy("age").sum("count").collect())
-    ages = range(1, max(shop_totals, default=1) + 1)
-    rhythm = _weekly_rhythm({age: shop_totals.get(age, 0) for age in ages})
-    exposure = sum(0.5 ** (age / HALF_LIFE) * rhythm[-age % 7] for age in ages)
-
-    level = F.zeroifnull(F.sum(F.col("count") * F.pow(0.5, F.col("age") / HALF_LIFE))) / exposure
+    shop_totals = dict(sales.groupBy("age").sum("count").collect()) or {1: 1}
+    latest = min(shop_totals)
+    rhythm = _weekly_rhythm(shop_totals)
+    all_sales = sum(total * _weight(age - latest) for age, total in shop_totals.items())
     return (
         sales.groupBy("product_id")
-        .agg(level.alias("level"))
+        .agg((F.sum(F.col("count") * _weight(F.col("age") - latest)) / all_sales).alias("share"))
         .select("*", F.posexplode(F.lit([rhythm[ahead % 7] for ahead in range(days)])).alias("ahead", "usual"))
         .select(
             "product_id",
             F.date_add(F.lit(start), "ahead").alias("date"),
-            (F.col("level") * F.col("usual")).alias("forecast"),
+            (F.col("share") * F.col("usual")).alias("forecast"),
         )
     )
 
 
+def _weight[T](age: T) -> T:
+    return 0.5 ** (age / HALF_LIFE)
+
+
 def _weekly_rhythm(totals_by_age: Mapping[int, int]) -> list[float]:
-    """The shop's usual total on the weekdays from the first forecast day on. Medians ignore one-off sales days."""
-    weekdays = ([total for age, total in totals_by_age.items() if -age % 7 == ahead] for ahead in range(7))
-    # Adding one keeps a weekday without any sales so far from being ruled out.
-    return [median(totals or totals_by_age.values()) + 1.0 for totals in weekdays]
+    """The shop's usual total on the weekdays from the first forecast day on. Medians ignore one-off sales days.
+
+    A day without sales counts as zero, unless its whole week had none: then the shop was not open.
+    """
+    ages = [7 * week + day for week in {(age - 1) // 7 for age in totals_by_age} for day in range(1, 8)]
+    rhythm, latest = [], min(ages)
+    for ahead in range(7):
+        totals = sorted((totals_by_age.get(age, 0), _weight(age - latest)) for age in ages if -age % 7 == ahead)
+        reached = list(accumulate(weight for _, weight in totals))
+        # Adding one keeps a weekday without any sales so far from being ruled out.
+        rhythm.append(1.0 + next(total for (total, _), so_far in zip(totals, reached) if 2 * so_far >= reached[-1]))
+    return rhythm

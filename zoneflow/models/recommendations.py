@@ -1,80 +1,70 @@
 """Which products to offer each buyer next."""
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators.cleansing import of_known_users
 from zoneflow.operators.joins import look_up
-from zoneflow.operators.ranking import TOP, best_first, top
+from zoneflow.operators.ranking import TOP, top
 from zoneflow.operators.running import running_total
-from zoneflow.scratch import checkpoint
+from zoneflow.scratch import store
 
-# The size of the model: how many favourites describe a buyer's taste, and how many follow from a product.
-FAVOURITES = 10
-FOLLOWERS = 20
-# Damps what is learned from products that few have bought.
-PRIOR_BUYERS = 10
-# Small enough that popularity only orders the products that nothing else speaks for.
-POPULARITY_WEIGHT = 1e-4
+# The purchases that one block of the factorisation should hold.
+BLOCK_PURCHASES = 5_000_000
 
 
-def recommend(transactions: DataFrame, k: int = TOP) -> DataFrame:
+def recommend(transactions: DataFrame, k: int = TOP, tastes: int = 14, seed: int = 7) -> DataFrame:
     """The ``k`` best products that each buyer has not bought yet, or all that remain.
 
-    The model learns, for each product, what its buyers' favourite products are, and scores a buyer by
-    adding that up over all their purchases. Best sellers fill the remaining places. The work is linear
-    in the number of purchases: neither a buyer's products nor users and products are ever paired up.
+    Implicit ALS learns from all purchases how much each buyer and each product has of a few ``tastes``, and a score
+    is the product of the two. A buyer's candidates come from the heads of the tastes' own rankings, so the work is
+    linear in the number of purchases: neither a buyer's products nor users and products are ever paired up.
     """
-    bought = checkpoint(
-        of_known_users(transactions)
-        .filter(F.isnotnull("product_id"))
-        .groupBy("user_id", "product_id")
-        .agg(F.count("*").alias("times"))
-    )
-    popularity = checkpoint(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    buyers = bought.groupBy("user_id").agg(F.count("*").alias("n_products"), F.sum("times").alias("n_purchases"))
+    purchases = of_known_users(transactions).filter(F.isnotnull("product_id"))
+    bought = store(purchases.groupBy("user_id", "product_id").agg(F.count("*").alias("times")), "purchases")
+    n_purchases = bought.count()
+    if not n_purchases:
+        return bought.selectExpr("user_id", "1 AS rank", "product_id", "0d AS score")
 
-    learned = (
-        look_up(bought, _followers(look_up(bought, popularity, "product_id"), buyers), "product_id")
-        .selectExpr("user_id", "times", "inline(followers)")
-        .selectExpr("user_id", "follower AS product_id", "times * weight AS score")
-    )
-    candidates = (
-        learned.union(_best_sellers(buyers, popularity, k))
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
-        .agg(F.round(F.sum("score"), 9).alias("score"), F.count("times").alias("owned"))
-        .filter("owned = 0")
-        .drop("owned")
-    )
-    return top(candidates, [F.desc("score"), F.asc("product_id")], k, per=["user_id"])
+    buyers, products = _numbered(bought, "user_id", "user"), _numbered(bought, "product_id", "item")
+    ratings = bought.join(buyers, "user_id").join(products, "product_id")
+    learner = ALS(rank=tastes, implicitPrefs=True, nonnegative=True, alpha=5, regParam=0.1, maxIter=8, seed=seed)
+    model = learner.setNumBlocks(2 + n_purchases // BLOCK_PURCHASES).fit(ratings.withColumn("rating", F.log1p("times")))
+    buyers = store(buyers.join(model.userFactors.toDF("user", "likes"), "user"), "buyers")
+    products = store(products.join(model.itemFactors.toDF("item", "traits"), "item"), "products")
 
-
-def _followers(bought: DataFrame, buyers: DataFrame) -> DataFrame:
-    """For each product, the weighted list of what its buyers like best."""
-    tastes = (
-        top(bought, [F.desc("times"), F.desc("buyers"), F.asc("product_id")], FAVOURITES, per=["user_id"])
+    score = F.expr("round(aggregate(zip_with(likes, traits, (a, b) -> double(a) * b), 0d, (sum, x) -> sum + x), 9)")
+    scored = (
+        _candidates(buyers, products, k)
+        .join(bought, ["user_id", "product_id"], "left_anti")
+        .join(products, "product_id")
         .join(buyers, "user_id")
-        .groupBy("user_id")
-        .agg(F.expr("collect_list(struct(product_id AS follower, times / n_purchases AS share)) AS favourites"))
-    )
-    votes = (
-        look_up(bought, tastes, "user_id")
-        .selectExpr("product_id", "times", "buyers", "inline(favourites)")
-        .filter("follower <> product_id")
-        .groupBy("product_id", "follower")
-        .agg(F.expr(f"sum(times * share / (buyers + {PRIOR_BUYERS})) AS weight"))
-    )
-    return (
-        top(votes, best_first("weight", "follower"), FOLLOWERS, per=["product_id"])
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct("follower", "weight")).alias("followers"))
+        .select("user_id", "product_id", score.alias("score"))
     )
+    return top(scored, [F.desc("score"), F.asc("product_id")], k, per=["user_id"])
+
+
+def _numbered(bought: DataFrame, key: str, name: str) -> DataFrame:
+    """Each distinct ``key`` with its ``count`` of rows and, since ALS takes no 64-bit ids, a serial number."""
+    keys = bought.groupBy(key).count().withColumn("lot", F.pmod(F.xxhash64(key), F.lit(1024)))
+    return store(running_total(keys, name, F.lit(1), group=[], block=["lot"], order=key).drop("lot"), name)
 
 
-def _best_sellers(buyers: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
-    """For each buyer, enough best sellers that ``k`` remain even if they own all the first ones."""
-    blocks = popularity.selectExpr("product_id", "-buyers AS fewer", "pmod(xxhash64(product_id), 64) AS lot")
-    places = running_total(blocks, "place", F.lit(1), group=[], block=["fewer", "lot"], order="product_id")
-    wanted = buyers.select("user_id", F.explode(F.sequence(F.lit(1), F.col("n_products") + k)).alias("place"))
-    return look_up(wanted, places, "place").select("user_id", "product_id", POPULARITY_WEIGHT / F.col("place"))
+def _candidates(buyers: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """A buyer's strongest taste offers enough that ``k`` remain if they own all the first; the others, their share."""
+    traits = products.select("product_id", F.posexplode("traits").alias("taste", "weight")).selectExpr(
+        "taste",
+        "product_id",
+        "struct(-weight, product_id) AS order",
+        "floor(-weight * 1000) AS band",
+        "if(weight = 0, 1 + pmod(xxhash64(product_id), 64), 0) AS lot",
+    )
+    places = running_total(traits, "place", F.lit(1), group=["taste"], block=["band", "lot"], order="order")
+    wanted = (
+        buyers.select("*", F.posexplode("likes").alias("taste", "liking"))
+        .withColumn("depth", F.expr(f"ceil((count + {k}) * coalesce(try_divide(liking, array_max(likes)), 1))"))
+        .filter("depth > 0")
+        .selectExpr("user_id", "taste", "explode(sequence(1, depth)) AS place")
+    )
+    return look_up(wanted, places, ["taste", "place"]).select("user_id", "product_id").distinct()

@@ -4,15 +4,17 @@ from collections.abc import Iterable
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions import log_lines
-from zoneflow.operators.joins import look_up
-from zoneflow.scratch import checkpoint
+from zoneflow.operators.joins import look_up, stack
+from zoneflow.operators.ranking import best_first, top
+from zoneflow.scratch import checkpoint, store
 
-VOCABULARY_SIZE = 20_000
+# All words are hashed into this many dimensions, which bounds the size of a cluster centre.
+DIMENSIONS = 1 << 13
 TERMS_PER_TOPIC = 6
 # With a single cluster per topic, k-means tends to split one theme and lump two others together.
 CLUSTERS_PER_TOPIC = 4
@@ -40,36 +42,42 @@ def post_topics(posts: DataFrame, k: int = 12, language: str = "french", seed: i
     """``(post_id, date, topic, terms)``: each cleansed post's theme and the words that mark it.
 
     Posts are short and mostly about one thing, so they are clustered by the words they contain rather than
-    treated as mixtures. A post without any telling word has a null topic.
+    treated as mixtures. Every word counts, by a weight. Only a post without any but stop words has a null topic.
     """
     words = F.regexp_extract_all(F.lower(F.ifnull("content", F.lit(""))), F.lit(r"[\p{L}\p{M}]{3,}"), 0)
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))), " ")
-    tokenised = checkpoint(posts.select("post_id", "date", F.array_except(words, stop_words).alias("words")))
-
-    # A word that is in more posts than one theme has cannot be the mark of a theme.
-    most_posts = max(2.0, tokenised.count() * 1.2 / k)
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2, maxDF=most_posts
-    ).fit(tokenised)
-    vectors = vectorizer.transform(tokenised).withColumn("used", F.unwrap_udt("features")["indices"])
-    telling = vectors.filter("size(used) > 0")
-    no_topic = ("post_id", "date", "int(NULL) AS topic", "cast(NULL AS array<string>) AS terms")
-    if not telling.selectExpr("min(used) < max(used)").first()[0]:
-        return vectors.selectExpr(*no_topic)
-
-    model = KMeans(k=k * CLUSTERS_PER_TOPIC, distanceMeasure="cosine", maxIter=10, seed=seed).fit(telling)
-    profiles = np.array(model.clusterCenters())
-    topics, vocabulary = _merge_alike(profiles, k), vectorizer.vocabulary
-    strongest = (np.argsort(-profiles[topics == topic].sum(axis=0)) for topic in range(topics.max() + 1))
-    terms = [[vocabulary[word] for word in ranked[:TERMS_PER_TOPIC]] for ranked in strongest]
-    return (
-        model.transform(telling)
-        .select("post_id", "date", F.get(F.lit(topics.tolist()), "prediction").alias("topic"))
-        .withColumn("terms", F.get(F.lit(terms), "topic"))
-        .union(vectors.filter("size(used) = 0").selectExpr(*no_topic))
+    tokenised = store(posts.select("post_id", "date", F.array_except(words, stop_words).alias("words")), "words")
+    assigned = _clustered(tokenised.filter("size(words) > 0"), k, seed)
+    assigned = store(assigned.select(*tokenised.columns, "topic"), "topics")
+    return stack([look_up(assigned, _terms(assigned), "topic"), tokenised.filter("size(words) = 0")]).select(
+        "post_id", "date", "topic", "terms"
     )
 
 
+def _clustered(posts: DataFrame, k: int, seed: int) -> DataFrame:
+    if posts.isEmpty():
+        return posts.withColumn("topic", F.lit(0))
+    hashed = HashingTF(inputCol="words", outputCol="present", numFeatures=DIMENSIONS, binary=True).transform(posts)
+    counts = IDF(inputCol="present").fit(hashed)
+    n_posts = np.array(counts.docFreq) + 1.0
+    # A word tells the more the rarer it is, until it is so rare that it ties no posts together.
+    weights = np.log((counts.numDocs + 2) / n_posts) ** 2 * (n_posts / (n_posts + np.sqrt(counts.numDocs))) ** 2
+    vectors = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features").transform(hashed)
+    model = KMeans(k=k * CLUSTERS_PER_TOPIC, distanceMeasure="cosine", maxIter=10, seed=seed).fit(vectors)
+    topics = _merge_alike(np.array(model.clusterCenters()), k)
+    return model.transform(vectors).withColumn("topic", F.get(F.lit(topics.tolist()), "prediction"))
+
+
+def _terms(assigned: DataFrame) -> DataFrame:
+    """For each topic, the words whose share of its posts most exceeds their share of all posts."""
+    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    overall = uses.groupBy("word").agg((F.sum("count") / assigned.count()).alias("overall"))
+    compared = look_up(uses.join(overall, "word"), assigned.groupBy("topic").agg(F.count("*").alias("size")), "topic")
+    excess = compared.withColumn("excess", F.expr("count / size - overall"))
+    ranked = top(excess, best_first("excess", "word"), TERMS_PER_TOPIC, per=["topic"])
+    return ranked.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("terms"))
+
+
 def _merge_alike(profiles: np.ndarray, k: int) -> np.ndarray:
     """Number the clusters from 0 to ``k - 1`` by merging the two with the most similar words until ``k`` remain."""
     labels = np.arange(len(profiles))

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.models import advertising, buyers, demand, recommendations, text
+from zoneflow.models import advertising, buyers, demand, lift, recommendations, text
 from zoneflow.operators.cleansing import AD_KEY
 from zoneflow.queries.inputs import cleansed, raw
 from zoneflow.scratch import checkpoint
@@ -66,4 +66,4 @@ def discover_log_templates(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def estimate_ad_sales_lift(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The revenue that each platform's spend brings in, allowing for delay and the weekly rhythm."""
-    return advertising.sales_lift(cleansed(spark, snapshot_dir, "ads"), cleansed(spark, snapshot_dir, "transactions"))
+    return lift.sales_lift(cleansed(spark, snapshot_dir, "ads"), cleansed(spark, snapshot_dir, "transactions"))

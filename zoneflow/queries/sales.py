@@ -16,7 +16,7 @@ DAILY_SALES_ROLLUP_SQL = f"""
 SELECT CASE grouping(date, payment_method) WHEN 0 THEN 'method' WHEN 1 THEN 'day' ELSE 'total' END AS level,
        date, payment_method, count(*) AS n_transactions, count(*) FILTER (is_incomplete) AS n_incomplete,
        count(DISTINCT user_id) FILTER (user_id <> -1) AS n_buyers,
-       try_cast(coalesce(sum(quantity), 0) AS BIGINT) AS units, sum(total_amount) AS revenue
+       coalesce(sum(quantity), 0)::DECIMAL(38, 0) AS units, sum(total_amount) AS revenue
 FROM {sql.transactions()} GROUP BY ROLLUP (date, payment_method) HAVING count(*) > 0
 """
 
