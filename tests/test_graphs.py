@@ -74,6 +74,18 @@ def test_shortcuts_keep_distances_where_chains_fork_and_meet(spark):
     assert sorted(rows_of(found)) == nearest_sources(sources, edges)
 
 
+def test_a_chain_of_mutual_edges_takes_few_steps_and_writes_each_node_about_once(spark, monkeypatch):
+    chance, store, written = random.Random(12), graph.store, []
+    edges = {*pairwise(range(600)), *(tuple(chance.sample(range(100), 2)) for _ in range(4))}
+    edges |= {(dst, src) for src, dst in edges}
+    monkeypatch.setattr(graph, "store", lambda *given: written.append(store(*given)) or written[-1])
+    found = graph.distances_from(
+        small_frame(spark, [(0,)], "node int"), small_frame(spark, edges, "src int, dst int"), plain_steps=1
+    )
+    assert sorted(rows_of(found)) == nearest_sources([0], edges)
+    assert len(written) < 20 and sum(frontier.count() for frontier in written) < 1.2 * 600
+
+
 def test_accounts_are_linked_through_shared_values_only(spark, make_snapshot):
     # These accounts are made up for the test.
     accounts = [

@@ -75,6 +75,13 @@ def test_a_one_off_bulk_order_is_not_paired_up(spark):
     assert rows_of(pairs.recurring_pairs(entries)) == [(5, 9, 2)]
 
 
+def test_items_of_a_single_basket_are_set_aside_before_pairing(spark, monkeypatch):
+    pair_up, paired = pairs._small_basket_pairs, []
+    monkeypatch.setattr(pairs, "_small_basket_pairs", lambda rows: paired.append(rows.count()) or pair_up(rows))
+    entries = spark.range(600).selectExpr("id div 60 AS basket", "if(id % 60 < 2, id % 60, id) AS item")
+    assert rows_of(pairs.recurring_pairs(entries)) == [(0, 1, 10)] and paired == [20]
+
+
 def random_timeline(chance, size: int) -> list[tuple[int, int, int]]:
     return [(chance.choice([1, 1, 1, 2, 3]), chance.randint(-300, 300), chance.randint(0, 12)) for _ in range(size)]
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from zoneflow.operators.joins import look_up
-from zoneflow.scratch import Iterations, checkpoint, store
+from zoneflow.scratch import Iterations, store
 from zoneflow.session import cached
 
 # A hub's outgoing edges are spread over shards of about this size.
@@ -29,7 +29,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     # A score is what flows in along edges plus a base that all nodes share: whatever is left to reach 1.
     at_rest = nodes.selectExpr("node", "out_degree", "0d AS inflow")
-    state, base = at_rest, 1 / n_nodes
+    state, base, steps = at_rest, 1 / n_nodes, Iterations(edges.sparkSession, "ranks")
     with cached(_sharded(edges, nodes)) as links:
         for _ in range(iterations):
             shares = state.filter("out_degree > 0").selectExpr(
@@ -40,7 +40,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             flows = links.join(shares, ["src", "shard"]).selectExpr("dst", "0", "inflow")
             summed = at_rest.union(flows).groupBy("node").sum("out_degree", "inflow").toDF(*at_rest.columns)
             total = Observation()
-            state = checkpoint(summed.observe(total, F.expr("sum(inflow) AS inflow")))
+            state = steps.advance(summed.observe(total, F.expr("sum(inflow) AS inflow")))
             base = (1 - total.get["inflow"]) / n_nodes
     return nodes.join(state, "node").select("node", "in_degree", (F.col("inflow") + base).alias("score"))
 
@@ -79,42 +79,55 @@ def with_component_sizes(members: DataFrame) -> DataFrame:
 def distances_from(sources: DataFrame, edges: DataFrame, plain_steps: int = 8) -> DataFrame:
     """``(node, hops, source)`` for every node that can be reached from a ``node`` of ``sources``.
 
-    A breadth-first search from all sources at once; of equally near sources the least is reported.
-    Social graphs are shallow. If ``plain_steps`` are not enough, what remains is mostly chains, and each
-    further step first halves those.
+    A breadth-first search from all sources at once; of equally near sources the least is reported. Each step
+    writes only its frontier: the routes that are better than any known. Social graphs are shallow. If
+    ``plain_steps`` are not enough, what remains is mostly chains, and each further step first halves those.
     """
-    edge_steps, node_steps = Iterations(edges.sparkSession, "edges"), Iterations(edges.sparkSession, "reached")
-    edges = edge_steps.advance(edges.withColumn("length", F.lit(1)))
-    reached = sources.distinct().selectExpr("node", "struct(0 AS hops, node AS source) AS route", "true AS improved")
-    reached = node_steps.advance(reached)
+    edge_steps = Iterations(edges.sparkSession, "edges")
+    # An edge stands for a path, which leaves its source towards ``first`` and enters its target from ``last``.
+    edges = edge_steps.advance(edges.selectExpr("src", "dst", "1 AS length", "dst AS first", "src AS last"))
+    frontier = store(sources.distinct().selectExpr("node", "struct(0 AS hops, node AS source) AS route"), "frontier")
+    known = frontier
     for step in count(1):
         # Shortcuts move edges to earlier nodes, which must then offer their routes again.
-        frontier = reached.filter("improved") if step <= plain_steps else reached
-        offers = edges.join(frontier, F.col("src") == F.col("node")).selectExpr(
-            "dst AS node", "struct(route.hops + length AS hops, route.source) AS route", "true AS improved"
+        offers = (
+            edges.join(frontier if step <= plain_steps else known, F.col("src") == F.col("node"))
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.expr("min(struct(route.hops + length AS hops, route.source)) AS route"))
         )
-        known = reached.withColumn("improved", F.lit(False))
-        best = known.union(offers).groupBy("node").agg(F.min(F.struct("route", "improved")).alias("best"))
-        progress = Observation()
-        reached = node_steps.advance(best.select("node", "best.*").observe(progress, F.max("improved").alias("any")))
-        if not progress.get["any"]:
-            return reached.select("node", "route.*")
+        is_no_better = F.expr("node = known_node AND route >= known_route")
+        frontier = store(offers.join(known.toDF("known_node", "known_route"), is_no_better, "left_anti"), "frontier")
+        if frontier.isEmpty():
+            return known.groupBy("node").agg(F.min("route").alias("route")).select("node", "route.*")
+        known = known.union(frontier)
         if step == plain_steps:
             # So far every edge has had length 1, so the nodes reached so far are settled.
-            edges = look_up(edges, reached.selectExpr("node AS dst"), "dst", "left_anti")
+            edges = look_up(edges, known.selectExpr("node AS dst"), "dst", "left_anti")
         if step >= plain_steps:
             edges = edge_steps.advance(_shortcut(edges))
 
 
 def _shortcut(edges: DataFrame) -> DataFrame:
-    """Where a node has only one way in, let its outgoing edges start from where that way starts."""
-    ways_in = edges.groupBy(F.col("dst").alias("via")).agg(
-        F.count("*").alias("n_ways"), F.min("src").alias("start"), F.min("length").alias("lead")
+    """Where an edge can usefully follow only one way into its source, let it start from where that way starts.
+
+    No shortest route turns straight back. In a chain of mutual edges, that leaves one of each node's two ways in.
+    """
+    way = F.struct(F.col("src").alias("start"), "length", "first", "last")
+    ways_in = edges.groupBy(F.col("dst").alias("src")).agg(
+        F.count("*").alias("n_ways"), F.array_distinct(F.array(F.min(way), F.max(way))).alias("ways")
     )
     # Lengths only overflow by going around a cycle that nothing leads into.
     return (
-        look_up(edges.withColumnRenamed("src", "via"), ways_in.filter("n_ways = 1"), "via", "left")
-        .selectExpr("coalesce(start, via) AS src", "dst", "try_add(length, zeroifnull(lead)) AS length")
+        look_up(edges, ways_in.filter("n_ways <= 2"), "src", "left")
+        .withColumn("ways", F.expr("filter(ways, way -> way.last <> first)"))
+        .withColumn("way", F.expr("if(size(ways) = 1, ways[0], NULL)"))
+        .selectExpr(
+            "coalesce(way.start, src) AS src",
+            "dst",
+            "try_add(length, zeroifnull(way.length)) AS length",
+            "coalesce(way.first, first) AS first",
+            "last",
+        )
         .dropna()
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators.joins import look_up
-from zoneflow.scratch import checkpoint
+from zoneflow.scratch import checkpoint, store
 
 SMALL_BASKET = 64
 
@@ -12,13 +12,15 @@ SMALL_BASKET = 64
 def recurring_pairs(entries: DataFrame, small: int = SMALL_BASKET) -> DataFrame:
     """From distinct ``(basket, item)``, the pairs ``a < b`` that share at least two baskets, as ``(a, b, n)``.
 
-    A basket of up to ``small`` items costs fewer than ``small / 2`` pairs per entry, which is linear.
-    A larger basket is never paired as a whole:
+    An item that is in a single basket is in no such pair, and is set aside first. A basket of up to ``small``
+    other items costs fewer than ``small / 2`` pairs per entry, which is linear. A larger basket is never paired whole:
 
     * An item that is in no second large basket can only recur with a partner from a small basket.
       The pairs found there are looked up in the large basket, so a one-off bulk order makes no pairs.
     * The items that large baskets share are counted in tiles of ``small`` by ``small``, spread over all tasks.
     """
+    recurring = entries.groupBy("item").count().filter("count > 1").select("item")
+    entries = store(look_up(entries, recurring, "item", "left_semi"), "entries")
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     large = checkpoint(sizes.filter(F.col("size") > small))
     if large.isEmpty():
