@@ -2,12 +2,15 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, data_files, frame_of, raw_transactions, rows_of, stopping_at, transaction, write_files
 from zoneflow.datasets import LOGS, TRANSACTIONS
 from zoneflow.operators.cleansing import clean_logs, clean_transactions
 from zoneflow.plans import cleanse, maintain, report
+from zoneflow.queries.inputs import cleansed
 from zoneflow.queries.reports import export_reports_json
+from zoneflow.sources.landing import LandingFolder
 from zoneflow.sources.table import Table
 
 
@@ -15,7 +18,8 @@ def test_one_datasets_trouble_does_not_stop_the_others(spark, lake):
     cleanse.rebuild_from(frame_of(spark, LOGS.raw_types, [{"date": "earlier"}]), lake.cleansed, "logs")
     landed = raw_transactions(spark, transaction("a"), transaction("a"), transaction("b", "?"))
     lake.raw.table(TRANSACTIONS).append(landed)
-    write_files(lake.raw.path, {"logs/2024-03-01/logs.csv": b"date,content\n\xff,\xfe\n"})
+    # A damaged archive, made up for the test.
+    write_files(lake.raw.path, {"logs/dt=2024-03-01/logs.csv.gz": b"date,content\n"})
     assert rows_of(cleanse.rebuild_zone(lake.raw, lake.cleansed)) == [
         ("transactions", "written", 3, 1, 1),
         ("ads", "skipped", 0, None, None),
@@ -24,18 +28,39 @@ def test_one_datasets_trouble_does_not_stop_the_others(spark, lake):
     assert rows_of(lake.cleansed.read("logs"), "date") == [("earlier",)]
 
 
-def test_a_file_with_other_columns_is_bound_by_name_in_any_folder(spark, lake):
+def test_a_file_with_other_columns_is_bound_by_name_in_any_folder(spark, lake, monkeypatch):
+    slow, read = [], LandingFolder.records
+    monkeypatch.setattr(LandingFolder, "records", lambda own, files: slow.extend(files.collect()) or read(own, files))
     lake.raw.table(TRANSACTIONS).append(raw_transactions(spark, transaction("own")))
     reordered = "date,product_id,transaction_id\n2024-03-01,8,b\n"
     write_files(lake.raw.path, {"transactions/dt=2024-03-01/part-9.csv": reordered})
     assert rows_of(cleanse.rebuild_zone(lake.raw, lake.cleansed))[0] == ("transactions", "written", 2, 2, 1)
     assert sorted(rows_of(lake.cleansed.read("transactions"), "transaction_id", "product_id")) == [("b", 8), ("own", 7)]
+    assert [file.path for file in slow] == ["dt=2024-03-01/part-9.csv"]
+
+
+def test_a_bad_byte_is_replaced_in_either_layout(lake):
+    damaged = b"date,content\n2024-03-01,\xe9 user_id=1\n"
+    write_files(lake.raw.path, {"logs/2024-03-01/logs.csv": damaged, "logs/dt=2024-03-01/logs.csv": damaged})
+    assert bag(lake.raw.read(LOGS), "content") == {("\N{REPLACEMENT CHARACTER} user_id=1",): 2}
+
+
+@pytest.mark.parametrize("dataset", ["transactions", "products"])
+def test_a_failed_rebuild_leaves_the_earlier_table_or_none(spark, sample_dir, lake, dataset):
+    rows = cleansed(spark, sample_dir, dataset)
+    failing = rows.filter(F.raise_error(F.lit("simulated failure")).isNull())
+    for has_earlier in (False, True):
+        with pytest.raises(Exception, match="simulated failure"):
+            lake.cleansed.replace(dataset, failing)
+        assert lake.cleansed.has(dataset) == has_earlier
+        assert lake.cleansed.read(dataset).count() == has_earlier * rows.count()
+        lake.cleansed.replace(dataset, rows)
 
 
 def test_an_empty_raw_dataset_leaves_the_earlier_table(spark, lake):
     assert cleanse.rebuild_from(raw_transactions(spark, transaction("a")), lake.cleansed, "transactions")
     write_files(lake.raw.path, {"transactions/2024-03-01/transactions.csv": "transaction_id,date\n"})
-    assert cleanse.rebuild(lake.raw, lake.cleansed, "transactions") is None
+    assert cleanse.rebuild(lake.raw, lake.cleansed, "transactions") == 0
     assert lake.cleansed.read("transactions").count() == 1
 
 

@@ -1,4 +1,4 @@
-"""Reading landing files, whole and in splits. The contents are made up, and some are broken on purpose."""
+"""Reading landing files, whole and in parts. The contents are made up, and some are broken on purpose."""
 
 import csv
 import io
@@ -9,18 +9,15 @@ from dataclasses import replace
 
 import pytest
 
-from tests.helpers import bag, rows_of, write_files
+from tests.helpers import bag, local, raw_transactions, rows_of, transaction, write_files
+from zoneflow.analytics import ingestion
 from zoneflow.operators import records
+from zoneflow.sources import file_parts, listing
 
 
-@pytest.fixture(params=["whole", "in splits"])
-def folder(request, spark, landing):
-    if request.param == "whole":
-        yield landing
-        return
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 900)
-    yield replace(landing, whole_file_bytes=0)
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+@pytest.fixture(params=["whole", "in parts"])
+def folder(request, landing):
+    return landing if request.param == "whole" else replace(landing, part_bytes=7)
 
 
 def published(folder) -> Counter:
@@ -75,11 +72,73 @@ def test_every_text_line_is_a_record(folder):
     }
 
 
-def test_a_broken_file_affects_no_other(landing):
-    write_files(landing.root, {"ads_latin.csv": b"a\n\xe9t\xe9\n", "ads_quote.csv": 'a\n"x\n', "ads.csv": "a\n1\n"})
-    found = published(landing)
+def test_a_broken_file_affects_no_other(folder):
+    write_files(folder.root, {"ads_latin.csv": b"a\n\xe9t\xe9\n", "ads_quote.csv": 'a\n"x\n', "ads.csv": "a\n1\n"})
+    found = published(folder)
     assert found["ads.csv", '{"a": "1"}'] == found["ads_latin.csv", "unreadable"] == 1
 
 
 def test_an_absent_folder_has_no_files(landing):
     assert landing.records(landing.files()).isEmpty()
+
+
+def test_any_bytes_give_the_same_records_and_rejects_at_every_size(landing):
+    chance, mark = random.Random(11), "\N{BYTE ORDER MARK}".encode()
+    pieces = [b'"', b'"', b",", b"\n", b"\n", b"\r", b"\r\n", b"a", b"\\", b"\xe9", "é\N{REPLACEMENT CHARACTER}".encode()]
+    elements = [b"{}", b'{"a": "],\\""}', b'{"b": [1, {"c": "\\\\"}]}', b' {"d": "\xff"}\n']
+    files = {
+        "ads_stray.csv": b"name,n\n" + b'TV 55" promo,1\n' + b'"two\nlines",2\n' * 30,
+        "ads_unclosed.csv": b'name,n\n"closed\n",1\n"never,2\n' + b'"",3\n' * 30,
+        "server_logs.txt": mark + b"[2024-03-01 a\n" * 30 + b"\xff\n",
+    }
+    for number in range(150):
+        text = chance.choice([b"", mark]) + b"".join(chance.choices(pieces, k=chance.randint(1, 40)))
+        array = b"[" + b",".join(chance.choices(elements, k=chance.randint(0, 5))) + b"]"
+        at, damage = chance.randint(0, len(array)), chance.choice([b"", b"", b"", *(bytes([byte]) for byte in b',"[]{}')])
+        files |= {f"ads_{number}.csv": text, f"ads_{number}.txt": text}
+        files[f"ads_{number}.json"] = array[:at] + damage + array[at:]
+    write_files(landing.root, files)
+
+    whole = bag(landing.records(landing.files()))
+    for part_bytes in (1, 5, 16):
+        assert bag(replace(landing, part_bytes=part_bytes).records(landing.files())) == whole
+    outcomes = Counter((record[0], record[-1]) for record in whole)
+    assert (outcomes["ads_stray.csv", None], outcomes["ads_unclosed.csv", None]) == (31, 32)
+    assert (outcomes["server_logs.txt", None], outcomes["server_logs.txt", "unreadable"]) == (30, 1)
+
+
+def test_broken_quoting_does_not_make_parts_large(landing):
+    write_files(landing.root, {"ads.csv": 'a,b\n5" x,1\n"open,2\n' + "c,3\n" * 2000, "ads.json": "[{}" + ",{}" * 2000})
+    parts = file_parts.read_parts(landing.root, landing.files(), part_bytes=100)
+    assert max(len(content) for (content,) in rows_of(parts, "content")) < 120
+
+
+def test_the_text_of_an_overlong_record_is_kept(landing, monkeypatch):
+    monkeypatch.setattr(file_parts, "MAX_RECORD_BYTES", 200)
+    swallowed = '"from here\n' + "é,2\n" * 200 + 'to here"\n'
+    write_files(landing.root, {"ads.csv": f"a,b\nbefore,1\n{swallowed}after,3\n"})
+    found = replace(landing, part_bytes=50).records(landing.files())
+    assert sorted(rows_of(records.accepted(found), "position", "text")) == [(1, "before,1"), (3, "after,3")]
+    pieces = rows_of(found.filter("reason = 'too_long' AND position = 2"), "text")
+    assert Counter("".join(text for (text,) in pieces)) == Counter(swallowed)
+
+
+def test_quality_checks_see_files_of_every_size(spark, folder):
+    write_files(folder.root, {"transactions.csv": "date,transaction_id\n" + "2024-03-01,t\n" * 20})
+    assert rows_of(ingestion.header_drift(folder), "header", "n_files") == [("date,transaction_id", 1)]
+    compared = ingestion.reconcile(folder, raw_transactions(spark, transaction("t")))
+    assert rows_of(compared, "n_in_files", "status") == [(20, "short")]
+
+
+def test_a_large_tree_is_listed_by_many_tasks(landing, monkeypatch):
+    monkeypatch.setattr(listing, "ENTRIES_PER_TASK", 50)
+    files = {f"{a}/_{b}/.{c}: 1%.csv": "x" * c for a in range(4) for b in range(4) for c in range(3)}
+    write_files(landing.root, files)
+    assert bag(landing.files(), "path", "length") == Counter((path, len(text)) for path, text in files.items())
+
+
+def test_a_file_that_vanishes_after_the_listing_is_reported(folder):
+    write_files(folder.root, {"ads.csv": "a\n" + "1\n" * 20})
+    files = folder.files()
+    (local(folder.root) / "ads.csv").unlink()
+    assert rows_of(folder.records(files), "path", "reason") == [("ads.csv", "missing")]

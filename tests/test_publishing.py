@@ -2,11 +2,14 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from tests.helpers import START, bag, local, rows_of, stopping_at, write_files
 from zoneflow.plans import publish
 from zoneflow.queries import publishing
 from zoneflow.session import small_frame
 from zoneflow.sources import topics
+from zoneflow.sources.listing import SharedFolder
 from zoneflow.sources.paths import WorkFolder
 from zoneflow.sources.table import Table
 from zoneflow.streaming.ingest import Watcher
@@ -71,28 +74,53 @@ def test_only_new_and_modified_files_are_published_again(landing, lake):
         (1, "ads_same.csv", 1),
         (2, "a/ads_touched.csv", 1),
     ]
-    assert bag(lake.topics.read(), "path") == {("ads_same.csv",): 1, ("a/ads_touched.csv",): 2}
+    assert bag(lake.topics.read(["ads"]), "path") == {("ads_same.csv",): 1, ("a/ads_touched.csv",): 2}
+    assert rows_of(publish.rejected_records(lake.topics), "path", "reason") == [("ads_empty.csv", "empty")]
 
 
-def test_a_stop_before_the_manifest_repeats_a_file_rather_than_losing_it(landing, lake):
+@pytest.mark.parametrize("call", [2, 3], ids=["before the messages", "before the manifest"])
+def test_a_stopped_scan_neither_loses_nor_repeats_a_file(landing, lake, call):
     write_files(landing.root, {"ads.csv": ONE_AD})
-    with stopping_at(Table, "append", call=2):
+    with stopping_at(Table, "append", call):
         publish.publish_changes(landing, lake.topics, lake.manifest)
+    write_files(landing.root, {"ads_later.csv": ONE_AD})
     publish.publish_changes(landing, lake.topics, lake.manifest)
-    assert (lake.topics.read().count(), lake.manifest.read().count()) == (2, 1)
+    expected = {("ads.csv",): 1, ("ads_later.csv",): 1}
+    assert bag(lake.topics.read(), "path") == bag(lake.manifest.read(), "path") == expected
 
 
 def test_the_watcher_publishes_each_file_once_across_stops(landing, lake):
-    watcher = Watcher(lake.stream_folder("watcher"), landing, lake.topics)
+    watcher = Watcher(landing, lake.topics, lake.manifest)
     write_files(landing.root, {"ads.csv": ONE_AD})
-    with stopping_at(WorkFolder, "remove"):
-        watcher.start(landing.stream()).awaitTermination()
+    with stopping_at(WorkFolder, "remove", call=3):
+        watcher.start().awaitTermination()
     write_files(landing.root, {"day=1/deep/ads.csv": ONE_AD})
     os.utime(local(landing.root) / "day=1/deep/ads.csv", (1e9, 1e9))
-    watcher.start(landing.stream()).awaitTermination()
+    watcher.start().awaitTermination()
     assert bag(lake.topics.read(), "path") == {("ads.csv",): 1, ("day=1/deep/ads.csv",): 1}
 
 
+def test_the_watcher_follows_edits_and_shares_its_progress_with_scans(landing, lake):
+    write_files(landing.root, {"ads_growing.csv": ONE_AD, "ads_same.csv": ONE_AD})
+    publish.publish_changes(landing, lake.topics, lake.manifest)
+    with Watcher(landing, lake.topics, lake.manifest).running("1 second") as watcher:
+        SharedFolder.at(landing.root).write("ads_growing.csv", [ONE_AD.encode(), b"2,2024-03-02\n"])
+        watcher.catch_up()
+        assert lake.topics.read().count() == 4
+    publish.publish_changes(landing, lake.topics, lake.manifest)
+    assert bag(lake.topics.read(), "path") == {("ads_growing.csv",): 3, ("ads_same.csv",): 1}
+
+
+def test_every_file_is_published_or_reported_once_whatever_its_name(landing, lake):
+    names = ["_ads.csv", "_old/ads.csv", ".ads.csv", "ads_2024-03-01T09:00:00.csv", "a\nb/ads {1}*.csv"]
+    write_files(landing.root, dict.fromkeys([*names, "products.csv"], ONE_AD) | {"ads_empty.csv": ""})
+    for _ in range(2):
+        Watcher(landing, lake.topics, lake.manifest).start().awaitTermination()
+    assert sorted(rows_of(lake.topics.read(["ads"]), "path")) == sorted(zip(names))
+    rejects = publish.rejected_records(lake.topics)
+    assert sorted(rows_of(rejects, "path", "reason")) == [("ads_empty.csv", "empty"), ("products.csv", "unrouted")]
+
+
 def test_messages_convert_to_and_from_the_kafka_columns(spark):
     message = small_frame(spark, [("ads", '{"é":1}', "ads.csv")], "topic string, value string, path string")
     outgoing = topics.to_kafka(message)
@@ -102,3 +130,4 @@ def test_messages_convert_to_and_from_the_kafka_columns(spark):
     assert rows_of(incoming, "topic", "partition_id", "msg_offset", "value") == [("ads", 2, 9, '{"é":1}')]
     options = topics.KafkaTopics(spark, "broker.example:9092").read_options(["ads", "logs"])
     assert (options["subscribe"], options["startingOffsets"]) == ("ads,logs", "earliest")
+    assert (options["minPartitions"], options["maxRecordsPerPartition"]) == ("4", "250000")

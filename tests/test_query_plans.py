@@ -1,19 +1,18 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
-import os
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import local, raw_transactions, transaction, write_files
+from tests.helpers import raw_transactions, rows_of, transaction, write_files
 from zoneflow.datasets import TRANSACTIONS
 from zoneflow.operators import messages, records
 from zoneflow.operators.joins import look_up
 from zoneflow.operators.reports import TOP_PRODUCTS
 from zoneflow.plans import cleanse, publish, report
 from zoneflow.queries import inputs, reports
+from zoneflow.sources.file_parts import read_parts
 
 
 def plan_of(frame) -> str:
@@ -44,35 +43,25 @@ def test_a_message_is_parsed_once_and_its_topic_filtered_in_the_scan(spark, samp
     assert "EqualTo(topic,transactions)" in plan
 
 
-def test_making_messages_needs_no_shuffle_and_no_python(landing):
+def test_making_messages_shuffles_only_the_listing_and_parses_without_python(landing):
     write_files(landing.root, {"ads.csv": "a\n1\n"})
-    plan = plan_of(records.as_messages(landing.records(landing.files())))
-    assert "Exchange" not in plan and "Python" not in plan
+    after_reading, _ = plan_of(records.as_messages(landing.records(landing.files()))).split("MapInArrow")
+    assert "Exchange" not in after_reading and "Python" not in after_reading
 
 
-@contextmanager
-def only_tiny_files_readable(spark):
-    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 100)
-    try:
-        yield
-    finally:
-        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
-
-
-def test_files_that_are_not_routed_are_never_opened(spark, landing):
-    write_files(landing.root, {"ads.csv": "a\n1\n", "backup.tar": "x" * 999, "products.csv": "x" * 999})
-    with only_tiny_files_readable(spark):
-        assert len(landing.files().collect()) == 3
+def test_only_new_and_routed_files_are_opened(landing, lake, monkeypatch):
+    write_files(landing.root, {"ads_old.csv": "a\n1\n"})
+    publish.publish_changes(landing, lake.topics, lake.manifest)
+    write_files(landing.root, {"ads_new.csv": "a\n1\n", "backup.tar": "x", "products.csv": "x"})
+    opened = []
 
+    def noting(root, files, *options):
+        opened.extend(rows_of(files, "path"))
+        return read_parts(root, files, *options)
 
-def test_files_published_long_ago_are_not_opened_again(spark, landing, lake):
-    write_files(landing.root, {"ads_old.csv": "a\n" + "1\n" * 500})
-    os.utime(local(landing.root) / "ads_old.csv", (1e9, 1e9))
+    monkeypatch.setattr("zoneflow.sources.landing.read_parts", noting)
     publish.publish_changes(landing, lake.topics, lake.manifest)
-    write_files(landing.root, {"ads_new.csv": "a\n1\n"})
-    with only_tiny_files_readable(spark):
-        publish.publish_changes(landing, lake.topics, lake.manifest)
-    assert lake.topics.read().count() == 501
+    assert opened == [("ads_new.csv",)] and lake.topics.read(["ads"]).count() == 2
 
 
 def test_a_hot_key_is_split_when_its_totals_cannot_be_broadcast(spark):

@@ -4,11 +4,24 @@ import datetime as dt
 import json
 
 import pytest
-
-from tests.helpers import START, bag, clock, data_files, message_rows, messages, rows_of, stopping_at, transaction
+from pyspark.sql import functions as F
+
+from tests.helpers import (
+    START,
+    bag,
+    clock,
+    data_files,
+    local,
+    message_rows,
+    messages,
+    rows_of,
+    stopping_at,
+    transaction,
+)
 from zoneflow.queries.streams import stream_drop_recent_replays
 from zoneflow.sources.paths import WorkFolder
-from zoneflow.sources.table import Table
+from zoneflow.sources.table import NULL_FOLDER, Batch, Table
+from zoneflow.streaming.increments import Totals
 from zoneflow.streaming.ingest import ReplayFilter
 from zoneflow.streaming.latency import LiveLatencyWindows, LiveUserResponseTimes
 from zoneflow.streaming.survivors import LiveAdsPerformance, LiveHashtagCounts, LiveTopProducts, LiveTransactions
@@ -77,6 +90,30 @@ def test_an_earlier_ad_replaces_the_one_in_the_ranking(lake, deliver):
     assert sorted(rows_of(job.result())) == [(1, "b", 3.0), (2, "a", 1.5)]
 
 
+def test_a_batch_of_ads_stores_only_the_ads_that_it_touches(lake, deliver):
+    job = LiveAdsPerformance(lake.stream_folder("live"))
+    deliver(job, ads=[{"ad_name": f"ad {number}", "start_date": "2024-03-05", "ctr": 1} for number in range(50)])
+    deliver(job, ads=[{"ad_name": "ad 7", "start_date": "2024-03-01", "ctr": 9}])
+    assert job.output_mode == "update" and job.rates.table.read().count() == 51
+    assert min(rows_of(job.result())) == (1, "ad 7", 9.0)
+
+
+def test_small_batches_leave_the_bulk_of_large_totals_alone(spark, lake):
+    totals = Totals(lake.root / "totals", "id bigint, n bigint", {"n": F.sum}, keep="n <> 0", fan_in=2)
+
+    def sizes() -> dict:
+        return {file: file.stat().st_size for file in local(totals.path).glob("level=*/*.parquet")}
+
+    totals.add(spark.range(100_000).selectExpr("id", "1 AS n"), Batch("writer", 7))
+    before = sizes()
+    for number in (8, 9, 9, 10, 11):
+        totals.add(spark.range(40).selectExpr("id", f"if(id = {number}, -4, 1) AS n"), Batch("writer", number))
+        written = sum(size for file, size in sizes().items() if file not in before)
+        assert written < sum(before.values()) / 50
+    assert bag(totals.read(), "n") == {(1,): 100_000 - 40, (5,): 36}
+    assert bag(totals.table.read(), "level") == {(3,): 100_000, (2,): 40}
+
+
 def request(seconds: int, fields: str) -> dict:
     return {"date": clock(seconds)[:10], "content": f"[{clock(seconds)}] {fields}"}
 
@@ -118,6 +155,18 @@ def test_a_late_action_joins_two_sessions_across_midnight(lake, deliver):
     assert data_files(job.table)["2024-03-10"] == before["2024-03-10"]
 
 
+def test_a_very_late_action_reads_few_days_but_finds_a_long_session(lake, deliver, monkeypatch):
+    job, read, asked = LiveSessions(lake.stream_folder("live")), Table.read, set()
+    marathon = [action(seconds, user=2) for seconds in range(1800, 4 * DAY, 1800)]
+    deliver(job, user_actions=[action(day * DAY) for day in range(20)] + marathon)
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", lambda table, days: asked.update(days) or read(table, days))
+        deliver(job, user_actions=[action(60), action(60, user=2)])
+    assert max(asked - {NULL_FOLDER}) == "2024-03-02"
+    expected = [(1, at(0), at(60), 2), (2, at(60), at(4 * DAY - 1800), len(marathon) + 1)]
+    assert sorted(rows_of(job.result().filter("n_actions > 1"))) == expected
+
+
 def test_purchases_and_bookings_match_whichever_comes_first(lake, deliver):
     job = LivePurchaseMatches(lake.stream_folder("live"))
     deliver(job, user_actions=[action(-1), action(0, user=2)], transactions=[transaction("early", clock(5 * DAY + 9))])
@@ -154,6 +203,15 @@ def test_the_replay_filter_accepts_any_lateness_by_default(spark, lake):
     assert bag(job.result(), "value") == {("a",): 1, ("late",): 1}
 
 
+def test_copies_are_reduced_before_they_reach_the_filters_state(spark, lake):
+    job = ReplayFilter(lake.stream_folder("filter"), by_sent_at=True)
+    lake.topics.restore(messages(spark, sent(*[(2, "hot")] * 3000, (1, "hot"))))
+    query = job.follow(lake.topics)
+    query.awaitTermination()
+    assert rows_of(job.result(), "sent_at") == [(at(3600),)]
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_recent_copies_pass_once_and_no_value_is_lost(spark, make_snapshot):
     rows = sent((0, "old"), (99, "x"), (99, ""), (100, None), (101, "x"), (122, "x")) + sent((100, "x"), topic="Ads")
     assert sorted(rows_of(stream_drop_recent_replays(spark, make_snapshot(topic_messages=rows)))) == [

@@ -1,5 +1,7 @@
 import random
+import threading
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -29,6 +31,26 @@ def test_overwriting_drops_the_days_that_are_gone(spark, table):
     assert bag(table.read()) == {("c", "4"): 1}
 
 
+def test_a_write_that_fails_in_its_last_stage_leaves_the_earlier_table(spark, table):
+    failing = spark.range(4).selectExpr("'a' AS day", "if(id < 3, 'new', raise_error('simulated failure')) AS text")
+    with pytest.raises(Exception, match="simulated failure"):
+        replace(table, rebalance=False).overwrite(failing)
+    assert bag(table.read()) == Counter(ROWS)
+
+
+def test_files_are_moved_in_side_by_side(spark, table, monkeypatch):
+    together, move = threading.Barrier(len(ROWS), timeout=30), LakePath.move_to
+
+    def move_with_the_others(source, target):
+        if source.name.startswith("part-"):
+            together.wait()
+        move(source, target)
+
+    monkeypatch.setattr(LakePath, "move_to", move_with_the_others)
+    table.append(small_frame(spark, ROWS, SCHEMA))
+    assert bag(table.read()) == Counter(ROWS * 2)
+
+
 def test_an_update_touches_only_its_partitions_and_may_empty_one(spark, table):
     before = data_files(table)
     table.update({"a", "c"}, lambda stored: stored.selectExpr("'c' AS day", "text"))

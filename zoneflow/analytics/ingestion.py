@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.datasets import ADS, TRANSACTIONS
-from zoneflow.functions import csv_text, json_text
+from zoneflow.functions import json_text
 from zoneflow.functions.times import as_date, utc_day
 from zoneflow.functions.values import evaluated_once, present
-from zoneflow.operators import messages, records, routing
+from zoneflow.operators import messages, records
+from zoneflow.sources.landing import LandingFolder
 
 
-def header_drift(files: DataFrame) -> DataFrame:
-    """The header layouts among CSV files ``(path, content)``, and how each departs from its feed's columns."""
+def header_drift(landing: LandingFolder) -> DataFrame:
+    """The header layouts among a folder's CSV files, and how each departs from its feed's columns."""
     feeds = (TRANSACTIONS, ADS)
     topic, names = F.col("topic"), F.col("names")
     expected = F.coalesce(*(F.when(topic == feed.topic, F.lit(list(feed.raw_types))) for feed in feeds))
     return (
-        routing.route(files)
-        .filter((F.col("format") == "csv") & topic.isin([feed.topic for feed in feeds]))
-        .select("topic", evaluated_once(csv_text.header(F.col("content"))).alias("names"))
+        landing.headers(landing.files().filter(topic.isin([feed.topic for feed in feeds])))
+        .withColumnRenamed("header", "names")
         .filter(names.isNotNull())
         .groupBy("topic", F.array_join(names, ",").alias("header"))
         .agg(F.count("*").alias("n_files"), F.min(names).alias("names"))
@@ -33,11 +33,11 @@ def header_drift(files: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(files: DataFrame, raw_transactions: DataFrame) -> DataFrame:
-    """Compare how often each transaction id occurs in landing files ``(path, content)`` and in the raw zone."""
-    routed = routing.route(files).filter(F.col("topic") == TRANSACTIONS.topic)
+def reconcile(landing: LandingFolder, raw_transactions: DataFrame) -> DataFrame:
+    """Compare how often each transaction id occurs in a folder's files and in the raw zone."""
+    routed = landing.files().filter(F.col("topic") == TRANSACTIONS.topic)
     in_files = (
-        records.field_values(records.split_files(routed, spread=True), "transaction_id")
+        records.field_values(landing.records(routed), "transaction_id")
         .withColumn("transaction_id", present(F.col("transaction_id")))
         .dropna()
         .groupBy("transaction_id")

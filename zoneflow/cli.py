@@ -8,13 +8,14 @@ from pyspark.sql import SparkSession
 
 from zoneflow.datasets import EXPORT_TYPES
 from zoneflow.operators.ranking import TOP
-from zoneflow.plans import cleanse, land, maintain, publish, report
+from zoneflow.plans import cleanse, erase, land, maintain, migrate, publish, report
 from zoneflow.plans.lake import Lake, run_lake
 from zoneflow.queries.catalog import QUERIES
 from zoneflow.session import build_session, tune
 from zoneflow.sources.cleansed_zone import FORMATS
 from zoneflow.sources.exports import read_export
 from zoneflow.sources.landing import LandingFolder
+from zoneflow.sources.old_raw_zone import OldRawZone
 from zoneflow.sources.paths import LakePath
 from zoneflow.streaming.ingest import ReplayFilter, Watcher
 from zoneflow.streaming.latency import LiveLatencyWindows, LiveUserResponseTimes
@@ -64,10 +65,9 @@ def _publish_changes(spark: SparkSession, args: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Publish landing files as they appear."""
-    lake, landing = _lake(spark, args), _landing(spark, args)
-    watcher = Watcher(lake.stream_folder("watcher"), landing, lake.topics)
-    watcher.start(landing.stream(), every=args.every).awaitTermination()
+    """Publish landing files as they appear, and again when they are edited."""
+    lake = _lake(spark, args)
+    Watcher(_landing(spark, args), lake.topics, lake.manifest).start(args.every).awaitTermination()
 
 
 def _consume(spark: SparkSession, args: Namespace) -> None:
@@ -106,6 +106,16 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     maintain.compact(_lake(spark, args).raw.table(cleanse.RAW_FEEDS[args.dataset]))
 
 
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Carry an older consumer's raw zone into the lake's own. Pause the consumer first."""
+    migrate.Migration(OldRawZone.at(LakePath(spark, args.old)), _lake(spark, args).raw).run().show()
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase users from the raw and cleansed zones. Pause the consumer first."""
+    erase.erase_users(_lake(spark, args), spark.read.parquet(args.users)).show()
+
+
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep a table below LAKE/streams current from the topics."""
     lake = _lake(spark, args)
@@ -150,6 +160,8 @@ def _parser() -> ArgumentParser:
     command("cleanse-export", _cleanse_export, landing, lake).add_argument("dataset", choices=EXPORT_TYPES)
     command("report", _report, lake).add_argument("--top", type=int, default=TOP, help="lines per report")
     command("compact", _compact, lake).add_argument("dataset", choices=cleanse.RAW_FEEDS)
+    command("migrate", _migrate, lake).add_argument("old", help="the older raw zone, which is left as it is")
+    command("erase", _erase, lake).add_argument("users", help="a Parquet table with a column user_id")
     command("live", _live, lake, stream).add_argument("table", choices=LIVE_TABLES)
     queries = command("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in QUERIES.items():

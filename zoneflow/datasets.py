@@ -117,3 +117,12 @@ SOCIAL_POSTS = Feed(
     cut_day=lambda text: utc_day(post_time(text)).cast("string"),
 )
 FEEDS = (TRANSACTIONS, ADS, LOGS, SOCIAL_POSTS)
+# No route leads to this one, and the consumer does not follow it. Older raw zones keep it among the server logs.
+USER_ACTIONS = Feed(
+    topic="user_actions",
+    dataset="user_actions",
+    raw_types=dict.fromkeys(EXPORT_TYPES["user_actions"], "string"),
+    id_field="log_id",
+    day_field="timestamp",
+    cut_day=day_prefix,
+)

@@ -72,14 +72,14 @@ def is_incomplete() -> Column:
     return F.isnull("product_id") | F.isnull("quantity")
 
 
+def read_transactions(raw: DataFrame) -> DataFrame:
+    """Type, fill and flag every transaction."""
+    return typed(raw, TRANSACTION_TYPES).fillna(TRANSACTION_DEFAULTS).withColumn("is_incomplete", is_incomplete())
+
+
 def prepare_transactions(raw: DataFrame) -> DataFrame:
-    """Type, fill and flag transactions, and drop the undated ones."""
-    return (
-        typed(raw, TRANSACTION_TYPES)
-        .filter(F.isnotnull("date"))
-        .fillna(TRANSACTION_DEFAULTS)
-        .withColumn("is_incomplete", is_incomplete())
-    )
+    """Read transactions and drop the undated ones."""
+    return read_transactions(raw).filter(F.isnotnull("date"))
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
@@ -112,8 +112,8 @@ def clean_logs(raw: DataFrame) -> DataFrame:
     return prepare_logs(raw).distinct()
 
 
-def prepare_social_posts(raw: DataFrame) -> DataFrame:
-    """Time posts, drop those without a readable time, and make their lists sorted sets."""
+def read_social_posts(raw: DataFrame) -> DataFrame:
+    """Time every post and make its lists sorted sets."""
     tags = F.transform(F.filter("hashtags", lambda tag: tag != ""), lambda tag: F.lower(tag))
     return (
         raw.select(
@@ -124,26 +124,35 @@ def prepare_social_posts(raw: DataFrame) -> DataFrame:
             _sorted_set(F.array_compact("mentions")).alias("mentions"),
             post_time(F.col("timestamp")).alias("posted_at"),
         )
-        .filter(F.isnotnull("posted_at"))
         .fillna({"user_id": UNKNOWN_USER})
         .withColumn("date", utc_day(F.col("posted_at")))
     )
 
 
+def prepare_social_posts(raw: DataFrame) -> DataFrame:
+    """Read posts and drop those without a readable time."""
+    return read_social_posts(raw).filter(F.isnotnull("posted_at"))
+
+
 def clean_social_posts(raw: DataFrame) -> DataFrame:
     """The latest version of each post, so that an edit replaces the original."""
     return POST_SURVIVOR.apply(prepare_social_posts(raw))
 
 
-def clean_user_actions(raw: DataFrame) -> DataFrame:
-    """The earliest timed row of each logged action."""
+def read_user_actions(raw: DataFrame) -> DataFrame:
+    """Time and fill every action. Its user may be a number, as in an export, or text, as in the raw zone."""
     timed = raw.select(
         present(F.col("log_id")).alias("log_id"),
-        "user_id",
+        as_integer(F.col("user_id").cast("string")).alias("user_id"),
         present(F.col("action")).alias("action"),
         as_timestamp(F.col("timestamp")).alias("acted_at"),
-    ).filter(F.isnotnull("acted_at"))
-    return ACTION_SURVIVOR.apply(timed.fillna(ACTION_DEFAULTS).withColumn("date", utc_day(F.col("acted_at"))))
+    )
+    return timed.fillna(ACTION_DEFAULTS).withColumn("date", utc_day(F.col("acted_at")))
+
+
+def clean_user_actions(raw: DataFrame) -> DataFrame:
+    """The earliest timed row of each logged action."""
+    return ACTION_SURVIVOR.apply(read_user_actions(raw).filter(F.isnotnull("acted_at")))
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
@@ -186,6 +195,25 @@ def clean_users(raw: DataFrame) -> DataFrame:
     return USER_SURVIVOR.apply(users)
 
 
+def counting_raw_rows(dataset: str, raw: DataFrame) -> DataFrame:
+    """Cleanse a dataset of the raw zone and, in the same pass, count in ``n_raw`` what each row stands for.
+
+    The rows that are dropped as undated are counted in one more row, the only one that is not ``is_kept``.
+    """
+    if dataset == "logs":
+        lines = prepare_logs(raw)
+        return lines.groupBy(*lines.columns).agg(F.count("*").alias("n_raw"), F.lit(True).alias("is_kept"))
+    read, rule, is_kept = {
+        "transactions": (read_transactions, TRANSACTION_SURVIVOR, F.isnotnull("date")),
+        "ads": (prepare_ads, AD_SURVIVOR, F.lit(True)),
+        "social_posts": (read_social_posts, POST_SURVIVOR, F.isnotnull("date")),
+        "user_actions": (read_user_actions, ACTION_SURVIVOR, F.isnotnull("date")),
+    }[dataset]
+    key = [F.when(is_kept, F.col(name)).alias(name) for name in rule.key]
+    best = read(raw).groupBy(is_kept.alias("is_kept"), *key).agg(F.min(rule.version()), F.count("*"))
+    return best.toDF("is_kept", *rule.key, "best", "n_raw").select(*rule.unpack("best"), "n_raw", "is_kept")
+
+
 def of_known_users(rows: DataFrame) -> DataFrame:
     """The rows that name a real user."""
     return rows.filter(F.col("user_id") != UNKNOWN_USER)

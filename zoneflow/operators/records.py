@@ -14,42 +14,60 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions import csv_text, json_text, log_lines
 from zoneflow.functions.values import evaluated_once
+from zoneflow.operators.joins import look_up, stack
 from zoneflow.operators.messages import decode_fields, encode
 
 REJECTS_TOPIC = "landing_rejects"
 REJECT_TYPES = {"path": "string", "position": "bigint", "text": "string", "reason": "string"}
+# Stands for bytes that are not UTF-8 until their record is known. Unicode reserves the last two for such uses.
+BAD_BYTES = "\N{REPLACEMENT CHARACTER}\ufdd0\ufdef"
+
+_REASON = """
+    CASE WHEN problem IS NOT NULL THEN problem
+         WHEN text IS NULL OR has_bad_bytes THEN 'unreadable'
+         WHEN size(fields) > size(header) THEN 'too_many_fields' END AS reason
+"""
 
 
-def split_files(files: DataFrame, spread: bool = False) -> DataFrame:
-    """Cut routed files ``(path, format, topic, content)`` into records.
+def split_parts(parts: DataFrame) -> DataFrame:
+    """Cut routed parts of files ``(path, format, topic, first_position, problem, content)`` into records.
 
-    This needs no shuffle. Ask for one with ``spread`` if a single file may hold much of the data.
+    A record with bytes that are not UTF-8 is rejected, and keeps its text with replacement characters.
     """
-    split = files.withColumn("header", _header()).select("path", "format", "topic", "header", _pieces())
-    pieces = split.filter("format <> 'csv' OR position > 0 OR text IS NULL")
-    return with_reason(pieces.hint("rebalance") if spread else pieces)
-
-
-def with_reason(pieces: DataFrame) -> DataFrame:
-    """Turn pieces of files into records by rejecting the null ones and overlong CSV rows."""
-    return pieces.withColumn("fields", _fields()).selectExpr(
-        "path",
-        "format",
-        "topic",
-        "header",
-        "bigint(position) AS position",
-        "text",
-        "fields",
-        "if(text IS NULL, 'unreadable', if(size(fields) > size(header), 'too_many_fields', NULL)) AS reason",
+    text = F.col("text")
+    return (
+        parts.withColumn("header", _header())
+        .select("path", "format", "topic", "first_position", "problem", "header", _pieces())
+        .filter("format <> 'csv' OR number > 0 OR problem IS NOT NULL")
+        .withColumns({"has_bad_bytes": text.contains(BAD_BYTES), "text": _presentable(text)})
+        .withColumn("fields", _fields())
+        .selectExpr("path", "format", "topic", "header", "first_position + number AS position", "text", "fields", _REASON)
     )
 
 
+def headers(parts: DataFrame) -> DataFrame:
+    """``(path, topic, header)`` of parts of CSV files."""
+    return parts.select("path", "topic", evaluated_once(_header()).alias("header"))
+
+
+def all_or_none(records: DataFrame) -> DataFrame:
+    """Replace the records of each file that has an unreadable part by one reject, as if it had been read whole."""
+    broken = records.filter("text IS NULL OR reason = 'too_long'").select("path", "format", "topic").distinct()
+    rejects = broken.selectExpr("*", "0L AS position", "'unreadable' AS reason")
+    return stack([look_up(records, broken, "path", "left_anti"), records.filter("reason = 'too_long'"), rejects])
+
+
 def accepted(records: DataFrame, file_format: str | None = None) -> DataFrame:
     """The records that are not rejected, of one format or of all."""
     kept = records.filter("reason IS NULL")
     return kept.filter(F.col("format") == file_format) if file_format else kept
 
 
+def leniently(records: DataFrame) -> DataFrame:
+    """Accept overlong CSV rows, whose surplus fields are then ignored, and records with replaced bytes."""
+    return records.withColumn("reason", F.expr("if(text IS NULL OR reason = 'too_long', reason, NULL)"))
+
+
 def as_messages(records: DataFrame) -> DataFrame:
     """One ``(topic, value, path, position)`` per record; ``value`` is a JSON object.
 
@@ -59,9 +77,17 @@ def as_messages(records: DataFrame) -> DataFrame:
     return records.select(topic, _value(), "path", "position")
 
 
-def file_problems(files: DataFrame, reason: str) -> DataFrame:
-    """One dead-letter message for each ``path`` that is not read at all."""
-    problems = files.selectExpr("path", "0L AS position", "string(NULL) AS text").withColumn("reason", F.lit(reason))
+def file_problems(files: DataFrame) -> DataFrame:
+    """One dead-letter message for each file whose listing already shows that it has nothing to publish.
+
+    An empty JSON file needs none, because reading it finds that it is no array.
+    """
+    reason = """
+        CASE WHEN length IS NULL THEN 'missing'
+             WHEN topic IS NULL AND format IS NOT NULL THEN 'unrouted'
+             WHEN length = 0 AND format <> 'json' THEN 'empty' END AS reason
+    """
+    problems = files.selectExpr("path", "0L AS position", "string(NULL) AS text", reason).filter("reason IS NOT NULL")
     value = encode(*REJECT_TYPES).alias("value")
     return problems.select(F.lit(REJECTS_TOPIC).alias("topic"), value, "path", "position")
 
@@ -90,25 +116,33 @@ def log_rows(records: DataFrame) -> DataFrame:
 
 @cache
 def _header() -> Column:
-    return F.when(F.col("format") == "csv", csv_text.header(F.col("content")))
+    return F.when(_is_parsed("csv"), F.transform(csv_text.header(F.col("content")), _presentable))
 
 
 @cache
 def _pieces() -> Column:
-    content, file_format = F.col("content"), F.col("format")
+    content = F.col("content")
     pieces = (
-        F.when(file_format == "csv", csv_text.records(content))
-        .when(file_format == "json", json_text.split_objects(content))
-        .otherwise(log_lines.lines(content))
+        F.when(_is_parsed("csv"), csv_text.records(content))
+        .when(_is_parsed("json"), json_text.split_objects(content))
+        .when(_is_parsed("txt"), log_lines.lines(content))
+        .otherwise(F.array(content))
     )
-    # An unreadable file is left with a single null piece, which reports it.
-    readable = F.when(F.is_valid_utf8(content), pieces)
-    return F.posexplode(F.coalesce(readable, F.array(F.lit(None).cast("string")))).alias("position", "text")
+    # An unreadable part is left with a single null piece, which reports it.
+    return F.posexplode(F.coalesce(pieces, F.array(F.lit(None).cast("string")))).alias("number", "text")
 
 
 @cache
 def _fields() -> Column:
-    return evaluated_once(F.when(F.col("format") == "csv", csv_text.fields(F.col("text"))))
+    return evaluated_once(F.when(_is_parsed("csv"), csv_text.fields(F.col("text"))))
+
+
+def _is_parsed(file_format: str) -> Column:
+    return (F.col("format") == file_format) & F.isnull("problem")
+
+
+def _presentable(text: Column) -> Column:
+    return F.replace(text, F.lit(BAD_BYTES), F.lit(BAD_BYTES[0]))
 
 
 @cache

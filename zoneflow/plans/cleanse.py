@@ -2,16 +2,16 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from zoneflow.datasets import ADS, LOGS, SOCIAL_POSTS, TRANSACTIONS
+from zoneflow.datasets import FEEDS, USER_ACTIONS
 from zoneflow.operators import cleansing
+from zoneflow.scratch import scratch_scope
 from zoneflow.session import run_together, small_frame
 from zoneflow.sources.cleansed_zone import CleansedZone
 from zoneflow.sources.raw_zone import RawZone
@@ -28,7 +28,7 @@ CLEANERS = {
     "users": cleansing.clean_users,
 }
 # The cleansed datasets that the raw zone feeds; the others come from exports.
-RAW_FEEDS = {"transactions": TRANSACTIONS, "ads": ADS, "logs": LOGS, "social_posts": SOCIAL_POSTS}
+RAW_FEEDS = {feed.topic: feed for feed in (*FEEDS, USER_ACTIONS)}
 REPORTED = ("transactions", "ads", "logs")
 
 
@@ -46,25 +46,24 @@ def rebuild_from(rows: DataFrame, cleansed: CleansedZone, dataset: str) -> bool:
     An empty input is far more likely an outage than the truth, so it leaves the earlier table in place.
     The rebuild is always whole, because the copies of a key may lie on different days.
     """
-    if rows.isEmpty():
-        log.warning("There are no raw %s; the cleansed table stays as it is.", dataset)
+    if _is_outage(rows, dataset):
         return False
     cleansed.replace(dataset, CLEANERS[dataset](rows))
     return True
 
 
-def rebuild(raw: RawZone, cleansed: CleansedZone, dataset: str) -> DataFrame | None:
-    """Replace a cleansed table from all day folders of its raw dataset. Returns the raw rows, if there were any."""
+@scratch_scope()
+def rebuild(raw: RawZone, cleansed: CleansedZone, dataset: str) -> int:
+    """Like ``rebuild_from``, from all day folders of a raw dataset. Returns how many raw rows its one scan read."""
     rows = raw.read(RAW_FEEDS[dataset])
-    try:
-        written = rebuild_from(rows, cleansed, dataset)
-    except (Py4JJavaError, PySparkException) as error:
-        if "CSV header" not in str(error):
-            raise
-        log.warning("Some raw %s have other columns than declared; binding every file by its own header.", dataset)
-        rows = raw.read_by_headers(RAW_FEEDS[dataset])
-        written = rebuild_from(rows, cleansed, dataset)
-    return rows if written else None
+    if _is_outage(rows, dataset):
+        return 0
+    # Observed after the last shuffle, in the tasks that write, a count is exact even if stages are repeated.
+    seen = Observation()
+    counted = cleansing.counting_raw_rows(dataset, rows).hint("rebalance", "date")
+    kept = counted.observe(seen, F.sum("n_raw").alias("n_raw")).filter("is_kept")
+    replace(cleansed.table(dataset), rebalance=False).overwrite(kept)
+    return seen.get["n_raw"]
 
 
 def rebuild_zone(raw: RawZone, cleansed: CleansedZone, datasets: Sequence[str] = REPORTED) -> DataFrame:
@@ -78,14 +77,20 @@ def failed_datasets(outcomes: DataFrame) -> list[str]:
     return [outcome.dataset for outcome in outcomes.collect() if outcome.status == "failed"]
 
 
+def _is_outage(rows: DataFrame, dataset: str) -> bool:
+    if is_empty := rows.isEmpty():
+        log.warning("There are no raw %s; the cleansed table stays as it is.", dataset)
+    return is_empty
+
+
 def _attempt(raw: RawZone, cleansed: CleansedZone, dataset: str) -> Outcome:
     try:
-        rows = rebuild(raw, cleansed, dataset)
-        if rows is None:
+        n_raw = rebuild(raw, cleansed, dataset)
+        if not n_raw:
             return Outcome(dataset, "skipped", n_raw=0)
         per_day = cleansed.read(dataset).groupBy("date").count()
         n_cleansed, n_days = per_day.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        return Outcome(dataset, "written", rows.count(), n_cleansed, n_days)
+        return Outcome(dataset, "written", n_raw, n_cleansed, n_days)
     except Exception:
         log.exception("Cleansing %s failed; the other datasets go on.", dataset)
         return Outcome(dataset, "failed")

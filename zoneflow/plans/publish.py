@@ -1,57 +1,54 @@
 """Publishing: from landing files to topics, one JSON message per record."""
 
-import logging
+import uuid
 from collections.abc import Iterable
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators import records
+from zoneflow.operators.joins import without_keys
 from zoneflow.operators.messages import decode_fields
 from zoneflow.scratch import scratch_scope
 from zoneflow.session import cached, small_frame
-from zoneflow.sources.landing import LandingFolder
+from zoneflow.sources.landing import VERSION, LandingFolder
 from zoneflow.sources.paths import LakePath
 from zoneflow.sources.table import Batch, Table
 from zoneflow.sources.topics import Topics
 
-log = logging.getLogger(__name__)
-
-# Files that are asked for by name are read and committed this many at a time.
-FILES_PER_STEP = 50_000
-
 
 @scratch_scope()
-def publish(landing: LandingFolder, files: DataFrame, topics: Topics, batch: Batch | None = None) -> None:
+def publish(landing: LandingFolder, files: DataFrame, topics: Topics) -> None:
     """Send the records of some files to their topics, and whatever is wrong to the dead-letter topic."""
-    unrouted = records.file_problems(files.filter("format IS NOT NULL AND topic IS NULL"), "unrouted")
-    topics.publish(records.as_messages(landing.records(files)).union(unrouted), batch)
+    topics.publish(_messages(landing, files))
 
 
-def read_keeping_rejects(landing: LandingFolder, topics: Topics) -> DataFrame:
-    """The records of the whole folder, for use as a table. Only the rejected ones are sent, as dead letters."""
-    found = landing.records(landing.files())
+def read_keeping_rejects(landing: LandingFolder, files: DataFrame, topics: Topics) -> DataFrame:
+    """The records of some files, for use as a table. Only the rejected ones are sent, as dead letters."""
+    found = landing.records(files)
     topics.publish(records.as_messages(found.filter("reason IS NOT NULL")))
     return found
 
 
+@scratch_scope()
 def backfill(landing: LandingFolder, topics: Topics) -> None:
     """The start-up job: publish the files that already lie at the top of the landing folder."""
-    publish(landing, landing.files("[^/]+"), topics)
+    publish(landing, landing.files(deep=False), topics)
 
 
-def publish_files(landing: LandingFolder, paths: Iterable[str], topics: Topics, topic: str | None = None) -> None:
-    """Publish chosen files, to ``topic`` if one is named and otherwise by their routes."""
+@scratch_scope()
+def publish_files(
+    landing: LandingFolder, paths: Iterable[str] | DataFrame, topics: Topics, topic: str | None = None
+) -> None:
+    """Publish chosen files, to ``topic`` if one is named and otherwise by their routes.
+
+    ``paths`` are relative to the folder; many are best given as a DataFrame with a column ``path``.
+    """
     if topic:
         landing = landing.routed_to(topic)
-    for step in batched(paths, FILES_PER_STEP):
-        files, missing = landing.named_files(step)
-        publish(landing, files, topics)
-        if missing:
-            log.warning("%d of the files do not exist, among them %s.", len(missing), missing[0])
-            absent = small_frame(landing.spark, zip(missing), "path string")
-            topics.publish(records.file_problems(absent, "missing"))
+    if not isinstance(paths, DataFrame):
+        paths = small_frame(landing.spark, zip(paths), "path string")
+    publish(landing, landing.named_files(paths), topics)
 
 
 def manifest_table(path: LakePath) -> Table:
@@ -64,19 +61,47 @@ def manifest_table(path: LakePath) -> Table:
 def publish_changes(landing: LandingFolder, topics: Topics, manifest: Table, scan: int | None = None) -> None:
     """Scan the landing folder and publish in full every file that is new or has been modified.
 
-    The manifest is written after the messages, so a stop can repeat a file but never lose one.
-    ``scan`` labels the new entries and defaults to one more than the last label used.
+    A scan first claims the versions that it found, then sends them as one numbered batch, and then enters them in
+    the manifest. The next scan finishes a stopped one under the same number. So no file is lost, and a sink that
+    knows batches, as the folder of topics does, gets none twice.
+
+    ``scan`` labels the new entries. It must exceed all earlier labels, and by default does so by one.
     """
+    schema = "path string, modified_at timestamp, length bigint, location string, format string, topic string, scan int"
+    claims = Table(manifest.path / "_claims", schema, "scan")
+    claims.recover()
     manifest.recover()
-    if scan is None:
-        scan = max(map(int, manifest.folders()), default=0) + 1
-    versions, files = landing.changed_since(manifest.read())
-    with cached(records.as_messages(landing.records(files))) as messages:
-        topics.publish(messages)
-        counted = versions.join(messages.groupBy("path", "topic").count(), ["path", "topic"], "left")
-        manifest.append(counted.withColumns({"n_messages": F.zeroifnull("count"), "scan": F.lit(scan)}))
+    _send_claimed(landing, topics, claims, manifest)
+
+    last = max(map(int, manifest.folders()), default=0)
+    if scan is not None and scan <= last:
+        raise ValueError(f"The manifest already holds scan {last}.")
+    changed = without_keys(landing.files().filter("format IS NOT NULL"), manifest.read(), VERSION)
+    claims.append(changed.withColumn("scan", F.lit(scan or last + 1)))
+    _send_claimed(landing, topics, claims, manifest)
 
 
 def rejected_records(topics: Topics) -> DataFrame:
     """The dead letters of all publishing so far: ``(path, position, text, reason)``."""
     return decode_fields(topics.read([records.REJECTS_TOPIC]).select("value"), records.REJECT_TYPES)
+
+
+def _messages(landing: LandingFolder, files: DataFrame) -> DataFrame:
+    return records.as_messages(landing.records(files)).union(records.file_problems(files))
+
+
+def _send_claimed(landing: LandingFolder, topics: Topics, claims: Table, manifest: Table) -> None:
+    for scan in sorted(claims.folders().keys() - manifest.folders().keys(), key=int):
+        files = claims.read([scan])
+        with cached(_messages(landing, files)) as messages:
+            topics.publish(messages, Batch(_writer_name(claims), int(scan)))
+            counted = files.join(messages.groupBy("path", "topic").count(), ["path", "topic"], "left")
+            manifest.append(counted.withColumn("n_messages", F.zeroifnull("count")))
+
+
+def _writer_name(claims: Table) -> str:
+    """A random name that is kept with the claims, so that it changes exactly when their numbers start over."""
+    folder = claims.path / "_writer"
+    if not folder.children():
+        (folder / uuid.uuid4().hex).write_text("")
+    return folder.children()[0].name

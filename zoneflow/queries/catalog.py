@@ -19,9 +19,13 @@ from zoneflow.queries import (
     site,
     social,
     streams,
+    zones,
 )
 
-_MODULES = (publishing, landing, cleansing, reports, streams, quality, sales, ads, site, social, estimates, models)
+_MODULES = (
+    *(publishing, landing, cleansing, zones, reports, streams),
+    *(quality, sales, ads, site, social, estimates, models),
+)
 
 
 class Query(NamedTuple):

@@ -1,7 +1,5 @@
 """Building the cleansed tables and keeping them current."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,26 +8,16 @@ from zoneflow.functions.times import post_time, utc_text
 from zoneflow.operators.cleansing import TRANSACTION_SURVIVOR, clean_transactions
 from zoneflow.operators.joins import stack
 from zoneflow.operators.messages import feed_records
-from zoneflow.operators.routing import topic_of
 from zoneflow.plans import cleanse, maintain
-from zoneflow.plans.lake import Lake
 from zoneflow.queries import sql
-from zoneflow.queries.inputs import midnight, new_lake, open_snapshot, raw
+from zoneflow.queries.inputs import lake_with_raw_zone, landing_folder, midnight, new_lake, open_snapshot, raw
 from zoneflow.scratch import checkpoint
-from zoneflow.session import run_together
 from zoneflow.sources.exports import read_export
-from zoneflow.sources.snapshot import instalments, restore_files
-
-
-def _lake_with_raw_zone(spark: SparkSession, snapshot_dir: str, *datasets: str) -> Lake:
-    snapshot, lake = open_snapshot(spark, snapshot_dir), new_lake(spark)
-    feeds = [cleanse.RAW_FEEDS[dataset] for dataset in datasets]
-    run_together(spark, [partial(lake.raw.table(feed).overwrite, snapshot.raw_by_day(feed)) for feed in feeds])
-    return lake
+from zoneflow.sources.snapshot import instalments
 
 
 def _from_raw_zone(spark: SparkSession, snapshot_dir: str, dataset: str) -> DataFrame:
-    lake = _lake_with_raw_zone(spark, snapshot_dir, dataset)
+    lake = lake_with_raw_zone(spark, snapshot_dir, dataset)
     cleanse.rebuild(lake.raw, lake.cleansed, dataset)
     return lake.cleansed.read(dataset)
 
@@ -91,8 +79,7 @@ CLEANSE_PRODUCTS_SQL = f"SELECT * FROM {sql.products()}"
 def cleanse_product_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The product table built from the catalogue's CSV exports in the landing folder, which no route picks up."""
     lake = new_lake(spark)
-    unrouted = open_snapshot(spark, snapshot_dir).files(topic_of(F.col("path")).isNull())
-    exported = read_export(restore_files(unrouted, lake.root / "landing"), "products")
+    exported = read_export(landing_folder(spark, snapshot_dir), "products")
     cleanse.rebuild_from(exported, lake.cleansed, "products")
     return lake.cleansed.read("products")
 
@@ -114,7 +101,7 @@ CLEANSE_USERS_SQL = f"SELECT * FROM {sql.users()}"
 
 def cleanse_zone(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The outcome for each dataset of rebuilding transactions, ads and logs in one run."""
-    lake = _lake_with_raw_zone(spark, snapshot_dir, *cleanse.REPORTED)
+    lake = lake_with_raw_zone(spark, snapshot_dir, *cleanse.REPORTED)
     return cleanse.rebuild_zone(lake.raw, lake.cleansed)
 
 

@@ -1,14 +1,17 @@
 """What the queries start from: a snapshot's tables, and an empty lake to run jobs in."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.plans.cleanse import CLEANERS
+from zoneflow.plans.cleanse import CLEANERS, RAW_FEEDS
 from zoneflow.plans.lake import Lake
 from zoneflow.scratch import scratch_folder
-from zoneflow.session import tune
+from zoneflow.session import run_together, tune
+from zoneflow.sources.landing import LandingFolder
 from zoneflow.sources.paths import LakePath
-from zoneflow.sources.snapshot import Snapshot, instalments
+from zoneflow.sources.snapshot import Snapshot, instalments, restore_files
 from zoneflow.sources.topics import FolderTopics
 from zoneflow.streaming.job import StreamJob
 
@@ -34,15 +37,28 @@ def new_lake(spark: SparkSession, cleansed_format: str = "parquet") -> Lake:
     return Lake(scratch_folder(spark, "lake").path, cleansed_format)
 
 
+def lake_with_raw_zone(spark: SparkSession, snapshot_dir: str, *datasets: str) -> Lake:
+    """A new lake whose raw zone holds some of a snapshot's datasets."""
+    snapshot, lake = open_snapshot(spark, snapshot_dir), new_lake(spark)
+    feeds = [RAW_FEEDS[dataset] for dataset in datasets]
+    run_together(spark, [partial(lake.raw.table(feed).overwrite, snapshot.raw_by_day(feed)) for feed in feeds])
+    return lake
+
+
+def landing_folder(spark: SparkSession, snapshot_dir: str) -> LandingFolder:
+    """A real folder with the latest version of each of a snapshot's landing files."""
+    return restore_files(open_snapshot(spark, snapshot_dir).files(), scratch_folder(spark, "landing").path)
+
+
 def midnight(day: str) -> Column:
     """The start of a UTC day."""
     return F.lit(f"{day} 00:00:00Z").cast("timestamp")
 
 
-def replay_messages(job: StreamJob, archived: DataFrame, broker: FolderTopics) -> None:
-    """Feed a stream the older half of some archived messages, stop it, and restart it on the newer half."""
+def replay_messages(job: StreamJob, archived: DataFrame, broker: FolderTopics, count: int = 2) -> None:
+    """Feed a stream some archived messages in instalments, oldest first, and stop and restart it between them."""
     if job.topics:
         archived = archived.filter(F.col("topic").isin(*job.topics))
-    for instalment in instalments(archived, F.unix_seconds("sent_at")):
+    for instalment in instalments(archived, F.unix_seconds("sent_at"), count):
         broker.restore(instalment)
         job.follow(broker).awaitTermination()

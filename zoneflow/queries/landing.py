@@ -15,7 +15,7 @@ from zoneflow.scratch import checkpoint
 def _land(spark: SparkSession, snapshot_dir: str, feed: Feed) -> DataFrame:
     raw = new_lake(spark).raw
     land.land(messages(spark, snapshot_dir), raw, [feed])
-    return raw.read(feed)
+    return raw.table(feed).read()
 
 
 def land_transactions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def consume_topics_to_raw_zone(spark: SparkSession, snapshot_dir: str) -> DataFr
     """The number of records in each day folder after the consumer has streamed all four topics."""
     lake = new_lake(spark)
     replay_messages(lake.consumer, messages(spark, snapshot_dir), lake.topics)
-    landed = stack(lake.raw.read(feed).select(F.lit(feed.dataset).alias("dataset"), "dt") for feed in FEEDS)
+    landed = stack(lake.raw.table(feed).read().select(F.lit(feed.dataset).alias("dataset"), "dt") for feed in FEEDS)
     return landed.groupBy("dataset", "dt").agg(F.count("*").alias("n_rows"))
 
 

@@ -1,6 +1,9 @@
 """Reading landing files and publishing them to topics."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow.datasets import ADS, EXPORT_TYPES, FEEDS, LOGS, SOCIAL_POSTS, Feed
@@ -9,7 +12,8 @@ from zoneflow.operators.messages import decode_fields, with_record_id
 from zoneflow.plans import publish
 from zoneflow.plans.lake import Lake
 from zoneflow.queries import sql
-from zoneflow.queries.inputs import midnight, new_lake, open_snapshot
+from zoneflow.queries.inputs import landing_folder, midnight, new_lake, open_snapshot
+from zoneflow.sources.landing import LandingFolder
 from zoneflow.sources.snapshot import instalments, restore_files
 from zoneflow.streaming.ingest import Watcher
 
@@ -28,11 +32,9 @@ FROM {sql.routed("(SELECT path, count(*) AS n_versions FROM landing_files GROUP
 
 
 def _records_of(spark: SparkSession, snapshot_dir: str, feed: Feed, file_format: str) -> DataFrame:
-    path = F.col("path")
-    wanted = (routing.topic_of(path) == feed.topic) & (routing.format_of(path) == file_format)
-    lake = new_lake(spark)
-    landing = restore_files(open_snapshot(spark, snapshot_dir).files(wanted), lake.root / "landing")
-    return publish.read_keeping_rejects(landing, lake.topics)
+    landing = landing_folder(spark, snapshot_dir)
+    wanted = landing.files().filter((F.col("topic") == feed.topic) & (F.col("format") == file_format))
+    return publish.read_keeping_rejects(landing, wanted, new_lake(spark).topics)
 
 
 def read_ad_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -73,7 +75,7 @@ def _published(lake: Lake) -> DataFrame:
 def publish_landing_backfill(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The messages that the start-up job sends for the files at the top of the landing folder."""
     lake = new_lake(spark)
-    publish.backfill(restore_files(open_snapshot(spark, snapshot_dir).files(), lake.root / "landing"), lake.topics)
+    publish.backfill(landing_folder(spark, snapshot_dir), lake.topics)
     return _published(lake).select("path", "topic", "record_id", "value")
 
 
@@ -82,7 +84,7 @@ def publish_landing_stream(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     lake = new_lake(spark)
     for arrivals in instalments(open_snapshot(spark, snapshot_dir).files(), F.unix_seconds("modified_at")):
         landing = restore_files(arrivals, lake.root / "landing")
-        Watcher(lake.stream_folder("watcher"), landing, lake.topics).start(landing.stream()).awaitTermination()
+        Watcher(landing, lake.topics, lake.manifest).start().awaitTermination()
     return _published(lake).select("path", "topic", "record_id")
 
 
@@ -92,9 +94,9 @@ SELECT path, topic, {sql.RECORD_ID} AS record_id FROM {sql.file_records()} WHERE
 
 
 def rejected_landing_records(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """What publishing the whole folder sets aside: unrouted files, unreadable files and overlong rows."""
+    """What publishing the whole folder sets aside: unrouted, empty and unreadable files and overlong rows."""
     lake = new_lake(spark)
-    landing = restore_files(open_snapshot(spark, snapshot_dir).files(), lake.root / "landing")
+    landing = landing_folder(spark, snapshot_dir)
     publish.publish(landing, landing.files(), lake.topics)
     return publish.rejected_records(lake.topics)
 
@@ -103,17 +105,19 @@ REJECTED_LANDING_RECORDS_SQL = f"""
 SELECT path, position, line AS text, 'too_many_fields' AS reason
 FROM {sql.csv_records(sql.LATEST_FILES)} WHERE topic IS NOT NULL AND len(cells) > len(names)
 UNION ALL
-SELECT path, 0, NULL, if(topic IS NULL, 'unrouted', 'unreadable') FROM {sql.LATEST_FILES}
-WHERE format IS NOT NULL AND topic IS NULL OR format = 'json' AND {sql.json_of_type("content", "ARRAY")} IS NULL
+SELECT path, 0, NULL, CASE WHEN topic IS NULL THEN 'unrouted' WHEN format = 'json' THEN 'unreadable' ELSE 'empty' END
+FROM {sql.LATEST_FILES}
+WHERE format IS NOT NULL AND (topic IS NULL OR content = '')
+   OR format = 'json' AND {sql.json_of_type("content", "ARRAY")} IS NULL
 """
 
 
 def publish_to_named_topic(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The user-action exports, which no route picks up, published to a topic of their own."""
     lake, topic = new_lake(spark), "user_actions"
-    exports = open_snapshot(spark, snapshot_dir).files(F.substring_index("path", "/", -1) == "logs.csv")
-    landing = restore_files(exports, lake.root / "landing").routed_to(topic)
-    publish.publish(landing, landing.files(), lake.topics)
+    paths = open_snapshot(spark, snapshot_dir).table("landing_files").select("path")
+    exports = paths.filter(F.substring_index("path", "/", -1) == "logs.csv")
+    publish.publish_files(landing_folder(spark, snapshot_dir), exports, lake.topics, topic)
     sent = lake.topics.read([topic]).select("path", "topic", "value")
     return decode_fields(sent, dict.fromkeys(EXPORT_TYPES[topic], "string"))
 
@@ -124,12 +128,17 @@ FROM {sql.file_records()} WHERE split_part(path, '/', -1) = 'logs.csv'
 """
 
 
+def _period(days: Sequence[str]) -> Column:
+    """Which of the periods between some days, counted from 1, a version was saved in."""
+    return sum(((F.col("modified_at") >= midnight(day)).cast("int") for day in days), F.lit(1))
+
+
 def replay_changed_files(
     spark: SparkSession, snapshot_dir: str, scan_days: tuple[str, ...] = ("2024-02-20", "2024-03-15")
 ) -> DataFrame:
     """The file versions that get published if the folder is scanned on some days and once more at the end."""
     lake, snapshot = new_lake(spark), open_snapshot(spark, snapshot_dir)
-    first_scan_after = sum(((F.col("modified_at") >= midnight(day)).cast("int") for day in scan_days), F.lit(1))
+    first_scan_after = _period(scan_days)
     for scan in range(1, len(scan_days) + 2):
         landing = restore_files(snapshot.files(first_scan_after == scan), lake.root / "landing")
         publish.publish_changes(landing, lake.topics, lake.manifest, scan)
@@ -139,20 +148,14 @@ def replay_changed_files(
     is_replay = F.col("scan") > F.min("scan").over(Window.partitionBy("path"))
     return (
         lake.manifest.read()
+        .filter("topic IS NOT NULL")
         .drop("modified_at")
         .join(saved.agg(F.max("modified_at").alias("modified_at")), ["path", "scan"], "left")
         .select("path", "scan", "modified_at", "topic", "n_messages", is_replay.alias("is_replay"))
     )
 
 
-_SCANNED_VERSIONS = sql.routed(
-    sql.first_per_key(
-        f"""(SELECT *, 1 + ({sql.utc("modified_at")} >= '2024-02-20')::INTEGER
-                         + ({sql.utc("modified_at")} >= '2024-03-15')::INTEGER AS scan FROM landing_files)""",
-        "path, scan",
-        "modified_at DESC",
-    )
-)
+_SCANNED_VERSIONS = sql.last_versions_before("2024-02-20", "2024-03-15")
 REPLAY_CHANGED_FILES_SQL = f"""
 SELECT path, scan, {sql.utc("modified_at")} AS modified_at, topic, coalesce(n, 0) AS n_messages,
        row_number() OVER (PARTITION BY path ORDER BY scan) > 1 AS is_replay
@@ -161,3 +164,34 @@ LEFT JOIN (SELECT path, modified_at, count(*) AS n FROM {sql.file_records(_SCANN
 USING (path, modified_at)
 WHERE topic IS NOT NULL
 """
+
+
+def watch_landing_with_edits(
+    spark: SparkSession, snapshot_dir: str, days: tuple[str, str, str] = ("2024-02-20", "2024-03-05", "2024-03-20")
+) -> DataFrame:
+    """The messages sent as the folder changes under a running watcher, for which a single scan stands in once."""
+    lake, snapshot, reached_at = new_lake(spark), open_snapshot(spark, snapshot_dir), []
+
+    def advance() -> LandingFolder:
+        reached_at.append(time.time_ns() // 1000)
+        return restore_files(snapshot.files(_period(days) == len(reached_at)), lake.root / "landing")
+
+    with Watcher(advance(), lake.topics, lake.manifest).running("1 second") as watcher:
+        watcher.catch_up()
+        advance()
+        watcher.catch_up()
+    landing = advance()
+    publish.publish_changes(landing, lake.topics, lake.manifest)
+    with Watcher(landing, lake.topics, lake.manifest).running("1 second") as watcher:
+        watcher.catch_up()
+        advance()
+        watcher.catch_up()
+    state = sum((F.unix_micros("sent_at") >= moment).cast("int") for moment in reached_at)
+    return _published(lake).select("path", state.alias("state"), "topic", "record_id")
+
+
+_WATCHED_VERSIONS = sql.last_versions_before("2024-02-20", "2024-03-05", "2024-03-20")
+WATCH_LANDING_WITH_EDITS_SQL = f"""
+SELECT path, scan AS state, topic, {sql.RECORD_ID} AS record_id
+FROM {sql.file_records(_WATCHED_VERSIONS)} JOIN {_WATCHED_VERSIONS} USING (path, modified_at, topic)
+"""

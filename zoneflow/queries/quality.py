@@ -6,13 +6,12 @@ from zoneflow.analytics import ingestion, quality
 from zoneflow.datasets import AD_TYPES, TRANSACTION_TYPES
 from zoneflow.operators.joins import stack
 from zoneflow.queries import sql
-from zoneflow.queries.inputs import cleansed, messages, open_snapshot, raw
+from zoneflow.queries.inputs import cleansed, landing_folder, messages, raw
 
 
 def reconcile_files_with_raw_zone(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Transactions that were lost or repeated between the landing files and the raw zone."""
-    snapshot = open_snapshot(spark, snapshot_dir)
-    return ingestion.reconcile(snapshot.files(), snapshot.raw("transactions"))
+    return ingestion.reconcile(landing_folder(spark, snapshot_dir), raw(spark, snapshot_dir, "transactions"))
 
 
 RECONCILE_FILES_WITH_RAW_ZONE_SQL = f"""
@@ -27,7 +26,7 @@ WHERE transaction_id IS NOT NULL
 
 def landing_header_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The header layouts of the landing CSV files, and how each departs from its feed's columns."""
-    return ingestion.header_drift(open_snapshot(spark, snapshot_dir).files())
+    return ingestion.header_drift(landing_folder(spark, snapshot_dir))
 
 
 LANDING_HEADER_DRIFT_SQL = f"""

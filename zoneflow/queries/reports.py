@@ -9,9 +9,8 @@ from zoneflow.operators.reports import ADS_PERFORMANCE, LOGS_SUMMARY, REPORTS, T
 from zoneflow.plans.lake import Lake, run_lake
 from zoneflow.plans.report import export_reports, read_documents, run_report
 from zoneflow.queries import sql
-from zoneflow.queries.inputs import cleansed, new_lake, open_snapshot
+from zoneflow.queries.inputs import cleansed, landing_folder, new_lake
 from zoneflow.session import run_together
-from zoneflow.sources.snapshot import restore_files
 
 
 def _lake_ready_for(spark: SparkSession, snapshot_dir: str, *reports: Report, file_format: str = "parquet") -> Lake:
@@ -64,7 +63,7 @@ REPORTS_FROM_CSV_ZONE_SQL = sql.report_lines(sql.transactions(), sql.ads(), sql.
 def files_to_reports(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The three reports after the landing files have gone through every stage of the lake."""
     lake = new_lake(spark)
-    run_lake(restore_files(open_snapshot(spark, snapshot_dir).files(), lake.root / "landing"), lake)
+    run_lake(landing_folder(spark, snapshot_dir), lake)
     return read_documents(lake.reports).drop("record")
 
 

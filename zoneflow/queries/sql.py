@@ -158,12 +158,12 @@ def posts(raw: str = "raw_social_posts") -> str:
     return first_per_key(tidy, "post_id", "posted_at DESC, user_id, content, hashtags, mentions")
 
 
-def actions() -> str:
+def actions(raw: str = "user_actions") -> str:
     timed = f"""(
         SELECT {text("log_id")} AS log_id, coalesce(user_id, -1) AS user_id,
                coalesce({text("action")}, 'Unknown') AS action,
                {time('"timestamp"')} AS acted_at, acted_at::DATE AS date
-        FROM user_actions WHERE acted_at IS NOT NULL)"""
+        FROM {raw} WHERE acted_at IS NOT NULL)"""
     return first_per_key(timed, "log_id", "acted_at, user_id, action")
 
 
@@ -228,9 +228,17 @@ def routed(files: str) -> str:
 
 LATEST_FILES = routed(first_per_key("landing_files", "path", "modified_at DESC"))
 
+
+def last_versions_before(*days: str) -> str:
+    """Each path's last version before each day and at the end, with the number of the first ``scan`` to see it."""
+    scan = " + ".join(f"({utc('modified_at')} >= '{day}')::INTEGER" for day in days)
+    return routed(first_per_key(f"(SELECT *, 1 + {scan} AS scan FROM landing_files)", "path, scan", "modified_at DESC"))
+
+
 CSV_LINES = r"""[
     regexp_replace(line, '\r$', '')
-    FOR line IN regexp_extract_all(regexp_replace(content, '^\x{feff}', ''), '(?:"[^"]*"|[^\n])+')
+    FOR line IN regexp_extract_all(regexp_replace(content, '^\x{feff}', ''),
+                                   '(?m)(?:(?:^|,)"(?:[^"]|"")*"|[^\n])+')
     IF line <> chr(13)]"""
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from zoneflow.datasets import AD_TYPES, TRANSACTION_TYPES, schema_of
+from zoneflow.scratch import scratch_scope, store
 from zoneflow.session import small_frame
 from zoneflow.sources.formats import CSV, PARQUET
 from zoneflow.sources.paths import LakePath
@@ -48,13 +49,17 @@ class CleansedZone:
         return table_type(self.path / dataset, SCHEMAS[dataset], "date", file_format)
 
     def replace(self, dataset: str, rows: DataFrame) -> None:
+        """Replace a dataset. If its rows cannot be computed, the earlier ones stay."""
         if dataset in UNDATED:
-            FORMATS[self.file_format].writer(rows).mode("overwrite").save(str(self.path / dataset))
+            with scratch_scope():
+                FORMATS[self.file_format].writer(store(rows, dataset)).mode("overwrite").save(str(self.path / dataset))
         else:
             self.table(dataset).overwrite(rows)
 
     def has(self, dataset: str) -> bool:
-        return (self.path / dataset).exists()
+        """Whether a dataset has been built, with or without rows. A failed first attempt does not count."""
+        folder = self.path / dataset
+        return (folder / "_SUCCESS").exists() or bool(folder.children())
 
     def read(self, dataset: str) -> DataFrame:
         """A stored dataset under its declared schema. One that was never built is empty."""

@@ -2,13 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zoneflow.sources.paths import LakePath
-
 # The fixed schema of Spark's source of whole files.
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -22,14 +21,17 @@ class FileFormat:
     extension: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    needs_renaming: ClassVar[bool] = False
+
     def reader(self, spark: SparkSession, schema: StructType) -> DataFrameReader:
         return spark.read.format(self.source).options(**self.options).schema(schema)
 
     def writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
         return rows.write.format(self.source).options(**self.options).partitionBy(*partition_by)
 
-    def fix_names(self, folder: LakePath) -> None:
-        """Give freshly written files this format's extension, where Spark's writer does not."""
+    def final_name(self, written: str) -> str:
+        """The name for a freshly written file, where Spark's writer does not give it this format's extension."""
+        return written
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,8 @@ class JsonArrayFormat(FileFormat):
 
     max_file_bytes: int = 64 << 20
 
+    needs_renaming = True
+
     def writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
         fields = [name for name in rows.columns if name not in partition_by]
         objects = rows.select(
@@ -61,10 +65,8 @@ class JsonArrayFormat(FileFormat):
         )
         return files.write.format("text").option("maxRecordsPerFile", 1).partitionBy(*partition_by)
 
-    def fix_names(self, folder: LakePath) -> None:
-        for file in folder.children():
-            if file.name.endswith(".txt"):
-                file.move_to(folder / f"{file.name.removesuffix('txt')}{self.extension}")
+    def final_name(self, written: str) -> str:
+        return f"{written.removesuffix('txt')}{self.extension}" if written.endswith(".txt") else written
 
 
 PARQUET = FileFormat("parquet", "parquet")

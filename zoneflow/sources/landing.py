@@ -1,54 +1,37 @@
-"""The landing folder, where upstream systems drop CSV, JSON and text files.
-
-As everywhere in Spark, a name that starts with ``_`` or ``.`` marks a file that is not ready to read.
-"""
+"""The landing folder, where upstream systems drop CSV, JSON and text files under whatever names they like."""
 
 import logging
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import groupby
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.functions.times import time_slot
-from zoneflow.functions.values import evaluated_once
 from zoneflow.operators import records, routing
-from zoneflow.operators.joins import stack, without_keys
 from zoneflow.scratch import store
-from zoneflow.session import small_frame
-from zoneflow.sources.formats import BINARY_FILES
-from zoneflow.sources.large_files import split_large_files
-from zoneflow.sources.paths import LakePath, input_files
-from zoneflow.sources.topics import DEFAULT_BATCH_BYTES, file_stream
+from zoneflow.sources.file_parts import read_parts
+from zoneflow.sources.listing import list_files, look_at_files
+from zoneflow.sources.paths import LakePath
 
 log = logging.getLogger(__name__)
 
 # What tells one saved state of a file from another.
 VERSION = ("path", "modified_at", "length")
 
-# A file may be taken away between being listed and being read. Spark logs it and goes on.
-_LISTING = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
-_ESCAPES = (("%", "%25"), (":", "%3A"), (r"(?<![^/])\.", "%2E"), (r"(?<![^/])_", "%5F"))
-
 
 @dataclass(frozen=True)
 class LandingFolder:
     """Finds landing files and reads their records.
 
-    A *files* DataFrame has ``path`` (relative to the folder), ``location``, ``format``, ``topic`` and
-    ``content``. Only routed files up to ``whole_file_bytes`` are opened for their content. Larger ones
-    are read in parallel splits when their records are asked for.
+    A *files* DataFrame has each file's ``VERSION``, with the ``path`` relative to the folder, and its ``location``,
+    ``format`` and ``topic``. It comes from the listing alone and can be filtered and joined at will. Only the files
+    that are then passed to ``records`` are opened, those beyond ``part_bytes`` in parallel parts.
     """
 
     root: LakePath
     routes: routing.Routes = routing.ROUTES
-    whole_file_bytes: int = 32 << 20
-    # Whether the names in the folder are percent-encoded forms of the paths they stand for.
-    encoded_names: bool = False
+    part_bytes: int = 8 << 20
+    # Whether a file's location is the ``safe_location`` of its path, and not the path itself.
+    escaped: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -58,111 +41,44 @@ class LandingFolder:
         """The same folder with every file going to one topic, whatever its path says."""
         return replace(self, routes=(("", topic),))
 
-    def files(self, pattern: str = ".*") -> DataFrame:
-        """The files that lie in the folder now, at any depth, whose whole path matches a pattern."""
-        scan, whole_path = self._scan(), rf"(?s)\A(?:{pattern})\z"
-        empty = self._empty_files(scan).filter(F.col("path").rlike(whole_path))
-        return self._describe(scan.filter(self._scanned_path.rlike(whole_path)), empty)
-
-    def stream(self, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-        """Each file once, as it appears at any depth. Files of zero bytes do not show."""
-        self.root.make()
-        reader = file_stream(self.spark, BINARY_FILES, batch_bytes).options(**_LISTING)
-        return self._describe(reader.format("binaryFile").load(self.root.literal))
-
-    def named_files(self, paths: Sequence[str]) -> tuple[DataFrame, list[str]]:
-        """The files with these relative paths, and the paths that do not exist."""
-        reader = self.spark.read.format("binaryFile")
-        try:
-            scan, missing = reader.load([self._locate(path).literal for path in paths]), set()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            missing = {path for path in paths if not self._locate(path).exists()}
-            scan = reader.load([self._locate(path).literal for path in paths if path not in missing])
-        return self._describe(scan, self._empty_files(scan)), sorted(missing)
-
-    def changed_since(self, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The routed files whose ``VERSION`` is not among the known ones: their versions and topics, and the files."""
-        scan = self._scan()
-        empty = self._empty_files(scan)
-        versions = empty.union(scan.select(self._scanned_path, "modificationTime", "length"))
-        routed = routing.route(versions, self.routes).filter("topic IS NOT NULL")
-        changed = store(without_keys(routed, known, VERSION), "changes")
-        # A join cannot keep a file from being opened, but a condition on its modification time can.
-        hours = [hour for (hour,) in changed.select(_hour("modified_at")).distinct().collect()]
-        candidates = self._describe(scan.filter(_hour("_metadata.file_modification_time").isin(hours)), empty)
-        unchanged = without_keys(known.filter(_hour("modified_at").isin(hours)), changed, ["path"])
-        return changed, candidates.join(store(unchanged.select("path"), "unchanged"), "path", "left_anti")
+    def files(self, pattern: str = ".*", deep: bool = True) -> DataFrame:
+        """The files that lie in the folder now, at any depth or only at the top, whose whole path matches a pattern."""
+        if not self.root.exists():
+            log.warning("The folder %s does not exist.", self.root)
+        return self._routed(list_files(self.root, deep)).filter(matches(pattern))
+
+    def named_files(self, paths: DataFrame) -> DataFrame:
+        """The files with the relative paths in a column ``path``. Those that do not exist have a null length."""
+        location = safe_location(F.col("path")) if self.escaped else F.col("path")
+        return self._routed(look_at_files(self.root, paths.select(location.alias("location")).dropna().distinct()))
 
     def records(self, files: DataFrame) -> DataFrame:
         """The records of the routed ones among some files."""
-        routed = files.filter("topic IS NOT NULL")
-        parts = [records.split_files(routed.filter("is_whole"))]
-        # There are fewer of these than there will be tasks to read them.
-        large = sorted(routed.filter("NOT is_whole").select("format", "location").collect())
-        for file_format, group in groupby(large, key=lambda file: file.format):
-            pieces = split_large_files(self.spark, [file.location for file in group], file_format, self._scanned_path)
-            parts.append(records.with_reason(routing.route(pieces, self.routes)))
-        return stack(parts)
-
-    def _scan(self) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").options(**_LISTING)
-        if not self.root.exists():
-            log.warning("The landing folder %s does not exist.", self.root)
-            return reader.load([])
-        return reader.load(self.root.literal)
-
-    def _empty_files(self, scan: DataFrame) -> DataFrame:
-        """The ``VERSION`` of each file of zero bytes. A scan lists such files but gives no row for them."""
-        listed = small_frame(self.spark, zip(input_files(scan)), "uri string").select(self._path_of(F.col("uri")))
-        empty = listed.toDF("path").join(scan.select(self._scanned_path.alias("path")), "path", "left_anti")
-        times = [(path, self._locate(path).modified_millis()) for (path,) in empty.collect()]
-        found = small_frame(self.spark, times, "path string, millis bigint")
-        return found.selectExpr("path", "timestamp_millis(millis)", "0L").toDF(*VERSION)
-
-    def _describe(self, scan: DataFrame, empty: DataFrame | None = None) -> DataFrame:
-        scanned = scan.select(evaluated_once(self._scanned_path), "path", self._is_whole, "content").toDF(
-            "path", "location", "is_whole", "content"
-        )
-        opened = scanned.filter("is_whole").selectExpr("path", "location", "true is_whole", "string(content) content")
-        files = opened.union(scanned.filter("NOT is_whole").selectExpr("path", "location", "false", "NULL"))
-        if empty is not None:
-            files = files.union(empty.selectExpr("path", "NULL", "true", "''"))
-        return routing.route(files, self.routes)
-
-    @cached_property
-    def _scanned_path(self) -> Column:
-        # Conditions on _metadata are decided from the listing, before any file is opened.
-        return self._path_of(F.col("_metadata.file_path"))
-
-    @cached_property
-    def _is_whole(self) -> Column:
-        is_routed = routing.topic_of(self._scanned_path, self.routes).isNotNull()
-        return is_routed & (F.col("_metadata.file_size") <= self.whole_file_bytes)
-
-    def _path_of(self, uri: Column) -> Column:
-        depth = self.root.depth
-        path = _percent_decoded(F.regexp_replace(uri, rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/", ""))
-        return _percent_decoded(path) if self.encoded_names else path
-
-    def _locate(self, path: str) -> LakePath:
-        if self.encoded_names:
-            for pattern, escape in _ESCAPES:
-                path = re.sub(pattern, escape, path)
-        return self.root / path
-
-
-def encoded_name(path: Column) -> Column:
-    """A relative path in a form that stays below its folder and that no reader skips or refuses."""
-    for pattern, escape in _ESCAPES:
-        path = F.regexp_replace(path, pattern, escape)
-    return path
-
-
-def _hour(time: str) -> Column:
-    return time_slot(F.unix_seconds(time), 3600)
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        is_cut_array = (F.col("format") == "json") & (F.col("length") > self.part_bytes)
+        found = records.split_parts(self._parts(files.filter(~is_cut_array)))
+        if files.filter(is_cut_array).isEmpty():
+            return found
+        # Whether an array is complete shows only once all its parts have been parsed.
+        elements = store(records.split_parts(self._parts(files.filter(is_cut_array))), "array-elements")
+        return found.unionByName(records.all_or_none(elements))
+
+    def headers(self, files: DataFrame) -> DataFrame:
+        """``(path, topic, header)`` of the routed CSV files. The header is null for a file without any record."""
+        return records.headers(self._parts(files.filter("format = 'csv'"), only_first=True))
+
+    def _parts(self, files: DataFrame, only_first: bool = False) -> DataFrame:
+        return self._routed(read_parts(self.root, files.filter("topic IS NOT NULL"), self.part_bytes, only_first))
+
+    def _routed(self, located: DataFrame) -> DataFrame:
+        path = F.expr("replace(replace(location, '%-'), '%25', '%')") if self.escaped else F.col("location")
+        return routing.route(located.withColumn("path", path), self.routes)
+
+
+def matches(pattern: str) -> Column:
+    """Whether the whole of a ``path`` matches a regular expression."""
+    return F.col("path").rlike(rf"(?s)\A(?:{pattern})\z")
+
+
+def safe_location(path: Column) -> Column:
+    """A location below its folder for any path: the segments ``..``, ``.`` and the empty one get a prefix."""
+    return F.regexp_replace(F.replace(path, F.lit("%"), F.lit("%25")), r"(?<![^/])(?=\.{0,2}(?:/|\z))", "%-")

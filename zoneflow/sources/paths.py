@@ -5,8 +5,23 @@ from __future__ import annotations
 import copy
 import re
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor, wait
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+# Its threads last, because each has to open a connection to the JVM first.
+_REQUESTS = ThreadPoolExecutor(16, "file-requests")
+
+
+def concurrently[T, R](request: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Make a file system request for each item. On a remote store these mostly wait, so many run at a time.
+
+    All have ended by the time that the error of one is raised.
+    """
+    pending = [_REQUESTS.submit(request, item) for item in items]
+    wait(pending)
+    return [outcome.result() for outcome in pending]
 
 
 def escape_glob(location: str) -> str:
@@ -14,13 +29,6 @@ def escape_glob(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()``, fetched from the JVM in one call instead of two per file."""
-    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    joined = strings.join("\n", scan._jdf.inputFiles())
-    return joined.split("\n") if joined else []
-
-
 class LakePath:
     """A file or folder, with the few metadata operations that DataFrames do not offer.
 
@@ -66,17 +74,9 @@ class LakePath:
         """The location, percent-encoded."""
         return self._path.toUri().toString()
 
-    @property
-    def depth(self) -> int:
-        """The number of names between the root of the file system and here."""
-        return self._path.depth()
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def modified_millis(self) -> int:
-        return self._files.getFileStatus(self._path).getModificationTime()
-
     def children(self) -> list[LakePath]:
         """The entries of this folder that Spark would read, or none if the folder is absent."""
         path = self._path

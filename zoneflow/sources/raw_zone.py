@@ -1,17 +1,22 @@
 """The raw zone: every accepted record as it arrived, in one folder per dataset and day."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.datasets import SOCIAL_POSTS, Feed, schema_of
-from zoneflow.operators import records
+from zoneflow.operators import records, routing
+from zoneflow.scratch import store
 from zoneflow.sources.formats import CSV, JSON_ARRAYS, TEXT_LINES
-from zoneflow.sources.landing import LandingFolder
+from zoneflow.sources.landing import LandingFolder, matches
+from zoneflow.sources.listing import not_starting_with
 from zoneflow.sources.paths import LakePath
 from zoneflow.sources.table import Table, TokenTable
 
+# In a zone, a name that starts with an underscore or a dot marks a writer's working file or folder.
+VISIBLE = "[^_./][^/]*"
+
 
 @dataclass(frozen=True)
 class RawZone:
@@ -61,21 +66,28 @@ class RawZone:
     def read(self, feed: Feed) -> DataFrame:
         """All records of a feed with their ``dt``.
 
-        The ``dt=`` folders are this library's own and take Spark's faster reader, which fails on any other
-        header. Folders named by the bare day come from other writers and are bound by their headers.
+        This library's own files take Spark's faster reader. Those of other writers are bound by their own headers:
+        the files in folders named by the bare day, and those in ``dt=`` folders that start with another header.
+        Both ways drop surplus fields and replace bytes that are not UTF-8. A broken file fails the read.
         """
         table = self.table(feed)
-        if len(table.folders()) == len(table.path.children()):
+        if not table.path.exists():
             return table.read()
-        return table.read().unionByName(self.read_by_headers(feed, "(?!dt=)"))
-
-    def read_by_headers(self, feed: Feed, prefix: str = "") -> DataFrame:
-        """The records of files that may each have other columns, if their path starts with a pattern."""
-        table = self.table(feed)
         folder = LandingFolder(table.path).routed_to(feed.topic)
-        files = folder.files(rf"{prefix}.*\.{table.file_format.extension}")
-        # The zone has no rejects of its own: surplus fields are dropped, and a broken file fails the read.
+        files = folder.files(rf"(?:{VISIBLE}/)*{VISIBLE}\.{table.file_format.extension}")
+        in_own_folder = matches("dt=[^/]*/[^/]*")
+        foreign = files.filter(~in_own_folder)
+        if table.file_format is CSV:
+            header = ",".join(feed.raw_types).encode() + b"\n"
+            odd = not_starting_with(table.path, files.filter(in_own_folder), header).withColumn("path", F.col("location"))
+            foreign = foreign.unionByName(routing.route(odd, folder.routes))
+        if foreign.isEmpty():
+            return table.read()
+
+        foreign = store(foreign, "foreign-files")
         broken = F.raise_error(F.concat(F.lit("Unreadable raw file: "), "path"))
-        found = folder.records(files).withColumn("reason", F.when(F.col("text").isNull(), broken))
-        bind = records.json_rows if table.file_format is JSON_ARRAYS else records.csv_rows
-        return bind(found, feed.raw_types).withColumn("dt", feed.day(F.col(feed.day_field))).drop("path")
+        found = records.leniently(folder.records(foreign)).withColumn("reason", F.when(F.isnotnull("reason"), broken))
+        bind = records.csv_rows if table.file_format is CSV else records.json_rows
+        theirs = bind(found, feed.raw_types).withColumn("dt", feed.day(F.col(feed.day_field))).drop("path")
+        unchecked = replace(table.file_format, options={**table.file_format.options, "enforceSchema": "true"})
+        return replace(table, file_format=unchecked).read(without_files=foreign).unionByName(theirs)

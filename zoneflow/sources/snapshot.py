@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.datasets import ADS, EXPORT_TYPES, LOGS, SOCIAL_POSTS, TRANSACTIONS, Feed, schema_of
-from zoneflow.sources.landing import LandingFolder, encoded_name
+from zoneflow.scratch import store
+from zoneflow.sources.landing import LandingFolder, safe_location
+from zoneflow.sources.listing import SharedFolder
 from zoneflow.sources.paths import LakePath
+from zoneflow.workers import reach_workers
 
 SCHEMAS = {
     "raw_transactions": schema_of(TRANSACTIONS.raw_types),
@@ -24,6 +27,7 @@ SCHEMAS = {
     "raw_products": schema_of(EXPORT_TYPES["products"]),
     "topic_messages": "topic string, partition_id bigint, msg_offset bigint, sent_at timestamp, value string",
     "landing_files": "path string, modified_at timestamp, content string",
+    "raw_zone_files": "path string, content string",
 }
 
 
@@ -59,27 +63,26 @@ class Snapshot:
 
 
 def restore_files(files: DataFrame, root: LakePath) -> LandingFolder:
-    """Write rows of ``(path, content)`` as files below ``root``, from the executors."""
+    """Write rows of ``(path, content)`` as files below ``root``, from the executors. Each appears whole."""
     root.make()
-    # Arrow knows Hadoop's S3 connector under its plain name.
-    address = root.uri.replace("s3a://", "s3://", 1)
+    folder = SharedFolder.at(root)
 
     def write(rows: Iterator) -> None:
-        from pyarrow.fs import FileSystem
+        for location, content in rows:
+            folder.write(location, [content])
 
-        storage, folder = FileSystem.from_uri(address)
-        for name, content in rows:
-            storage.create_dir(f"{folder}/{name}".rpartition("/")[0])
-            with storage.open_output_stream(f"{folder}/{name}", compression=None) as file:
-                file.write(content)
-
-    files.select(encoded_name(F.col("path")), F.col("content").cast("binary")).foreachPartition(write)
-    return LandingFolder(root, encoded_names=True)
+    reach_workers(root.spark)
+    files.select(safe_location(F.col("path")), F.col("content").cast("binary")).foreachPartition(write)
+    return LandingFolder(root, escaped=True)
 
 
 def instalments(rows: DataFrame, order: Column, count: int = 2) -> list[DataFrame]:
     """Cut rows into parts of about equal size that follow each other in a numeric ``order``; nulls go first."""
     shares = [number / count for number in range(1, count)]
-    bounds = rows.select(order.alias("order")).approxQuantile("order", shares, 0.01)
-    part = sum((F.when(order > bound, 1).otherwise(0) for bound in bounds), F.lit(0))
-    return [rows.filter(part == number) for number in range(count)]
+    bounds = rows.select(order.alias("order")).approxQuantile("order", shares, 0.02 / count)
+    part = F.size(F.filter(F.lit(bounds).cast("array<double>"), lambda bound: order > bound))
+    numbered = rows.withColumn("instalment", part)
+    if count > 2:
+        # Stored in order, each of many parts is found without reading the others.
+        numbered = store(numbered.hint("rebalance", "instalment").sortWithinPartitions("instalment"), "instalments")
+    return [numbered.filter(F.col("instalment") == number).drop("instalment") for number in range(count)]

@@ -10,7 +10,7 @@ writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from zoneflow.operators.joins import without_keys
 from zoneflow.session import small_frame
 from zoneflow.sources.formats import BINARY_FILES, PARQUET, FileFormat
-from zoneflow.sources.paths import LakePath, WorkFolder
+from zoneflow.sources.paths import LakePath, WorkFolder, concurrently
 
 # Spark's name for the folder of null values.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -37,11 +37,6 @@ class Batch(NamedTuple):
     number: int
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """A partition column for a table that has no day to be partitioned by."""
-    return F.pmod(F.xxhash64(key), buckets).cast("int").alias("bucket")
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of files with a declared schema and one partition column.
@@ -78,15 +73,18 @@ class Table:
         """The names of the partitions that some rows belong to: one short string per folder."""
         return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table or some partitions; others are not even listed. An absent table is empty."""
+    def read(self, partitions: Collection[str] | None = None, without_files: DataFrame | None = None) -> DataFrame:
+        """The whole table or some partitions; others are not even listed. An absent table is empty.
+
+        ``without_files`` leaves out the rows of files, given by their ``path`` below the table.
+        """
         for stage, note in self._unfinished():
             if note["replace"]:
                 # These partitions may be half replaced, but the staged rows are all that they will hold.
                 wanted = {*self.folders(), *note["replace"]} if partitions is None else set(partitions)
                 staged = self._staged_rows(stage).filter(self.partition_name().isin(wanted))
-                return self._read_folders(wanted - note["replace"].keys()).unionByName(staged)
-        return self._read_folders(partitions)
+                return self._read_folders(wanted - note["replace"].keys(), without_files).unionByName(staged)
+        return self._read_folders(partitions, without_files)
 
     def file_sizes(self) -> DataFrame:
         """``(name, n_files, n_bytes)`` of each partition, from the listing alone."""
@@ -99,10 +97,17 @@ class Table:
         )
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. Partitions that ``rows`` lacks vanish."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(str(self.path))
-        for folder in self.folders().values():
-            self.file_format.fix_names(folder)
+        """Replace the whole table. Partitions that ``rows`` lacks are left without rows.
+
+        The rows are written once, beside the table, and Spark swaps the partitions only when all are complete. A
+        failed write therefore leaves the earlier table. After a stop during the swap, run the job again.
+        """
+        self.recover()
+        if stored := self.folders():
+            self._overwrite_partitions(rows, dict.fromkeys(stored))
+        else:
+            self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(str(self.path))
+            self._fix_names(self.folders().values())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows in new files. A stopped append either leaves no trace or is completed by the next writer."""
@@ -150,12 +155,16 @@ class Table:
             if (stage / "note").exists() and not (stage / "finished").exists():
                 yield stage, json.loads((stage / "note").read_text())
 
-    def _read_folders(self, partitions: Collection[str] | None) -> DataFrame:
+    def _read_folders(self, partitions: Collection[str] | None, without_files: DataFrame | None) -> DataFrame:
         chosen = [folder for name, folder in self.folders().items() if partitions is None or name in partitions]
         if not chosen:
             return small_frame(self.spark, [], self.schema)
         reader = self.file_format.reader(self.spark, self._file_schema).option("basePath", str(self.path))
-        return self._from_files(reader.load([folder.literal for folder in chosen])).select(*self.columns)
+        rows = reader.load([folder.literal for folder in chosen])
+        if without_files is not None:
+            path = F.expr("url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))")
+            rows = without_keys(rows.withColumn("_file", path), without_files.selectExpr("path AS _file"), ["_file"])
+        return self._from_files(rows).select(*self.columns)
 
     def _staged_rows(self, stage: LakePath) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet((stage / "rows").literal)
@@ -183,26 +192,34 @@ class Table:
             (self.path / "_batches" / writer).write_text(str(number))
 
     def _move_in(self, staged: LakePath) -> None:
-        present = {folder.name for folder in self.path.children()}
-        for folder in staged.children():
-            self.file_format.fix_names(folder)
-            if folder.name in present:
-                for file in folder.children():
-                    file.move_to(self.path / folder.name / file.name)
-            else:
-                folder.move_to(self.path / folder.name)
+        """Move new partitions as whole folders, and into the others each file, straight to its final name."""
+        present, folders = {folder.name for folder in self.path.children()}, staged.children()
+        new = [folder for folder in folders if folder.name not in present]
+        self._fix_names(new)
+        concurrently(lambda folder: folder.move_to(self.path / folder.name), new)
+        self._move_files({folder: self.path / folder.name for folder in folders if folder.name in present})
+
+    def _fix_names(self, folders: Iterable[LakePath]) -> None:
+        if self.file_format.needs_renaming:
+            self._move_files({folder: folder for folder in folders})
+
+    def _move_files(self, targets: Mapping[LakePath, LakePath]) -> None:
+        listings = zip(concurrently(LakePath.children, targets), targets.values())
+        moves = ((file, target / self.file_format.final_name(file.name)) for files, target in listings for file in files)
+        concurrently(lambda move: LakePath.move_to(*move), (move for move in moves if str(move[0]) != str(move[1])))
 
     def _overwrite_partitions(self, rows: DataFrame, files: Mapping[str, int | None]) -> None:
+        stored = self.folders()
+        replaced = [folder for name, folder in stored.items() if name in files]
+        before = concurrently(_file_names, replaced)
         writer = self._sized_writer(rows, files) if all(files.values()) else self._writer(rows)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(str(self.path))
-        written = self.partitions_of(rows)
-        for name, folder in self.folders().items():
-            if name in written:
-                self.file_format.fix_names(folder)
-            elif name in files:
-                # A dynamic overwrite does not visit the partitions that lose their last row.
+        # Spark never reuses a name, so these are the partitions that it had no row for and did not visit.
+        for folder, old_names, names in zip(replaced, before, concurrently(_file_names, replaced)):
+            if names == old_names:
                 nothing = small_frame(self.spark, [], self._file_schema).drop(self.partition)
                 self.file_format.writer(nothing).mode("overwrite").save(str(folder))
+        self._fix_names(folder for name, folder in self.folders().items() if name in files or name not in stored)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self._to_files(rows.select(*self.columns))
@@ -269,3 +286,7 @@ class TokenTable(Table):
         name = F.col(self.partition)
         spelled_out = self.token() if self.token else F.col("odd_token")
         return rows.withColumn(self.partition, F.when(name.startswith("~"), spelled_out).otherwise(name))
+
+
+def _file_names(folder: LakePath) -> list[str]:
+    return [file.name for file in folder.children()]

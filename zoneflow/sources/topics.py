@@ -86,6 +86,7 @@ class KafkaTopics:
     spark: SparkSession
     servers: str
     batch_messages: int = 50_000_000
+    task_messages: int = 250_000
     options: Mapping[str, str] = field(default_factory=dict)
 
     def write_options(self) -> dict[str, str]:
@@ -98,7 +99,15 @@ class KafkaTopics:
 
     def read_options(self, topics: Sequence[str] | None) -> dict[str, str]:
         subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "[^_].*"}
-        return {"kafka.bootstrap.servers": self.servers, "startingOffsets": "earliest", **subscription, **self.options}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "startingOffsets": "earliest",
+            # A topic may have a single partition, whose offsets must still be decoded by many tasks.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": str(self.task_messages),
+            **subscription,
+            **self.options,
+        }
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         to_kafka(messages).write.format("kafka").options(**self.write_options()).save()

@@ -1,11 +1,13 @@
 """Keeping totals current by adding what is new, instead of counting everything again."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.session import cached
+from zoneflow.sources.paths import LakePath
 from zoneflow.sources.table import Batch, Table
 
 
@@ -24,18 +26,43 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
-def add_to_totals(
-    table: Table, amounts: DataFrame, measures: Mapping[str, Callable[[str], Column]], batch: Batch, keep: str = "true"
-) -> None:
-    """Fold a batch's amounts into stored totals, exactly once.
+@dataclass(frozen=True)
+class Totals:
+    """Totals per key, stored so that a batch costs what it changes.
 
-    ``measures`` says how each measure column combines; the other columns are the key. Totals, and changes
-    to them, that fail the condition ``keep`` are removed.
+    A batch only appends its changes, and reading combines them. Every ``fan_in`` batches they are folded into level
+    1, every ``fan_in`` of those times into level 2, and so on. A change is thus rewritten a few times per level, and
+    a reader meets a few files per level.
     """
-    key = [name for name in amounts.columns if name not in measures]
 
-    def combined(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(*(combine(name).alias(name) for name, combine in measures.items())).filter(keep)
+    path: LakePath
+    schema: str
+    # How each measure column combines. The other columns are the key.
+    measures: Mapping[str, Callable[[str], Column]]
+    # Totals that fail this condition are removed.
+    keep: str = "true"
+    fan_in: int = 8
 
-    with cached(combined(amounts)) as changes:
-        table.update(table.partitions_of(changes), lambda stored: combined(stored.unionByName(changes)), batch)
+    @property
+    def table(self) -> Table:
+        return Table(self.path, f"{self.schema}, level int", "level")
+
+    def add(self, amounts: DataFrame, batch: Batch) -> None:
+        """Take a batch's amounts, exactly once."""
+        self.table.append(self._at_level(0, amounts), batch)
+        level = 0
+        while (batch.number + 1) % self.fan_in ** (level + 1) == 0:
+            level += 1
+        if level:
+            self.table.update([str(lower) for lower in range(level + 1)], partial(self._at_level, level))
+
+    def read(self) -> DataFrame:
+        return self._combined(self.table.read())
+
+    def _at_level(self, level: int, rows: DataFrame) -> DataFrame:
+        return self._combined(rows).withColumn("level", F.lit(level))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        key = [name for name in self.table.columns if name not in (*self.measures, "level")]
+        totals = rows.groupBy(key).agg(*(combine(name).alias(name) for name, combine in self.measures.items()))
+        return totals.filter(self.keep)

@@ -1,31 +1,81 @@
 """The streams that fill the lake: the folder watcher, the replay filter and the consumer."""
 
+import threading
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 
 from zoneflow.datasets import FEEDS
 from zoneflow.plans.land import land
-from zoneflow.plans.publish import publish
+from zoneflow.plans.publish import publish_changes
+from zoneflow.scratch import scratch_folder
 from zoneflow.sources.landing import LandingFolder
 from zoneflow.sources.raw_zone import RawZone
-from zoneflow.sources.table import Batch
+from zoneflow.sources.table import Batch, Table
 from zoneflow.sources.topics import FolderTopics, Topics
 from zoneflow.streaming.job import StreamJob
+from zoneflow.workers import map_batches
 
 
-@dataclass(frozen=True)
-class Watcher(StreamJob):
-    """Publishes each file of ``landing.stream()`` once. Modified files are left to ``publish_changes``."""
-
-    landing: LandingFolder
-    sink: Topics
+class Watcher:
+    """Publishes new and edited landing files, at any depth, for as long as it runs.
 
-    output_mode = "append"
+    Spark's file stream never looks at a file twice, so each batch of this stream is a scan of ``publish_changes``.
+    All progress lies in the manifest. Watchers and single scans may therefore take turns, though not overlap, and a
+    version is published by whichever sees it first.
+    """
 
-    def write(self, files: DataFrame, batch: Batch) -> None:
-        publish(self.landing, files, self.sink, batch)
+    def __init__(self, landing: LandingFolder, sink: Topics, manifest: Table):
+        self.landing, self.sink, self.manifest = landing, sink, manifest
+        self._scanning = threading.Lock()
+        self._is_stopping = False
+        self._seen_until = -np.inf
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Scan ``every`` so often, such as ``"1 minute"``, or just once."""
+        spark, self._is_stopping = self.landing.spark, False
+        self._query = (
+            spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+            .writeStream.option("checkpointLocation", str(scratch_folder(spark, "watcher").path))
+            .foreachBatch(self._scan)
+            .trigger(**({"processingTime": every} if every else {"once": True}))
+            .start()
+        )
+        return self._query
+
+    @contextmanager
+    def running(self, every: str) -> Iterator["Watcher"]:
+        """Watch during a block. At its end, a scan that is under way is finished before the stream stops."""
+        query = self.start(every)
+        try:
+            yield self
+        finally:
+            self._is_stopping = True
+            with self._scanning:
+                query.stop()
+
+    def catch_up(self) -> None:
+        """Wait until all that lies in the folder now has been published."""
+        now = time.monotonic()
+        while self._seen_until < now and not self._query.awaitTermination(0.05):
+            pass
+
+    def _scan(self, tick: DataFrame, number: int) -> None:
+        if not self._is_stopping and self._scanning.acquire(blocking=False):
+            try:
+                began = time.monotonic()
+                publish_changes(self.landing, self.sink, self.manifest)
+                self._seen_until = began
+            finally:
+                self._scanning.release()
 
 
 @dataclass(frozen=True)
@@ -62,9 +112,10 @@ class ReplayFilter(StreamJob):
 
     def plan(self, messages: DataFrame) -> DataFrame:
         clock = F.col("sent_at") if self.by_sent_at else F.current_timestamp()
+        keyed = messages.filter(F.isnotnull("value")).withColumn("digest", F.unhex(F.sha2("value", 256)))
         return (
-            messages.filter(F.isnotnull("value"))
-            .withColumns({"clock": clock, "digest": F.unhex(F.sha2("value", 256))})
+            map_batches(keyed, _earliest_copies, to_arrow_schema(keyed.schema))
+            .withColumn("clock", clock)
             .withWatermark("clock", self.memory)
             .dropDuplicatesWithinWatermark(["topic", "digest"])
             .select(*messages.columns)
@@ -75,3 +126,11 @@ class ReplayFilter(StreamJob):
 
     def result(self) -> DataFrame:
         return self.passed.read()
+
+
+def _earliest_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """One copy of each message per Arrow batch. Spark's own filter would send all copies to the same task."""
+    for batch in batches:
+        messages = pa.table(batch).sort_by("sent_at")
+        numbered = messages.select(["topic", "digest"]).append_column("row", pa.array(np.arange(len(messages))))
+        yield messages.take(numbered.group_by(["topic", "digest"]).aggregate([("row", "min")])["row_min"])

@@ -7,36 +7,31 @@ from pyspark.sql import functions as F
 
 from zoneflow.analytics.latency import timed_requests
 from zoneflow.datasets import LOGS
-from zoneflow.functions.times import utc_day
 from zoneflow.operators import cleansing, messages
-from zoneflow.sources.table import Batch, Table, bucket_of
-from zoneflow.streaming.increments import add_to_totals, first_arrivals
+from zoneflow.sources.table import Batch
+from zoneflow.streaming.increments import Totals, first_arrivals
 from zoneflow.streaming.job import StreamJob
 
 
-@dataclass(frozen=True)
 class LiveUserResponseTimes(StreamJob):
     """Keeps every user's mean response time over the cleansed log lines current."""
 
-    # Must stay the same for as long as the folder is in use.
-    buckets: int = 8
-
     topics = (LOGS.topic,)
 
     @property
-    def table(self) -> Table:
-        return Table(self.folder / "users", "user_id bigint, n_timed bigint, seconds double, bucket int", "bucket")
+    def totals(self) -> Totals:
+        schema = "user_id bigint, n_timed bigint, seconds double"
+        return Totals(self.folder / "users", schema, {"n_timed": F.sum, "seconds": F.sum})
 
     def plan(self, received: DataFrame) -> DataFrame:
         return first_arrivals(cleansing.prepare_logs(messages.feed_records(received, LOGS)))
 
     def write(self, lines: DataFrame, batch: Batch) -> None:
         amounts = lines.selectExpr("user_id", "int(response_time IS NOT NULL) AS n_timed", "response_time AS seconds")
-        bucketed = amounts.select("*", bucket_of("user_id", self.buckets))
-        add_to_totals(self.table, bucketed, {"n_timed": F.sum, "seconds": F.sum}, batch)
+        self.totals.add(amounts, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().selectExpr("user_id", "n_timed", "try_divide(seconds, n_timed) AS avg_response_time")
+        return self.totals.read().selectExpr("user_id", "n_timed", "try_divide(seconds, n_timed) AS avg_response_time")
 
 
 @dataclass(frozen=True)
@@ -49,9 +44,9 @@ class LiveLatencyWindows(StreamJob):
     topics = (LOGS.topic,)
 
     @property
-    def table(self) -> Table:
-        schema = "start timestamp, end timestamp, n_requests bigint, seconds double, slowest double, date date"
-        return Table(self.folder / "windows", schema, "date")
+    def totals(self) -> Totals:
+        schema = "start timestamp, end timestamp, n_requests bigint, seconds double, slowest double"
+        return Totals(self.folder / "windows", schema, {"n_requests": F.sum, "seconds": F.sum, "slowest": F.max})
 
     def plan(self, received: DataFrame) -> DataFrame:
         requests = timed_requests(messages.feed_records(received, LOGS))
@@ -59,15 +54,13 @@ class LiveLatencyWindows(StreamJob):
         return first_arrivals(requests.withColumn("content", F.unhex(F.sha2("content", 256))))
 
     def write(self, requests: DataFrame, batch: Batch) -> None:
-        amounts = (
-            requests.select(F.window("request_at", self.length, self.slide), "response_time")
-            .selectExpr("window.*", "1 AS n_requests", "response_time AS seconds", "response_time AS slowest")
-            .withColumn("date", utc_day(F.col("start")))
+        amounts = requests.select(F.window("request_at", self.length, self.slide), "response_time").selectExpr(
+            "window.*", "1 AS n_requests", "response_time AS seconds", "response_time AS slowest"
         )
-        add_to_totals(self.table, amounts, {"n_requests": F.sum, "seconds": F.sum, "slowest": F.max}, batch)
+        self.totals.add(amounts, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().selectExpr(
+        return self.totals.read().selectExpr(
             "start AS window_start",
             "end AS window_end",
             "n_requests",

@@ -22,8 +22,8 @@ from zoneflow.plans.maintain import merge_survivors
 from zoneflow.plans.report import read_document, write_document
 from zoneflow.sources.cleansed_zone import CleansedZone
 from zoneflow.sources.raw_zone import RawZone
-from zoneflow.sources.table import Batch, Table, bucket_of
-from zoneflow.streaming.increments import add_to_totals
+from zoneflow.sources.table import Batch, Table
+from zoneflow.streaming.increments import Totals
 from zoneflow.streaming.job import StreamJob
 
 
@@ -78,16 +78,18 @@ class SurvivorCounts(StreamJob):
     # The survivors' key and the columns, ``date`` among them, that decide what they count for.
     key: ClassVar[str]
     counted: ClassVar[Sequence[str]]
+    item_schema: ClassVar[str]
     measure: ClassVar[str]
 
     @property
-    @abstractmethod
-    def counts(self) -> Table:
-        """One row per item whose count is not zero."""
+    def counts(self) -> Totals:
+        """The items whose count is not zero."""
+        schema = f"{self.item_schema}, {self.measure} bigint"
+        return Totals(self.folder / "counts", schema, {self.measure: F.sum}, keep=f"{self.measure} <> 0")
 
     @abstractmethod
     def items(self, survivors: DataFrame) -> DataFrame:
-        """One row per survivor and item, with every column of ``counts`` but the measure."""
+        """One row per survivor and item, in the columns of ``item_schema``."""
 
     def write(self, survivors: DataFrame, batch: Batch) -> None:
         entries = survivors.select(self.key, "copies", *self.counted)
@@ -99,8 +101,7 @@ class SurvivorCounts(StreamJob):
             .agg(F.max_by(F.struct(*self.counted), "copies").alias("latest"))
             .select("latest.*")
         )
-        moves = self._signed(survivors, 1).union(self._signed(replaced, -1))
-        add_to_totals(self.counts, moves, {self.measure: F.sum}, batch, keep=f"{self.measure} <> 0")
+        self.counts.add(self._signed(survivors, 1).union(self._signed(replaced, -1)), batch)
         # Last, so that a batch whose counts are still missing sees the same ledger on its second run.
         ledger.append(entries, batch)
 
@@ -113,24 +114,19 @@ class LiveTopProducts(SurvivorCounts):
     """Publishes the most-bought products after every batch. Replays are not counted twice."""
 
     k: int = TOP
-    # Must stay the same for as long as the folder is in use.
-    buckets: int = 8
 
     topics = (TRANSACTIONS.topic,)
     key = "transaction_id"
     counted = ("product_id", "date")
+    item_schema = "product_id bigint"
     measure = TOP_PRODUCTS.measure
 
-    @property
-    def counts(self) -> Table:
-        return Table(self.folder / "counts", "product_id bigint, n_transactions bigint, bucket int", "bucket")
-
     def plan(self, received: DataFrame) -> DataFrame:
         prepared = cleansing.prepare_transactions(messages.feed_records(received, TRANSACTIONS))
         return best_so_far(prepared, cleansing.TRANSACTION_SURVIVOR)
 
     def items(self, survivors: DataFrame) -> DataFrame:
-        return survivors.select("product_id", bucket_of("product_id", self.buckets))
+        return survivors.select("product_id")
 
     def write(self, survivors: DataFrame, batch: Batch) -> None:
         super().write(survivors, batch)
@@ -146,12 +142,9 @@ class LiveHashtagCounts(SurvivorCounts):
     topics = (SOCIAL_POSTS.topic,)
     key = "post_id"
     counted = ("hashtags", "date")
+    item_schema = "date date, hashtag string"
     measure = "n_posts"
 
-    @property
-    def counts(self) -> Table:
-        return Table(self.folder / "counts", "date date, hashtag string, n_posts bigint", "date")
-
     def plan(self, received: DataFrame) -> DataFrame:
         prepared = cleansing.prepare_social_posts(messages.feed_records(received, SOCIAL_POSTS))
         return best_so_far(prepared, cleansing.POST_SURVIVOR).drop("content", "mentions")
@@ -167,20 +160,28 @@ class LiveHashtagCounts(SurvivorCounts):
 class LiveAdsPerformance(StreamJob):
     """Publishes the ad names with the best mean click-through rate after every batch.
 
-    A replaced ad can drop any name out of the ranking, so every name has to be looked at. The state
-    has only a few rows per name, and ranking it directly avoids subtracting from running means.
+    A batch stores only the ads that it touches. A name has just a few surviving ads, so its mean is taken
+    from their latest rates, which avoids the rounding errors of subtracting from a running sum.
     """
 
     k: int = TOP
 
-    output_mode = "complete"
     topics = (ADS.topic,)
 
+    @property
+    def rates(self) -> Totals:
+        """Each ad's rate after the most ``copies`` of it had arrived."""
+        schema = "ad_name string, platform string, objective string, latest struct<copies: bigint, ctr: double>"
+        return Totals(self.folder / "rates", schema, {"latest": F.max})
+
     def plan(self, received: DataFrame) -> DataFrame:
-        return cleansing.clean_ads(messages.feed_records(received, ADS)).select("ad_name", "ctr")
+        ads = best_so_far(cleansing.prepare_ads(messages.feed_records(received, ADS)), cleansing.AD_SURVIVOR)
+        return ads.select(*cleansing.AD_KEY, F.struct("copies", "ctr").alias("latest"))
 
     def write(self, ads: DataFrame, batch: Batch) -> None:
-        write_document(ADS_PERFORMANCE, ADS_PERFORMANCE.rank(ads, self.k), self.folder)
+        self.rates.add(ads, batch)
+        ranked = ADS_PERFORMANCE.rank(self.rates.read().select("ad_name", "latest.ctr"), self.k)
+        write_document(ADS_PERFORMANCE, ranked, self.folder)
 
     def result(self) -> DataFrame:
         return read_document(ADS_PERFORMANCE, self.folder)

@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zoneflow.analytics.visits import SESSION_GAP
 from zoneflow.datasets import EXPORT_TYPES, TRANSACTIONS
-from zoneflow.functions.times import as_timestamp, time_slot, utc_day
+from zoneflow.functions.times import DAY_SECONDS, as_timestamp, time_slot, utc_day
 from zoneflow.functions.values import as_integer, present
 from zoneflow.operators import timelines
 from zoneflow.operators.cleansing import of_known_users
 from zoneflow.operators.joins import look_up, without_keys
 from zoneflow.operators.messages import decode_fields, feed_records
 from zoneflow.session import cached
-from zoneflow.sources.table import Batch, Table
+from zoneflow.sources.table import NULL_FOLDER, Batch, Table
 from zoneflow.sources.topics import Topics
 from zoneflow.streaming.increments import first_arrivals
 from zoneflow.streaming.job import StreamJob
@@ -27,6 +27,9 @@ class LiveSessions(StreamJob):
 
     Spark's session windows either close for good or re-emit every session in every batch. Here a batch
     merges its actions with the stored sessions that they touch and rewrites only those days.
+
+    A session is stored under the day on which it ends, so an action need only be compared with those of its own
+    day and the next. The few sessions that last longer than a day are stored under none, and always compared.
     """
 
     gap: int = SESSION_GAP
@@ -44,17 +47,19 @@ class LiveSessions(StreamJob):
 
     def write(self, actions: DataFrame, batch: Batch) -> None:
         self.table.recover()
-        # A session that ended more than a gap before the earliest new action cannot be touched.
-        (since,) = actions.select(_day(F.min(F.unix_seconds("acted_at")) - self.gap).cast("string")).first()
-        recent = self.table.read([day for day in self.table.folders() if day >= since])
-        stored = look_up(recent, actions.select("user_id").distinct(), "user_id", "left_semi")
+        second = F.unix_seconds("acted_at")
+        days_in_reach = F.sequence(_day(second - self.gap), _day(second + self.gap + DAY_SECONDS))
+        in_reach = self.table.partitions_of(actions.select(F.explode(days_in_reach).alias("end_date")))
+        nearby = self.table.read({*in_reach, NULL_FOLDER}).withColumn("is_stored", F.lit(True))
+        stored = look_up(nearby, actions.select("user_id").distinct(), "user_id", "left_semi")
         spans = timelines.activity_spans(actions, self.gap, F.count("*").alias("n_actions"))
         numbered = timelines.number_sessions(stored.unionByName(spans, allowMissingColumns=True), self.gap)
-        has_new_span = F.max(F.isnull("end_date")).over(Window.partitionBy("user_id", "session"))
+        has_new_span = F.max(F.isnull("is_stored")).over(Window.partitionBy("user_id", "session"))
 
         with cached(numbered.withColumn("changed", has_new_span).filter("changed")) as changed:
-            superseded = changed.filter(F.isnotnull("end_date")).select(*self.table.columns)
-            end_date = utc_day(F.col("session_end"))
+            superseded = changed.filter("is_stored").select(*self.table.columns)
+            is_short = F.unix_seconds("session_end") - F.unix_seconds("session_start") <= DAY_SECONDS
+            end_date = F.when(is_short, utc_day(F.col("session_end")))
             merged = timelines.merge_sessions(changed, "n_actions").withColumn("end_date", end_date)
             self.table.update(
                 self.table.partitions_of(merged.unionByName(superseded)),
