@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, prose
 from zoneflow.llm import tokenizing
-from zoneflow.llm.tasks import from_binary, slices_by_bytes, tables_by_bytes, to_binary
+from zoneflow.llm.arrays import from_binary, slices_by_bytes, tables_by_bytes, to_binary
 from zoneflow.llm.words import AT_SPACES, AT_SPACES_AND_PUNCTUATION, hash_ngrams, hash_words
 
 examples = settings(deadline=None, database=None, derandomize=True)

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm import warc
-from zoneflow.llm.files import SharedFolder
+from zoneflow.llm.arrays import MIB, tables_by_bytes
+from zoneflow.llm.files import write_part
 from zoneflow.llm.frames import shuffles_released
-from zoneflow.llm.tasks import MIB, map_batches, tables_by_bytes
 from zoneflow.operators.joins import look_up
 from zoneflow.scratch import scratch_scope, store
+from zoneflow.sources.listing import SharedFolder, list_files
 from zoneflow.sources.paths import LakePath
+from zoneflow.workers import map_batches, map_rows
 
 _SCHEMAS = {
     "payloads": "digest string, payload binary",
@@ -59,25 +61,18 @@ class WebArchive:
         self._add(pages, heads.select(F.lit(source), "page.page_id", head, "digest", F.isnull("original")))
 
     def add_files(self, folder: LakePath) -> None:
-        """Add every record of the ``.warc`` and ``.warc.gz`` files in a folder. A file's name is their source."""
+        """Add every record of the ``.warc`` and ``.warc.gz`` files below a folder. A file's path is their source."""
         files = SharedFolder.at(folder)
 
-        def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-            for name in (name for batch in batches for name in batch["name"].to_pylist()):
-                rows, size = [], 0
-                for position, (head, payload) in enumerate(warc.split_records(files.read(name))):
-                    rows.append({"source": name, "position": position, "head": head, "payload": payload})
-                    size += len(head) + len(payload)
-                    if size >= 8 * MIB:
-                        yield pa.Table.from_pylist(rows, _SPLIT)
-                        rows, size = [], 0
-                yield pa.Table.from_pylist(rows, _SPLIT)
-
-        listing = folder.spark.read.load(folder.literal, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-        names = listing.select(F.substring_index("path", "/", -1).alias("name"))
+        def split_files(listed: Iterator[dict]) -> Iterator[dict]:
+            for name in (file["location"] for file in listed):
+                for position, (head, payload) in enumerate(warc.split_records(files.mapped(name))):
+                    yield {"source": name, "position": position, "head": head, "payload": payload}
+
         with scratch_scope():
-            records = map_batches(names, split_files, _SPLIT).withColumn("digest", F.sha2("payload", 256))
-            records = store(records, "warc-records")
+            listed = list_files(folder).filter(F.col("location").rlike(r"\.warc(\.gz)?$"))
+            records = map_rows(listed.repartition(listed.count() + 1), split_files, _SPLIT)
+            records = store(records.withColumn("digest", F.sha2("payload", 256)), "warc-records")
             self._add(records, records.select("source", "position", "head", "digest", F.lit(True)))
 
     def records(self) -> DataFrame:
@@ -103,7 +98,7 @@ class WebArchive:
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             for number, rows in enumerate(tables_by_bytes(batches, "record", file_bytes)):
                 members = (gzip.compress(record.as_py(), 6, mtime=0) for record in rows["record"])
-                yield pa.table([[files.write_part(number, ".warc.gz", members)], [len(rows)]], schema=_FILES)
+                yield pa.table([[write_part(files, number, ".warc.gz", members)], [len(rows)]], schema=_FILES)
 
         order = ["source", "position"]
         records = self.records().select(*order, "record").repartitionByRange(*order)

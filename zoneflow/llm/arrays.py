@@ -1,43 +1,14 @@
-"""Running NumPy code in Spark's tasks, on Arrow batches and groups of a bounded size."""
+"""Passing between Arrow columns and NumPy arrays, in portions of a bounded size."""
 
-import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
 
 MIB = 1 << 20
 
 
-def reach_workers(spark: SparkSession) -> None:
-    """Let Python workers look for this package where the application found it, so a checkout runs uninstalled."""
-    environment = spark.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
-
-
-def map_batches(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.Table]], schema: pa.Schema
-) -> DataFrame:
-    """Stream each partition through ``function``."""
-    reach_workers(rows.sparkSession)
-    return rows.mapInArrow(
-        lambda batches: (batch for made in function(batches) for batch in made.to_batches()), from_arrow_schema(schema)
-    )
-
-
-def map_groups(
-    rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: pa.Schema
-) -> DataFrame:
-    """Apply ``function`` to each group. The caller chooses a key whose groups fit in memory."""
-    reach_workers(rows.sparkSession)
-    return rows.groupBy(*key).applyInArrow(lambda group: function(group), from_arrow_schema(schema))
-
-
 def slices_by_bytes(values: pa.Array | pa.ChunkedArray, limit: int) -> list[slice]:
     """Cut strings into runs of about ``limit`` bytes. A run is longer only by its last string."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + 1

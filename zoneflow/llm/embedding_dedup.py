@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from zoneflow.llm.frames import hashed_part, shuffles_released
 from zoneflow.llm.small_world import BATCH, SmallWorld
-from zoneflow.llm.tasks import map_groups
 from zoneflow.llm.vectors import as_matrix, unit_rows, usable_vectors
 from zoneflow.llm.words import scramble
 from zoneflow.operators.graph import connected_components
 from zoneflow.operators.joins import look_up
 from zoneflow.scratch import store
+from zoneflow.workers import map_groups
 
 _NODES = pa.schema(
     {name: pa.int64() for name in ("space", "n_shards", "shard", "vec_id", "copies")}

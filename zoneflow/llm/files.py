@@ -1,44 +1,17 @@
-"""Binary files that tasks write to and read from shared storage."""
+"""Binary files that tasks write to shared storage."""
 
-import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 
-from zoneflow.sources.paths import LakePath
+from zoneflow.sources.listing import SharedFolder
 
 
-@dataclass(frozen=True)
-class SharedFolder:
-    """A folder as Python workers reach it."""
+def write_part(folder: SharedFolder, number: int, suffix: str, content: Iterable[bytes]) -> str:
+    """Write the running task's file of this number, and return its name. Names sort in the order of the rows.
 
-    uri: str
-
-    @classmethod
-    def at(cls, folder: LakePath) -> "SharedFolder":
-        # Arrow knows Hadoop's S3 connector under its plain name.
-        return cls(folder.uri.replace("s3a://", "s3://", 1))
-
-    def write_part(self, number: int, suffix: str, content: Iterable[bytes]) -> str:
-        """Write the running task's file of this number, and return its name.
-
-        The file appears whole or not at all, and a repeated task replaces it with the same bytes.
-        """
-        storage, folder = FileSystem.from_uri(self.uri)
-        name = f"{TaskContext.get().partitionId():06d}-{number:05d}{suffix}"
-        draft = f"{folder}/_{uuid.uuid4().hex}"
-        with storage.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-            for block in content:
-                file.write(block)
-        storage.move(draft, f"{folder}/{name}")
-        return name
-
-    def read(self, name: str) -> pa.Buffer:
-        """A file's content. On a mounted disk it is mapped, so only the pages that are used are read."""
-        storage, folder = FileSystem.from_uri(self.uri)
-        opener = pa.memory_map if isinstance(storage, LocalFileSystem) else storage.open_input_file
-        with opener(f"{folder}/{name}") as file:
-            return file.read_buffer()
+    The file appears whole or not at all, and a repeated task replaces it with the same bytes.
+    """
+    name = f"{TaskContext.get().partitionId():06d}-{number:05d}{suffix}"
+    folder.write(name, content)
+    return name

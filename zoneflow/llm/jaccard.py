@@ -17,9 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.llm.arrays import MIB
 from zoneflow.llm.frames import count_parts, shuffles_released, texts_of
 from zoneflow.llm.shingle_sets import ordered_sets
-from zoneflow.llm.tasks import MIB
 from zoneflow.operators.graph import connected_components
 from zoneflow.operators.joins import look_up
 from zoneflow.scratch import store

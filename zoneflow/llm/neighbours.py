@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zoneflow.llm.arrays import ranges
 from zoneflow.llm.frames import hashed_part
-from zoneflow.llm.tasks import map_groups, ranges
 from zoneflow.llm.vectors import as_matrix, usable_vectors
 from zoneflow.scratch import store
+from zoneflow.workers import map_groups
 
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 

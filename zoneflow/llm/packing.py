@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from zoneflow.llm.arrays import MIB, offsets_of, to_binary
 from zoneflow.llm.frames import count_parts, hashed_part, texts_of
-from zoneflow.llm.tasks import MIB, map_groups, offsets_of, to_binary
 from zoneflow.llm.tokenizing import Vocabulary
+from zoneflow.workers import map_groups
 
 PIECE = pa.struct({name: pa.int64() for name in ("doc_id", "start", "length", "doc_tokens", "offset")})
 SEQUENCES = pa.schema(

@@ -14,10 +14,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.llm.arrays import MIB, from_binary, slices_by_bytes, to_binary
 from zoneflow.llm.frames import count_parts, hashed_part, shuffles_released, texts_of
-from zoneflow.llm.tasks import MIB, from_binary, map_groups, reach_workers, slices_by_bytes, to_binary
 from zoneflow.llm.words import AT_SPACES_AND_PUNCTUATION, Hashes, hash_ngrams, hash_words
 from zoneflow.scratch import scratch_scope, store
+from zoneflow.workers import map_groups, reach_workers
 
 # The learners' states are averaged in stripes of this many numbers, so that no task receives whole states.
 _STRIPE = 1 << 15

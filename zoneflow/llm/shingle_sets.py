@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from zoneflow.llm.arrays import from_binary, offsets_of, to_binary
 from zoneflow.llm.frames import hashed_part
-from zoneflow.llm.tasks import from_binary, map_groups, offsets_of, reach_workers, to_binary
 from zoneflow.llm.words import AT_SPACES, Hashes, hash_ngrams, hash_words
 from zoneflow.operators.joins import stack
+from zoneflow.workers import map_groups, reach_workers
 
 SETS = pa.schema(
     {

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm.addressable_codes import Codes
-from zoneflow.llm.files import SharedFolder
+from zoneflow.llm.arrays import MIB, tables_by_bytes, to_binary
+from zoneflow.llm.files import write_part
 from zoneflow.llm.frames import shuffles_released, texts_of
-from zoneflow.llm.tasks import MIB, map_batches, tables_by_bytes, to_binary
 from zoneflow.llm.tokenizing import Vocabulary
 from zoneflow.operators.running import running_total
 from zoneflow.scratch import store
+from zoneflow.sources.listing import SharedFolder
 from zoneflow.sources.paths import LakePath
+from zoneflow.workers import map_batches
 
 MAGIC = b"TOKDAC01"
 
@@ -81,7 +83,7 @@ class TokenStore:
             for number, texts in enumerate(tables_by_bytes(batches, "text", file_text_bytes)):
                 ids, offsets = vocabulary.encode(texts["text"])
                 content = TokenFile(texts["doc_id"].to_numpy(), offsets, Codes.encode(ids))
-                name = files.write_part(number, ".dac", content.blocks())
+                name = write_part(files, number, ".dac", content.blocks())
                 yield pa.table([[TaskContext.get().partitionId()], [name], [len(texts)], [len(ids)]], schema=FILES)
 
         ordered = texts_of(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -101,7 +103,7 @@ class TokenStore:
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
-                file = TokenFile.open(files.read(entry["file"]))
+                file = TokenFile.open(files.mapped(entry["file"]))
                 starts, ids = entry["start"] + file.offsets[:-1], to_binary(file.codes.decode(), file.offsets)
                 yield pa.table([file.doc_ids, starts, np.diff(file.offsets), ids], schema=DOCUMENTS)
 
@@ -118,7 +120,7 @@ class TokenStore:
             for batch in batches:
                 by_file = pa.table(batch).group_by(["file", "start"]).aggregate([("position", "list")])
                 for name, start, wanted in zip(by_file["file"], by_file["start"], by_file["position_list"]):
-                    file = TokenFile.open(files.read(name.as_py()))
+                    file = TokenFile.open(files.mapped(name.as_py()))
                     places = wanted.values.to_numpy() - start.as_py()
                     owners = file.doc_ids[np.searchsorted(file.offsets, places, "right") - 1]
                     yield pa.table([wanted.values, owners, file.codes.take(places)], schema=TOKENS)

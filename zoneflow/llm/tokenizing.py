@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from zoneflow.llm.tasks import MIB, offsets_of, slices_by_bytes
+from zoneflow.llm.arrays import MIB, offsets_of, slices_by_bytes
 
 # What a worker process may spend on remembering the ids of words.
 KNOWN_WORD_BYTES = 64 * MIB

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from zoneflow.llm.tasks import from_binary, offsets_of, ranges
+from zoneflow.llm.arrays import from_binary, offsets_of, ranges
 
 # A word is a run of bytes of one kind. These tables give each byte's kind; white space, kind 0, is left out.
 AT_SPACES = bytes(int(chr(byte) not in string.whitespace) for byte in range(256))
