@@ -1,8 +1,9 @@
 """An exact Jaccard join on word shingles, by adaptive prefixes (Wang, Li and Feng, 2012).
 
-Two similar sets must share some of their rarest shingles. The longer the prefix of rarest shingles that is looked
-at, the more of them they must share and the fewer pairs are left to verify. Each document has its own length, chosen
-by estimated cost in ``shingle_sets.choose_matches``.
+Two similar sets must share one of their rarest shingles. The longer the prefix of rarest shingles that is looked at,
+the more of them they must share and the fewer pairs are left to verify. Each document has its own length, chosen by
+estimated cost in ``shingle_sets.choose_matches``. The shingles that lengthen a prefix can only dismiss candidates and
+never add one, so they are matched pair by pair and stay out of the join that finds the pairs.
 
 Words are the runs between ASCII white space, with A to Z lower-cased. A document's set holds its distinct shingles,
 compared by 64-bit hashes; a text with fewer words than a shingle has all of them as one. Whole texts are read,
@@ -17,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.functions.values import evaluated_once
 from zoneflow.llm.arrays import MIB
 from zoneflow.llm.frames import count_parts, shuffles_released, texts_of
 from zoneflow.llm.shingle_sets import ordered_sets
@@ -41,8 +43,8 @@ def similar_pairs(documents: DataFrame, words: int = 5, percent: int = 75, chunk
     The pairs among n near copies number n²/2. Use ``near_duplicate_groups`` where only the groups matter.
     """
     members, join = _prepare(documents, words, percent, chunk_bytes)
-    postings = join.postings().withColumn("component", F.col("doc.id"))
-    return SimilarPairs(join.verify(join.matches_across(postings, join.open_shingles(postings))), members)
+    postings = store(join.postings(), "postings").withColumn("component", F.col("doc.id"))
+    return SimilarPairs(join.verify(join.meet_across(postings, join.open_shingles(postings))), members)
 
 
 def near_duplicate_groups(
@@ -78,74 +80,71 @@ def _prepare(documents: DataFrame, words: int, percent: int, chunk_bytes: int) -
 
 def _connect(join: "_PrefixJoin") -> DataFrame:
     """``(node, component)`` for the documents that have a link."""
-    postings, links, priority = join.postings(), None, F.col("doc.typicality")
-    affordable, volume = 4 * postings.count(), float("inf")
+    postings, links, priority = store(join.postings(), "postings"), None, F.col("doc.typicality")
+    unsettled, affordable, volume = postings, 4 * postings.count(), float("inf")
     for attempt in count():
-        found = store(join.verify(join.matches_with_leaders(postings, priority)).toDF("src", "dst", "j"), "links")
+        found = store(join.verify(join.meet_leaders(unsettled, priority)).toDF("src", "dst", "similarity"), "links")
         links = found if links is None else links.union(found)
         components = store(connected_components(links), "components")
-        postings = join.postings(components)
-        shingles = store(join.open_shingles(postings), "open-shingles")
+        grouped = postings.join(components, F.col("doc.id") == F.col("node"), "left")
+        grouped = grouped.selectExpr("shingle", "doc", "coalesce(component, doc.id) AS component")
+        shingles = store(join.open_shingles(grouped), "open-shingles")
         before, volume = volume, shingles.agg(F.expr("sum(double(n_docs) * n_outside)")).first()[0] or 0
         if volume <= affordable or volume > 0.75 * before:
             break
-        postings, priority = postings.join(shingles, "shingle", "left_semi"), F.xxhash64("doc.id", F.lit(attempt))
-    rest = store(join.verify(join.matches_across(postings, shingles)), "links")
+        unsettled, priority = postings.join(shingles, "shingle", "left_semi"), F.xxhash64("doc.id", F.lit(attempt))
+    rest = store(join.verify(join.meet_across(grouped, shingles)), "links")
     return components if rest.isEmpty() else connected_components(links.union(rest))
 
 
 class _PrefixJoin(NamedTuple):
-    """The steps from sets to links. A posting is ``(shingle, doc)``, and a match is two docs ``a`` and ``b``."""
+    """The steps from sets to links. A posting is ``(shingle, doc)``, and a meeting is two docs ``a`` and ``b``."""
 
     sets: DataFrame
     percent: int
 
-    def postings(self, components: DataFrame | None = None) -> DataFrame:
-        """A row per prefix shingle. ``doc.rest`` counts the document's shingles from this one on."""
-        sets = self.sets.withColumn("component", F.col("doc_id"))
-        if components is not None:
-            sets = self.sets.join(components.toDF("doc_id", "component"), "doc_id", "left")
-        return sets.selectExpr(
-            "doc_id", "size", "size(shared) AS n_shared", "matches", "typicality", "component",
-            "posexplode(slice(shared, 1, prefix)) AS (place, shingle)",
-        ).selectExpr(
-            "shingle",
-            "coalesce(component, doc_id) AS component",
-            "struct(doc_id AS id, size, n_shared, n_shared - place AS rest, matches, typicality) AS doc",
+    def postings(self) -> DataFrame:
+        """A row for each shingle that could be the first that a document has in common with a partner.
+
+        All their other common shingles would follow it, so the ``rest`` of the document from there on must suffice
+        for a link, at least with the smallest document that has the shingle in its prefix.
+        """
+        shortest_prefix = "posexplode(slice(shared, 1, prefix - matches + 1)) AS (place, shingle)"
+        postings = self.sets.selectExpr("*", "size(shared) AS n_shared", shortest_prefix).selectExpr(
+            "shingle", "struct(doc_id AS id, size, n_shared - place AS rest, typicality) AS doc"
+        )
+        smallest = postings.groupBy("shingle").agg(F.min("doc.size").alias("smallest"), F.count("*").alias("n"))
+        return (
+            look_up(postings, smallest.filter("n > 1"), "shingle")
+            .filter(f"doc.rest >= {self._overlap('doc.size', 'smallest')}")
+            .select("shingle", "doc")
         )
 
-    def matches_with_leaders(self, postings: DataFrame, priority: Column) -> DataFrame:
-        """Match each posting with the one of the highest priority on its shingle."""
+    def meet_leaders(self, postings: DataFrame, priority: Column) -> DataFrame:
+        """Each posting meets the one of the highest priority on its shingle."""
         leaders = postings.groupBy("shingle").agg(F.max(F.struct(priority, "doc"))["doc"].alias("b"))
         return look_up(postings.selectExpr("shingle", "doc AS a"), leaders, "shingle").filter("a.id <> b.id")
 
     def open_shingles(self, postings: DataFrame) -> DataFrame:
-        """The prefix shingles of more than one component, with the ``main`` one and how many lie outside it."""
-        per_component = postings.groupBy("shingle", "component").agg(
-            F.count("*").alias("n"), F.min("doc.size").alias("smallest")
-        )
+        """The shingles of more than one ``component``, with the ``main`` one and how many postings lie outside it."""
         return (
-            per_component.groupBy("shingle")
+            postings.groupBy("shingle", "component")
+            .count()
+            .groupBy("shingle")
             .agg(
-                F.sum("n").alias("n_docs"),
-                (F.sum("n") - F.max("n")).alias("n_outside"),
-                F.max(F.struct("n", "component"))["component"].alias("main"),
-                F.min("smallest").alias("smallest"),
+                F.sum("count").alias("n_docs"),
+                (F.sum("count") - F.max("count")).alias("n_outside"),
+                F.max(F.struct("count", "component"))["component"].alias("main"),
             )
             .filter("n_outside > 0")
         )
 
-    def matches_across(self, postings: DataFrame, shingles: DataFrame) -> DataFrame:
-        """Match the postings of a shingle that lie in different components, each pair once.
+    def meet_across(self, postings: DataFrame, shingles: DataFrame) -> DataFrame:
+        """The postings of a shingle that lie in different components meet, each pair once.
 
         The main component never meets itself, and a frequent shingle is split into portions for separate tasks.
         """
-        # A document that could not even be linked with the smallest on its shingle need not meet any.
-        postings = (
-            postings.join(shingles, "shingle")
-            .filter(f"least(doc.n_shared, doc.rest + doc.matches - 1) >= {self._overlap('doc.size', 'smallest')}")
-            .withColumn("n_portions", F.expr(f"n_docs div {PORTION} + 1"))
-        )
+        postings = postings.join(shingles, "shingle").withColumn("n_portions", F.expr(f"n_docs div {PORTION} + 1"))
         outside = postings.filter("component <> main").selectExpr(
             "shingle", "explode(sequence(0, n_portions - 1)) AS portion", "component AS own", "doc AS a"
         )
@@ -154,30 +153,34 @@ class _PrefixJoin(NamedTuple):
         )
         return outside.join(everyone, ["shingle", "portion"]).filter("component = main OR component < own")
 
-    def verify(self, matches: DataFrame) -> DataFrame:
-        """``(left_id, right_id, similarity)`` of the pairs that match often enough and prove similar.
+    def verify(self, meetings: DataFrame) -> DataFrame:
+        """``(left_id, right_id, similarity)`` of the pairs whose prefixes match often enough and that prove similar.
 
-        If two sets overlap enough, their k-th common shingle has all the others after it in both. So only matches
-        that early count, and there must be as many as the less demanding of the two prefixes asks for.
+        Of the common shingles that a link needs, no more can be missing from the two prefixes than the longer of
+        the two suffixes holds. So each shingle by which both prefixes are lengthened requires one more match.
         """
-        overlap, required = self._overlap("a.size", "b.size"), "least(a.matches, b.matches)"
-        candidates = (
-            matches.filter(f"least(a.n_shared, b.n_shared, least(a.rest, b.rest) + {required} - 1) >= {overlap}")
-            .selectExpr("least(a.id, b.id) AS left_id", "greatest(a.id, b.id) AS right_id", f"{required} AS required")
-            .groupBy("left_id", "right_id", "required")
-            .count()
-            .filter("count >= required")
+        overlap = self._overlap("left_size", "right_size")
+        pairs = (
+            meetings.filter(f"least(a.rest, b.rest) >= {self._overlap('a.size', 'b.size')}")
+            .selectExpr("least(a.id, b.id) AS left_id", "greatest(a.id, b.id) AS right_id")
+            .distinct()
         )
+        matched = self._with_common(pairs, "slice(shared, 1, prefix)")
+        candidates = matched.filter(f"common >= {overlap} - greatest(left_suffix, right_suffix)")
         return (
-            candidates.join(self._side("right"), "right_id")
-            .join(self._side("left"), "left_id")
-            .withColumn("common", F.size(F.array_intersect("left_shared", "right_shared")))
-            .filter(f"common >= {self._overlap('left_size', 'right_size')}")
+            self._with_common(candidates, "shared")
+            .filter(f"common >= {overlap}")
             .selectExpr("left_id", "right_id", "common / (left_size + right_size - common) AS similarity")
         )
 
-    def _side(self, side: str) -> DataFrame:
-        return self.sets.selectExpr(f"doc_id AS {side}_id", f"size AS {side}_size", f"shared AS {side}_shared")
+    def _with_common(self, pairs: DataFrame, shingles: str) -> DataFrame:
+        """Count how many of some of their shingles the documents of each pair have in ``common``."""
+        pairs = pairs.select("left_id", "right_id")
+        sets = self.sets.selectExpr("doc_id", "size", "size(shared) - prefix", shingles)
+        for side in ("right", "left"):
+            names = [f"{side}_{name}" for name in ("id", "size", "suffix", "shingles")]
+            pairs = pairs.join(sets.toDF(*names), names[0])
+        return pairs.withColumn("common", evaluated_once(F.size(F.array_intersect("left_shingles", "right_shingles"))))
 
     def _overlap(self, size: str, other_size: str) -> str:
         """The fewest common shingles that link sets of these sizes, in whole numbers."""

@@ -58,14 +58,15 @@ def ordered_sets(texts: DataFrame, copies: DataFrame, words: int, percent: int,
 def choose_matches(counts: np.ndarray, needed: int) -> int:
     """How many prefix shingles a partner must match, given the ascending counts of a document's shared shingles.
 
-    A partner holds at least ``needed`` of them, and so one of the first ``len(counts) - needed + 1``. Each shingle
-    added to that prefix lets one more match be required. It costs a join row for every other document that holds it,
-    and at most rows / matches documents are then left to verify. The cheapest sum of both wins.
+    A partner holds at least ``needed`` of them, and so one of the first ``len(counts) - needed + 1``. The other
+    holders of those are the candidates. Each shingle added to the prefix has to be compared with every candidate, and
+    lets one more match be required. With m matches, at most one m-th of the prefix's holders can be left to verify,
+    each at the cost of the whole set. The cheapest sum of both costs wins.
     """
-    rows = np.cumsum(counts - 1.0)[len(counts) - needed :]
-    candidates = rows / np.arange(1, needed + 1)
-    # Verifying a pair moves and intersects two sets. A join row costs about as much as 16 of their shingles.
-    return 1 + int(np.argmin(rows + candidates * (4 + len(counts) / 16)))
+    lengths = np.arange(len(counts) - needed, len(counts)) + 1
+    holders = np.cumsum(counts - 1.0)[lengths - 1]
+    to_verify = np.minimum(holders[0], holders / np.arange(1, needed + 1))
+    return 1 + int(np.argmin(holders[0] * lengths + to_verify * len(counts)))
 
 
 @dataclass(frozen=True)
