@@ -84,7 +84,8 @@ def test_an_absent_folder_has_no_files(landing):
 
 def test_any_bytes_give_the_same_records_and_rejects_at_every_size(landing):
     chance, mark = random.Random(11), "\N{BYTE ORDER MARK}".encode()
-    pieces = [b'"', b'"', b",", b"\n", b"\n", b"\r", b"\r\n", b"a", b"\\", b"\xe9", "é\N{REPLACEMENT CHARACTER}".encode()]
+    pieces = [b'"', b'"', b",", b"\n", b"\n", b"\r", b"\r\n", b"a", b"\\"]
+    pieces += [b"\xe9", "é\N{REPLACEMENT CHARACTER}".encode()]
     elements = [b"{}", b'{"a": "],\\""}', b'{"b": [1, {"c": "\\\\"}]}', b' {"d": "\xff"}\n']
     files = {
         "ads_stray.csv": b"name,n\n" + b'TV 55" promo,1\n' + b'"two\nlines",2\n' * 30,
@@ -94,7 +95,8 @@ def test_any_bytes_give_the_same_records_and_rejects_at_every_size(landing):
     for number in range(150):
         text = chance.choice([b"", mark]) + b"".join(chance.choices(pieces, k=chance.randint(1, 40)))
         array = b"[" + b",".join(chance.choices(elements, k=chance.randint(0, 5))) + b"]"
-        at, damage = chance.randint(0, len(array)), chance.choice([b"", b"", b"", *(bytes([byte]) for byte in b',"[]{}')])
+        at = chance.randint(0, len(array))
+        damage = chance.choice([b"", b"", b"", *(bytes([byte]) for byte in b',"[]{}')])
         files |= {f"ads_{number}.csv": text, f"ads_{number}.txt": text}
         files[f"ads_{number}.json"] = array[:at] + damage + array[at:]
     write_files(landing.root, files)

@@ -13,7 +13,7 @@ from zoneflow.sources.old_raw_zone import OldRawZone
 from zoneflow.sources.table import Table
 
 OLD_FILES = {
-    "transactions/2024-03-01/transactions.csv": 'date,transaction_id,content\r\n2024-03-01 9h,5" a,x,y\r\n2024-03-02,b\r\n',
+    "transactions/2024-03-01/transactions.csv": 'date,transaction_id,content\r\n2024-03-01 9h,5" a,x,y\r\n2024-03-02,b',
     "transactions/2024-03-01/_transactions.csv": "date\n2024-03-01\n",
     "sauvegarde/2024-03-01/transactions.csv": "date\n2024-03-01\n",
     "ads/2024-03-01/ads.csv": "",

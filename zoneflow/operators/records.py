@@ -40,8 +40,8 @@ def split_parts(parts: DataFrame) -> DataFrame:
         .select("path", "format", "topic", "first_position", "problem", "header", _pieces())
         .filter("format <> 'csv' OR number > 0 OR problem IS NOT NULL")
         .withColumns({"has_bad_bytes": text.contains(BAD_BYTES), "text": _presentable(text)})
-        .withColumn("fields", _fields())
-        .selectExpr("path", "format", "topic", "header", "first_position + number AS position", "text", "fields", _REASON)
+        .withColumns({"fields": _fields(), "position": F.col("first_position") + F.col("number")})
+        .selectExpr("path", "format", "topic", "header", "position", "text", "fields", _REASON)
     )
 
 

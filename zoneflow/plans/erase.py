@@ -111,14 +111,16 @@ def _scrubbed(rows: DataFrame, feed: Feed, erased: DataFrame) -> DataFrame:
     kept = _marked(rows, feed, erased).filter("NOT is_erased")
     if feed is not SOCIAL_POSTS:
         return kept
-    return kept.withColumn("mentions", F.expr("filter(mentions, id -> array_contains(erased_mentions, id) IS NOT TRUE)"))
+    others = "filter(mentions, id -> array_contains(erased_mentions, id) IS NOT TRUE)"
+    return kept.withColumn("mentions", F.expr(others))
 
 
 def _differing_days(table: Table, wanted: DataFrame) -> Collection[str]:
     """The partitions whose rows are not the wanted ones, by a checksum that does not depend on their order."""
     checksum = F.xxhash64(F.to_json(F.struct(*table.columns))).cast("decimal(38, 0)")
-    signed = wanted.select(table.partition, checksum.alias("sum")).union(table.read().select(table.partition, -checksum))
-    return table.partitions_of(signed.groupBy(table.partition).agg(F.sum("sum").alias("sum")).filter("sum <> 0"))
+    day = table.partition
+    signed = wanted.select(day, checksum.alias("sum")).union(table.read().select(day, -checksum))
+    return table.partitions_of(signed.groupBy(day).agg(F.sum("sum").alias("sum")).filter("sum <> 0"))
 
 
 def _count_if_clean(rows: DataFrame, feed: Feed, erased: DataFrame) -> int:

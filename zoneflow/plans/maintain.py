@@ -11,6 +11,7 @@ from zoneflow.operators.joins import stack, with_keys, without_keys
 from zoneflow.operators.survivors import SurvivorRule
 from zoneflow.session import cached
 from zoneflow.sources.cleansed_zone import CleansedZone
+from zoneflow.sources.paths import LakePath, concurrently
 from zoneflow.sources.table import Table
 
 TARGET_FILE_BYTES = 64 << 20
@@ -19,7 +20,8 @@ TARGET_FILE_BYTES = 64 << 20
 def load_missing_days(table: Table, offered: DataFrame) -> set[str]:
     """Load the offered rows of the days that the table lacks, and return the names of the days left alone."""
     table.recover()
-    present = {name for name, folder in table.folders().items() if folder.children()}
+    folders = table.folders()
+    present = {name for name, files in zip(folders, concurrently(LakePath.children, folders.values())) if files}
     table.append(offered.filter(~table.partition_name().isin(present)))
     return present
 

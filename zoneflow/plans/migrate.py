@@ -125,7 +125,7 @@ def _true_dataset() -> Column:
 def _sorted_out(found: DataFrame) -> DataFrame:
     """Decode records as the consumer would, and give those that cannot land in their folder's day a ``reason``."""
     topic = F.coalesce(*(F.when(F.col("dataset") == feed.dataset, feed.topic) for feed in _FEEDS))
-    value = F.when(F.col("format") == "csv", csv_text.as_json(F.col("fields"), F.col("header"))).otherwise(F.col("text"))
+    value = F.coalesce(csv_text.as_json(F.col("fields"), F.col("header")), "text")
     received = (
         with_place(records.leniently(found).filter("NOT text <=> ''"))
         .withColumn("dataset", _true_dataset())

@@ -130,12 +130,13 @@ WHERE action = 'purchase' AND user_id <> -1 GROUP BY ALL
 """
 
 
-def stream_drop_recent_replays(spark: SparkSession, snapshot_dir: str, batch_messages: int = 500_000_000) -> DataFrame:
+def stream_drop_recent_replays(spark: SparkSession, snapshot_dir: str, batch_messages: int = 50_000_000) -> DataFrame:
     """How often each message was received, and how often the filter of recent replays let it pass."""
     lake, archived = new_lake(spark), messages(spark, snapshot_dir)
     job = ReplayFilter(lake.stream_folder("filter"), by_sent_at=True)
     # The files of one instalment are in no order among themselves, so they must make up a single batch.
-    replay_messages(job, archived, replace(lake.topics, batch_bytes=sys.maxsize), 2 + archived.count() // batch_messages)
+    n_instalments = 2 + archived.count() // batch_messages
+    replay_messages(job, archived, replace(lake.topics, batch_bytes=sys.maxsize), n_instalments)
     passed = job.result().selectExpr("topic", "value", "1 AS passed")
     received = archived.selectExpr("topic", "value", "1 AS received").dropna()
     return (

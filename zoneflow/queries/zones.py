@@ -62,7 +62,8 @@ _OLD_MESSAGES = f"""(
 MIGRATE_OLD_RAW_ZONE_SQL = f"""
 WITH files AS (
     SELECT path, nullif(array_to_string(split(path, '/')[2:-2], '/'), '') AS dt,
-           if(topic = 'logs' AND list_contains({sql.csv_cells("lines[1]")}, 'log_id'), 'user_actions', topic) AS dataset,
+           if(topic = 'logs' AND list_contains({sql.csv_cells("lines[1]")}, 'log_id'), 'user_actions', topic)
+               AS dataset,
            format = 'json' AND {sql.json_of_type("content", "ARRAY")} IS NULL AS is_unreadable
     FROM (SELECT *, if(format = 'csv', {sql.CSV_LINES}, NULL) AS lines FROM {_OLD_FILES})
 ), records AS (

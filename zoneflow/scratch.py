@@ -20,7 +20,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="zoneflow-")
+        own = WorkFolder(LakePath(spark, f"file:{tempfile.gettempdir()}"), "zoneflow")
+        own.remove_at_exit()
+        root = str(own.path)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root

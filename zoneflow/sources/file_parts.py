@@ -115,7 +115,8 @@ def _cut(max_record_bytes: int, splits: pa.Table) -> pa.Table:
     ranges = []
     for (start, n_before, _), (stop, _, is_too_long) in pairwise(cuts):
         if is_too_long or header_stop > max_record_bytes:
-            pieces = pairwise([start, *sorted(set(borders[(borders > start) & (borders < (stop or borders[-1]))])), stop])
+            within = borders[(borders > start) & (borders < (stop or borders[-1]))]
+            pieces = pairwise([start, *sorted(set(within)), stop])
             rejected = file | {"first_position": n_before, "problem": "too_long"}
             ranges += [rejected | {"start": piece[0], "stop": piece[1]} for piece in pieces]
         else:

@@ -82,8 +82,9 @@ class SharedFolder:
 def list_files(root: LakePath, deep: bool = True) -> DataFrame:
     """A stored row of ``FILES`` for each file below a folder, or only directly in it. An absent folder has none."""
     folders, found = root.spark.range(1, numPartitions=1).selectExpr("'' AS location"), []
+    walk = partial(_walk, SharedFolder.at(root), deep, ENTRIES_PER_TASK)
     while True:
-        entries = store(map_rows(folders, partial(_walk, SharedFolder.at(root), deep, ENTRIES_PER_TASK), FILES), "files")
+        entries = store(map_rows(folders, walk, FILES), "files")
         found.append(entries.filter("length IS NOT NULL"))
         folders = entries.filter("length IS NULL")
         if not deep or folders.isEmpty():

@@ -79,8 +79,8 @@ class RawZone:
         foreign = files.filter(~in_own_folder)
         if table.file_format is CSV:
             header = ",".join(feed.raw_types).encode() + b"\n"
-            odd = not_starting_with(table.path, files.filter(in_own_folder), header).withColumn("path", F.col("location"))
-            foreign = foreign.unionByName(routing.route(odd, folder.routes))
+            odd = not_starting_with(table.path, files.filter(in_own_folder), header)
+            foreign = foreign.unionByName(routing.route(odd.withColumn("path", F.col("location")), folder.routes))
         if foreign.isEmpty():
             return table.read()
 

@@ -205,7 +205,8 @@ class Table:
 
     def _move_files(self, targets: Mapping[LakePath, LakePath]) -> None:
         listings = zip(concurrently(LakePath.children, targets), targets.values())
-        moves = ((file, target / self.file_format.final_name(file.name)) for files, target in listings for file in files)
+        renamed = self.file_format.final_name
+        moves = ((file, target / renamed(file.name)) for files, target in listings for file in files)
         concurrently(lambda move: LakePath.move_to(*move), (move for move in moves if str(move[0]) != str(move[1])))
 
     def _overwrite_partitions(self, rows: DataFrame, files: Mapping[str, int | None]) -> None:
