@@ -1,14 +1,15 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, rows_of
+from tests.helpers import apply_to, bag, rows_of
 from tests.llm.corpus import with_clashing_columns
 from zoneflow.llm import bloom
 from zoneflow.llm.queries import URL_VERDICTS
-from zoneflow.llm.url_filter import judge_urls, short_list
+from zoneflow.llm.url_filter import canonical, judge_urls, rules_of
 from zoneflow.session import small_frame
 
 
@@ -16,14 +17,14 @@ def pages(spark, urls):
     return small_frame(spark, zip(urls), "url string")
 
 
-def brute_force(url: str, verdicts: dict[str, str]) -> tuple:
+def brute_force(url: str, verdicts: dict[str, str], otherwise: str) -> tuple:
     host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
     fitting = [
         (len(rule), rule.index("/"), rule, verdict)
         for rule, verdict in verdicts.items()
         if f".{host.lower()}".endswith("." + rule[: rule.index("/")]) and path.startswith(rule[rule.index("/") :])
     ]
-    return url, *max(fitting, default=(0, 0, None, "allow"))[2:]
+    return url, *max(fitting, default=(0, 0, None, otherwise))[2:]
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
@@ -42,7 +43,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    judged = judge_urls(with_clashing_columns(pages(spark, list(expected) * 2)), short_list(spark, URL_VERDICTS))
+    judged = judge_urls(with_clashing_columns(pages(spark, list(expected) * 2)), rules_of(spark, URL_VERDICTS))
     found = bag(judged, "url", "host", "path", "rule", "verdict", "domain", "`a.b`")
     assert found == {(url, *result, "theirs", "theirs"): 2 for url, result in expected.items()}
 
@@ -57,23 +58,38 @@ def test_the_result_is_exact_however_poor_or_large_the_filter(spark, monkeypatch
         return f"{host}/{''.join(rng.choices('xy/', k=rng.randint(1, 4)))}"
 
     verdicts = {place(): rng.choice(["allow", "block"]) for _ in range(300)}
-    urls = [f"https://{place()}" for _ in range(1500)]
-    listed = small_frame(spark, verdicts.items(), "url string, verdict string")
-    judged = judge_urls(pages(spark, urls), listed, bits_per_key=bits_per_key)
-    assert sorted(rows_of(judged, "url", "rule", "verdict")) == [brute_force(url, verdicts) for url in sorted(urls)]
+    urls = [f"https://{re.sub('/+', '/', place())}page" for _ in range(1500)]
+    listed = set(urls[:300])
+    blocklist = pages(spark, [*(url.replace("https://", "WWW.") + "/?utm_source=x" for url in listed), None, ""])
+    rules = small_frame(spark, verdicts.items(), "url string, verdict string")
+    judged = judge_urls(pages(spark, urls), rules, blocklist, bits_per_key)
+    expected = [(*brute_force(url, verdicts, "block" if url in listed else "allow"), url in listed) for url in urls]
+    assert bag(judged, "url", "rule", "verdict", "is_listed") == Counter(expected)
+
+
+def test_spellings_of_one_page_have_one_canonical_form(spark):
+    spellings = {
+        "HTTPS://someone@WWW.Example.org.:443//a/./b/index.html?z=1&utm_medium=m&&a=2#top": "example.org/a/b?a=2&z=1",
+        "http://example.org/a/b/?a=2&z=1&gclid": "example.org/a/b?a=2&z=1",
+        "http://example.org/?utm_source=feed": "example.org",
+        "http://example.org:8080/A#http://other.example?q": "example.org:8080/A",
+        "http:///a": None,
+        None: None,
+    }
+    assert apply_to(spark, canonical, spellings) == list(spellings.values())
 
 
-def test_list_entries_are_made_canonical_and_odd_ones_ignored(spark):
+def test_rules_may_be_written_as_urls_and_odd_ones_are_ignored(spark):
     entries = [("HTTPS://A.test/x?q", "allow"), ("a.test/x#f", "block"), ("b.test", "allow"), ("c.test/", "maybe")]
     entries += [(None, "block"), ("", "block"), ("d.test", None)]
     listed = small_frame(spark, entries, "url string, verdict string")
     urls = pages(spark, ["http://a.test/xy", "http://b.test", "http://c.test/", "http://d.test/", "none"])
-    assert rows_of(judge_urls(urls, listed, default="ask").orderBy("url"), "rule", "verdict") == [
+    assert rows_of(judge_urls(urls, listed).orderBy("url"), "rule", "verdict") == [
         ("a.test/x", "block"),
         ("b.test", "allow"),
-        *[(None, "ask")] * 3,
+        *[(None, "allow")] * 3,
     ]
-    assert set(rows_of(judge_urls(urls, short_list(spark, {})), "rule", "verdict")) == {(None, "allow")}
+    assert set(rows_of(judge_urls(urls, rules_of(spark, {})), "rule", "verdict")) == {(None, "allow")}
 
 
 def test_the_filter_passes_all_its_keys_and_few_others(spark):

@@ -85,10 +85,10 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Allow or block every page by the longest rule of ``URL_VERDICTS`` that fits it. Unlisted pages are allowed."""
+def url_verdicts(spark: SparkSession, corpus_dir: str, blocklist: DataFrame | None = None) -> DataFrame:
+    """Judge every page by the longest rule of ``URL_VERDICTS`` that fits it, and without one by a blocklist."""
     pages = read_table(spark, corpus_dir, "pages").select("page_id", "url")
-    return url_filter.judge_urls(pages, url_filter.short_list(spark, URL_VERDICTS)).drop("url")
+    return url_filter.judge_urls(pages, url_filter.rules_of(spark, URL_VERDICTS), blocklist).drop("url")
 
 
 URL_VERDICTS_SQL = """
@@ -104,7 +104,7 @@ WITH rules (domain, prefix, verdict) AS (
                AS host
     FROM rests
 )
-SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict, false AS is_listed
 FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
 """

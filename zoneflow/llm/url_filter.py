@@ -1,7 +1,8 @@
-"""Judging URLs against a list of any length, with DataFrame operations only.
+"""Judging URLs against a blocklist and rules of any length, with DataFrame operations only.
 
-A URL's canonical form is its host, with A to Z lower-cased, and its path; scheme, query and fragment play no part.
-A listed URL is a rule. It fits its own host and all subdomains, for the paths that begin with its path.
+The blocklist names single pages, and is compared in canonical form, so that spelling does not get a page past it.
+A rule is a host and a path. It fits that host and all its subdomains, for the paths that begin with its own.
+Both are first asked through a blocked Bloom filter, and only its possible hits go on to an exact hash join.
 """
 
 from collections.abc import Mapping
@@ -10,72 +11,108 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneflow.functions.values import evaluated_once, non_empty
 from zoneflow.llm.bloom import BlockedBloom
 from zoneflow.llm.frames import whole_row
+from zoneflow.operators.joins import stack
 from zoneflow.scratch import store
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_ADDED = ("host", "path", "rule", "verdict")
+# Query parameters that only tell where a visitor came from.
+_TRACKING = r"\A(?:utm_[^=]*|fbclid|gclid|msclkid)(?:=|\z)"
+_ADDED = ("host", "path", "rule", "verdict", "is_listed")
 
 
 def host_and_path(url: Column) -> list[Column]:
-    """The canonical parts of a URL. Both are empty if it is null or has no ``://``."""
+    """A URL's host, with A to Z lower-cased, and its path. Both are empty if it is null or has no ``://``."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     return [F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"), path.alias("path")]
 
 
-def short_list(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
-    """A list for ``judge_urls`` from a few URLs and their verdicts."""
+def canonical(url: Column) -> Column:
+    """One spelling for the URLs of a page, or null without a host.
+
+    It has no scheme, user, ``www.``, default port, empty or ``.`` segment, index page, final slash, tracking
+    parameter or fragment, and its other parameters are sorted.
+    """
+    host, path = host_and_path(url)
+    host = F.regexp_replace(host, r"(?s)\A(?:.*@)?(?:www\.)?|\.?(?::(?:80|443)?)?\z", "")
+    path = F.regexp_replace(path, r"/\.?(?=/)|/(?:index\.html?)?\z", "")
+    parameters = F.split(F.regexp_extract(url, r"(?s)\A(?>.*?://)[^?#]*+\?([^#]*)", 1), "&")
+    query = F.array_join(F.sort_array(F.filter(parameters, lambda own: (own != "") & ~own.rlike(_TRACKING))), "&")
+    return F.concat(non_empty(host), F.concat_ws("?", path, non_empty(query)))
+
+
+def rules_of(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
+    """Rules for ``judge_urls`` from a few of the form ``{"example.org/ads/": "block"}``."""
     entries = F.create_map(*(F.lit(part) for entry in verdicts.items() for part in entry))
     return spark.range(1, numPartitions=1).select(F.explode(entries.cast("map<string,string>")).alias("url", "verdict"))
 
 
-def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow", bits_per_key: float = 16) -> DataFrame:
-    """Add or replace ``host``, ``path``, ``rule`` and ``verdict`` for the ``url`` of every row of ``pages``.
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, blocklist: DataFrame | None = None, bits_per_key: float = 16
+) -> DataFrame:
+    """Add or replace ``host``, ``path``, ``rule``, ``verdict`` and ``is_listed`` for every ``url`` of ``pages``.
 
-    ``listed`` has ``(url, verdict)``, with or without a scheme. The longest rule that fits decides; of equally long
-    ones, that with the longer host. Where none fits, ``rule`` is null and the verdict is ``default``.
+    ``rules`` has ``(url, verdict)`` and ``blocklist`` has ``url``, with or without a scheme. The longest rule that
+    fits decides; of equally long ones, that with the longer host. Where none fits, ``rule`` is null, and the page is
+    blocked if it is listed and else allowed. ``bits_per_key`` sizes the filters: it affects cost, never the result.
+
+    Every row is kept, repeated ones too, and a null or malformed URL is allowed. Entries without a host, and rules
+    with a verdict other than allow or block, are ignored. A rule that is given with both verdicts blocks.
+    """
+    url = F.col("url").cast("string")
+    parsed = pages.select(whole_row(pages, _ADDED), url.alias("url"), *host_and_path(url))
+    urls = parsed.drop("row")
+    findings = [_fitting_rules(urls, rules, bits_per_key).withColumn("is_listed", F.lit(False))]
+    if blocklist is not None:
+        findings.append(_listed(urls, blocklist, bits_per_key).withColumn("is_listed", F.lit(True)))
+    decided = stack(findings).groupBy("url").agg(F.max("fit").alias("fit"), F.max("is_listed").alias("is_listed"))
+    # Stored, the decisions have a known size: where they are few, Spark leaves the pages where they are.
+    decided = store(decided.select("url", "fit.rule", "fit.verdict", "is_listed"), "url-verdicts")
+    return parsed.join(decided, "url", "left").selectExpr(
+        *("row.*", "host", "path", "rule"),
+        *("coalesce(verdict, if(is_listed, 'block', 'allow')) AS verdict", "is_listed IS TRUE AS is_listed"),
+    )
 
-    Each URL could be listed under any of its domains and any beginning of its path. A Bloom filter dismisses first
-    the domains and then the beginnings that are not listed, before anything is shuffled. An exact hash join with the
-    list removes the filter's false positives, so ``bits_per_key`` affects the cost and never the result.
 
-    Every row is kept, repeated ones too, and no rule fits a null or malformed URL. Entries without a host, or with
-    a verdict other than allow or block, are ignored. A URL listed with both verdicts is blocked.
+def _listed(urls: DataFrame, blocklist: DataFrame, bits_per_key: float) -> DataFrame:
+    """Each ``url`` whose canonical form is on the blocklist."""
+    keys = store(blocklist.select(canonical(_with_scheme()).alias("key")).dropna().distinct(), "blocklist")
+    bloom = BlockedBloom.of(keys, keys.count(), bits_per_key)
+    possible = bloom.possible(urls.select("url", evaluated_once(canonical(F.col("url"))).alias("key")), F.col("key"))
+    return possible.join(keys.hint("shuffle_hash"), "key").select("url")
+
+
+def _fitting_rules(urls: DataFrame, rules: DataFrame, bits_per_key: float) -> DataFrame:
+    """``(url, fit)`` for each rule that fits, where the greatest ``fit`` is the one that decides.
+
+    A rule could name any of a URL's domains and any beginning of its path. The filter dismisses first the domains
+    and then the beginnings that none names.
     """
-    rules = store(_rules(listed), "url-rules")
-    # A list has at most as many distinct path lengths as its longest entry has characters.
+    rules = rules.select(*host_and_path(_with_scheme()), "verdict").toDF("domain", "prefix", "verdict")
+    usable = rules.filter("domain <> '' AND verdict IN ('allow', 'block')")
+    rules = store(usable.groupBy("domain", "prefix").agg(F.max("verdict").alias("verdict")), "url-rules")
+    # There are at most as many distinct path lengths as the longest rule has characters.
     n_rules, most_labels, path_lengths = rules.agg(
         F.count("*"), F.max(F.size(F.split("domain", r"\."))), F.collect_set(F.length("prefix"))
     ).first()
-    keys = rules.select(F.explode(F.array("domain", F.concat("domain", "prefix"))))
-    bloom = BlockedBloom.of(keys, 2 * n_rules, bits_per_key)
+    rule = F.concat("domain", "prefix")
+    bloom = BlockedBloom.of(rules.select(F.explode(F.array("domain", rule))), 2 * n_rules, bits_per_key)
 
-    parsed = pages.select(whole_row(pages, _ADDED), *host_and_path(F.col("url").cast("string")))
-    domains = parsed.select("host", "path", F.explode(_domains(F.col("host"), most_labels or 1)).alias("domain"))
+    domains = urls.withColumn("domain", F.explode(_domains(F.col("host"), most_labels or 1)))
     prefixes = (
         bloom.possible(domains, F.col("domain"))
         .withColumn("length", F.explode(F.lit(path_lengths).cast("array<int>")))
         .filter("length <= length(path)")
         .withColumn("prefix", F.left("path", "length"))
     )
-    hits = bloom.possible(prefixes, F.concat("domain", "prefix")).join(rules.hint("shuffle_hash"), ["domain", "prefix"])
-    best = F.expr("max(struct(length(domain || prefix), length(domain), domain || prefix AS rule, verdict)) AS best")
-    # Stored, the decisions have a known size: where they are few, Spark leaves the pages where they are.
-    decided = hits.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.verdict")
-    judged = parsed.join(store(decided, "url-verdicts"), ["host", "path"], "left")
-    return judged.select("row.*", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
-
-
-def _rules(listed: DataFrame) -> DataFrame:
-    url = F.when(F.col("url").rlike("^[^/?#]*://"), F.col("url")).otherwise(F.concat(F.lit("://"), "url"))
-    return (
-        listed.select(*host_and_path(url), "verdict")
-        .toDF("domain", "prefix", "verdict")
-        .filter("domain <> '' AND verdict IN ('allow', 'block')")
-        .groupBy("domain", "prefix")
-        .agg(F.max("verdict").alias("verdict"))
-    )
+    hits = bloom.possible(prefixes, rule).join(rules.hint("shuffle_hash"), ["domain", "prefix"])
+    return hits.select("url", F.struct(F.length(rule), F.length("domain"), rule.alias("rule"), "verdict").alias("fit"))
+
+
+def _with_scheme() -> Column:
+    return F.when(F.col("url").rlike(r"\A[^/?#]*://"), F.col("url")).otherwise(F.concat(F.lit("://"), "url"))
 
 
 def _domains(host: Column, most_labels: int) -> Column:
