@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from zoneflow.llm.frames import with_stored_position
 from zoneflow.llm.packing import attention_cost, lay_out, pack
 
 TIERS = (16, 32, 64)
@@ -68,6 +70,17 @@ def test_sequences_hold_exactly_the_documents_ids(spark, vocabulary, ids_of):
     assert {document: sorted(ids) for document, ids in found.items()} == expected
 
 
+def test_pools_can_follow_the_order_in_which_documents_are_stored(spark, folder, vocabulary):
+    rows = documents(spark, ((doc_id, prose(doc_id, 20)) for doc_id in range(300)))
+    rows.repartitionByRange(7, -rows.doc_id).sortWithinPartitions(-rows.doc_id).write.parquet(str(folder))
+    ordered = with_stored_position(spark.read.parquet(folder.literal), "doc_id", "text")
+    assert sorted(rows_of(ordered, "position", "doc_id")) == list(enumerate(reversed(range(300))))
+
+    sequences = pack(ordered, vocabulary, TIERS, pool_bytes=10_000, position="position").collect()
+    pools = [pool for _, pool in sorted({(-own.doc_id, row.step_id >> 32) for row in sequences for own in row.pieces})]
+    assert len(pools) == 300 and pools == sorted(pools) and pools[-1] > 4
+
+
 def test_repeated_rows_are_each_packed(spark, vocabulary, ids_of):
     (sequence,) = pack(documents(spark, [(1, "twice")] * 2), vocabulary).collect()
     assert np.frombuffer(sequence.ids, "<u4").tolist() == ids_of("twice") * 2 and sequence.tier == 512

@@ -3,19 +3,22 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zoneflow.scratch import store
+
 # What a row costs a task besides its text, so that a group of empty texts is bounded too.
 ROW_BYTES = 64
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def texts_of(documents: DataFrame) -> DataFrame:
-    """``(doc_id, text)`` of the rows that have an id. A null text is empty."""
+def texts_of(documents: DataFrame, *others: Column) -> DataFrame:
+    """``(doc_id, text, *others)`` of the rows that have an id. A null text is empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return documents.select(F.col("doc_id").cast("long"), text.alias("text")).filter("doc_id IS NOT NULL")
+    return documents.select(F.col("doc_id").cast("long"), text.alias("text"), *others).filter("doc_id IS NOT NULL")
 
 
 def count_parts(texts: DataFrame, part_bytes: int) -> int:
@@ -38,12 +41,29 @@ def whole_row(rows: DataFrame, without: Sequence[str] = ()) -> Column:
     return F.struct(*(F.col(f"`{name}`") for name in names)).alias("row")
 
 
+def with_stored_position(rows: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of rows that come straight from Parquet files, and each one's ``position`` in their order.
+
+    The files follow each other by name. Rows of any other origin have no order, and their position is null.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        located = rows.select(*columns, origin["file_path"].alias("file"), origin["row_index"].alias("row_index"))
+    except AnalysisException:
+        return rows.select(*columns, F.lit(None).cast("long").alias("position"))
+    earlier = Window.partitionBy(F.lit(0)).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = located.groupBy("file").count().select("file", F.zeroifnull(F.sum("count").over(earlier)).alias("start"))
+    return located.join(store(starts, "file-starts"), "file").selectExpr(*columns, "start + row_index AS position")
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of the enclosed actions as each one ends, and not at some later time."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    is_outermost = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+    if is_outermost:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if is_outermost:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")

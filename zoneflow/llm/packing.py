@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from zoneflow.llm.arrays import MIB, offsets_of, to_binary
 from zoneflow.llm.frames import count_parts, hashed_part, texts_of
@@ -47,6 +48,7 @@ def pack(
     tiers: Sequence[int] = (512, 1024, 2048, 4096),
     devices: int = 8,
     pool_bytes: int = 8 * MIB,
+    position: str | None = None,
 ) -> DataFrame:
     """Pack ``(doc_id, text)`` into rows of ``SEQUENCES``; ``ids`` holds little-endian 32-bit ids without padding.
 
@@ -59,6 +61,8 @@ def pack(
 
     Documents are hashed into pools of about ``pool_bytes`` of text, and a task tokenizes and packs one pool at a
     time. Each pool is a fair sample of all sources, and neither a large source nor many copies can crowd one.
+    ``position`` may name a column that numbers the documents of a mix from 0. The pools are then its consecutive
+    stretches, so that sequences and steps follow the mix; documents where it is null are still hashed.
 
     A null or empty text is its end id alone. Rows without an id are left out, repeated rows are each packed, other
     columns are ignored, and no documents give no sequences. Ties go by id, so partitioning has no effect.
@@ -72,8 +76,12 @@ def pack(
         ids, offsets = vocabulary.encode(pool["text"])
         return _as_table(list(lay_out(np.diff(offsets).tolist(), tiers, devices)), pool, ids, offsets)
 
-    texts = texts_of(documents)
-    pools = texts.withColumn("pool", hashed_part(count_parts(texts, pool_bytes), "doc_id"))
+    texts = texts_of(documents, (F.col(position) if position else F.lit(None)).cast("long").alias("position"))
+    n_pools = count_parts(texts, pool_bytes)
+    pool = hashed_part(n_pools, "doc_id")
+    if position:
+        pool = F.coalesce(F.expr(f"int(position div {texts.count() // n_pools + 1})"), pool)
+    pools = texts.select("doc_id", "text", pool.alias("pool"))
     return map_groups(pools, ["pool"], pack_pool, SEQUENCES)
 
 
