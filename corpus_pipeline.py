@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm import jaccard, mixing, packing, quality, queries
-from zoneflow.llm.frames import shuffles_released, whole_row
+from zoneflow.llm.frames import shuffles_released, whole_row, with_stored_position
 from zoneflow.scratch import Iterations, scratch_scope
 from zoneflow.session import tune
 
@@ -51,10 +51,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents, and return a row per piece with its ids and its place in a sequence and a step.
 
-    A null or empty text is its end id alone, repeated rows are each packed, and rows without an id go.
+    Steps follow the order in which the documents are stored, which is that of the mix. A null or empty text is its
+    end id alone, repeated rows are each packed, and rows without an id go.
     """
     tune(spark)
-    return queries.pieces_of(packing.pack(docs, queries.word_vocabulary()))
+    ordered = with_stored_position(docs, "doc_id", "text")
+    return queries.pieces_of(packing.pack(ordered, queries.word_vocabulary(), position="position"))
 
 
 STAGES = [
