@@ -205,7 +205,7 @@ def test_the_replay_filter_accepts_any_lateness_by_default(spark, lake):
 
 def test_copies_are_reduced_before_they_reach_the_filters_state(spark, lake):
     job = ReplayFilter(lake.stream_folder("filter"), by_sent_at=True)
-    lake.topics.restore(messages(spark, sent(*[(2, "hot")] * 3000, (1, "hot"))))
+    lake.topics.restore(messages(spark, sent(*[(2, "hot")] * 3000, (1, "hot"))).coalesce(1))
     query = job.follow(lake.topics)
     query.awaitTermination()
     assert rows_of(job.result(), "sent_at") == [(at(3600),)]

@@ -12,8 +12,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate
+from functools import cached_property, partial
+from itertools import accumulate, batched
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zoneflow.operators.joins import without_keys
-from zoneflow.session import small_frame
+from zoneflow.session import run_together, small_frame
 from zoneflow.sources.formats import BINARY_FILES, PARQUET, FileFormat
 from zoneflow.sources.paths import LakePath, WorkFolder, concurrently
 
@@ -216,12 +216,21 @@ class Table:
         writer = self._sized_writer(rows, files) if all(files.values()) else self._writer(rows)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(str(self.path))
         # Spark never reuses a name, so these are the partitions that it had no row for and did not visit.
-        for folder, old_names, names in zip(replaced, before, concurrently(_file_names, replaced)):
-            if names == old_names:
-                nothing = small_frame(self.spark, [], self._file_schema).drop(self.partition)
-                self.file_format.writer(nothing).mode("overwrite").save(str(folder))
+        after = concurrently(_file_names, replaced)
+        unvisited = [folder for folder, old, new in zip(replaced, before, after) if old == new]
+        for folders in batched(unvisited, 8):
+            run_together(self.spark, [partial(self._overwrite_with_nothing, folder) for folder in folders])
         self._fix_names(folder for name, folder in self.folders().items() if name in files or name not in stored)
 
+    def _overwrite_with_nothing(self, folder: LakePath) -> None:
+        """A note of the resulting files spares every later rebuild from doing this again."""
+        note = folder / "_no_rows"
+        if not note.exists() or note.read_text() != json.dumps(_file_names(folder)):
+            nothing = small_frame(self.spark, [], self._file_schema).drop(self.partition)
+            self.file_format.writer(nothing).mode("overwrite").save(str(folder))
+            self._fix_names([folder])
+            note.write_text(json.dumps(_file_names(folder)))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self._to_files(rows.select(*self.columns))
         if self.rebalance:
