@@ -64,7 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps = Iterations(edges.sparkSession, "components")
     links = edges.filter("src <> dst").selectExpr("greatest(src, dst) AS node", "least(src, dst) AS lower")
-    links = steps.advance(links.distinct())
+    links = steps.advance(_small_star(_large_star(links.distinct())))
     while not _forms_stars(links):
         links = steps.advance(_small_star(_large_star(links)))
     roots = links.select("lower").distinct()
