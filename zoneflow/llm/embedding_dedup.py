@@ -48,6 +48,9 @@ class GraphSearch:
     link_recall: float = 0.999
     nearest_recall: float = 0.95
 
+    def passes(self, link_recall: float, nearest_recall: float) -> bool:
+        return link_recall >= self.link_recall and nearest_recall >= self.nearest_recall
+
 
 class NearDuplicates(NamedTuple):
     # (vec_id, n_links, component_id, kept) for every vector.
@@ -132,34 +135,29 @@ class _Tile:
         ]
         self.graph = SmallWorld(self.nodes.astype(np.float32), layers)
 
-    def links(self, rows: np.ndarray, beam: int) -> np.ndarray:
-        """A rows-by-nodes mask of the verified links of some queries. A beam as wide as the shard is a scan."""
-        found = np.ones((len(rows), len(self.nodes)), bool)
+    def search(self, rows: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """A rows-by-nodes mask of some queries' verified links, and their beams. One as wide as the shard holds all."""
         if beam < len(self.nodes):
-            found = self.graph.within(self._single(rows), self.threshold - _MARGIN, beam, self._hints(rows))
+            queries = self.queries[rows].astype(np.float32)
+            beams, cosines = self.graph.search(queries, beam, hints=rows if self.is_own else None)
+            found = self.graph.within(self.threshold - _MARGIN, queries, beams, cosines)
+        else:
+            beams, found = np.arange(len(self.nodes)), np.ones((len(rows), len(self.nodes)), bool)
         if self.is_own:
             found[np.arange(len(rows)), rows] = False
         asking, offered = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
         found[np.ix_(asking, offered)] &= self.queries[rows[asking]] @ self.nodes[offered].T >= self.threshold
-        return found
+        return found, beams
 
     def audit(self, rows: np.ndarray, beam: int) -> tuple[float, float]:
         """The shares of some queries' true links and of their nearest neighbours that a beam finds."""
-        if beam >= len(self.nodes):
-            return 1.0, 1.0
         cosines = self.queries[rows] @ self.nodes.T
         if self.is_own:
             cosines[np.arange(len(rows)), rows] = -np.inf
         n_true = np.count_nonzero(cosines >= self.threshold)
-        reached, _ = self.graph.search(self._single(rows), beam, self._hints(rows))
-        nearest = (reached == cosines.argmax(axis=1)[:, None]).any(axis=1).mean()
-        return np.count_nonzero(self.links(rows, beam)) / n_true if n_true else 1.0, nearest
-
-    def _single(self, rows: np.ndarray) -> np.ndarray:
-        return self.queries[rows].astype(np.float32)
-
-    def _hints(self, rows: np.ndarray) -> np.ndarray | None:
-        return rows if self.is_own else None
+        found, beams = self.search(rows, beam)
+        nearest = (beams == cosines.argmax(axis=1)[:, None]).any(axis=1).mean()
+        return np.count_nonzero(found) / n_true if n_true else 1.0, nearest
 
 
 def _search_tile(threshold: float, search: GraphSearch, rows: pa.Table) -> pa.Table:
@@ -172,7 +170,7 @@ def _search_tile(threshold: float, search: GraphSearch, rows: pa.Table) -> pa.Ta
 
     # The last queries are a random sample, and none of them is in an upper layer, where search is easiest.
     sample, beam = np.arange(len(queries))[-search.audited :], search.first_beam
-    while (recall := tile.audit(sample, beam))[0] < search.link_recall or recall[1] < search.nearest_recall:
+    while not search.passes(*(recall := tile.audit(sample, beam))) and beam < len(nodes):
         beam *= 2
 
     members = nodes if tile.is_own else pa.concat_tables([nodes, queries])
@@ -180,7 +178,7 @@ def _search_tile(threshold: float, search: GraphSearch, rows: pa.Table) -> pa.Ta
     n_links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
     for start in range(0, len(queries), BATCH):
         batch = np.arange(start, min(start + BATCH, len(queries)))
-        asking, node = np.nonzero(tile.links(batch, beam))
+        asking, node = np.nonzero(tile.search(batch, beam)[0])
         query = batch[asking] + len(members) - len(queries)
         # Within one shard both ends of a link ask for it, and only the later one counts it.
         query, node = query[query > node], node[query > node]

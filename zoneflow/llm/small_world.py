@@ -9,6 +9,7 @@ import numpy as np
 
 BATCH = 256
 _NONE = -1
+_NO_ENTRY = int(np.float32(np.inf).view(np.int32)) << 32
 
 
 @dataclass(frozen=True)
@@ -46,18 +47,17 @@ class SmallWorld:
             entries = np.column_stack([entries, np.where(hints == entries[:, 0], _NONE, hints)])
         return self._walk(self.layers[0], queries, entries, beam)
 
-    def within(self, queries: np.ndarray, floor: float, beam: int, hints: np.ndarray | None = None) -> np.ndarray:
-        """A queries-by-nodes mask of the nodes found with a cosine of at least ``floor``.
+    def within(self, floor: float, queries: np.ndarray, nodes: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """From the outcome of a search, a queries-by-nodes mask of the nodes with a cosine of at least ``floor``.
 
         A crowd of near copies overflows any beam. Queries that meet one follow its edges, in both directions,
         until no further node is close.
         """
-        nodes, cosines = self.search(queries, beam, hints)
         rows, places = np.nonzero(cosines >= floor)
         found = np.zeros((len(queries), len(self.vectors)), bool)
         found[rows, nodes[rows, places]] = True
         edges = self.layers[0]
-        crowded = np.flatnonzero(np.bincount(rows) >= min(beam, edges.shape[1]) // 2)
+        crowded = np.flatnonzero(np.bincount(rows) >= min(nodes.shape[1], edges.shape[1]) // 2)
         close = np.append(found[crowded].any(axis=0), False)
         unseen = np.ones(len(self.vectors), bool)
         while close.any():
@@ -73,27 +73,39 @@ class SmallWorld:
     def _walk(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Expand each query's best unexpanded node until its beam holds expanded nodes only."""
-        nodes = np.full((len(queries), beam), _NONE, np.int32)
-        cosines = np.full(nodes.shape, -np.inf, np.float32)
-        unexpanded = np.zeros(nodes.shape, bool)
-        # The last column stands for the padding.
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, _NONE] = True
-        active, reached = np.arange(len(queries)), entries
+        """Expand each query's best unexpanded nodes, a few per step, until its beam holds expanded nodes only.
+
+        A beam's entry is one integer, so that a plain sort keeps it in order: from the top, the bits of the positive
+        number 2 - cosine, then the node plus 1, and last whether it is still to be expanded.
+        """
+        finished = np.empty((len(queries), beam), np.int64)
+        beams = np.full(finished.shape, _NO_ENTRY)
+        # A query's row of marks ends in one for the padding, which is where the next row finds its node -1.
+        width = len(layer) + 1
+        seen = np.zeros(len(queries) * width, bool)
+        seen[len(layer) :: width] = True
+        active, neighbourhoods = np.arange(len(queries)), [entries]
         while len(active):
-            reached = np.where(seen[active[:, None], reached], _NONE, reached)
-            seen[active[:, None], reached] = True
-            pooled = np.hstack([cosines[active], self._cosines(queries[active], reached)])
-            best = np.arange(len(active))[:, None], np.argsort(-pooled, axis=1)[:, :beam]
-            cosines[active] = pooled[best]
-            nodes[active] = np.hstack([nodes[active], reached])[best]
-            unexpanded[active] = np.hstack([unexpanded[active], reached != _NONE])[best]
-            active = active[unexpanded[active].any(axis=1)]
-            place = unexpanded[active].argmax(axis=1)
-            unexpanded[active, place] = False
-            reached = layer[nodes[active, place]]
-        return nodes, cosines
+            pooled = [beams]
+            for reached in neighbourhoods:
+                marks = reached + width * active[:, None]
+                distances = 2 - (self.vectors.take(reached, axis=0) @ queries[:, :, None])[:, :, 0]
+                found = distances.view(np.int32).astype(np.int64) << 32 | (2 * reached + 3)
+                pooled.append(np.where(seen.take(marks), _NO_ENTRY, found))
+                seen[marks] = True
+            beams = np.sort(np.hstack(pooled), axis=1)[:, :beam]
+            is_open = beams & 1 == 1
+            if not (goes_on := is_open.any(axis=1)).all():
+                finished[active] = beams
+                active, queries, beams, is_open = (rows[goes_on] for rows in (active, queries, beams, is_open))
+            neighbourhoods = []
+            for _ in range(1 + beam // 16):
+                # Where nothing is left open this repeats the best node, all of whose neighbours have been seen.
+                best = np.arange(len(active)), is_open.argmax(axis=1)
+                is_open[best] = False
+                beams[best] &= ~1
+                neighbourhoods.append(layer.take(_node_of(beams[best]), axis=0))
+        return _node_of(finished), 2 - (finished >> 32).astype(np.int32).view(np.float32)
 
     def _insert(self, batch: np.ndarray, degree: int, beam: int) -> None:
         entries = np.zeros((len(batch), 1), np.int32)
@@ -129,16 +141,20 @@ class SmallWorld:
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """The nearest candidates in different directions: one that is nearer to an earlier choice goes last."""
         candidates = np.where(candidates == nodes[:, None], _NONE, candidates)
-        cosines = self._cosines(self.vectors[nodes], candidates)
-        between = self.vectors[candidates] @ self.vectors[candidates].transpose(0, 2, 1)
+        cosines, offered = self._cosines(self.vectors[nodes], candidates), self.vectors.take(candidates, axis=0)
+        shadows = offered @ offered.transpose(0, 2, 1) > cosines[:, None, :]
         rows, merit = np.arange(len(nodes)), cosines.copy()
         chosen = np.empty((len(nodes), count), np.int32)
         for place in range(count):
             best = merit.argmax(axis=1)
             chosen[:, place] = np.where(merit[rows, best] > -np.inf, candidates[rows, best], _NONE)
-            merit = np.minimum(merit, cosines - np.float32(4) * (between[rows, best] > cosines))
+            np.minimum(merit, cosines - np.float32(4) * shadows[rows, best], out=merit)
             merit[rows, best] = -np.inf
         return chosen
 
     def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return np.where(nodes == _NONE, -np.inf, (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0])
+
+
+def _node_of(entries: np.ndarray) -> np.ndarray:
+    return (entries.astype(np.int32) >> 1) - 1
