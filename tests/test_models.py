@@ -209,7 +209,8 @@ def test_sales_lift_recovers_planted_effects_and_their_delay(spark, make_snapsho
     found = models.estimate_ad_sales_lift(spark, make_snapshot(raw_ads=ads, raw_transactions=purchases(rows))).collect()
     assert {row.platform: row.revenue_per_spend for row in found} == pytest.approx(effects, abs=0.15)
     assert {(row.carry_over, row.n_days) for row in found} == {(0.6, 120)}
-    assert all(row.is_identified and row.attributed_revenue == row.spend * row.revenue_per_spend for row in found)
+    assert all(row.is_identified for row in found)
+    assert all(row.attributed_revenue == row.spend * row.revenue_per_spend for row in found if effects[row.platform])
 
 
 def test_platforms_that_always_spend_alike_are_not_identified(spark, make_snapshot, chance):

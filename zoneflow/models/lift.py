@@ -50,8 +50,9 @@ def sales_lift(ads: DataFrame, transactions: DataFrame) -> DataFrame:
     """Estimate the revenue that a unit of each platform's spend brings in, with its standard error.
 
     Every platform and every day takes part; an exceptional day is weighted down by how far it is off. An effect
-    ``is_identified`` if the data at least halve the prior's uncertainty, and only then is revenue attributed. It is
-    an observational estimate: promotions that coincide with campaigns are credited to the campaigns.
+    ``is_identified`` if the data at least halve the prior's uncertainty. Revenue is attributed only if it also lies
+    two standard errors from zero. It is an observational estimate: promotions that coincide with campaigns are
+    credited to the campaigns.
     """
     spark = ads.sparkSession
     revenue = dict(sales_by(with_usual_prices(transactions), "date").select(F.unix_date("date"), "revenue").collect())
@@ -68,10 +69,11 @@ def sales_lift(ads: DataFrame, transactions: DataFrame) -> DataFrame:
     fit = _fit(np.array([revenue[day] for day in days]), days, stretches, spend_days, gram)
 
     is_identified = F.coalesce(F.col("standard_error") < PRIOR_SPREAD / 2, F.lit(False))
+    is_clear = is_identified & (F.abs("revenue_per_spend") > 2 * F.col("standard_error"))
     return map_batches(spend, partial(_effects, fit, np.isin(spend_days, days)), _EFFECTS).select(
         "*",
         is_identified.alias("is_identified"),
-        F.when(is_identified, F.col("spend") * F.col("revenue_per_spend")).alias("attributed_revenue"),
+        F.when(is_clear, F.col("spend") * F.col("revenue_per_spend")).alias("attributed_revenue"),
         F.lit(fit and fit.carry_over).cast("double").alias("carry_over"),
         F.lit(len(days)).alias("n_days"),
     )
