@@ -29,6 +29,36 @@ _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score":
 Search = Callable[[np.ndarray, np.ndarray, int], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
+class _SortedLines:
+    """For each line, the vectors in the order of their projections. Windows grow by whole pages of entries."""
+
+    PAGE = 32
+
+    def __init__(self, projections: np.ndarray):
+        self._lines, self._n_vectors = np.arange(len(projections)), projections.shape[1]
+        order, padding = np.argsort(projections, axis=1), ((0, 0), (0, -self._n_vectors % self.PAGE))
+        positions = np.pad(np.take_along_axis(projections, order, axis=1), padding, "edge")
+        self._firsts = _on_lines(self._lines[:, None], positions[:, :: self.PAGE]).ravel()
+        self._lasts = _on_lines(self._lines[:, None], positions[:, self.PAGE - 1 :: self.PAGE]).ravel()
+        owners = np.pad(order, padding, constant_values=self._n_vectors)
+        self._pages = owners.astype(np.min_scalar_type(self._n_vectors)).reshape(-1, self.PAGE)
+
+    def window(self, at: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """On each line, the first page that comes within reach of a position, and the first beyond it."""
+        return (
+            np.searchsorted(self._lasts, _on_lines(self._lines, at - reach)),
+            np.searchsorted(self._firsts, _on_lines(self._lines, at + reach), "right"),
+        )
+
+    def occurrences(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """How often each vector occurs in some runs of pages."""
+        entries = self._pages.take(ranges(starts, stops - starts), axis=0).ravel()
+        return np.bincount(entries, minlength=self._n_vectors)[: self._n_vectors]
+
+    def typical_width(self, pages: np.ndarray) -> float:
+        return np.median((self._lasts.take(pages, mode="clip") - self._firsts.take(pages, mode="clip")).imag)
+
+
 @dataclass(frozen=True)
 class CollisionCounting:
     """A search that misses each true neighbour with a probability of at most ``miss_rate``, whatever the data.
@@ -50,41 +80,34 @@ class CollisionCounting:
 
     def __call__(self, vectors: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         directions = np.random.default_rng(self.seed).standard_normal((self.lines, vectors.shape[1]))
-        projections = directions @ vectors.T
-        owners = np.argsort(projections, axis=1)
-        # Complex numbers sort by their real part first, so one binary search serves all lines.
-        line = np.arange(self.lines)
-        entries = _on_lines(line[:, None], np.take_along_axis(projections, owners, axis=1)).ravel()
+        index = _SortedLines(directions @ vectors.T)
         for query in queries:
-            yield self._nearest(vectors, entries, owners.ravel(), query, directions @ query, min(k, len(vectors)))
+            yield self._nearest(index, vectors, query, directions @ query, min(k, len(vectors)))
 
     def _nearest(
-        self, vectors: np.ndarray, entries: np.ndarray, owners: np.ndarray, query: np.ndarray, at: np.ndarray, k: int
+        self, index: _SortedLines, vectors: np.ndarray, query: np.ndarray, at: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        n, line = len(vectors), np.arange(self.lines)
-        low = high = np.searchsorted(entries, _on_lines(line, at))
-        # Begin where a typical window holds a few entries, but above the rounding error of a projection.
-        around = entries.imag[np.clip([low - k, low + k], line * n, line * n + n - 1)]
-        radius = max(np.median(np.abs(around - at).min(axis=0)), 1e-12 * np.abs(query).max(), 1e-300)
-        collisions = np.zeros(n, np.int64)
-        rows, distances = np.zeros(0, np.int64), np.zeros(0)
+        low = high = index.window(at, 0)[0]
+        # Begin where a typical window holds a page or two, but above the rounding error of a projection.
+        radius = max(index.typical_width(low) / 2, 1e-12 * np.abs(query).max(), 1e-300)
+        collisions = np.zeros(len(vectors), np.int64)
+        rows, distances, enough = np.zeros(0, np.int64), np.zeros(0), np.inf
         while True:
-            lower = np.searchsorted(entries, _on_lines(line, at - self.reach * radius))
-            higher = np.searchsorted(entries, _on_lines(line, at + self.reach * radius), "right")
-            entered = ranges(np.concatenate([lower, high]), np.concatenate([low - lower, higher - high]))
-            collisions += np.bincount(owners[entered], minlength=n)
+            lower, higher = index.window(at, self.reach * radius)
+            collisions += index.occurrences(np.append(lower, high), np.append(low, higher))
             low, high = lower, higher
 
             frequent = np.flatnonzero(collisions >= self.threshold)
             # A verified vector is set back so far that it cannot pass the threshold again.
             collisions[frequent] = -self.lines - 1
-            rows = np.concatenate([rows, frequent])
-            rows, distances = _best(rows, np.concatenate([distances, _distances(vectors[frequent], query)]), k)
+            verified = _distances(vectors[frequent], query)
+            near = verified <= enough
+            rows, distances = _best(np.append(rows, frequent[near]), np.append(distances, verified[near]), k)
             enough = distances[-1] if len(rows) == k else np.inf
             if enough <= radius:
                 return rows, distances
-            # While the windows are narrow, overshooting costs little.
-            radius = min(enough, radius * (3 if (high - low).sum() < len(entries) / 8 else 1.2))
+            # Collisions grow at most in step with the radius, so a smaller step could hardly bring the next vector.
+            radius = min(enough, radius * max(1.15, self.threshold / max(collisions.max(), 1)))
 
 
 def brute_force(vectors: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -142,6 +165,7 @@ def _search_tile(search: Search, k: int, tile: pa.Table) -> pa.Table:
 
 
 def _on_lines(line: np.ndarray, position: np.ndarray) -> np.ndarray:
+    """Complex numbers sort by their real part first, so with these keys one binary search serves all lines."""
     keys = np.empty(position.shape, complex)
     keys.real, keys.imag = line, position
     return keys
