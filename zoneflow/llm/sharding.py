@@ -5,8 +5,9 @@ slots to the shards, so rebalancing edits some entries of the map and moves only
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -107,23 +108,29 @@ def assign(documents: DataFrame, slot_map: SlotMap, loads: Loads) -> DataFrame:
     """Add or replace ``size``, ``virtual_slot``, ``position`` and ``shard`` on every row of ``(doc_id, text)``.
 
     ``size`` is the UTF-8 bytes of the text plus 1. ``position`` numbers a shard's records from 0 without gaps, slot
-    after slot and then by id. The loads give each slot its first position, so only single slots are sorted.
+    after slot. A crowded slot is split by id into lanes of about twice the mean slot's records. Counting the lanes
+    gives each its first position, so only single lanes are sorted.
 
-    A null text counts as empty, and a null id comes first in its slot. Repeated rows get a position each.
+    A null text counts as empty, and a null id is placed like any other. Repeated rows get a position each.
     """
-    filled, firsts = [0] * slot_map.n_shards, []
-    for shard, count in zip(slot_map.shards, loads.counts):
-        firsts.append(filled[shard])
-        filled[shard] += count
-    slot = F.col("virtual_slot")
-    within_slot = F.row_number().over(Window.partitionBy("shard", slot).orderBy("row.doc_id", F.xxhash64("row.text")))
-    return (
+    lane_records = 2 * sum(loads.counts) // len(loads.counts) + 16
+    n_lanes = [count // lane_records + 1 for count in loads.counts]
+    slot, lane = F.col("virtual_slot"), F.col("lane")
+    first_lane = _constants(accumulate(n_lanes, initial=0))[slot]
+    records = (
         documents.select(whole_row(documents, _ADDED), F.expr(_SIZE).alias("size"), slot_map.slot())
         .withColumn("shard", _constants(slot_map.shards)[slot].cast("int"))
-        .repartitionByRange("shard", slot)
-        .withColumn("position", _constants(firsts)[slot] + within_slot - 1)
-        .select("row.*", *_ADDED)
+        .withColumn("lane", first_lane + hashed_part(_constants(n_lanes)[slot], "row.doc_id"))
     )
+    counts = dict(records.groupBy(lane).count().collect() if max(n_lanes) > 1 else enumerate(loads.counts))
+    filled, firsts = [0] * slot_map.n_shards, []
+    for number, shard in enumerate(shard for shard, n in zip(slot_map.shards, n_lanes) for _ in range(n)):
+        firsts.append(filled[shard])
+        filled[shard] += counts.get(number, 0)
+
+    within_lane = F.row_number().over(Window.partitionBy("shard", lane).orderBy("row.doc_id", F.xxhash64("row.text")))
+    ordered = records.repartitionByRange("shard", lane)
+    return ordered.withColumn("position", _constants(firsts)[lane] + within_lane - 1).select("row.*", *_ADDED)
 
 
 @dataclass(frozen=True)
@@ -183,6 +190,6 @@ def _version(path: LakePath) -> int:
     return int(path.name.removeprefix("version="))
 
 
-def _constants(values: Sequence[int]) -> Column:
+def _constants(values: Iterable[int]) -> Column:
     """An array literal, passed as one string because a call per element would take seconds."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
