@@ -28,6 +28,8 @@ from zoneflow.scratch import store
 
 # The documents that share a prefix shingle are joined in portions of about this many.
 PORTION = 500
+# Trying other leaders shuffles every posting and verifies a pair for many. A join compares this many in that time.
+MEETINGS_PER_POSTING = 64
 
 
 class SimilarPairs(NamedTuple):
@@ -79,22 +81,33 @@ def _prepare(documents: DataFrame, words: int, percent: int, chunk_bytes: int) -
 
 
 def _connect(join: "_PrefixJoin") -> DataFrame:
-    """``(node, component)`` for the documents that have a link."""
-    postings, links, priority = store(join.postings(), "postings"), None, F.col("doc.typicality")
-    unsettled, affordable, volume = postings, 4 * postings.count(), float("inf")
+    """``(node, component)``, at least for every document that is linked to one with a smaller id."""
+    postings = store(join.postings(), "postings")
+    links = store(join.verify(join.meet_leaders(postings, F.col("doc.typicality"))), "links")
+    components = connected_components(links.toDF("src", "dst", "similarity"))
+    affordable, volume = MEETINGS_PER_POSTING * postings.count(), float("inf")
     for attempt in count():
-        found = store(join.verify(join.meet_leaders(unsettled, priority)).toDF("src", "dst", "similarity"), "links")
-        links = found if links is None else links.union(found)
-        components = store(connected_components(links), "components")
         grouped = postings.join(components, F.col("doc.id") == F.col("node"), "left")
         grouped = grouped.selectExpr("shingle", "doc", "coalesce(component, doc.id) AS component")
         shingles = store(join.open_shingles(grouped), "open-shingles")
         before, volume = volume, shingles.agg(F.expr("sum(double(n_docs) * n_outside)")).first()[0] or 0
         if volume <= affordable or volume > 0.75 * before:
-            break
-        unsettled, priority = postings.join(shingles, "shingle", "left_semi"), F.xxhash64("doc.id", F.lit(attempt))
-    rest = store(join.verify(join.meet_across(grouped, shingles)), "links")
-    return components if rest.isEmpty() else connected_components(links.union(rest))
+            return _merged(components, join.verify(join.meet_across(grouped, shingles)))
+        unsettled, by_lot = postings.join(shingles, "shingle", "left_semi"), F.xxhash64("doc.id", F.lit(attempt))
+        components = _merged(components, join.verify(join.meet_leaders(unsettled, by_lot)))
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after some more links. Only the graph between the earlier components has to be searched."""
+    for side in ("left", "right"):
+        links = links.join(components.toDF(f"{side}_id", side), f"{side}_id", "left")
+    bridges = links.selectExpr("coalesce(left, left_id) AS src", "coalesce(right, right_id) AS dst")
+    bridges = store(bridges.filter("src <> dst"), "links")
+    if bridges.isEmpty():
+        return components
+    merged = connected_components(bridges)
+    members = components.filter("node <> component").join(merged.toDF("component", "merged"), "component", "left")
+    return store(members.selectExpr("node", "coalesce(merged, component) AS component").union(merged), "components")
 
 
 class _PrefixJoin(NamedTuple):
