@@ -29,7 +29,16 @@ def count_parts(texts: DataFrame, part_bytes: int) -> int:
 
 def hashed_part(n_parts: int | Column, *key: str | Column) -> Column:
     """A part from 0 to ``n_parts - 1``. It depends on the key alone, so a repeated task makes the same parts."""
-    return F.pmod(F.xxhash64(*key), F.lit(n_parts))
+    return F.pmod(F.xxhash64(*key), F.lit(n_parts)).cast("int")
+
+
+def dealt(rows: DataFrame, part: str, n_parts: int) -> DataFrame:
+    """Deal numbered parts to the tasks in turn, ready to be grouped.
+
+    Spark would hash them, and with so few and large groups some tasks would get several times their share.
+    """
+    n_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_parts // 32)
+    return rows.repartitionById(n_tasks, part)
 
 
 def whole_row(rows: DataFrame, without: Sequence[str] = ()) -> Column:

@@ -12,11 +12,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from zoneflow.llm.arrays import from_binary, offsets_of, to_binary
-from zoneflow.llm.frames import hashed_part
+from zoneflow.llm.frames import dealt, hashed_part
 from zoneflow.llm.words import AT_SPACES, Hashes, hash_ngrams, hash_words
 from zoneflow.operators.joins import stack
 from zoneflow.workers import map_groups, reach_workers
@@ -34,23 +34,27 @@ SETS = pa.schema(
         "typicality": pa.float32(),
     }
 )
-_COUNTS = pa.schema({"chunk": pa.int64(), "cell": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
-_TOTALS = pa.schema({"chunk": pa.int64(), "cell": pa.int64(), "totals": pa.binary()})
+_COUNTS = pa.schema({"chunk": pa.int32(), "cell": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
+_TOTALS = pa.schema({"chunk": pa.int32(), "cell": pa.int32(), "totals": pa.binary()})
 
 
 def ordered_sets(texts: DataFrame, copies: DataFrame, words: int, percent: int, n_chunks: int) -> DataFrame:
     """A row of ``SETS`` for each ``doc_id`` of ``texts`` that ``copies`` does not list."""
+
+    def by_chunk(rows: DataFrame) -> GroupedData:
+        return dealt(rows, "chunk", n_chunks).groupBy("chunk")
+
     reach_workers(texts.sparkSession)
     shingler = _Shingler(words, percent, n_cells=-(-n_chunks // 2))
     chunk = hashed_part(n_chunks, "doc_id").alias("chunk")
     # Both passes read the same shuffle of the texts. Hashing them twice costs less than keeping the hashes.
-    chunks = texts.select(chunk, "doc_id", "text").groupBy("chunk")
+    chunks = by_chunk(texts.select(chunk, "doc_id", "text"))
     skipped = copies.select(chunk, "doc_id").toDF("chunk", "copy")
-    counts = chunks.cogroup(skipped.groupBy("chunk")).applyInArrow(
+    counts = chunks.cogroup(by_chunk(skipped)).applyInArrow(
         lambda own, notes: shingler.count(own, notes), from_arrow_schema(_COUNTS)
     )
-    totals = map_groups(counts, ["cell"], _add_up, _TOTALS)
-    return chunks.cogroup(stack([totals, skipped]).groupBy("chunk")).applyInArrow(
+    totals = map_groups(dealt(counts, "cell", shingler.n_cells), ["cell"], _add_up, _TOTALS)
+    return chunks.cogroup(by_chunk(stack([totals, skipped]))).applyInArrow(
         lambda own, notes: shingler.order(own, notes), from_arrow_schema(SETS)
     )
 
