@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm.arrays import MIB, offsets_of, to_binary
-from zoneflow.llm.frames import count_parts, hashed_part, texts_of
+from zoneflow.llm.frames import count_parts, dealt, hashed_part, texts_of
 from zoneflow.llm.tokenizing import Vocabulary
 from zoneflow.workers import map_groups
 
@@ -81,7 +81,7 @@ def pack(
     pool = hashed_part(n_pools, "doc_id")
     if position:
         pool = F.coalesce(F.expr(f"int(position div {texts.count() // n_pools + 1})"), pool)
-    pools = texts.select("doc_id", "text", pool.alias("pool"))
+    pools = dealt(texts.select("doc_id", "text", pool.alias("pool")), "pool", n_pools)
     return map_groups(pools, ["pool"], pack_pool, SEQUENCES)
 
 
