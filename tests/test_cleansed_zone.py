@@ -39,10 +39,13 @@ def test_a_file_with_other_columns_is_bound_by_name_in_any_folder(spark, lake, m
     assert [file.path for file in slow] == ["dt=2024-03-01/part-9.csv"]
 
 
-def test_a_bad_byte_is_replaced_in_either_layout(lake):
+def test_a_bad_byte_is_replaced_in_either_layout(spark, lake):
     damaged = b"date,content\n2024-03-01,\xe9 user_id=1\n"
-    write_files(lake.raw.path, {"logs/2024-03-01/logs.csv": damaged, "logs/dt=2024-03-01/logs.csv": damaged})
-    assert bag(lake.raw.read(LOGS), "content") == {("\N{REPLACEMENT CHARACTER} user_id=1",): 2}
+    table = lake.raw.table(LOGS)
+    table.append(frame_of(spark, {"dt": "string", **LOGS.raw_types}, [{"dt": "2024-03-01"}]))
+    (signed,) = data_files(table)["2024-03-01"]
+    write_files(table.path, dict.fromkeys(["2024-03-02/logs.csv", "dt=2024-03-02/logs.csv", f"dt=x/{signed}"], damaged))
+    assert bag(lake.raw.read(LOGS), "content") == {("\N{REPLACEMENT CHARACTER} user_id=1",): 3, (None,): 1}
 
 
 @pytest.mark.parametrize("dataset", ["transactions", "products"])
@@ -64,6 +67,13 @@ def test_an_empty_raw_dataset_leaves_the_earlier_table(spark, lake):
     assert lake.cleansed.read("transactions").count() == 1
 
 
+def test_a_rebuild_counts_dropped_rows_and_may_lose_days_or_change_the_format(spark, lake):
+    cleanse.rebuild_from(raw_transactions(spark, transaction("earlier")), lake.cleansed, "transactions")
+    lake.raw.table(TRANSACTIONS).append(raw_transactions(spark, transaction("a", "?"), transaction("b", None)))
+    for zone in (lake.cleansed, replace(lake, cleansed_format="csv").cleansed):
+        assert rows_of(cleanse.rebuild_zone(lake.raw, zone, ["transactions"])) == [("transactions", "written", 2, 0, 0)]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_a_merge_equals_a_rebuild_and_rewrites_only_changed_days(spark, lake, file_format):
     zone = replace(lake, cleansed_format=file_format).cleansed
@@ -90,6 +100,14 @@ def test_a_merge_equals_a_rebuild_and_rewrites_only_changed_days(spark, lake, fi
     assert data_files(table) == after
 
 
+def test_a_day_that_only_gains_transactions_is_not_rewritten(spark, lake):
+    cleanse.rebuild_from(raw_transactions(spark, transaction("stored")), lake.cleansed, "transactions")
+    table = lake.cleansed.table("transactions")
+    before = data_files(table)["2024-03-01"]
+    maintain.merge_transactions(lake.cleansed, raw_transactions(spark, transaction("stored"), transaction("new")))
+    assert before < data_files(table)["2024-03-01"] and table.read().count() == 2
+
+
 def test_a_log_refresh_equals_a_rebuild_and_leaves_other_days(spark, lake):
     def lines(*pairs):
         return frame_of(spark, LOGS.raw_types, [{"date": day, "content": f"user_id={user}"} for day, user in pairs])

@@ -69,9 +69,14 @@ def test_orphans_are_compared_as_exact_integers(spark, make_snapshot):
 
 def test_only_copies_that_differ_after_typing_conflict(spark, make_snapshot):
     rows = [
-        *(transaction("same"), transaction("same", "2024-03-01 09:00:00", quantity="1.0")),
-        *(transaction("differs"), transaction("differs"), transaction("differs", "2024-03-05", product_id=None)),
-        *(transaction("differs", "undated", user_id="9"), transaction(None), transaction(None, quantity="2")),
+        transaction("same"),
+        transaction("same", "2024-03-01 09:00:00", quantity="1.0"),
+        transaction("differs"),
+        transaction("differs"),
+        transaction("differs", "2024-03-05", product_id=None),
+        transaction("differs", "undated", user_id="9"),
+        transaction(None),
+        transaction(None, quantity="2"),
     ]
     found = quality.conflicting_transactions(spark, make_snapshot(raw_transactions=rows))
     assert rows_of(found) == [("differs", 3, 2, march(1), march(5), ("product_id", "date"))]
@@ -91,9 +96,12 @@ def test_weighted_rates_differ_from_the_plain_mean(spark, make_snapshot):
     web, app = (1, 30, 900, 9, 3, 1, 1, 100 / 3, 10), (1, 0, 100, 11, 0, 11, 11, 0, None)
     both = (2, 30, 1000, 20, 3, 6, 2, 15, 10)
     assert set(rows_of(found)) == {
-        *(("both", "web", "reach", *web), ("platform", "web", None, *web)),
-        *(("both", "app", "reach", *app), ("platform", "app", None, *app)),
-        *(("objective", None, "reach", *both), ("total", None, None, *both)),
+        ("both", "web", "reach", *web),
+        ("platform", "web", None, *web),
+        ("both", "app", "reach", *app),
+        ("platform", "app", None, *app),
+        ("objective", None, "reach", *both),
+        ("total", None, None, *both),
     }
 
 

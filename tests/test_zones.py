@@ -29,7 +29,7 @@ OLD_FILES = {
 @pytest.fixture
 def old(landing) -> OldRawZone:
     write_files(landing.root, OLD_FILES)
-    return OldRawZone.at(landing.root)
+    return OldRawZone(landing.root)
 
 
 def test_bare_day_folders_keep_every_record_under_its_own_columns(old):
@@ -64,7 +64,7 @@ def test_a_migration_accounts_for_every_record_once_despite_a_stop(spark, lake,
         ("wrong_day", "2024-03-02,b"),
     ]
     assert bag(migration.files.read(), "status") == {("taken",): 7, ("skipped",): 2, ("unreadable",): 1}
-    assert all((local(old.folder.root) / path).read_bytes() == text.encode() for path, text in OLD_FILES.items())
+    assert all((local(old.root) / path).read_bytes() == text.encode() for path, text in OLD_FILES.items())
 
 
 def land(spark, lake, feed, *records: dict) -> None:

@@ -108,7 +108,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Carry an older consumer's raw zone into the lake's own. Pause the consumer first."""
-    migrate.Migration(OldRawZone.at(LakePath(spark, args.old)), _lake(spark, args).raw).run().show()
+    migrate.Migration(OldRawZone(LakePath(spark, args.old)), _lake(spark, args).raw).run().show()
 
 
 def _erase(spark: SparkSession, args: Namespace) -> None:

@@ -40,7 +40,7 @@ def merge_survivors(
     """Store each offered row, one per key, unless the stored row of its key is at least as good.
 
     The stored row may lie in any partition; ``search`` narrows them down if the caller knows more.
-    Only partitions that gain, lose or change a row are rewritten.
+    Only partitions in which a key is replaced are rewritten. Those that merely gain keys get new files.
     """
     table.recover()
     rivals = with_keys(table.read(search), offered, rule.key).select(*rule.key, rule.version().alias("old"))
@@ -50,12 +50,12 @@ def merge_survivors(
         .agg(F.min("new").alias("new"), F.min("old").alias("old"))
     )
     with cached(contests.filter("old IS NULL OR new < old")) as won:
-        both_sides = won.select(F.inline(F.array_compact(F.array("new", "old"))))
         winners, replaced = won.select(*rule.unpack("new")), won.filter("old IS NOT NULL")
-        table.update(
-            table.partitions_of(both_sides),
-            lambda stored: without_keys(stored, replaced, rule.key).unionByName(winners),
-        )
+        rewritten = table.partitions_of(replaced.select(F.inline(F.array("new", "old"))))
+        is_rewritten = table.partition_name().isin(rewritten)
+        entering = winners.filter(is_rewritten)
+        table.update(rewritten, lambda stored: without_keys(stored, replaced, rule.key).unionByName(entering))
+        table.append(winners.filter(~is_rewritten))
 
 
 def refresh_log_days(cleansed: CleansedZone, raw: DataFrame) -> set[str]:

@@ -110,7 +110,7 @@ class Migration:
 
     @property
     def _batch(self) -> Batch:
-        return Batch(f"migration-{hashlib.sha256(str(self.old.folder.root).encode()).hexdigest()[:16]}", 0)
+        return Batch(f"migration-{hashlib.sha256(str(self.old.root).encode()).hexdigest()[:16]}", 0)
 
     @property
     def _folder(self) -> LakePath:
@@ -132,9 +132,9 @@ def _sorted_out(found: DataFrame) -> DataFrame:
         .withColumns({"topic": topic, "value": F.when(F.isnull("reason"), value)})
         .withColumnsRenamed({"dt": "folder", "reason": "problem"})
     )
-    reason = "coalesce(problem, CASE WHEN record IS NULL THEN 'not_an_object' WHEN dt IS NULL THEN 'no_day' "
-    reason += "WHEN NOT dt <=> folder THEN 'wrong_day' END)"
-    return messages.decode(received, _FEEDS).selectExpr(
-        *("dataset", "folder AS dt", "path", "position", "topic", "record"),
-        *(f"{reason} AS reason", f"if({reason} IS NULL, NULL, text) AS text"),
+    return (
+        messages.decode(received, _FEEDS)
+        .withColumn("reason", F.expr("coalesce(problem, reason, if(dt <=> folder, NULL, 'wrong_day'))"))
+        .withColumns({"dt": F.col("folder"), "text": F.when(F.isnotnull("reason"), F.col("text"))})
+        .select("dataset", "dt", "path", "position", "topic", "record", "reason", "text")
     )

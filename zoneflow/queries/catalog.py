@@ -23,8 +23,19 @@ from zoneflow.queries import (
 )
 
 _MODULES = (
-    *(publishing, landing, cleansing, zones, reports, streams),
-    *(quality, sales, ads, site, social, estimates, models),
+    publishing,
+    landing,
+    cleansing,
+    zones,
+    reports,
+    streams,
+    quality,
+    sales,
+    ads,
+    site,
+    social,
+    estimates,
+    models,
 )
 
 

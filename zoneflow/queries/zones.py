@@ -16,7 +16,7 @@ from zoneflow.sources.snapshot import restore_files
 
 def _old_zone(spark: SparkSession, snapshot_dir: str) -> OldRawZone:
     files = open_snapshot(spark, snapshot_dir).table("raw_zone_files")
-    return OldRawZone(restore_files(files, scratch_folder(spark, "old-zone").path))
+    return OldRawZone(restore_files(files, scratch_folder(spark, "old-zone").path).root, escaped=True)
 
 
 def read_bare_day_folders(spark: SparkSession, snapshot_dir: str) -> DataFrame:

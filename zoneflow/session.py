@@ -29,6 +29,8 @@ def build_session(name: str = "zoneflow", settings: Mapping[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         # Recording a Python call site per column makes wide plans several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One batch of a stream runs more plans than the default cache holds, so each would be compiled anew.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return tune(SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate())
 

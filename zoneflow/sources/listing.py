@@ -102,19 +102,6 @@ def look_at_files(root: LakePath, locations: DataFrame) -> DataFrame:
     return store(map_rows(locations.repartition(root.spark.sparkContext.defaultParallelism), look, FILES), "files")
 
 
-def not_starting_with(root: LakePath, files: DataFrame, beginning: bytes) -> DataFrame:
-    """The rows of ``FILES`` whose content starts otherwise. Only that many bytes of each are read."""
-    folder = SharedFolder.at(root)
-
-    def differing(rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            with folder.open(row["location"]) as file:
-                if file.read(len(beginning)) != beginning:
-                    yield row
-
-    return map_rows(files.select(*FILES.names).hint("rebalance"), differing, FILES)
-
-
 def _walk(root: SharedFolder, deep: bool, allowance: int, folders: Iterator[dict]) -> Iterator[dict]:
     """The files of some folders and, as rows without a length, the subfolders that are left to others."""
     waiting = deque(folder["location"] for folder in folders)

@@ -23,15 +23,13 @@ DATA_FILES = "|".join(
 class OldRawZone:
     """Reads such a zone, and never changes it."""
 
-    folder: LandingFolder
+    root: LakePath
+    escaped: bool = False
 
-    def __post_init__(self):
+    @property
+    def folder(self) -> LandingFolder:
         # A file's first folder says what it holds, so the routes have no say.
-        object.__setattr__(self, "folder", self.folder.routed_to("raw"))
-
-    @classmethod
-    def at(cls, root: LakePath) -> "OldRawZone":
-        return cls(LandingFolder(root))
+        return LandingFolder(self.root, escaped=self.escaped).routed_to("raw")
 
     def csv_records(self) -> DataFrame:
         """``(path, dataset, dt)`` and the columns of all CSV feeds, for each record directly in a day folder.

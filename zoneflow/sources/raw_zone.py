@@ -1,16 +1,15 @@
 """The raw zone: every accepted record as it arrived, in one folder per dataset and day."""
 
+import zlib
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.datasets import SOCIAL_POSTS, Feed, schema_of
-from zoneflow.operators import records, routing
-from zoneflow.scratch import store
+from zoneflow.operators import records
 from zoneflow.sources.formats import CSV, JSON_ARRAYS, TEXT_LINES
-from zoneflow.sources.landing import LandingFolder, matches
-from zoneflow.sources.listing import not_starting_with
+from zoneflow.sources.landing import LandingFolder
 from zoneflow.sources.paths import LakePath
 from zoneflow.sources.table import Table, TokenTable
 
@@ -24,11 +23,12 @@ class RawZone:
 
     def table(self, feed: Feed) -> Table:
         """A feed's ``dt=<day>`` folders: JSON arrays for posts, headed CSV for the others."""
+        file_format = JSON_ARRAYS if feed is SOCIAL_POSTS else CSV
         return TokenTable(
             self.path / feed.dataset,
             schema_of({"dt": "string", **feed.raw_types}),
             "dt",
-            JSON_ARRAYS if feed is SOCIAL_POSTS else CSV,
+            replace(file_format, options={**file_format.options, "mapreduce.output.basename": _signature(feed)}),
             token=lambda: feed.day(F.col(feed.day_field)),
         )
 
@@ -66,28 +66,25 @@ class RawZone:
     def read(self, feed: Feed) -> DataFrame:
         """All records of a feed with their ``dt``.
 
-        This library's own files take Spark's faster reader. Those of other writers are bound by their own headers:
-        the files in folders named by the bare day, and those in ``dt=`` folders that start with another header.
-        Both ways drop surplus fields and replace bytes that are not UTF-8. A broken file fails the read.
+        The files that this library wrote carry a signature of their columns in their name, and take Spark's faster
+        reader. Those of other writers, in ``dt=`` folders or in folders named by the bare day, are bound by their own
+        headers. Both ways drop surplus fields and replace bytes that are not UTF-8. A broken file fails the read.
         """
         table = self.table(feed)
-        if not table.path.exists():
-            return table.read()
+        extension = rf"\.{table.file_format.extension}"
+        rows = table.read_with_file_names()
+        is_foreign = F.col("_file").rlike(rf"(?s)\A(?!{_signature(feed)}).*{extension}\z")
+        if len(table.folders()) == len(table.path.children()) and table.files().filter(is_foreign).isEmpty():
+            return rows.drop("_file")
+
         folder = LandingFolder(table.path).routed_to(feed.topic)
-        files = folder.files(rf"(?:{VISIBLE}/)*{VISIBLE}\.{table.file_format.extension}")
-        in_own_folder = matches("dt=[^/]*/[^/]*")
-        foreign = files.filter(~in_own_folder)
-        if table.file_format is CSV:
-            header = ",".join(feed.raw_types).encode() + b"\n"
-            odd = not_starting_with(table.path, files.filter(in_own_folder), header)
-            foreign = foreign.unionByName(routing.route(odd.withColumn("path", F.col("location")), folder.routes))
-        if foreign.isEmpty():
-            return table.read()
-
-        foreign = store(foreign, "foreign-files")
+        foreign = folder.files(rf"(?!dt=[^/]*/{_signature(feed)})(?:{VISIBLE}/)*{VISIBLE}{extension}")
         broken = F.raise_error(F.concat(F.lit("Unreadable raw file: "), "path"))
         found = records.leniently(folder.records(foreign)).withColumn("reason", F.when(F.isnotnull("reason"), broken))
-        bind = records.csv_rows if table.file_format is CSV else records.json_rows
+        bind = records.json_rows if feed is SOCIAL_POSTS else records.csv_rows
         theirs = bind(found, feed.raw_types).withColumn("dt", feed.day(F.col(feed.day_field))).drop("path")
-        unchecked = replace(table.file_format, options={**table.file_format.options, "enforceSchema": "true"})
-        return replace(table, file_format=unchecked).read(without_files=foreign).unionByName(theirs)
+        return rows.filter(F.isnull("_file") | ~is_foreign).drop("_file").unionByName(theirs)
+
+
+def _signature(feed: Feed) -> str:
+    return f"part-{zlib.crc32(schema_of(feed.raw_types).encode()):08x}"

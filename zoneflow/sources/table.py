@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zoneflow.operators.joins import without_keys
+from zoneflow.operators.joins import stack, without_keys
 from zoneflow.session import run_together, small_frame
 from zoneflow.sources.formats import BINARY_FILES, PARQUET, FileFormat
 from zoneflow.sources.paths import LakePath, WorkFolder, concurrently
@@ -73,28 +73,32 @@ class Table:
         """The names of the partitions that some rows belong to: one short string per folder."""
         return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
 
-    def read(self, partitions: Collection[str] | None = None, without_files: DataFrame | None = None) -> DataFrame:
-        """The whole table or some partitions; others are not even listed. An absent table is empty.
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The whole table or some partitions; others are not even listed. An absent table is empty."""
+        return self.read_with_file_names(partitions).drop("_file")
 
-        ``without_files`` leaves out the rows of files, given by their ``path`` below the table.
-        """
+    def read_with_file_names(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Adds ``_file``, which is null for staged rows. A condition on it is decided before any file is opened."""
         for stage, note in self._unfinished():
             if note["replace"]:
                 # These partitions may be half replaced, but the staged rows are all that they will hold.
                 wanted = {*self.folders(), *note["replace"]} if partitions is None else set(partitions)
                 staged = self._staged_rows(stage).filter(self.partition_name().isin(wanted))
-                return self._read_folders(wanted - note["replace"].keys(), without_files).unionByName(staged)
-        return self._read_folders(partitions, without_files)
+                return stack([self._read_folders(wanted - note["replace"].keys()), staged])
+        return self._read_folders(partitions)
 
-    def file_sizes(self) -> DataFrame:
-        """``(name, n_files, n_bytes)`` of each partition, from the listing alone."""
+    def files(self) -> DataFrame:
+        """``(name, _file, length)``: the partition, name and size of each file, from the listing alone."""
         folders = [folder.literal for folder in self.folders().values()]
-        schema = f"{BINARY_FILES}, `{self.partition}` string"
-        reader = self.spark.read.format("binaryFile").schema(schema).option("basePath", str(self.path))
-        files = reader.load(folders) if folders else small_frame(self.spark, [], schema)
-        return files.groupBy(F.coalesce(self.partition, F.lit(NULL_FOLDER)).alias("name")).agg(
-            F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")
-        )
+        if not folders:
+            return small_frame(self.spark, [], "name string, _file string, length bigint")
+        reader = self.spark.read.format("binaryFile").schema(f"{BINARY_FILES}, `{self.partition}` string")
+        name = F.coalesce(self.partition, F.lit(NULL_FOLDER)).alias("name")
+        return reader.load(folders, basePath=str(self.path)).select(name, _file_name(), "length")
+
+    def file_sizes(self) -> DataFrame:
+        """``(name, n_files, n_bytes)`` of each partition."""
+        return self.files().groupBy("name").agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. Partitions that ``rows`` lacks are left without rows.
@@ -155,16 +159,13 @@ class Table:
             if (stage / "note").exists() and not (stage / "finished").exists():
                 yield stage, json.loads((stage / "note").read_text())
 
-    def _read_folders(self, partitions: Collection[str] | None, without_files: DataFrame | None) -> DataFrame:
+    def _read_folders(self, partitions: Collection[str] | None) -> DataFrame:
         chosen = [folder for name, folder in self.folders().items() if partitions is None or name in partitions]
         if not chosen:
-            return small_frame(self.spark, [], self.schema)
+            return small_frame(self.spark, [], f"{self.schema}, _file string")
         reader = self.file_format.reader(self.spark, self._file_schema).option("basePath", str(self.path))
-        rows = reader.load([folder.literal for folder in chosen])
-        if without_files is not None:
-            path = F.expr("url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))")
-            rows = without_keys(rows.withColumn("_file", path), without_files.selectExpr("path AS _file"), ["_file"])
-        return self._from_files(rows).select(*self.columns)
+        rows = self._from_files(reader.load([folder.literal for folder in chosen]))
+        return rows.select(*self.columns, _file_name())
 
     def _staged_rows(self, stage: LakePath) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet((stage / "rows").literal)
@@ -212,11 +213,11 @@ class Table:
     def _overwrite_partitions(self, rows: DataFrame, files: Mapping[str, int | None]) -> None:
         stored = self.folders()
         replaced = [folder for name, folder in stored.items() if name in files]
-        before = concurrently(_file_names, replaced)
+        before = concurrently(_names_in, replaced)
         writer = self._sized_writer(rows, files) if all(files.values()) else self._writer(rows)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(str(self.path))
         # Spark never reuses a name, so these are the partitions that it had no row for and did not visit.
-        after = concurrently(_file_names, replaced)
+        after = concurrently(_names_in, replaced)
         unvisited = [folder for folder, old, new in zip(replaced, before, after) if old == new]
         for folders in batched(unvisited, 8):
             run_together(self.spark, [partial(self._overwrite_with_nothing, folder) for folder in folders])
@@ -224,12 +225,12 @@ class Table:
 
     def _overwrite_with_nothing(self, folder: LakePath) -> None:
         """A note of the resulting files spares every later rebuild from doing this again."""
-        note = folder / "_no_rows"
-        if not note.exists() or note.read_text() != json.dumps(_file_names(folder)):
+        note = folder / f"_no_rows_as_{self.file_format.extension}"
+        if not note.exists() or note.read_text() != json.dumps(_names_in(folder)):
             nothing = small_frame(self.spark, [], self._file_schema).drop(self.partition)
             self.file_format.writer(nothing).mode("overwrite").save(str(folder))
             self._fix_names([folder])
-            note.write_text(json.dumps(_file_names(folder)))
+            note.write_text(json.dumps(_names_in(folder)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self._to_files(rows.select(*self.columns))
@@ -298,5 +299,9 @@ class TokenTable(Table):
         return rows.withColumn(self.partition, F.when(name.startswith("~"), spelled_out).otherwise(name))
 
 
-def _file_names(folder: LakePath) -> list[str]:
+def _file_name() -> Column:
+    return F.col("_metadata.file_name").alias("_file")
+
+
+def _names_in(folder: LakePath) -> list[str]:
     return [file.name for file in folder.children()]
