@@ -5,13 +5,15 @@ before it kept. All but the last return the columns that they were given, whatev
 whole, and no documents give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm import jaccard, mixing, packing, quality, queries
 from zoneflow.llm.frames import shuffles_released, whole_row, with_stored_position
 from zoneflow.scratch import Iterations, scratch_scope
-from zoneflow.session import tune
+from zoneflow.session import build_session, tune
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(), shuffles_released(spark):
             docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus", help="a folder with the Parquet tables documents and labels")
+    parser.add_argument("out", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.corpus).write.parquet(args.out)
