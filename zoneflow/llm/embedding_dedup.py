@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from zoneflow.llm.frames import hashed_part, shuffles_released
 from zoneflow.llm.small_world import BATCH, SmallWorld
@@ -19,10 +20,7 @@ from zoneflow.operators.joins import look_up
 from zoneflow.scratch import store
 from zoneflow.workers import map_groups
 
-_NODES = pa.schema(
-    {name: pa.int64() for name in ("space", "n_shards", "shard", "vec_id", "copies")}
-    | {"vector": pa.list_(pa.float64()), "neighbours": pa.list_(pa.list_(pa.int32()))}
-)
+_NEIGHBOURS = pa.field("neighbours", pa.list_(pa.list_(pa.int32())))
 # A tile gives a row for each vector with links, and one without a vector for its audit.
 _FINDINGS = pa.schema(
     {name: pa.int64() for name in ("vec_id", "n_links", "root", "space", "shard", "query_shard", "beam")}
@@ -79,7 +77,10 @@ def find_near_duplicates(
         vectors = store(usable_vectors(embeddings, "label"), "vectors")
         distinct = vectors.dropna(subset=["vector"]).filter("label IS NOT NULL").groupBy("label", "vector")
         originals = store(distinct.agg(F.min("vec_id").alias("original"), F.count("*").alias("copies")), "originals")
-        nodes = map_groups(_shards(originals, search), ["space", "shard"], partial(_build, search), _NODES)
+        copied = store(originals.filter("copies > 1"), "copied")
+        shards = _shards(originals, search)
+        schema = to_arrow_schema(shards.schema).append(_NEIGHBOURS)
+        nodes = map_groups(shards, ["space", "shard"], partial(_build, search), schema)
         tiles = nodes.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS other").selectExpr(
             "*", "least(shard, other) AS graph_shard", "greatest(shard, other) AS query_shard"
         )
@@ -89,10 +90,11 @@ def find_near_duplicates(
 
     counts = findings.groupBy(F.col("vec_id").alias("original")).agg(F.sum("n_links").alias("found"))
     linked = counts.join(components.toDF("original", "component"), "original")
-    judged = look_up(vectors.join(originals, ["label", "vector"], "left"), linked, "original", "left").selectExpr(
+    traced = vectors.join(copied, ["label", "vector"], "left").withColumn("original", F.coalesce("original", "vec_id"))
+    judged = look_up(traced, linked, "original", "left").selectExpr(
         "vec_id",
         "zeroifnull(found) + zeroifnull(copies - 1) AS n_links",
-        "coalesce(component, original, vec_id) AS component_id",
+        "coalesce(component, original) AS component_id",
     )
     audits = findings.filter("vec_id IS NULL").drop("vec_id", "n_links", "root")
     return NearDuplicates(judged.withColumn("kept", F.col("vec_id") == F.col("component_id")), audits)
@@ -118,7 +120,7 @@ def _build(search: GraphSearch, shard: pa.Table) -> pa.Table:
     vectors = unit_rows(as_matrix(shard["vector"])).astype(np.float32)
     layers = SmallWorld.build(vectors, search.degree, search.build_beam).layers
     neighbours = [[layer[node] for layer in layers if node < len(layer)] for node in range(len(shard))]
-    return pa.table([*shard.columns, neighbours], schema=_NODES)
+    return shard.append_column(_NEIGHBOURS, pa.array(neighbours, _NEIGHBOURS.type))
 
 
 class _Tile:
@@ -130,7 +132,7 @@ class _Tile:
         self.queries = self.nodes if self.is_own else unit_rows(as_matrix(queries["vector"]))
         heights = pc.list_value_length(nodes["neighbours"]).to_numpy()
         layers = [
-            as_matrix(pc.list_element(nodes["neighbours"][: np.count_nonzero(heights > level)], level))
+            as_matrix(pc.list_element(nodes["neighbours"][: np.count_nonzero(heights > level)], level), np.int32)
             for level in range(heights[0])
         ]
         self.graph = SmallWorld(self.nodes.astype(np.float32), layers)

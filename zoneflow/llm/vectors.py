@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 def usable_vectors(embeddings: DataFrame, *others: str) -> DataFrame:
     """``(vec_id, vector, *others)`` with one row per id.
 
-    ``vector`` is the ``embedding`` in double precision, or null if that is null, empty or zero or has a null or
-    non-finite component. Rows without an id are left out. Of rows with the same id, the greatest stands for it.
+    ``vector`` is the ``embedding``, or null if that is null, empty or zero or has a null or non-finite component.
+    Rows without an id are left out. Of rows with the same id, the greatest stands for it.
     """
-    embedding = F.col("embedding").cast("array<double>")
+    # Single precision is widened only inside the tasks, which halves what is shuffled.
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     usable = F.forall(embedding, _is_finite) & F.exists(embedding, lambda value: value != 0)
     version = F.struct(F.when(usable, embedding).alias("vector"), *others).alias("version")
     versions = embeddings.select(F.col("vec_id").cast("long"), version).filter("vec_id IS NOT NULL")
     return versions.groupBy("vec_id").agg(F.max("version").alias("version")).select("vec_id", "version.*")
 
 
-def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+def as_matrix(vectors: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """One or more lists of equal length, as rows."""
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    return pc.list_flatten(vectors).to_numpy().astype(dtype, copy=False).reshape(len(vectors), -1)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
