@@ -94,9 +94,17 @@ def test_url_verdicts_and_shards_need_no_python_worker(spark, sample_dir):
 def test_an_empty_corpus_gives_empty_results(spark, make_corpus):
     corpus = make_corpus()
     jobs = [
-        *(queries.embedding_duplicates, queries.nearest_embeddings, queries.packed_pieces, queries.quality_scores),
-        *(queries.url_verdicts, queries.stored_tokens, queries.document_shards, queries.text_duplicates),
-        *(queries.archived_pages, queries.source_mix, corpus_pipeline.run),
+        queries.embedding_duplicates,
+        queries.nearest_embeddings,
+        queries.packed_pieces,
+        queries.quality_scores,
+        queries.url_verdicts,
+        queries.stored_tokens,
+        queries.document_shards,
+        queries.text_duplicates,
+        queries.archived_pages,
+        queries.source_mix,
+        corpus_pipeline.run,
     ]
     assert run_together(spark, [lambda job=job: job(spark, corpus).collect() for job in jobs]) == [[]] * len(jobs)
 

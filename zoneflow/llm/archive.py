@@ -47,6 +47,7 @@ class WebArchive:
 
         A null html is an empty payload, and a null or empty url is ``about:blank``. A page without an id is a
         response that nothing refers to. Repeated rows give the same record each, and other columns are ignored.
+        A payload is stored whole however long it is, and no pages add nothing.
         """
         pages = pages.selectExpr(
             "struct(bigint(page_id) AS page_id, string(url) AS url) AS page",

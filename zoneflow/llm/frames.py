@@ -60,7 +60,7 @@ def with_stored_position(rows: DataFrame, *columns: str) -> DataFrame:
         located = rows.select(*columns, origin["file_path"].alias("file"), origin["row_index"].alias("row_index"))
     except AnalysisException:
         return rows.select(*columns, F.lit(None).cast("long").alias("position"))
-    earlier = Window.partitionBy(F.lit(0)).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = located.groupBy("file").count().select("file", F.zeroifnull(F.sum("count").over(earlier)).alias("start"))
     return located.join(store(starts, "file-starts"), "file").selectExpr(*columns, "start + row_index AS position")
 

@@ -86,7 +86,8 @@ def mix(documents: DataFrame, targets: Targets, blocks: Blocks = Blocks(), seed:
 
     Null is a source like any other. A source without documents gives its share to the rest, and one without weight
     has null slots. Shares are exact if they fit ``MAX_PERIOD``, and else rounded down to its precision. Every row is
-    kept. Rows with the same id, or with none, follow each other in any order. Texts are not read.
+    kept with its other columns, and no rows give no rows. Rows with the same id, or with none, follow each other in
+    any order. Texts are not read.
     """
     spark = documents.sparkSession
     # Stream 0 is that of the sources that are not named.

@@ -56,8 +56,17 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     """A row per piece of packed sequences, with the ids that its sequence holds in its place."""
     pieces = sequences.select("sequence_id", "tier", "step_id", "device", "ids", F.inline("pieces"))
     return pieces.withColumn("ids", F.expr("substring(ids, int(4 * offset + 1), int(4 * length))")).selectExpr(
-        *("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"),
-        *("tier", "step_id", "device", "ids"),
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "tier",
+        "step_id",
+        "device",
+        "ids",
     )
 
 
@@ -122,8 +131,15 @@ def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     corpus = ShardedCorpus(scratch_folder(spark, "shards").path)
     slot_map = corpus.write(read_table(spark, corpus_dir, "documents"), n_shards=16)
     return corpus.read().selectExpr(
-        *("doc_id", "size", "crc32(coalesce(text, '')) AS text_crc32", "'bytes' AS law", "shard", "position AS slot"),
-        *("int(NULL) AS grown_shard", "virtual_slot", f"{slot_map.version} AS map_version"),
+        "doc_id",
+        "size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "position AS slot",
+        "int(NULL) AS grown_shard",
+        "virtual_slot",
+        f"{slot_map.version} AS map_version",
     )
 
 

@@ -48,6 +48,13 @@ class TokenFile:
         for section in (self.doc_ids.astype("<i8"), self.offsets.astype("<i8"), *self.codes.sections()):
             yield section.nbytes.to_bytes(8, "little") + section.tobytes() + bytes(-section.nbytes % 8)
 
+    def ids(self) -> np.ndarray:
+        """All ids. Each document's first is also fetched by direct access, which checks the rank directories."""
+        ids, firsts = self.codes.decode(), self.offsets[:-1]
+        if len(ids) != self.offsets[-1] or (self.codes.take(firsts) != ids[firsts]).any():
+            raise ValueError("The sections of this token file do not agree.")
+        return ids
+
     @classmethod
     def open(cls, content: pa.Buffer | bytes) -> "TokenFile":
         """Find the sections of a file without reading them."""
@@ -104,7 +111,7 @@ class TokenStore:
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
                 file = TokenFile.open(files.mapped(entry["file"]))
-                starts, ids = entry["start"] + file.offsets[:-1], to_binary(file.codes.decode(), file.offsets)
+                starts, ids = entry["start"] + file.offsets[:-1], to_binary(file.ids(), file.offsets)
                 yield pa.table([file.doc_ids, starts, np.diff(file.offsets), ids], schema=DOCUMENTS)
 
         # The manifest's own size says nothing of the work behind its rows, so the tasks are counted here.

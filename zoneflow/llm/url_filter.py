@@ -58,8 +58,9 @@ def judge_urls(
     fits decides; of equally long ones, that with the longer host. Where none fits, ``rule`` is null, and the page is
     blocked if it is listed and else allowed. ``bits_per_key`` sizes the filters: it affects cost, never the result.
 
-    Every row is kept, repeated ones too, and a null or malformed URL is allowed. Entries without a host, and rules
-    with a verdict other than allow or block, are ignored. A rule that is given with both verdicts blocks.
+    Every row is kept with its other columns, repeated ones too, and a null or malformed URL is allowed. Entries
+    without a host, and rules with a verdict other than allow or block, are ignored. A rule that is given with both
+    verdicts blocks. Any of the three inputs may be empty.
     """
     url = F.col("url").cast("string")
     parsed = pages.select(whole_row(pages, _ADDED), url.alias("url"), *host_and_path(url))
@@ -71,8 +72,12 @@ def judge_urls(
     # Stored, the decisions have a known size: where they are few, Spark leaves the pages where they are.
     decided = store(decided.select("url", "fit.rule", "fit.verdict", "is_listed"), "url-verdicts")
     return parsed.join(decided, "url", "left").selectExpr(
-        *("row.*", "host", "path", "rule"),
-        *("coalesce(verdict, if(is_listed, 'block', 'allow')) AS verdict", "is_listed IS TRUE AS is_listed"),
+        "row.*",
+        "host",
+        "path",
+        "rule",
+        "coalesce(verdict, if(is_listed, 'block', 'allow')) AS verdict",
+        "is_listed IS TRUE AS is_listed",
     )
 
 
