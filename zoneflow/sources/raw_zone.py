@@ -72,7 +72,7 @@ class RawZone:
         """
         table = self.table(feed)
         extension = rf"\.{table.file_format.extension}"
-        rows = table.read_with_file_names()
+        rows = table.read(with_file=True)
         is_foreign = F.col("_file").rlike(rf"(?s)\A(?!{_signature(feed)}).*{extension}\z")
         if len(table.folders()) == len(table.path.children()) and table.files().filter(is_foreign).isEmpty():
             return rows.drop("_file")

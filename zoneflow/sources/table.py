@@ -73,19 +73,19 @@ class Table:
         """The names of the partitions that some rows belong to: one short string per folder."""
         return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table or some partitions; others are not even listed. An absent table is empty."""
-        return self.read_with_file_names(partitions).drop("_file")
+    def read(self, partitions: Collection[str] | None = None, with_file: bool = False) -> DataFrame:
+        """The whole table or some partitions; others are not even listed. An absent table is empty.
 
-    def read_with_file_names(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """Adds ``_file``, which is null for staged rows. A condition on it is decided before any file is opened."""
+        ``with_file`` adds the name of each row's ``_file``, or null for a staged row. A condition on it is decided
+        before any file is opened.
+        """
         for stage, note in self._unfinished():
             if note["replace"]:
                 # These partitions may be half replaced, but the staged rows are all that they will hold.
                 wanted = {*self.folders(), *note["replace"]} if partitions is None else set(partitions)
                 staged = self._staged_rows(stage).filter(self.partition_name().isin(wanted))
-                return stack([self._read_folders(wanted - note["replace"].keys()), staged])
-        return self._read_folders(partitions)
+                return stack([self._read_folders(wanted - note["replace"].keys(), with_file), staged])
+        return self._read_folders(partitions, with_file)
 
     def files(self) -> DataFrame:
         """``(name, _file, length)``: the partition, name and size of each file, from the listing alone."""
@@ -159,13 +159,13 @@ class Table:
             if (stage / "note").exists() and not (stage / "finished").exists():
                 yield stage, json.loads((stage / "note").read_text())
 
-    def _read_folders(self, partitions: Collection[str] | None) -> DataFrame:
+    def _read_folders(self, partitions: Collection[str] | None, with_file: bool) -> DataFrame:
         chosen = [folder for name, folder in self.folders().items() if partitions is None or name in partitions]
         if not chosen:
-            return small_frame(self.spark, [], f"{self.schema}, _file string")
+            return small_frame(self.spark, [], f"{self.schema}, _file string" if with_file else self.schema)
         reader = self.file_format.reader(self.spark, self._file_schema).option("basePath", str(self.path))
         rows = self._from_files(reader.load([folder.literal for folder in chosen]))
-        return rows.select(*self.columns, _file_name())
+        return rows.select(*self.columns, _file_name()) if with_file else rows.select(*self.columns)
 
     def _staged_rows(self, stage: LakePath) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet((stage / "rows").literal)
