@@ -57,3 +57,16 @@ def test_the_stages_run_one_by_one_and_report_failure(run, lake):
 def test_an_export_is_cleansed_straight_from_its_files(run, lake):
     assert run("cleanse-export", "users") == 0
     assert rows_of(lake.cleansed.read("users"), "id", "email") == [(3, "a@shop.example")]
+
+
+def test_watching_and_scanning_publish_a_file_once_between_them(run, lake):
+    assert run("watch") == run("publish-changes") == 0
+    assert lake.topics.read(["ads"]).count() == 1
+
+
+def test_an_old_zone_is_migrated_and_a_user_erased_from_it(run, spark, lake, tmp_path):
+    write_files(tmp_path, {"old/transactions/2024-03-01/t.csv": "date,user_id\n2024-03-01,0\n2024-03-01,1\n"})
+    spark.range(1).toDF("user_id").write.parquet(str(tmp_path / "users"))
+    assert run("migrate", str(tmp_path / "old"), with_landing=False) == 0
+    assert run("erase", str(tmp_path / "users"), with_landing=False) == 0
+    assert rows_of(lake.raw.read(TRANSACTIONS), "user_id") == [("1",)]
