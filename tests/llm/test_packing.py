@@ -3,6 +3,8 @@ from collections import Counter, defaultdict
 from itertools import accumulate, groupby
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -81,6 +83,13 @@ def test_pools_can_follow_the_order_in_which_documents_are_stored(spark, folder,
     assert len(pools) == 300 and pools == sorted(pools) and pools[-1] > 4
 
 
+def test_stored_order_holds_beyond_five_digits_of_parts(spark, tmp_path):
+    for doc_id, name in enumerate(["00007-x-c000", "00007-x-c001", "20000-x-c000", "99999-x-c000", "100000-x-c000"]):
+        pq.write_table(pa.table({"doc_id": [doc_id]}), tmp_path / f"part-{name}.parquet")
+    ordered = with_stored_position(spark.read.parquet(str(tmp_path)), "doc_id")
+    assert sorted(rows_of(ordered, "position", "doc_id")) == list(enumerate(range(5)))
+
+
 def test_repeated_rows_are_each_packed(spark, vocabulary, ids_of):
     (sequence,) = pack(documents(spark, [(1, "twice")] * 2), vocabulary).collect()
     assert np.frombuffer(sequence.ids, "<u4").tolist() == ids_of("twice") * 2 and sequence.tier == 512

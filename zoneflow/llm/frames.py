@@ -32,13 +32,17 @@ def hashed_part(n_parts: int | Column, *key: str | Column) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(n_parts)).cast("int")
 
 
+def count_tasks(spark: SparkSession, needed: int) -> int:
+    """The session's number of shuffle partitions, or more where the data need that."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
+
+
 def dealt(rows: DataFrame, part: str, n_parts: int) -> DataFrame:
     """Deal numbered parts to the tasks in turn, ready to be grouped.
 
     Spark would hash them, and with so few and large groups some tasks would get several times their share.
     """
-    n_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_parts // 32)
-    return rows.repartitionById(n_tasks, part)
+    return rows.repartitionById(count_tasks(rows.sparkSession, n_parts // 32), part)
 
 
 def whole_row(rows: DataFrame, without: Sequence[str] = ()) -> Column:
@@ -53,14 +57,16 @@ def whole_row(rows: DataFrame, without: Sequence[str] = ()) -> Column:
 def with_stored_position(rows: DataFrame, *columns: str) -> DataFrame:
     """Some columns of rows that come straight from Parquet files, and each one's ``position`` in their order.
 
-    The files follow each other by name. Rows of any other origin have no order, and their position is null.
+    The files follow each other by their part numbers, which outgrow their five digits in a large table, and then by
+    name. Rows of any other origin have no order, and their position is null.
     """
     try:
         origin = rows.metadataColumn("_metadata")
         located = rows.select(*columns, origin["file_path"].alias("file"), origin["row_index"].alias("row_index"))
     except AnalysisException:
         return rows.select(*columns, F.lit(None).cast("long").alias("position"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    earlier = Window.orderBy(part, "file").rowsBetween(Window.unboundedPreceding, -1)
     starts = located.groupBy("file").count().select("file", F.zeroifnull(F.sum("count").over(earlier)).alias("start"))
     return located.join(store(starts, "file-starts"), "file").selectExpr(*columns, "start + row_index AS position")
 
