@@ -3,9 +3,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, rows_of, stopping_at
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from zoneflow.llm import sharding
 from zoneflow.llm.sharding import ShardedCorpus, SlotMap
 from zoneflow.sources.paths import LakePath
 
@@ -58,6 +60,20 @@ def test_a_text_with_a_third_of_the_rows_is_spread(spark, folder):
     assert len(sizes) == 16 and spread_of(sizes) <= 0.02
 
 
+@pytest.mark.parametrize("broadcast_lanes", [sharding.BROADCAST_LANES, 0])
+def test_no_task_takes_a_whole_slot_that_outgrows_a_lane(spark, monkeypatch, broadcast_lanes):
+    monkeypatch.setattr(sharding, "BROADCAST_LANES", broadcast_lanes)
+    rows = documents(spark, ((number if number % 3 else None, prose(number, 30)) for number in range(3000)))
+    slot_map, loads = sharding.rebalance(rows, SlotMap.blank(4), 2)
+    lane_bytes = min(loads.sizes) // 6
+    records = sharding.assign(rows, slot_map, loads, lane_bytes).withColumn("task", F.spark_partition_id())
+
+    assert sum(sizes_by_shard(records)) == sum(loads.sizes) and bag(records, "doc_id", "text") == bag(rows)
+    tasks, shards, positions, sizes = zip(*rows_of(records, "task", "shard", "position", "size"))
+    assert np.bincount(tasks, sizes).max() <= 2 * lane_bytes
+    assert list(zip(shards, positions)) == sorted(zip(shards, positions))
+
+
 def test_odd_rows(spark, folder):
     rows = [(1, None), (2, ""), (3, "é😀"), (3, "é😀"), (None, "no id"), (4, "x" * 300_000)]
     corpus = ShardedCorpus(folder)

@@ -14,9 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zoneflow.llm.frames import hashed_part, shuffles_released, whole_row
+from zoneflow.llm.arrays import MIB
+from zoneflow.llm.frames import ROW_BYTES, count_tasks, hashed_part, shuffles_released, whole_row
 from zoneflow.sources.paths import LakePath
 
+LANE_BYTES = 128 * MIB
+# Up to this many lanes, or 128 TiB, their first positions are sent to every executor at 16 bytes each.
+BROADCAST_LANES = 1 << 20
+
 _ADDED = ("size", "virtual_slot", "position", "shard")
 _TEXT = "coalesce(string(text), '')"
 _SIZE = f"bigint(octet_length({_TEXT})) + 1"
@@ -59,6 +64,15 @@ class SlotMap:
             loads.sizes[slot], loads.counts[slot] = size, count
         return loads
 
+    def sums_before(self, amounts: Sequence[int], across_shards: bool = False) -> list[int]:
+        """For each slot, the amount in the earlier slots of its shard and, if asked for, in all earlier shards."""
+        totals, sums = [0] * self.n_shards, []
+        for shard, amount in zip(self.shards, amounts):
+            sums.append(totals[shard])
+            totals[shard] += amount
+        bases = list(accumulate(totals, initial=0))
+        return [own + bases[shard] for own, shard in zip(sums, self.shards)] if across_shards else sums
+
     def edited(self, sizes: Sequence[int], n_shards: int, tolerance: float) -> "SlotMap":
         """The next version, whose shards differ by at most ``tolerance`` of their mean if the slots allow that.
 
@@ -104,33 +118,48 @@ def rebalance(documents: DataFrame, current: SlotMap, n_shards: int, tolerance:
     return current.edited(loads.sizes, n_shards, tolerance), loads
 
 
-def assign(documents: DataFrame, slot_map: SlotMap, loads: Loads) -> DataFrame:
+def assign(documents: DataFrame, slot_map: SlotMap, loads: Loads, lane_bytes: int = LANE_BYTES) -> DataFrame:
     """Add or replace ``size``, ``virtual_slot``, ``position`` and ``shard`` on every row of ``(doc_id, text)``.
 
     ``size`` is the UTF-8 bytes of the text plus 1. ``position`` numbers a shard's records from 0 without gaps, slot
-    after slot. A crowded slot is split by id into lanes of about twice the mean slot's records. Counting the lanes
-    gives each its first position, so only single lanes are sorted.
+    after slot. Slots grow with the corpus, so each is hashed into lanes of at most about ``lane_bytes`` and twice the
+    mean slot's records. Counting the lanes gives each its first position. The known loads then deal consecutive lanes
+    to tasks of equal weight, which takes no sampling and leaves a shard's records in the order of their positions.
 
     A null text counts as empty, and a null id is placed like any other. Repeated rows get a position each.
     """
+    weights = [size + ROW_BYTES * count for size, count in zip(*loads)]
     lane_records = 2 * sum(loads.counts) // len(loads.counts) + 16
-    n_lanes = [count // lane_records + 1 for count in loads.counts]
+    n_lanes = [max(weight // lane_bytes, count // lane_records) + 1 for weight, count in zip(weights, loads.counts)]
+    n_tasks = count_tasks(documents.sparkSession, sum(weights) // lane_bytes)
+    task_bytes = sum(weights) // n_tasks + 1
+
     slot, lane = F.col("virtual_slot"), F.col("lane")
-    first_lane = _constants(accumulate(n_lanes, initial=0))[slot]
     records = (
         documents.select(whole_row(documents, _ADDED), F.expr(_SIZE).alias("size"), slot_map.slot())
         .withColumn("shard", _constants(slot_map.shards)[slot].cast("int"))
-        .withColumn("lane", first_lane + hashed_part(_constants(n_lanes)[slot], "row.doc_id"))
+        .withColumn("lane", hashed_part(_constants(n_lanes)[slot], F.lit(1), "row.doc_id", "row.text"))
     )
-    counts = dict(records.groupBy(lane).count().collect() if max(n_lanes) > 1 else enumerate(loads.counts))
-    filled, firsts = [0] * slot_map.n_shards, []
-    for number, shard in enumerate(shard for shard, n in zip(slot_map.shards, n_lanes) for _ in range(n)):
-        firsts.append(filled[shard])
-        filled[shard] += counts.get(number, 0)
-
-    within_lane = F.row_number().over(Window.partitionBy("shard", lane).orderBy("row.doc_id", F.xxhash64("row.text")))
-    ordered = records.repartitionByRange("shard", lane)
-    return ordered.withColumn("position", _constants(firsts)[lane] + within_lane - 1).select("row.*", *_ADDED)
+    lane_weight = _constants(weight // n for weight, n in zip(weights, n_lanes))[slot]
+    weight_before = _constants(slot_map.sums_before(weights, across_shards=True))[slot] + lane * lane_weight
+    task = F.call_function("div", weight_before, F.lit(task_bytes)).cast("int")
+    placed = _with_lane_start(records, n_lanes).withColumn("task", task).repartitionById(n_tasks, "task")
+
+    in_lane = Window.partitionBy("shard", "task", slot, lane).orderBy("row.doc_id", F.xxhash64("row.text"))
+    first = _constants(slot_map.sums_before(loads.counts))[slot] + F.col("lane_start")
+    return placed.withColumn("position", first + F.row_number().over(in_lane) - 1).select("row.*", *_ADDED)
+
+
+def _with_lane_start(records: DataFrame, n_lanes: Sequence[int]) -> DataFrame:
+    """Add ``lane_start``: the number of records in the earlier lanes of each one's slot."""
+    n_later_lanes = sum(n_lanes) - len(n_lanes)
+    if not n_later_lanes:
+        return records.withColumn("lane_start", F.lit(0))
+    key = ["virtual_slot", "lane"]
+    earlier = Window.partitionBy("virtual_slot").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
+    starts = records.groupBy(*key).count().select(*key, F.sum("count").over(earlier).alias("lane_start")).dropna()
+    starts = starts.hint("broadcast" if n_later_lanes <= BROADCAST_LANES else "shuffle_hash")
+    return records.join(starts, key, "left").fillna({"lane_start": 0})
 
 
 @dataclass(frozen=True)
