@@ -23,8 +23,9 @@ from zoneflow.session import small_frame
 MAX_PERIOD = 1 << 16
 
 _ADDED = ("target_share", "block", "release", "deadline", "slot", "block_offset", "selected")
-# A source's documents are numbered in this many ranges, so that a large source is not sorted by one task.
-_RANGE_BITS = 10
+# A source's documents are numbered in ranges of their hashes, so that a large source is not sorted by one task.
+_RANGE_ROWS = 8192
+_LEAST_RANGE_BITS = 10
 
 
 class Targets(NamedTuple):
@@ -76,6 +77,11 @@ def pfair_period(weights: Sequence[int]) -> Iterator[Turn]:
         yield Turn(stream, turn, release, deadline, slot)
 
 
+def range_bits(n_rows: int) -> int:
+    """How many leading bits of a hash cut a source of this size into ranges that a task can sort."""
+    return max(_LEAST_RANGE_BITS, (n_rows // _RANGE_ROWS).bit_length())
+
+
 def mix(documents: DataFrame, targets: Targets, blocks: Blocks = Blocks(), seed: int = 0) -> DataFrame:
     """Give every row of ``(doc_id, source)`` its place in the mix, in columns that are added or replaced.
 
@@ -100,10 +106,11 @@ def mix(documents: DataFrame, targets: Targets, blocks: Blocks = Blocks(), seed:
     rows = (
         documents.select(whole_row(documents, _ADDED), blocks.amount().alias("amount"), lot)
         .join(F.broadcast(named), F.expr("string(row.source) <=> name"), "left")
-        .withColumns({"stream": F.zeroifnull("stream"), "range": F.shiftright("lot", 64 - _RANGE_BITS)})
+        .withColumn("stream", F.zeroifnull("stream"))
     )
 
-    supply = {stream: blocks.count(total) for stream, total in rows.groupBy("stream").sum("amount").collect()}
+    totals = rows.groupBy("stream").agg(F.sum("amount"), F.count("*")).collect()
+    supply = {stream: blocks.count(amount) for stream, amount, _ in totals}
     weights = _whole_weights([weight if stream in supply else 0 for stream, weight in enumerate(wanted)])
     period, turns = sum(weights), list(pfair_period(weights))
     # The slots that each stream's first missing block would take.
@@ -114,12 +121,13 @@ def mix(documents: DataFrame, targets: Targets, blocks: Blocks = Blocks(), seed:
     ]
     length = min(ends if targets.length is None else [*ends, targets.length], default=0)
 
-    shares = small_frame(spark, (item for item in enumerate(weights) if item[1]), "stream int, weight long")
+    streams = ((stream, weights[stream] or None, range_bits(n_rows)) for stream, _, n_rows in totals)
+    rows = rows.join(F.broadcast(small_frame(spark, streams, "stream int, weight long, bits int")), "stream")
+    rows = rows.withColumn("range", F.expr("shiftright(lot, 64 - bits)"))
     schedule = small_frame(spark, turns, "stream int, turn long, release long, deadline long, slot long")
     return (
         running_total(rows, "end", F.col("amount"), ["stream"], ["range"], "lot")
         .withColumn("block", F.expr(f"(end - amount) div {blocks.size}"))
-        .join(F.broadcast(shares), "stream", "left")
         .withColumn("turn", F.col("block") % F.col("weight"))
         .join(F.broadcast(schedule), ["stream", "turn"], "left")
         .withColumns({name: F.expr(f"block div weight * {period} + {name}") for name in Turn._fields[2:]})
