@@ -75,6 +75,20 @@ def test_a_payload_is_stored_once_across_crawls(spark, archive):
     assert archive.records().count() == len(PAGES) + 2
 
 
+def test_a_frequent_payload_is_rebuilt_by_several_tasks(spark, folder):
+    archive = WebArchive(folder)
+    pages = [(page_id, "u", SHARED if page_id % 3 else prose(page_id, 40)) for page_id in range(900)]
+    archive.add_pages(small_frame(spark, pages, "page_id long, url string, html string"), "crawl", FETCHED_AT)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = archive.records(portion=20).selectExpr("position", "record", "payload", "spark_partition_id()")
+        rebuilt = rows_of(records)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(row[:3] for row in rebuilt) == sorted(rows_of(archive.records(), "position", "record", "payload"))
+    assert len({task for _, _, payload, task in rebuilt if payload == SHARED.encode()}) > 1
+
+
 def test_files_come_back_byte_for_byte(folder, archive):
     exported = sorted(rows_of(archive.export(folder / "first", file_bytes=1500)))
     assert len(exported) > 2 and sum(n_records for _, n_records in exported) == len(PAGES)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from zoneflow.llm import warc
 from zoneflow.llm.arrays import MIB, tables_by_bytes
 from zoneflow.llm.files import write_part
-from zoneflow.llm.frames import shuffles_released
+from zoneflow.llm.frames import hashed_part, shuffles_released
 from zoneflow.operators.joins import look_up
 from zoneflow.scratch import scratch_scope, store
 from zoneflow.sources.listing import SharedFolder, list_files
@@ -76,15 +76,17 @@ class WebArchive:
             records = store(records.withColumn("digest", F.sha2("payload", 256)), "warc-records")
             self._add(records, records.select("source", "position", "head", "digest", F.lit(True)))
 
-    def records(self) -> DataFrame:
+    def records(self, portion: int = 8192) -> DataFrame:
         """``(source, position, record, digest, payload)``: each original record, and the payload that it names.
 
         A revisit that ``add_pages`` made comes with the full payload; one that came from a file has only its own.
         Every payload is checked against its digest, and one that is damaged or missing fails the query.
+        The records that share a payload are rebuilt in separate portions of about ``portion``.
         """
         intact = self._table("payloads").filter(F.sha2("payload", 256) == F.col("digest"))
         lost = F.raise_error(F.concat(F.lit("A payload is damaged or missing: "), "digest"))
-        joined = self._table("heads").join(intact, "digest", "left").withColumn("payload", F.coalesce("payload", lost))
+        joined = _with_payloads(self._table("heads"), intact, portion)
+        joined = joined.withColumn("payload", F.coalesce("payload", lost))
         body = F.when(F.col("includes_payload"), F.col("payload")).otherwise(F.lit(b""))
         record = F.concat("head", body, F.lit(warc.END)).alias("record")
         return joined.select("source", "position", record, "digest", "payload")
@@ -119,3 +121,16 @@ class WebArchive:
 
     def _table(self, name: str) -> DataFrame:
         return self.folder.spark.read.schema(_SCHEMAS[name]).parquet((self.folder / name).literal)
+
+
+def _with_payloads(heads: DataFrame, payloads: DataFrame, portion: int) -> DataFrame:
+    """Join each head to its payload, with a copy of a frequent payload for every portion of its heads.
+
+    Spark splits a hot key by the bytes that enter a join. Heads are small, so it would not see the work behind them.
+    """
+    counts = heads.groupBy("digest").agg(F.ceil(F.count("*") / portion).cast("int").alias("n_portions"))
+    frequent = store(counts.filter("n_portions > 1"), "frequent-payloads")
+    heads, payloads = (side.join(frequent, "digest", "left").fillna({"n_portions": 1}) for side in (heads, payloads))
+    heads = heads.withColumn("portion", hashed_part(F.col("n_portions"), "source", "position", "head"))
+    copies = payloads.selectExpr("digest", "explode(sequence(0, n_portions - 1)) AS portion", "payload")
+    return heads.join(copies, ["digest", "portion"], "left")
