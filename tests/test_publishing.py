@@ -2,9 +2,10 @@ import datetime as dt
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import START, bag, local, rows_of, stopping_at, write_files
+from tests.helpers import START, bag, data_files, local, rows_of, stopping_at, write_files
 from zoneflow.plans import publish
 from zoneflow.queries import publishing
 from zoneflow.session import small_frame
@@ -89,6 +90,30 @@ def test_a_stopped_scan_neither_loses_nor_repeats_a_file(landing, lake, call):
     assert bag(lake.topics.read(), "path") == bag(lake.manifest.read(), "path") == expected
 
 
+def test_the_manifest_is_tidied_and_a_stop_in_the_middle_repeats_no_file(landing, lake, monkeypatch):
+    monkeypatch.setattr(publish, "TIDY_EVERY", 2)
+
+    def scan_after_arrival(number: int) -> None:
+        write_files(landing.root, {f"ads_{number}.csv": ONE_AD})
+        publish.publish_changes(landing, lake.topics, lake.manifest)
+
+    write_files(landing.root, {"products.csv": ONE_AD})
+    scan_after_arrival(1)
+    with stopping_at(Table, "_overwrite_partitions"):
+        scan_after_arrival(2)
+    scan_after_arrival(3)
+    scan_after_arrival(4)
+    tidied = data_files(lake.manifest)
+    publish.publish_changes(landing, lake.topics, lake.manifest)
+
+    assert data_files(lake.manifest) == tidied and [len(names) for names in tidied.values()] == [1, 1]
+    entries = {(number, f"ads_{number}.csv"): 1 for number in range(1, 5)}
+    assert bag(lake.manifest.read(), "scan", "path") == entries | {(1, "products.csv"): 1}
+    assert bag(lake.topics.read(["ads"]), "path") == {(path,): 1 for _, path in entries}
+    claims = local(lake.manifest.path).glob("_claims/format=*/*.parquet")
+    assert [pq.read_metadata(file).num_rows for file in claims] == [0]
+
+
 def test_the_watcher_publishes_each_file_once_across_stops(landing, lake):
     watcher = Watcher(landing, lake.topics, lake.manifest)
     write_files(landing.root, {"ads.csv": ONE_AD})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from zoneflow.operators import records
 from zoneflow.operators.joins import without_keys
 from zoneflow.operators.messages import decode_fields
+from zoneflow.plans.maintain import compact
 from zoneflow.scratch import scratch_scope
 from zoneflow.session import cached, small_frame
 from zoneflow.sources.landing import VERSION, LandingFolder
@@ -16,6 +17,10 @@ from zoneflow.sources.paths import LakePath
 from zoneflow.sources.table import Batch, Table
 from zoneflow.sources.topics import Topics
 
+# After this many scans that found something, the manifest's small files are merged and spent claims are dropped.
+TIDY_EVERY = 32
+_SCANS = "scans"
+
 
 @scratch_scope()
 def publish(landing: LandingFolder, files: DataFrame, topics: Topics) -> None:
@@ -54,7 +59,7 @@ def publish_files(
 def manifest_table(path: LakePath) -> Table:
     """The durable record of which versions of which files have been published."""
     schema = "path string, modified_at timestamp, length bigint, topic string, n_messages bigint, scan int"
-    return Table(path, schema, "scan")
+    return Table(path, schema, "topic")
 
 
 @scratch_scope()
@@ -63,22 +68,29 @@ def publish_changes(landing: LandingFolder, topics: Topics, manifest: Table, sca
 
     A scan first claims the versions that it found, then sends them as one numbered batch, and then enters them in
     the manifest. The next scan finishes a stopped one under the same number. So no file is lost, and a sink that
-    knows batches, as the folder of topics does, gets none twice.
+    knows batches, as the folder of topics does, gets none twice. A scan that finds nothing writes nothing, and the
+    number of the manifest's files does not grow with the number of scans.
 
     ``scan`` labels the new entries. It must exceed all earlier labels, and by default does so by one.
     """
     schema = "path string, modified_at timestamp, length bigint, location string, format string, topic string, scan int"
-    claims = Table(manifest.path / "_claims", schema, "scan")
+    claims = Table(manifest.path / "_claims", schema, "format")
     claims.recover()
     manifest.recover()
     _send_claimed(landing, topics, claims, manifest)
 
-    last = max(map(int, manifest.folders()), default=0)
+    last = max(manifest.last_batch(_SCANS), 0)
     if scan is not None and scan <= last:
         raise ValueError(f"The manifest already holds scan {last}.")
-    changed = without_keys(landing.files().filter("format IS NOT NULL"), manifest.read(), VERSION)
-    claims.append(changed.withColumn("scan", F.lit(scan or last + 1)))
+    scan = scan or last + 1
+    with cached(without_keys(landing.files().filter("format IS NOT NULL"), manifest.read(), VERSION)) as changed:
+        if not changed.count():
+            return
+        claims.append(changed.withColumn("scan", F.lit(scan)), Batch(_SCANS, scan))
     _send_claimed(landing, topics, claims, manifest)
+    if scan // TIDY_EVERY > last // TIDY_EVERY:
+        compact(manifest)
+        claims.update(claims.folders(), lambda spent: spent.limit(0))
 
 
 def rejected_records(topics: Topics) -> DataFrame:
@@ -91,12 +103,15 @@ def _messages(landing: LandingFolder, files: DataFrame) -> DataFrame:
 
 
 def _send_claimed(landing: LandingFolder, topics: Topics, claims: Table, manifest: Table) -> None:
-    for scan in sorted(claims.folders().keys() - manifest.folders().keys(), key=int):
-        files = claims.read([scan])
-        with cached(_messages(landing, files)) as messages:
-            topics.publish(messages, Batch(_writer_name(claims), int(scan)))
-            counted = files.join(messages.groupBy("path", "topic").count(), ["path", "topic"], "left")
-            manifest.append(counted.withColumn("n_messages", F.zeroifnull("count")))
+    """Finish the latest scan, unless the manifest has it. No scan claims anything before the last is finished."""
+    batch = Batch(_SCANS, claims.last_batch(_SCANS))
+    if manifest.has_taken(batch):
+        return
+    files = claims.read().filter(F.col("scan") == batch.number)
+    with cached(_messages(landing, files)) as messages:
+        topics.publish(messages, Batch(_writer_name(claims), batch.number))
+        counted = files.join(messages.groupBy("path", "topic").count(), ["path", "topic"], "left")
+        manifest.append(counted.withColumn("n_messages", F.zeroifnull("count")), batch)
 
 
 def _writer_name(claims: Table) -> str:

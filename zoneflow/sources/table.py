@@ -142,11 +142,13 @@ class Table:
         """Add rows in place of the stored ones with the same key. The key must decide the partition."""
         self.update(self.partitions_of(rows), lambda stored: without_keys(stored, rows, key).unionByName(rows))
 
+    def last_batch(self, writer: str) -> int:
+        """The number of the latest batch that the table has taken from a writer, or -1."""
+        marker = self.path / "_batches" / writer
+        return int(marker.read_text()) if marker.exists() else -1
+
     def has_taken(self, batch: Batch | None) -> bool:
-        if batch is None:
-            return False
-        marker = self.path / "_batches" / batch.writer
-        return marker.exists() and int(marker.read_text()) >= batch.number
+        return batch is not None and self.last_batch(batch.writer) >= batch.number
 
     def recover(self) -> None:
         """Finish the changes of a writer that stopped. Call this before reading in order to write."""
