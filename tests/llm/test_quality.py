@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words
-from zoneflow.llm.quality import Features, Ftrl, _sample, train
+from zoneflow.llm.quality import Features, Ftrl, QualityModel, _sample, train
 from zoneflow.session import small_frame
 
 
@@ -80,3 +80,16 @@ def test_the_sample_is_bounded_and_conflicting_labels_are_averaged(spark):
 def test_without_labels_every_text_scores_a_half(spark):
     rows = documents(spark, [(1, "some text")])
     assert rows_of(train(rows, labels(spark, [])).score(rows), "score") == [(0.5,)]
+
+
+@pytest.mark.parametrize("n_labels", [0, 40])
+def test_a_saved_model_gives_the_same_scores(spark, folder, n_labels):
+    texts = [prose(doc_id, 60) if doc_id % 2 else "buy now " * 30 for doc_id in range(40)]
+    labels = small_frame(spark, ((doc_id, doc_id % 2) for doc_id in range(n_labels)), "doc_id long, label int")
+    model = train(documents(spark, enumerate(texts)), labels, Features(bits=12, order=3), epochs=1)
+    model.save(folder / "model.json")
+    loaded, probes = QualityModel.load(folder / "model.json"), pa.array([*texts, *ODD_TEXTS])
+    assert loaded.probabilities(probes).tolist() == model.probabilities(probes).tolist()
+    assert loaded.features == model.features and loaded.weights.any() == bool(n_labels)
+    with pytest.raises(FileExistsError):
+        model.save(folder / "model.json")

@@ -3,8 +3,9 @@
 The update rule is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013).
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from zoneflow.llm.arrays import MIB, from_binary, slices_by_bytes, to_binary
 from zoneflow.llm.frames import count_parts, hashed_part, shuffles_released, texts_of
 from zoneflow.llm.words import AT_SPACES_AND_PUNCTUATION, Hashes, hash_ngrams, hash_words
 from zoneflow.scratch import scratch_scope, store
+from zoneflow.sources.paths import LakePath
 from zoneflow.workers import map_groups, reach_workers
 
 # The learners' states are averaged in stripes of this many numbers, so that no task receives whole states.
@@ -109,6 +111,23 @@ class QualityModel:
         rows, columns, values = self.features.of(texts)
         return _sigmoid(self.bias + np.bincount(rows, self.weights[columns] * values, len(texts)))
 
+    def save(self, file: LakePath) -> None:
+        """Write the model to a new JSON file, so that later crawls can be judged alike. Zero weights are left out."""
+        if file.exists():
+            raise FileExistsError(f"{file} already exists.")
+        columns = np.flatnonzero(self.weights)
+        sparse = {"columns": columns.tolist(), "weights": self.weights[columns].tolist()}
+        file.write_text(json.dumps({"features": asdict(self.features), "bias": self.bias, **sparse}))
+
+    @classmethod
+    def load(cls, file: LakePath) -> "QualityModel":
+        """A saved model, which gives exactly the scores that it gave before."""
+        saved = json.loads(file.read_text())
+        features = Features(**saved["features"])
+        weights = np.zeros(1 << features.bits, np.float32)
+        weights[saved["columns"]] = saved["weights"]
+        return cls(features, weights, saved["bias"])
+
 
 def train(
     documents: DataFrame,
