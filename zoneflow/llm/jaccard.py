@@ -171,19 +171,23 @@ class _PrefixJoin(NamedTuple):
 
         Of the common shingles that a link needs, no more can be missing from the two prefixes than the longer of
         the two suffixes holds. So each shingle by which both prefixes are lengthened requires one more match.
+
+        A leader may meet a third of all documents, so it takes the left side, whose set is attached last. Its pairs
+        then already carry their other set, and Spark, which splits a hot key by bytes, sees their true weight.
         """
         overlap = self._overlap("left_size", "right_size")
         pairs = (
             meetings.filter(f"least(a.rest, b.rest) >= {self._overlap('a.size', 'b.size')}")
-            .selectExpr("least(a.id, b.id) AS left_id", "greatest(a.id, b.id) AS right_id")
-            .distinct()
+            .groupBy(F.least("a.id", "b.id"), F.greatest("a.id", "b.id"))
+            .agg(F.max("b.id").alias("left_id"), F.min("a.id").alias("right_id"))
         )
         matched = self._with_common(pairs, "slice(shared, 1, prefix)")
         candidates = matched.filter(f"common >= {overlap} - greatest(left_suffix, right_suffix)")
-        return (
-            self._with_common(candidates, "shared")
-            .filter(f"common >= {overlap}")
-            .selectExpr("left_id", "right_id", "common / (left_size + right_size - common) AS similarity")
+        links = self._with_common(candidates, "shared").filter(f"common >= {overlap}")
+        return links.selectExpr(
+            "least(left_id, right_id) AS left_id",
+            "greatest(left_id, right_id) AS right_id",
+            "common / (left_size + right_size - common) AS similarity",
         )
 
     def _with_common(self, pairs: DataFrame, shingles: str) -> DataFrame:
