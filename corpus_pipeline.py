@@ -42,12 +42,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep four fifths of the documents, interleaved so that each source counts by the square root of its size.
 
-    Null is a source like any other, and repeated rows count as separate documents.
+    Null is a source like any other, and repeated rows count as separate documents that stay together.
     """
     tune(spark)
-    rows = docs.select(whole_row(docs), "doc_id", "source")
-    mixed = mixing.mix(rows, mixing.tempered_targets(rows))
-    return mixed.filter("selected").orderBy("slot", "block_offset").select("row.*")
+    return mixing.interleave(docs, mixing.tempered_targets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

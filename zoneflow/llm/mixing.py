@@ -1,26 +1,25 @@
-"""Mixing sources to target weights by proportionate-fair scheduling (Baruah et al., 1996).
+"""Mixing sources to target weights.
 
-The mix is a series of slots, each holding one block of one source. Block j, counted from 0, of a source with the
-share w is released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Serving the released block with the
-earliest deadline meets every deadline. So after any t slots, every source has had less than one block more or fewer
-than w t. With whole-number weights the schedule repeats, and one period places the blocks of a corpus of any size.
+The mix is a series of slots, each holding one block of one source. A proportionate-fair schedule fills them, so after
+any number of slots, however large, every source has had less than one block more or fewer than its share.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from heapq import heappop, heappush
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm.frames import whole_row
+from zoneflow.llm.pfair import Schedule
 from zoneflow.operators.running import running_total
+from zoneflow.scratch import store
 from zoneflow.session import small_frame
 
-# The longest period. It bounds the number of separately weighted sources and the precision of their shares.
-MAX_PERIOD = 1 << 16
+# The most sources that can have weights of their own. It bounds the tables that are broadcast.
+MAX_SOURCES = 1 << 16
 
 _ADDED = ("target_share", "block", "release", "deadline", "slot", "block_offset", "selected")
 # A source's documents are numbered in ranges of their hashes, so that a large source is not sorted by one task.
@@ -55,28 +54,6 @@ class Blocks(NamedTuple):
         return -(-total // self.size)
 
 
-class Turn(NamedTuple):
-    stream: int
-    turn: int
-    release: int
-    deadline: int
-    slot: int
-
-
-def pfair_period(weights: Sequence[int]) -> Iterator[Turn]:
-    """One period of the schedule, slot by slot. Each stream has as many turns as its weight; ties go to the first."""
-    period = sum(weights)
-    unreleased = [(0, stream, 0) for stream, weight in enumerate(weights) if weight]
-    released = []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            release, stream, turn = heappop(unreleased)
-            heappush(released, (-(-(turn + 1) * period // weights[stream]), stream, turn, release))
-        deadline, stream, turn, release = heappop(released)
-        heappush(unreleased, ((turn + 1) * period // weights[stream], stream, turn + 1))
-        yield Turn(stream, turn, release, deadline, slot)
-
-
 def range_bits(n_rows: int) -> int:
     """How many leading bits of a hash cut a source of this size into ranges that a task can sort."""
     return max(_LEAST_RANGE_BITS, (n_rows // _RANGE_ROWS).bit_length())
@@ -91,16 +68,16 @@ def mix(documents: DataFrame, targets: Targets, blocks: Blocks = Blocks(), seed:
     source holds beyond its share is not selected. Only a source's last block can be short.
 
     Null is a source like any other. A source without documents gives its share to the rest, and one without weight
-    has null slots. Shares are exact if they fit ``MAX_PERIOD``, and else rounded down to its precision. Every row is
-    kept with its other columns, and no rows give no rows. Rows with the same id, or with none, follow each other in
-    any order. Texts are not read.
+    is not selected. Rows that are not selected have no ``release``, ``deadline`` or ``slot``. Shares are never
+    rounded, and equal deadlines go by the sources' names. Every row is kept with its other columns, and no rows give
+    no rows. Rows with the same id, or with none, follow each other in any order. Texts are not read.
     """
     spark = documents.sparkSession
     # Stream 0 is that of the sources that are not named.
     names = sorted(targets.weights, key=lambda name: (name is None, name))
     wanted = [targets.others, *(targets.weights[name] for name in names)]
-    if len(names) > MAX_PERIOD or not all(0 <= weight < math.inf for weight in wanted):
-        raise ValueError(f"A mix takes up to {MAX_PERIOD} weights, each finite and not negative.")
+    if len(names) > MAX_SOURCES or not all(0 <= weight < math.inf for weight in wanted):
+        raise ValueError(f"A mix takes up to {MAX_SOURCES} weights, each finite and not negative.")
     named = small_frame(spark, enumerate(names, 1), "stream int, name string")
     lot = F.xxhash64("doc_id", F.lit(seed)).alias("lot")
     rows = (
@@ -111,45 +88,56 @@ def mix(documents: DataFrame, targets: Targets, blocks: Blocks = Blocks(), seed:
 
     totals = rows.groupBy("stream").agg(F.sum("amount"), F.count("*")).collect()
     supply = {stream: blocks.count(amount) for stream, amount, _ in totals}
-    weights = _whole_weights([weight if stream in supply else 0 for stream, weight in enumerate(wanted)])
-    period, turns = sum(weights), list(pfair_period(weights))
-    # The slots that each stream's first missing block would take.
-    ends = [
-        supply[stream] // weights[stream] * period + slot
-        for stream, turn, _, _, slot in turns
-        if turn == supply[stream] % weights[stream]
-    ]
-    length = min(ends if targets.length is None else [*ends, targets.length], default=0)
-
-    streams = ((stream, weights[stream] or None, range_bits(n_rows)) for stream, _, n_rows in totals)
-    rows = rows.join(F.broadcast(small_frame(spark, streams, "stream int, weight long, bits int")), "stream")
-    rows = rows.withColumn("range", F.expr("shiftright(lot, 64 - bits)"))
-    schedule = small_frame(spark, turns, "stream int, turn long, release long, deadline long, slot long")
+    schedule = Schedule(_whole_weights([weight if stream in supply else 0 for stream, weight in enumerate(wanted)]))
+    described = (
+        (stream, supply[stream], schedule.weights[stream] / (schedule.total or 1), range_bits(n_rows))
+        for stream, _, n_rows in totals
+    )
+    streams = F.broadcast(small_frame(spark, described, "stream int, supply long, target_share double, bits int"))
+
+    # The mix ends where a stream's first missing block would be served, which is before that block's deadline.
+    limits = [schedule.block(stream, count).deadline for stream, count in supply.items() if schedule.weights[stream]]
+    n_slots = min(limits, default=0)
+    turns = store(schedule.turns(spark, n_slots if targets.length is None else min(n_slots, targets.length)), "turns")
+    length = turns.join(streams, "stream").filter("block >= supply").agg(F.min("slot")).first()[0]
+    turns = turns if length is None else turns.filter(F.col("slot") < length)
+
+    rows = rows.join(streams, "stream").withColumn("range", F.expr("shiftright(lot, 64 - bits)"))
     return (
         running_total(rows, "end", F.col("amount"), ["stream"], ["range"], "lot")
         .withColumn("block", F.expr(f"(end - amount) div {blocks.size}"))
-        .withColumn("turn", F.col("block") % F.col("weight"))
-        .join(F.broadcast(schedule), ["stream", "turn"], "left")
-        .withColumns({name: F.expr(f"block div weight * {period} + {name}") for name in Turn._fields[2:]})
-        .withColumn("target_share", F.zeroifnull("weight") / max(period, 1))
         .withColumn("block_offset", F.expr(f"(end - amount) % {blocks.size}"))
-        .withColumn("selected", F.expr(f"coalesce(slot < {length}, false)"))
+        .join(turns, ["stream", "block"], "left")
+        .withColumn("selected", F.isnotnull("slot"))
         .select("row.*", *_ADDED)
     )
 
 
+def interleave(documents: DataFrame, targets: Targets, blocks: Blocks = Blocks(), seed: int = 0) -> DataFrame:
+    """The rows that ``mix`` selects, unchanged and in the order of the mix.
+
+    Places are worked out on ids and sources alone, and the rest of each row is fetched afterwards. Rows with the same
+    id and source, null or not, each count towards their source's share but stay together. No rows give no rows.
+    """
+    keys = documents.groupBy("doc_id", "source").agg(F.sum(blocks.amount()).alias("amount"))
+    placed = mix(keys, targets, Blocks(blocks.size, "amount"), seed).filter("selected")
+    places = store(placed.selectExpr("struct(doc_id, source) AS key", "slot", "block_offset"), "places")
+    rows = documents.select(F.struct("doc_id", "source").alias("key"), whole_row(documents))
+    return rows.join(places, "key").orderBy("slot", "block_offset").select("row.*")
+
+
 def tempered_targets(
     documents: DataFrame, exponent: float = 0.5, keep: float = 0.8, blocks: Blocks = Blocks()
 ) -> Targets:
     """Targets that use the share ``keep`` of a corpus, and weigh each source by its size to the power ``exponent``.
 
     An exponent of 1 keeps the corpus's own proportions, and 0 makes them equal. A source that is too small for its
-    weight is used whole, and the others make up for it. Sources too small for a turn in every period count as one,
-    which also bounds the number of totals that are fetched.
+    weight is used whole, and the others make up for it. Sources that each hold less than ``2 / MAX_SOURCES`` of
+    the corpus count as one, which bounds the number of totals that are fetched.
     """
     sizes = documents.groupBy(F.col("source").cast("string")).agg(F.sum(blocks.amount())).toDF("source", "size")
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    named = dict(sizes.filter(F.col("size") >= 2 * total / MAX_PERIOD).orderBy("source").collect())
+    named = dict(sizes.filter(F.col("size") >= 2 * total / MAX_SOURCES).orderBy("source").collect())
     supply = [blocks.count(size) for size in (total - sum(named.values()), *named.values())]
 
     quotas, left = [0] * len(supply), round(keep * sum(supply))
@@ -161,8 +149,13 @@ def tempered_targets(
 
 
 def _whole_weights(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the proportions of the weights, with a sum of at most ``MAX_PERIOD``."""
-    exact = [Fraction(weight).limit_denominator(10**9) for weight in weights]
-    total = sum(exact) or 1
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
-    return [int(weight * period / total) for weight in exact]
+    """Whole numbers in exactly the proportions of the weights."""
+    exact = [_as_meant(weight) for weight in weights]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    return [int(weight * scale) for weight in exact]
+
+
+def _as_meant(weight: float) -> Fraction:
+    """A simple fraction such as a third, if the weight is the float nearest to one, and else the decimal it shows."""
+    simple = Fraction(weight).limit_denominator(100)
+    return simple if float(simple) == weight else Fraction(str(weight))
