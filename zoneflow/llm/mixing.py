@@ -5,28 +5,51 @@ any number of slots, however large, every source has had less than one block mor
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm.frames import whole_row
+from zoneflow.llm.frames import hashed_part, whole_row
 from zoneflow.llm.pfair import Schedule
+from zoneflow.operators.joins import look_up
 from zoneflow.operators.running import running_total
 from zoneflow.scratch import store
 from zoneflow.session import small_frame
 
-# The most sources that can have weights of their own. It bounds the tables that are broadcast.
-MAX_SOURCES = 1 << 16
-
 _ADDED = ("target_share", "block", "release", "deadline", "slot", "block_offset", "selected")
 # A source's documents are numbered in ranges of their hashes, so that a large source is not sorted by one task.
 _RANGE_ROWS = 8192
 _LEAST_RANGE_BITS = 10
 
 
+class WeightTable(Mapping):
+    """Whole weights for any number of sources, as ``rows`` of ``(source, weight)`` with one row per source.
+
+    Mixing leaves the rows in Spark. They are only fetched when they are read as a mapping.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows.selectExpr("string(source) AS source", "bigint(weight) AS weight")
+
+    def __getitem__(self, source: str | None) -> int:
+        return dict(self.rows.filter(F.col("source").eqNullSafe(source)).collect())[source]
+
+    def __iter__(self) -> Iterator[str | None]:
+        return (source for source, _ in self.items())
+
+    def __len__(self) -> int:
+        return self.rows.count()
+
+    def items(self):
+        return dict(self.rows.collect()).items()
+
+    def values(self):
+        return dict(self.rows.collect()).values()
+
+
 class Targets(NamedTuple):
     """The weight of each named source, which may be None, and of all ``others`` taken as one.
 
@@ -50,8 +73,8 @@ class Blocks(NamedTuple):
     def amount(self) -> Column:
         return F.greatest(F.col(self.measure).cast("long"), F.lit(1)) if self.measure else F.lit(1).cast("long")
 
-    def count(self, total: int) -> int:
-        return -(-total // self.size)
+    def count(self, total: Column) -> Column:
+        return F.call_function("div", total + (self.size - 1), F.lit(self.size))
 
 
 def range_bits(n_rows: int) -> int:
@@ -69,45 +92,45 @@ def mix(documents: DataFrame, targets: Targets, blocks: Blocks = Blocks(), seed:
 
     Null is a source like any other. A source without documents gives its share to the rest, and one without weight
     is not selected. Rows that are not selected have no ``release``, ``deadline`` or ``slot``. Shares are never
-    rounded, and equal deadlines go by the sources' names. Every row is kept with its other columns, and no rows give
-    no rows. Rows with the same id, or with none, follow each other in any order. Texts are not read.
+    rounded, and equal deadlines go by the sources' names, or with a ``WeightTable`` by weight and then by a hash of
+    the names. Every row is kept with its other columns, and no rows give no rows. Rows with the same id, or with none,
+    follow each other in any order. Texts are not read.
     """
     spark = documents.sparkSession
-    # Stream 0 is that of the sources that are not named.
-    names = sorted(targets.weights, key=lambda name: (name is None, name))
-    wanted = [targets.others, *(targets.weights[name] for name in names)]
-    if len(names) > MAX_SOURCES or not all(0 <= weight < math.inf for weight in wanted):
-        raise ValueError(f"A mix takes up to {MAX_SOURCES} weights, each finite and not negative.")
-    named = small_frame(spark, enumerate(names, 1), "stream int, name string")
-    lot = F.xxhash64("doc_id", F.lit(seed)).alias("lot")
-    rows = (
-        documents.select(whole_row(documents, _ADDED), blocks.amount().alias("amount"), lot)
-        .join(F.broadcast(named), F.expr("string(row.source) <=> name"), "left")
-        .withColumn("stream", F.zeroifnull("stream"))
+    named, wanted = _streams(spark, targets)
+    # Stream 0 has one member: all the sources that are not named.
+    sources = _sizes(documents, blocks).join(named, "name", "left").withColumn("stream", F.zeroifnull("stream"))
+    sources = store(_numbered(sources, "stream").withColumn("member", F.expr("if(stream = 0, 0, number)")), "sources")
+    members = sources.groupBy("stream", "member").agg(
+        blocks.count(F.sum("amount")).alias("supply"), F.sum("n_rows").alias("n_rows")
     )
 
-    totals = rows.groupBy("stream").agg(F.sum("amount"), F.count("*")).collect()
-    supply = {stream: blocks.count(amount) for stream, amount, _ in totals}
-    schedule = Schedule(_whole_weights([weight if stream in supply else 0 for stream, weight in enumerate(wanted)]))
+    totals = members.groupBy("stream").agg(F.count("*"), F.min("supply"), F.max("n_rows")).collect()
+    present = {stream: n_members for stream, n_members, _, _ in totals}
+    weights = _whole_weights([weight if stream in present else 0 for stream, weight in enumerate(wanted)])
+    schedule = Schedule(weights, [present.get(stream, 0) for stream in range(len(weights))])
     described = (
-        (stream, supply[stream], schedule.weights[stream] / (schedule.total or 1), range_bits(n_rows))
-        for stream, _, n_rows in totals
+        (stream, least, weights[stream] / (schedule.total or 1), range_bits(n_rows))
+        for stream, _, least, n_rows in totals
     )
-    streams = F.broadcast(small_frame(spark, described, "stream int, supply long, target_share double, bits int"))
+    streams = F.broadcast(small_frame(spark, described, "stream int, least long, target_share double, bits int"))
 
-    # The mix ends where a stream's first missing block would be served, which is before that block's deadline.
-    limits = [schedule.block(stream, count).deadline for stream, count in supply.items() if schedule.weights[stream]]
-    n_slots = min(limits, default=0)
+    # The mix ends where a member's first missing block would be served, which is before that block's deadline.
+    n_slots = min((schedule.block(own, least).deadline for own, _, least, _ in totals if weights[own]), default=0)
     turns = store(schedule.turns(spark, n_slots if targets.length is None else min(n_slots, targets.length)), "turns")
-    length = turns.join(streams, "stream").filter("block >= supply").agg(F.min("slot")).first()[0]
+    last_turns = turns.join(streams, "stream").filter("block >= least").join(members, ["stream", "member"])
+    length = last_turns.filter("block >= supply").agg(F.min("slot")).first()[0]
     turns = turns if length is None else turns.filter(F.col("slot") < length)
 
+    lot = F.xxhash64("doc_id", F.lit(seed)).alias("lot")
+    rows = documents.select(whole_row(documents, _ADDED), _name(), blocks.amount().alias("amount"), lot)
+    rows = look_up(rows, sources.select("name", "stream", "member"), "name")
     rows = rows.join(streams, "stream").withColumn("range", F.expr("shiftright(lot, 64 - bits)"))
     return (
-        running_total(rows, "end", F.col("amount"), ["stream"], ["range"], "lot")
+        running_total(rows, "end", F.col("amount"), ["stream", "member"], ["range"], "lot")
         .withColumn("block", F.expr(f"(end - amount) div {blocks.size}"))
         .withColumn("block_offset", F.expr(f"(end - amount) % {blocks.size}"))
-        .join(turns, ["stream", "block"], "left")
+        .join(turns, ["stream", "member", "block"], "left")
         .withColumn("selected", F.isnotnull("slot"))
         .select("row.*", *_ADDED)
     )
@@ -132,20 +155,58 @@ def tempered_targets(
     """Targets that use the share ``keep`` of a corpus, and weigh each source by its size to the power ``exponent``.
 
     An exponent of 1 keeps the corpus's own proportions, and 0 makes them equal. A source that is too small for its
-    weight is used whole, and the others make up for it. Sources that each hold less than ``2 / MAX_SOURCES`` of
-    the corpus count as one, which bounds the number of totals that are fetched.
+    weight is used whole, and the others make up for it. Every source has a quota of its own, of at least one block.
+
+    Only the distinct sizes are fetched, and a corpus of n blocks has fewer than the square root of 2 n of them.
     """
-    sizes = documents.groupBy(F.col("source").cast("string")).agg(F.sum(blocks.amount())).toDF("source", "size")
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    named = dict(sizes.filter(F.col("size") >= 2 * total / MAX_SOURCES).orderBy("source").collect())
-    supply = [blocks.count(size) for size in (total - sum(named.values()), *named.values())]
-
-    quotas, left = [0] * len(supply), round(keep * sum(supply))
-    appetite = sum(size**exponent for size in supply if size)
-    for size, stream in sorted((size, stream) for stream, size in enumerate(supply) if size):
-        quotas[stream] = max(1, min(size, round(left * size**exponent / appetite)))
-        left, appetite = left - quotas[stream], appetite - size**exponent
-    return Targets(dict(zip(named, quotas[1:])), quotas[0], sum(quotas))
+    sizes = store(_sizes(documents, blocks).select("name", blocks.count(F.col("amount")).alias("size")), "sizes")
+    counts = sorted(sizes.groupBy("size").count().collect())
+
+    shares, left = [], round(keep * sum(n * size for size, n in counts))
+    appetite = sum(n * size**exponent for size, n in counts)
+    for size, n in counts:
+        share = min(n * size, round(left * n * size**exponent / appetite))
+        shares.append((size, n, max(n, share)))
+        left, appetite = left - share, appetite - n * size**exponent
+
+    # Sources of one size split their share as evenly as whole blocks allow.
+    by_size = F.broadcast(small_frame(documents.sparkSession, shares, "size long, n long, share long"))
+    quotas = _numbered(sizes, "size").join(by_size, "size")
+    quotas = quotas.selectExpr("name.source", "share div n + int(number < share % n) AS weight")
+    return Targets(WeightTable(store(quotas, "quotas")), 0, sum(share for _, _, share in shares))
+
+
+def _name() -> Column:
+    """The source as a key under which null joins like any other."""
+    return F.struct(F.col("source").cast("string").alias("source")).alias("name")
+
+
+def _sizes(documents: DataFrame, blocks: Blocks) -> DataFrame:
+    amounts = documents.select(_name(), blocks.amount().alias("amount"))
+    return amounts.groupBy("name").agg(F.sum("amount").alias("amount"), F.count("*").alias("n_rows"))
+
+
+def _numbered(sources: DataFrame, group: str) -> DataFrame:
+    """Add each source's ``number`` in its group, from 0, without sorting a large group in one task."""
+    parts = sources.withColumn("part", hashed_part(1 << _LEAST_RANGE_BITS, "name"))
+    counted = running_total(parts, "number", F.lit(1), [group], ["part"], "name")
+    return counted.withColumn("number", F.col("number") - 1).drop("part")
+
+
+def _streams(spark: SparkSession, targets: Targets) -> tuple[DataFrame, list[float]]:
+    """``(name, stream)`` of the named sources, and each stream's weight. A table gets one stream per weight."""
+    if isinstance(targets.weights, WeightTable):
+        weights = sorted(row.weight for row in targets.weights.rows.select("weight").distinct().collect())
+        streams = small_frame(spark, enumerate(weights, 1), "stream int, weight long")
+        named = targets.weights.rows.join(F.broadcast(streams), "weight")
+    else:
+        names = sorted(targets.weights, key=lambda name: (name is None, name))
+        weights = [targets.weights[name] for name in names]
+        named = small_frame(spark, enumerate(names, 1), "stream int, source string")
+    wanted = [targets.others, *weights]
+    if not all(0 <= weight < math.inf for weight in wanted):
+        raise ValueError("The weights of a mix must be finite and not negative.")
+    return named.select(_name(), "stream"), wanted
 
 
 def _whole_weights(weights: Sequence[float]) -> list[int]:

@@ -9,6 +9,9 @@ are still waiting at its start. Only a block whose window spans that point can b
 The backlog, the number of waiting blocks, follows from the weights alone. If it has been as low as n since a block's
 release, no more than n of the blocks released up to then still wait, and these are the least urgent. A first pass
 finds those lows, so that the stretches together are exactly the schedule that one sequential run would make.
+
+A stream can stand for many members that each have its weight. Their blocks share their windows and are served in the
+members' order, so a task keeps one entry for them all, and its work and memory do not grow with their number.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -28,24 +31,31 @@ from zoneflow.workers import map_batches, map_groups
 
 
 class Block(NamedTuple):
-    """Blocks compare by urgency: the earlier deadline comes first, and then the lower stream."""
+    """Blocks compare by urgency: the earlier deadline comes first, then the lower stream, then the lower member."""
 
     deadline: int
     stream: int
     number: int
     release: int
+    member: int = 0
 
 
 _LOWS = pa.schema({"stretch": pa.int32(), "stream": pa.int32(), "release": pa.int64(), "low": pa.int64()})
-TURNS = pa.schema({"stream": pa.int32()} | {name: pa.int64() for name in ("block", "release", "deadline", "slot")})
+TURNS = pa.schema(
+    {"stream": pa.int32()} | {name: pa.int64() for name in ("member", "block", "release", "deadline", "slot")}
+)
 _LAST_SLOT = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """Streams, numbered from 0, that share the slots in the proportions of whole numbers of any size."""
+    """Streams, numbered from 0, that share the slots in the proportions of whole numbers of any size.
+
+    ``members`` tells how many equals a stream stands for, each with the whole weight. Without it, each stands for one.
+    """
 
     weights: Sequence[int]
+    members: Sequence[int] | None = None
 
     def turns(self, spark: SparkSession, n_slots: int, stretch_slots: int = 1 << 16) -> DataFrame:
         """A row of ``TURNS`` for each of the first ``n_slots`` slots. ``stretch_slots`` never affects the result."""
@@ -61,7 +71,10 @@ class Schedule:
         def serve_stretch(notes: pa.Table) -> pa.Table:
             lows = dict(zip(notes["stream"].to_pylist(), notes["low"].to_pylist()))
             served = self.serve(slots_of(notes["stretch"][0].as_py()), lows)
-            rows = ((own.stream, own.number, own.release, min(own.deadline, _LAST_SLOT), slot) for slot, own in served)
+            rows = (
+                (own.stream, own.member, own.number, own.release, min(own.deadline, _LAST_SLOT), slot)
+                for slot, own in served
+            )
             return _table(rows, TURNS)
 
         n_stretches = -(-n_slots // stretch_slots)
@@ -73,24 +86,28 @@ class Schedule:
 
     def lows(self, slots: range) -> dict[Block, int]:
         """For each block whose window spans the end of some slots, the lowest backlog in them since its release."""
-        arrivals = np.array([block.release - slots.start for block in self._released_in(slots)], np.int64)
-        before = sum(self._count_released(weight, slots.start) for weight in self.weights) - slots.start
-        backlog = before + np.cumsum(np.bincount(arrivals, minlength=len(slots)) - 1)
+        arrivals = np.zeros(len(slots), np.int64)
+        for block in self._released_in(slots):
+            arrivals[block.release - slots.start] += self._members[block.stream]
+        released = sum(n * self._count_released(weight, slots.start) for weight, n in zip(self.weights, self._members))
+        backlog = released - slots.start + np.cumsum(arrivals - 1)
         lowest_from = np.minimum.accumulate(backlog[::-1])[::-1].tolist()
         return {block: lowest_from[max(block.release - slots.start, 0)] for block in self._spanning(slots.stop)}
 
     def serve(self, slots: range, lows: dict[int, int]) -> Iterator[tuple[int, Block]]:
         """Each slot with its block. ``lows`` has, by stream, the low of the block whose window spans their start."""
-        waiting = []
+        waiting, backlog = [], 0
         for block in self._spanning(slots.start):
             heappush(waiting, block)
-            while len(waiting) > lows[block.stream]:
-                heappop(waiting)
+            backlog += self._members[block.stream]
+            while backlog > lows[block.stream]:
+                backlog -= self._take(waiting, backlog - lows[block.stream])
         coming = self._released_in(slots)[::-1]
         for slot in slots:
             while coming and coming[-1].release <= slot:
                 heappush(waiting, coming.pop())
-            yield slot, heappop(waiting)
+            yield slot, waiting[0]
+            self._take(waiting, 1)
 
     def block(self, stream: int, number: int) -> Block:
         weight = self.weights[stream]
@@ -98,7 +115,19 @@ class Schedule:
 
     @cached_property
     def total(self) -> int:
-        return sum(self.weights)
+        return sum(n * weight for weight, n in zip(self.weights, self._members))
+
+    @cached_property
+    def _members(self) -> Sequence[int]:
+        return self.members or [1] * len(self.weights)
+
+    def _take(self, waiting: list[Block], most: int) -> int:
+        """Remove up to ``most`` members from the most urgent entry of a heap, and return how many they were."""
+        block = heappop(waiting)
+        left = self._members[block.stream] - block.member
+        if most < left:
+            heappush(waiting, block._replace(member=block.member + most))
+        return min(most, left)
 
     def _count_released(self, weight: int, before_slot: int) -> int:
         return -(-before_slot * weight // self.total)
