@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep four fifths of the documents, interleaved so that each source counts by the square root of its size.
+    """Interleave as many documents as can be kept while each source counts by the square root of its size.
 
     Null is a source like any other, and repeated rows count as separate documents that stay together.
     """

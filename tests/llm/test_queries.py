@@ -125,7 +125,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, make_corpus, ids_of):
     for piece in sorted(corpus_pipeline.run(spark, corpus).collect()):
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     assert packed == {doc_id: ids_of(texts[doc_id]) for doc_id in packed}
-    assert Counter(doc_id % 5 == 0 for doc_id in packed) == {True: 60, False: 180}
+    assert Counter(doc_id % 5 == 0 for doc_id in packed) == {True: 60, False: 120}
 
 
 def test_stages_keep_the_columns_of_odd_rows(spark, make_corpus):
@@ -135,5 +135,5 @@ def test_stages_keep_the_columns_of_odd_rows(spark, make_corpus):
     results = {name: stage(spark, docs, corpus) for name, stage in corpus_pipeline.STAGES}
     assert bag(results["quality"]) == bag(docs)
     assert bag(results["near_duplicates"]) == bag(docs.filter(F.col("doc_id") != 20).distinct())
-    assert results["mixing"].columns == docs.columns and Counter() < bag(results["mixing"]) < bag(docs)
+    assert results["mixing"].columns == docs.columns and bag(results["mixing"]) == bag(docs)
     assert set(rows_of(results["packing"], "doc_id")) == {row[:1] for row in rows[:-1]}

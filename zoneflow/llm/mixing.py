@@ -23,6 +23,8 @@ _ADDED = ("target_share", "block", "release", "deadline", "slot", "block_offset"
 # A source's documents are numbered in ranges of their hashes, so that a large source is not sorted by one task.
 _RANGE_ROWS = 8192
 _LEAST_RANGE_BITS = 10
+# Sources that together have no more than this part of the weight do not end a tempered mix by running out.
+_STRAY_WEIGHT = 0.01
 
 
 class WeightTable(Mapping):
@@ -150,19 +152,24 @@ def interleave(documents: DataFrame, targets: Targets, blocks: Blocks = Blocks()
 
 
 def tempered_targets(
-    documents: DataFrame, exponent: float = 0.5, keep: float = 0.8, blocks: Blocks = Blocks()
+    documents: DataFrame, exponent: float = 0.5, keep: float | None = None, blocks: Blocks = Blocks()
 ) -> Targets:
-    """Targets that use the share ``keep`` of a corpus, and weigh each source by its size to the power ``exponent``.
+    """Targets for the longest mix that weighs each source by its size to the power ``exponent``.
 
-    An exponent of 1 keeps the corpus's own proportions, and 0 makes them equal. A source that is too small for its
+    An exponent of 1 keeps the corpus's own proportions, and 0 makes them equal. Documents are only left out where the
+    weights require it, so a corpus that already has its shares stays whole. The mix ends with the source that runs out
+    first. Stray sources, with at most a hundredth of the weight between them, are used whole and do not shorten it.
+
+    ``keep`` asks for that share of the corpus instead, and overrides the weights: a source that is too small for its
     weight is used whole, and the others make up for it. Every source has a quota of its own, of at least one block.
 
     Only the distinct sizes are fetched, and a corpus of n blocks has fewer than the square root of 2 n of them.
     """
     sizes = store(_sizes(documents, blocks).select("name", blocks.count(F.col("amount")).alias("size")), "sizes")
-    counts = sorted(sizes.groupBy("size").count().collect())
+    counts = sorted(sizes.groupBy("size").count().collect(), key=lambda row: (row.size ** (1 - exponent), row.size))
 
-    shares, left = [], round(keep * sum(n * size for size, n in counts))
+    shares = []
+    left = _longest_mix(counts, exponent) if keep is None else round(keep * sum(n * size for size, n in counts))
     appetite = sum(n * size**exponent for size, n in counts)
     for size, n in counts:
         share = min(n * size, round(left * n * size**exponent / appetite))
@@ -176,6 +183,16 @@ def tempered_targets(
     return Targets(WeightTable(store(quotas, "quotas")), 0, sum(share for _, _, share in shares))
 
 
+def _longest_mix(counts: Sequence[tuple[int, int]], exponent: float) -> int:
+    """The number of slots that can be filled, from ``(size, number of sources)`` in the order in which they run out."""
+    appetite, spent, level = sum(n * size**exponent for size, n in counts), 0, 0
+    for size, n in counts:
+        spent, level = spent + n * size**exponent, size ** (1 - exponent)
+        if spent > _STRAY_WEIGHT * appetite:
+            break
+    return round(math.fsum(n * min(size, level * size**exponent) for size, n in counts))
+
+
 def _name() -> Column:
     """The source as a key under which null joins like any other."""
     return F.struct(F.col("source").cast("string").alias("source")).alias("name")
