@@ -2,11 +2,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import rows_of
 from tests.llm.corpus import components, with_clashing_columns
-from zoneflow.llm import neighbours
+from zoneflow.llm import embedding_dedup, neighbours
 from zoneflow.llm.embedding_dedup import GraphSearch, find_near_duplicates
 from zoneflow.llm.neighbours import CollisionCounting, measure_recall, nearest_neighbours
 from zoneflow.llm.small_world import SmallWorld
@@ -58,6 +59,41 @@ def test_near_duplicates_against_brute_force(spark, search):
         assert 2 < max(audit.beam for audit in audits)
 
 
+def crowd_and_pair() -> tuple[pa.Table, np.ndarray]:
+    """A shard with the pair 0 and 1 beside a crowd of 300, and the places of the pair in its graph."""
+    vectors = np.eye(8)[[0] * 2 + [1] * 300] + 0.01 * np.random.default_rng(0).standard_normal((302, 8))
+    keys = dict.fromkeys(("space", "shard", "graph_shard", "query_shard"), [0] * 302)
+    rows = pa.table({**keys, "vec_id": range(302), "copies": [1] * 302, "vector": vectors.tolist()})
+    shard = embedding_dedup._build(GraphSearch(), rows)
+    return shard, np.flatnonzero(shard["vec_id"].to_numpy() < 2)
+
+
+def miss_links_of(monkeypatch, places) -> None:
+    search = embedding_dedup._Tile.search
+
+    def missing(tile, rows, beam):
+        found, beams = search(tile, rows, beam)
+        return found & ~np.isin(rows, places)[:, None], beams
+
+    monkeypatch.setattr(embedding_dedup._Tile, "search", missing)
+
+
+def test_a_crowd_does_not_hide_a_lost_pair_from_the_audit(monkeypatch):
+    shard, pair = crowd_and_pair()
+    miss_links_of(monkeypatch, pair)
+    recall = embedding_dedup._Tile(shard, shard, 0.93).audit(np.arange(302), 64)
+    assert recall[0] == pytest.approx(300 / 302) and not GraphSearch().passes(*recall)
+
+
+@pytest.mark.parametrize("end", [0, 1])
+def test_a_link_counts_once_whichever_of_its_ends_finds_it(monkeypatch, end):
+    shard, pair = crowd_and_pair()
+    miss_links_of(monkeypatch, pair[end])
+    findings = embedding_dedup._search_tile(0.93, GraphSearch(), shard).to_pylist()[1:]
+    assert {row["vec_id"]: row["n_links"] for row in findings} == {0: 1, 1: 1} | dict.fromkeys(range(2, 302), 299)
+    assert len({row["root"] for row in findings}) == 2
+
+
 def test_odd_vectors_link_with_nothing(spark):
     alone = [(vector, 1) for vector in UNUSABLE * 2]
     alone += [([1.0, 0.0], None), ([1.0, 0.0], None), ([1.0, 0.0], 2), ([1.0, 0.0, 0.0], 1)]

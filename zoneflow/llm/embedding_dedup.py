@@ -36,6 +36,7 @@ class GraphSearch:
 
     An audit compares the searches of ``audited`` queries with brute force. It passes if they find ``link_recall`` of
     their true links and ``nearest_recall`` of their nearest neighbours, which also tests shards with few links.
+    Link recall is the mean over the queries that have links, so that a crowd's many links cannot hide a lost pair.
     """
 
     shard_size: int = 16_384
@@ -152,14 +153,15 @@ class _Tile:
         return found, beams
 
     def audit(self, rows: np.ndarray, beam: int) -> tuple[float, float]:
-        """The shares of some queries' true links and of their nearest neighbours that a beam finds."""
+        """The mean share of a query's true links that a beam finds, and the share of their nearest neighbours."""
         cosines = self.queries[rows] @ self.nodes.T
         if self.is_own:
             cosines[np.arange(len(rows)), rows] = -np.inf
-        n_true = np.count_nonzero(cosines >= self.threshold)
+        n_true = np.count_nonzero(cosines >= self.threshold, axis=1)
         found, beams = self.search(rows, beam)
         nearest = (beams == cosines.argmax(axis=1)[:, None]).any(axis=1).mean()
-        return np.count_nonzero(found) / n_true if n_true else 1.0, nearest
+        shares = np.count_nonzero(found, axis=1)[n_true > 0] / n_true[n_true > 0]
+        return shares.mean() if len(shares) else 1.0, nearest
 
 
 def _search_tile(threshold: float, search: GraphSearch, rows: pa.Table) -> pa.Table:
@@ -178,12 +180,18 @@ def _search_tile(threshold: float, search: GraphSearch, rows: pa.Table) -> pa.Ta
     members = nodes if tile.is_own else pa.concat_tables([nodes, queries])
     ids, copies = members["vec_id"].to_numpy(), members["copies"].to_numpy()
     n_links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
+    # One bit for each link that a query of the shard itself has found.
+    reported = np.zeros((len(nodes) if tile.is_own else 0, -(-len(nodes) // 8)), np.uint8)
     for start in range(0, len(queries), BATCH):
         batch = np.arange(start, min(start + BATCH, len(queries)))
-        asking, node = np.nonzero(tile.search(batch, beam)[0])
+        found, _ = tile.search(batch, beam)
+        asking, node = np.nonzero(found)
         query = batch[asking] + len(members) - len(queries)
-        # Within one shard both ends of a link ask for it, and only the later one counts it.
-        query, node = query[query > node], node[query > node]
+        if tile.is_own:
+            # Both ends of a link ask for it. The later one counts it only if the earlier one missed it.
+            reported[batch] = np.packbits(found, axis=1, bitorder="little")
+            is_new = (query < node) | (reported[node, query >> 3] >> (query & 7) & 1 == 0)
+            query, node = query[is_new], node[is_new]
         np.add.at(n_links, query, copies[node])
         np.add.at(n_links, node, copies[query])
         _unite(roots, query, node)
