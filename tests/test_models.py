@@ -4,14 +4,17 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 from statistics import fmean
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from tests.helpers import clock, rows_of, transaction
+from zoneflow.models import recommendations
 from zoneflow.models.text import post_topics
 from zoneflow.queries import models
 from zoneflow.queries.inputs import cleansed
+from zoneflow.session import small_frame
 
 ODD_TRANSACTIONS = [
     transaction("undated", "soon", user_id="-7"),
@@ -56,6 +59,24 @@ def test_recommendations_find_each_buyers_taste(spark, make_snapshot, chance):
     assert fmean(history[user][0] in products[user] for user in history) > 0.9
 
 
+def test_a_product_that_heads_no_taste_is_offered_if_it_scores_best(spark, monkeypatch):
+    traits = [[1 - n / 1000, 0.0] for n in range(30)] + [[0.0, 0.9 - n / 1000] for n in range(30)] + [[0.7, 0.7]]
+    likes, owned = [[1.0, 1.0], [1.0, 0.0], [0.0, 0.0]], [[0], [1], range(61)]
+
+    def planted(learner, ratings):
+        def factors(rows, key, number):
+            table = small_frame(spark, enumerate(rows), f"{key} long, features array<float>")
+            return ratings.select(key, number).distinct().join(table, key).drop(key)
+
+        users, items = factors(likes, "user_id", "user"), factors(traits, "product_id", "item")
+        return SimpleNamespace(userFactors=users, itemFactors=items)
+
+    monkeypatch.setattr(recommendations.ALS, "fit", planted)
+    rows = [(user, product) for user, products in enumerate(owned) for product in products]
+    offers = recommendations.recommend(small_frame(spark, rows, "user_id long, product_id long"), k=2, tastes=2)
+    assert sorted(rows_of(offers, "user_id", "rank", "product_id")) == [(0, 1, 60), (0, 2, 1), (1, 1, 0), (1, 2, 2)]
+
+
 def test_segments_are_the_planted_kinds_of_buyer(spark, make_snapshot, chance):
     kinds = [(0, 1, 5), (0, 20, 500), (-60, 1, 5), (-60, 20, 5), (-7, 4, 5000)]
     rows = [

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators.cleansing import of_known_users
-from zoneflow.operators.joins import look_up
+from zoneflow.operators.joins import look_up, stack
 from zoneflow.operators.ranking import TOP, top
 from zoneflow.operators.running import running_total
 from zoneflow.scratch import store
@@ -18,8 +18,7 @@ def recommend(transactions: DataFrame, k: int = TOP, tastes: int = 14, seed: int
     """The ``k`` best products that each buyer has not bought yet, or all that remain.
 
     Implicit ALS learns from all purchases how much each buyer and each product has of a few ``tastes``, and a score
-    is the product of the two. A buyer's candidates come from the heads of the tastes' own rankings, so the work is
-    linear in the number of purchases: neither a buyer's products nor users and products are ever paired up.
+    is the product of the two. ``best_products`` finds each buyer's highest scores in the whole catalogue.
     """
     purchases = of_known_users(transactions).filter(F.isnotnull("product_id"))
     bought = store(purchases.groupBy("user_id", "product_id").agg(F.count("*").alias("times")), "purchases")
@@ -33,16 +32,42 @@ def recommend(transactions: DataFrame, k: int = TOP, tastes: int = 14, seed: int
     model = learner.setNumBlocks(2 + n_purchases // BLOCK_PURCHASES).fit(ratings.withColumn("rating", F.log1p("times")))
     buyers = store(buyers.join(model.userFactors.toDF("user", "likes"), "user"), "buyers")
     products = store(products.join(model.itemFactors.toDF("item", "traits"), "item"), "products")
+    return best_products(buyers, products, bought, k)
 
+
+def best_products(buyers: DataFrame, products: DataFrame, bought: DataFrame, k: int) -> DataFrame:
+    """The ``k`` highest scores of ``(user_id, count, likes)`` among the ``(product_id, traits)`` not ``bought``.
+
+    Candidates come from the heads of the tastes' own rankings. No factor is negative, so no other product can score
+    more than one that came next in every ranking (Fagin's threshold algorithm). A buyer's rankings are read deeper
+    until ``k`` candidates reach that bound or the catalogue ends. Equal scores among the candidates go by id.
+    """
+    places, n_products = store(_places(products), "places"), products.count()
     score = F.expr("round(aggregate(zip_with(likes, traits, (a, b) -> double(a) * b), 0d, (sum, x) -> sum + x), 9)")
-    scored = (
-        _candidates(buyers, products, k)
-        .join(bought, ["user_id", "product_id"], "left_anti")
-        .join(products, "product_id")
-        .join(buyers, "user_id")
-        .select("user_id", "product_id", score.alias("score"))
-    )
-    return top(scored, [F.desc("score"), F.asc("product_id")], k, per=["user_id"])
+    found, reach = [], 4
+    while True:
+        depths = _depths(buyers, k, reach, n_products)
+        wanted = depths.filter("depth > 0").selectExpr("user_id", "taste", "explode(sequence(1, depth)) AS place")
+        candidates = look_up(wanted, places, ["taste", "place"]).select("user_id", "product_id").distinct()
+        unowned = candidates.join(bought, ["user_id", "product_id"], "left_anti")
+        scored = look_up(unowned, products, "product_id").join(buyers, "user_id")
+        scored = scored.select("user_id", "product_id", score.alias("score"))
+        best = store(top(scored, [F.desc("score"), F.asc("product_id")], k, per=["user_id"]), "offers")
+
+        following = look_up(depths.withColumn("place", F.col("depth") + 1), places, ["taste", "place"], "left")
+        bounds = following.groupBy("user_id").agg(
+            F.expr("round(sum(double(liking) * weight), 9)").alias("bound"), F.max("depth").alias("deepest")
+        )
+        doubtful = (
+            bounds.filter(F.col("deepest") < n_products)
+            .join(best.filter(F.col("rank") == k), "user_id", "left")
+            .filter("score IS NULL OR score < bound")
+        )
+        buyers = store(buyers.join(doubtful, "user_id", "left_semi"), "buyers")
+        found.append(best.join(buyers, "user_id", "left_anti"))
+        if buyers.isEmpty():
+            return stack(found)
+        reach *= 4
 
 
 def _numbered(bought: DataFrame, key: str, name: str) -> DataFrame:
@@ -51,20 +76,24 @@ def _numbered(bought: DataFrame, key: str, name: str) -> DataFrame:
     return store(running_total(keys, name, F.lit(1), group=[], block=["lot"], order=key).drop("lot"), name)
 
 
-def _candidates(buyers: DataFrame, products: DataFrame, k: int) -> DataFrame:
-    """A buyer's strongest taste offers enough that ``k`` remain if they own all the first; the others, their share."""
+def _places(products: DataFrame) -> DataFrame:
+    """Each product's ``weight`` and ``place`` in the ranking of each ``taste``."""
     traits = products.select("product_id", F.posexplode("traits").alias("taste", "weight")).selectExpr(
         "taste",
         "product_id",
+        "weight",
         "struct(-weight, product_id) AS order",
         "floor(-weight * 1000) AS band",
         "if(weight = 0, 1 + pmod(xxhash64(product_id), 64), 0) AS lot",
     )
     places = running_total(traits, "place", F.lit(1), group=["taste"], block=["band", "lot"], order="order")
-    wanted = (
-        buyers.select("*", F.posexplode("likes").alias("taste", "liking"))
-        .withColumn("depth", F.expr(f"ceil((count + {k}) * coalesce(try_divide(liking, array_max(likes)), 1))"))
-        .filter("depth > 0")
-        .selectExpr("user_id", "taste", "explode(sequence(1, depth)) AS place")
-    )
-    return look_up(wanted, places, ["taste", "place"]).select("user_id", "product_id").distinct()
+    return places.select("taste", "place", "product_id", "weight")
+
+
+def _depths(buyers: DataFrame, k: int, reach: int, n_products: int) -> DataFrame:
+    """A buyer's strongest taste offers ``reach`` times enough that ``k`` remain unowned; the others, their share."""
+    depth = F.expr(f"ceil({reach} * (count + {k}) * coalesce(try_divide(liking, array_max(likes)), 1))")
+    # Few buyers make many candidates, so they are spread over the tasks first.
+    spread = buyers.repartition(int(buyers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    likings = spread.select("*", F.posexplode("likes").alias("taste", "liking"))
+    return likings.select("user_id", "taste", "liking", F.least(depth, F.lit(n_products)).alias("depth"))
