@@ -3,7 +3,9 @@
 import csv
 import io
 import json
+import os
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -139,6 +141,27 @@ def test_a_large_tree_is_listed_by_many_tasks(landing, monkeypatch):
     assert bag(landing.files(), "path", "length") == Counter((path, len(text)) for path, text in files.items())
 
 
+def test_a_flat_folder_is_listed_without_holding_all_its_entries(tmp_path):
+    for number in range(20_000):
+        (tmp_path / f"{number}.csv").touch()
+    files = listing._walk(listing.SharedFolder(tmp_path.as_uri()), False, 50, iter([{"location": ""}]))
+    tracemalloc.start()
+    try:
+        n_files, (_, peak) = sum(1 for _ in files), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_files == 20_000 and peak < 1 << 20
+
+
+def test_an_undecodable_name_or_a_broken_link_does_not_stop_a_listing(tmp_path):
+    (tmp_path / "ads.csv").touch()
+    (tmp_path / os.fsdecode(b"\xff.csv")).touch()
+    (tmp_path / "link").symlink_to(tmp_path / "absent")
+    folders = iter([{"location": ""}, {"location": "absent/"}])
+    files = listing._walk(listing.SharedFolder(tmp_path.as_uri()), True, 50, folders)
+    assert sorted(file["location"] for file in files) == ["ads.csv", "\ufffd.csv"]
+
+
 def test_a_file_that_vanishes_after_the_listing_is_reported(folder):
     write_files(folder.root, {"ads.csv": "a\n" + "1\n" * 20})
     files = folder.files()

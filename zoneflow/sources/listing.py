@@ -5,11 +5,13 @@ Spark's file sources gather every name in the application's memory, pass over em
 """
 
 import logging
+import os
 import uuid
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
@@ -26,6 +28,8 @@ log = logging.getLogger(__name__)
 FILES = pa.schema({"location": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "length": pa.int64()})
 # A task that has seen this many entries hands the subfolders that it has not entered yet to other tasks.
 ENTRIES_PER_TASK = 20_000
+# How many entries of a folder on a mounted disk are held at once.
+ENTRIES_PER_BATCH = 1024
 # What keeps one file from being read for good. Any other error fails the task, which Spark then tries again.
 LASTING_ERRORS = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError)
 
@@ -41,9 +45,15 @@ class SharedFolder:
         # Arrow knows Hadoop's S3 connector under its plain name.
         return cls(folder.uri.replace("s3a://", "s3://", 1))
 
-    def entries(self, folder: str) -> list[FileInfo]:
+    def entries(self, folder: str) -> Iterator[FileInfo]:
+        """What a folder holds. A mounted disk is read in batches; Arrow lists a folder of any other store whole."""
         storage, path = self._find(folder)
-        return storage.get_file_info(FileSelector(path, allow_not_found=True))
+        if not isinstance(storage, LocalFileSystem):
+            yield from storage.get_file_info(FileSelector(path, allow_not_found=True))
+        elif storage.get_file_info(path).type != FileType.NotFound:
+            with os.scandir(path.encode()) as names:
+                for batch in batched(names, ENTRIES_PER_BATCH):
+                    yield from storage.get_file_info([name.path for name in batch])
 
     def entry(self, name: str) -> FileInfo:
         storage, path = self._find(name)
@@ -108,18 +118,21 @@ def _walk(root: SharedFolder, deep: bool, allowance: int, folders: Iterator[dict
     n_assigned = len(waiting)
     while waiting and (n_assigned > 0 or allowance > 0):
         prefix = waiting.popleft()
+        # Opening a folder takes about as long as listing twenty entries.
+        n_assigned, allowance = n_assigned - 1, allowance - 20
         try:
-            entries = root.entries(prefix)
+            for entry in root.entries(prefix):
+                allowance -= 1
+                if entry.is_file:
+                    yield _described(prefix + _name(entry), entry)
+                elif deep and entry.type == FileType.Directory:
+                    subfolder = f"{prefix}{_name(entry)}/"
+                    if allowance > 0:
+                        waiting.append(subfolder)
+                    else:
+                        yield {"location": subfolder}
         except LASTING_ERRORS as error:
             log.warning("The folder %s cannot be listed: %s", prefix, error)
-            entries = []
-        # Opening a folder takes about as long as listing twenty entries.
-        n_assigned, allowance = n_assigned - 1, allowance - len(entries) - 20
-        for entry in entries:
-            if entry.is_file:
-                yield _described(prefix + _name(entry), entry)
-            elif deep and entry.type == FileType.Directory:
-                waiting.append(f"{prefix}{_name(entry)}/")
     yield from ({"location": prefix} for prefix in waiting)
 
 
