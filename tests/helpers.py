@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from zoneflow.datasets import TRANSACTIONS, schema_of
 from zoneflow.session import small_frame
@@ -99,3 +100,35 @@ def stopping_at(owner, method: str, call: int = 1):
 
     with mock.patch.object(owner, method, interrupted), pytest.raises(Exception, match="simulated stop"):
         yield
+
+
+@contextmanager
+def noting_shuffles(spark):
+    """Lists how many rows each write in the block shuffles when no table is small enough to be broadcast."""
+    counts, setting = [], "spark.sql.autoBroadcastJoinThreshold"
+
+    def noting(write):
+        def noted(writer, *args, **kwargs):
+            writer._df.collect()
+            counts.append(_shuffled_rows(writer._df._jdf.queryExecution().executedPlan()))
+            write(writer, *args, **kwargs)
+
+        return noted
+
+    writes = {name: noting(getattr(DataFrameWriter, name)) for name in ("save", "parquet")}
+    spark.conf.set(setting, -1)
+    try:
+        with mock.patch.multiple(DataFrameWriter, **writes):
+            yield counts
+    finally:
+        spark.conf.unset(setting)
+
+
+def _shuffled_rows(plan) -> int:
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return _shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return _shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(_shuffled_rows(children.apply(number)) for number in range(children.size()))

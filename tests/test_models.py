@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from tests.helpers import clock, rows_of, transaction
+from tests.helpers import clock, noting_shuffles, rows_of, transaction
 from zoneflow.models import recommendations
 from zoneflow.models.text import post_topics
 from zoneflow.queries import models
@@ -77,6 +77,29 @@ def test_a_product_that_heads_no_taste_is_offered_if_it_scores_best(spark, monke
     assert sorted(rows_of(offers, "user_id", "rank", "product_id")) == [(0, 1, 60), (0, 2, 1), (1, 1, 0), (1, 2, 2)]
 
 
+def test_offers_are_exact_across_pages_and_candidates_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PAGE_PLACES", 32, raising=False)
+    monkeypatch.setattr(recommendations, "LOT_BUYERS", 300, raising=False)
+    likes, traits = np.split(np.random.default_rng(3).random((600, 4), np.float32), [500])
+    owned = [range(98), *({user % 100, user % 7} for user in range(1, 500))]
+    buyers = zip(range(500), map(len, owned), likes.tolist())
+    bought = [(user, product) for user, products in enumerate(owned) for product in products]
+    with noting_shuffles(spark) as shuffled:
+        offers = recommendations.best_products(
+            small_frame(spark, buyers, "user_id long, count long, likes array<float>"),
+            small_frame(spark, enumerate(traits.tolist()), "product_id long, traits array<float>"),
+            small_frame(spark, bought, "user_id long, product_id long"),
+            k=8,
+        )
+    ranked = np.argsort(-likes.astype(float) @ traits.T).tolist()
+    assert sorted(rows_of(offers, "user_id", "rank", "product_id")) == [
+        (user, rank, product)
+        for user in range(500)
+        for rank, product in enumerate([product for product in ranked[user] if product not in owned[user]][:8], 1)
+    ]
+    assert sum(shuffled) < 60 * len(likes)
+
+
 def test_segments_are_the_planted_kinds_of_buyer(spark, make_snapshot, chance):
     kinds = [(0, 1, 5), (0, 20, 500), (-60, 1, 5), (-60, 20, 5), (-7, 4, 5000)]
     rows = [

@@ -1,7 +1,9 @@
 """Which products to offer each buyer next."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators.cleansing import of_known_users
@@ -9,9 +11,13 @@ from zoneflow.operators.joins import look_up, stack
 from zoneflow.operators.ranking import TOP, top
 from zoneflow.operators.running import running_total
 from zoneflow.scratch import store
+from zoneflow.workers import reach_workers
 
 # The purchases that one block of the factorisation should hold.
 BLOCK_PURCHASES = 5_000_000
+# What is scored together: a lot of about so many buyers, against a page of so many places of every ranking.
+LOT_BUYERS = 8192
+PAGE_PLACES = 1024
 
 
 def recommend(transactions: DataFrame, k: int = TOP, tastes: int = 14, seed: int = 7) -> DataFrame:
@@ -41,19 +47,23 @@ def best_products(buyers: DataFrame, products: DataFrame, bought: DataFrame, k:
     Candidates come from the heads of the tastes' own rankings. No factor is negative, so no other product can score
     more than one that came next in every ranking (Fagin's threshold algorithm). A buyer's rankings are read deeper
     until ``k`` candidates reach that bound or the catalogue ends. Equal scores among the candidates go by id.
+
+    Candidates exist only inside the task that scores them, and ``k`` per buyer and page of the rankings leave it.
     """
+    reach_workers(buyers.sparkSession)
     places, n_products = store(_places(products), "places"), products.count()
-    score = F.expr("round(aggregate(zip_with(likes, traits, (a, b) -> double(a) * b), 0d, (sum, x) -> sum + x), 9)")
-    found, reach = [], 4
+    pages = places.withColumn("page", F.expr(f"(place - 1) div {PAGE_PLACES}"))
+    pages = pages.join(products.select("product_id", "traits"), "product_id")
+    found, reach, n_buyers = [], 4, buyers.count()
     while True:
-        depths = _depths(buyers, k, reach, n_products)
-        wanted = depths.filter("depth > 0").selectExpr("user_id", "taste", "explode(sequence(1, depth)) AS place")
-        candidates = look_up(wanted, places, ["taste", "place"]).select("user_id", "product_id").distinct()
-        unowned = candidates.join(bought, ["user_id", "product_id"], "left_anti")
-        scored = look_up(unowned, products, "product_id").join(buyers, "user_id")
-        scored = scored.select("user_id", "product_id", score.alias("score"))
+        readers = buyers.select("user_id", "likes", _depths(k, reach, n_products).alias("depths"))
+        scored = _best_per_page(readers, pages, bought, k, n_lots=1 + n_buyers // LOT_BUYERS)
+        # A product may be on one page in one ranking and on another in the next.
+        scored = scored.repartition("user_id").distinct()
         best = store(top(scored, [F.desc("score"), F.asc("product_id")], k, per=["user_id"]), "offers")
 
+        depths = readers.select("*", F.posexplode("likes").alias("taste", "liking"))
+        depths = depths.selectExpr("user_id", "taste", "liking", "depths[taste] AS depth")
         following = look_up(depths.withColumn("place", F.col("depth") + 1), places, ["taste", "place"], "left")
         bounds = following.groupBy("user_id").agg(
             F.expr("round(sum(double(liking) * weight), 9)").alias("bound"), F.max("depth").alias("deepest")
@@ -65,11 +75,54 @@ def best_products(buyers: DataFrame, products: DataFrame, bought: DataFrame, k:
         )
         buyers = store(buyers.join(doubtful, "user_id", "left_semi"), "buyers")
         found.append(best.join(buyers, "user_id", "left_anti"))
-        if buyers.isEmpty():
+        if not (n_buyers := buyers.count()):
             return stack(found)
         reach *= 4
 
 
+def _best_per_page(readers: DataFrame, pages: DataFrame, bought: DataFrame, k: int, n_lots: int) -> DataFrame:
+    """``(user_id, product_id, score)``: a buyer's ``k`` best unowned candidates on each page that they reach."""
+    readers = readers.withColumn("last_page", F.expr(f"(array_max(depths) - 1) div {PAGE_PLACES}"))
+    listed = pages.groupBy("product_id").agg(F.collect_set("page").alias("pages"))
+    owned = (
+        look_up(bought.join(readers.select("user_id", "last_page"), "user_id"), listed, "product_id")
+        .selectExpr("user_id", "product_id", "explode(filter(pages, page -> page <= last_page)) AS page")
+        .groupBy("user_id", "page")
+        .agg(F.collect_list("product_id").alias("owned"))
+    )
+    visits = readers.selectExpr(
+        "*", f"pmod(xxhash64(user_id), {n_lots}) AS lot", "explode(sequence(0L, last_page)) AS page"
+    )
+    copies = visits.select("lot", "page").distinct().join(pages.drop("weight"), "page")
+    visits = visits.join(owned, ["user_id", "page"], "left").withColumn("owned", F.coalesce("owned", F.array()))
+    meetings = visits.groupBy("lot", "page").cogroup(copies.toDF(*copies.columns).groupBy("lot", "page"))
+    schema = bought.selectExpr("user_id", "product_id", "0d AS score").schema.toNullable()
+    scored = meetings.applyInArrow(lambda lot, page: _score_page(lot, page, k), schema)
+    return scored.withColumn("score", F.round("score", 9))
+
+
+def _score_page(lot: pa.Table, page: pa.Table, k: int) -> pa.Table:
+    page = page.sort_by([("taste", "ascending"), ("place", "ascending")])
+    ids, first, numbers = np.unique(page["product_id"].to_numpy(), return_index=True, return_inverse=True)
+    traits = np.stack(page["traits"].take(first).to_numpy()).astype(np.float64)
+    rankings = numbers.reshape(traits.shape[1], -1)
+    places = page["place"].to_numpy()[: rankings.shape[1]]
+    offers, scores = [], []
+    for likes, depths, owned in zip(*(lot[name].to_numpy() for name in ("likes", "depths", "owned"))):
+        is_candidate = np.zeros(len(ids), bool)
+        is_candidate[rankings[places <= depths[:, None]]] = True
+        is_candidate[ids.searchsorted(owned)] = False
+        candidates = np.flatnonzero(is_candidate)
+        # Summed in order, a product's score is the same on every page, to the last bit.
+        score = (traits[candidates] * likes).cumsum(axis=1)[:, -1]
+        best = np.argsort(-score.round(9), kind="stable")[:k]
+        offers.append(first[candidates[best]])
+        scores.append(score[best])
+    users = lot["user_id"].take(np.repeat(np.arange(len(lot)), list(map(len, offers))))
+    products = page["product_id"].take(np.concatenate(offers))
+    return pa.table({"user_id": users, "product_id": products, "score": np.concatenate(scores)})
+
+
 def _numbered(bought: DataFrame, key: str, name: str) -> DataFrame:
     """Each distinct ``key`` with its ``count`` of rows and, since ALS takes no 64-bit ids, a serial number."""
     keys = bought.groupBy(key).count().withColumn("lot", F.pmod(F.xxhash64(key), F.lit(1024)))
@@ -90,10 +143,7 @@ def _places(products: DataFrame) -> DataFrame:
     return places.select("taste", "place", "product_id", "weight")
 
 
-def _depths(buyers: DataFrame, k: int, reach: int, n_products: int) -> DataFrame:
+def _depths(k: int, reach: int, n_products: int) -> Column:
     """A buyer's strongest taste offers ``reach`` times enough that ``k`` remain unowned; the others, their share."""
-    depth = F.expr(f"ceil({reach} * (count + {k}) * coalesce(try_divide(liking, array_max(likes)), 1))")
-    # Few buyers make many candidates, so they are spread over the tasks first.
-    spread = buyers.repartition(int(buyers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
-    likings = spread.select("*", F.posexplode("likes").alias("taste", "liking"))
-    return likings.select("user_id", "taste", "liking", F.least(depth, F.lit(n_products)).alias("depth"))
+    depth = f"ceil({reach} * (count + {k}) * coalesce(try_divide(liking, array_max(likes)), 1))"
+    return F.expr(f"transform(likes, liking -> least({depth}, {n_products}))")
