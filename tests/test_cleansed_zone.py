@@ -4,7 +4,17 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, data_files, frame_of, raw_transactions, rows_of, stopping_at, transaction, write_files
+from tests.helpers import (
+    bag,
+    data_files,
+    frame_of,
+    noting_shuffles,
+    raw_transactions,
+    rows_of,
+    stopping_at,
+    transaction,
+    write_files,
+)
 from zoneflow.datasets import LOGS, TRANSACTIONS
 from zoneflow.operators.cleansing import clean_logs, clean_transactions
 from zoneflow.plans import cleanse, maintain, report
@@ -108,6 +118,18 @@ def test_a_day_that_only_gains_transactions_is_not_rewritten(spark, lake):
     assert before < data_files(table)["2024-03-01"] and table.read().count() == 2
 
 
+@pytest.mark.parametrize(("words", "most"), [(1 << 20, 1000), (1, 9000)], ids=["roomy sieve", "full sieve"])
+def test_a_merge_shuffles_only_suspects_and_loses_none(spark, lake, monkeypatch, words, most):
+    monkeypatch.setattr("zoneflow.operators.sieve.WORDS", words)
+    stored = raw_transactions(spark, *(transaction(f"t{n}", f"2024-03-0{2 + n % 3}") for n in range(3000)))
+    offered = raw_transactions(spark, *(transaction(f"t{n}") for n in range(60)))
+    cleanse.rebuild_from(stored, lake.cleansed, "transactions")
+    with noting_shuffles(spark) as shuffled:
+        maintain.merge_transactions(lake.cleansed, offered)
+    assert bag(lake.cleansed.read("transactions")) == bag(clean_transactions(stored.union(offered)))
+    assert sum(shuffled) < most
+
+
 def test_a_log_refresh_equals_a_rebuild_and_leaves_other_days(spark, lake):
     def lines(*pairs):
         return frame_of(spark, LOGS.raw_types, [{"date": day, "content": f"user_id={user}"} for day, user in pairs])
