@@ -11,7 +11,7 @@ from zoneflow.operators import messages, records
 from zoneflow.operators.joins import look_up
 from zoneflow.operators.reports import TOP_PRODUCTS
 from zoneflow.plans import cleanse, publish, report
-from zoneflow.queries import inputs, reports
+from zoneflow.queries import inputs, quality, reports
 from zoneflow.sources.file_parts import read_parts
 
 
@@ -36,6 +36,11 @@ def test_rankings_per_group_are_cut_before_the_shuffle(spark, sample_dir):
     assert len(re.findall("WindowGroupLimit .* Partial", plan_of(reports.weekly_reports(spark, sample_dir)))) == 3
 
 
+def test_logs_are_cleansed_in_a_stage_of_their_own_before_orphans_are_sought(spark, sample_dir):
+    above_cleansed_logs = plan_of(quality.orphan_references(spark, sample_dir)).partition("response_time")[0]
+    assert "Exchange" in above_cleansed_logs.rpartition("FileScan")[2]
+
+
 def test_a_message_is_parsed_once_and_its_topic_filtered_in_the_scan(spark, sample_dir):
     decoded = messages.feed_records(inputs.messages(spark, sample_dir), TRANSACTIONS)
     plan = plan_of(cleanse.CLEANERS["transactions"](decoded))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zoneflow.datasets import AD_TYPES, TRANSACTION_TYPES, UNKNOWN_USER
 from zoneflow.functions.values import present
 from zoneflow.operators import cleansing
+from zoneflow.operators.joins import stack
 from zoneflow.session import small_frame
 
 
@@ -112,11 +113,11 @@ def orphan_references(transactions: DataFrame, logs: DataFrame, users: DataFrame
         f"stack(2, 'transactions.user_id', 'user', {user}, 'transactions.product_id', 'product', product_id) "
         "AS (source, kind, id)"
     )
-    used = in_transactions.union(logs.selectExpr("'logs.user_id'", "'user'", user)).dropna()
+    in_logs = logs.selectExpr("'logs.user_id' AS source", "'user' AS kind", f"{user} AS id")
     known = users.selectExpr("'user' AS kind", "id").union(products.selectExpr("'product'", "id")).distinct()
-    return (
-        used.groupBy("source", "kind", "id")
-        .agg(F.count("*").alias("n_rows"))
-        .join(known, ["kind", "id"], "left_anti")
-        .select("source", "id", "n_rows")
+    # The sides of a union share its tasks by bytes. Uncounted, the many narrow log rows would crowd into one or two.
+    used = stack(
+        rows.dropna().groupBy("source", "kind", "id").agg(F.count("*").alias("n_rows"))
+        for rows in (in_transactions, in_logs)
     )
+    return used.join(known, ["kind", "id"], "left_anti").select("source", "id", "n_rows")
