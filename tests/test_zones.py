@@ -4,7 +4,17 @@ import json
 
 import pytest
 
-from tests.helpers import bag, data_files, frame_of, local, rows_of, stopping_at, transaction, write_files
+from tests.helpers import (
+    bag,
+    data_files,
+    frame_of,
+    local,
+    noting_shuffles,
+    rows_of,
+    stopping_at,
+    transaction,
+    write_files,
+)
 from zoneflow.datasets import LOGS, SOCIAL_POSTS, TRANSACTIONS, USER_ACTIONS
 from zoneflow.plans import cleanse, erase
 from zoneflow.plans.migrate import Migration
@@ -107,6 +117,20 @@ def test_erasure_removes_every_trace_and_nothing_else_despite_a_stop(spark, lake
     assert list(map(data_files, tables)) == after
 
 
+def test_erasure_shuffles_little_more_than_a_fingerprint_per_record(spark, lake):
+    records = [transaction(f"t{n % 1990}", f"2024-03-0{1 + n % 3}", user_id=str(n)) for n in range(2000)]
+    land(spark, lake, TRANSACTIONS, *records, transaction("t3", None), transaction(None), transaction(""))
+    before = bag(lake.cleansed.read("transactions"))
+    assert cleanse.rebuild(lake.raw, lake.cleansed, "transactions", sifted=True) == 2003
+    assert bag(lake.cleansed.read("transactions")) == before
+
+    with noting_shuffles(spark) as shuffled:
+        outcomes = erase.erase_users(lake, small_frame(spark, [(0,), (100,), (101,)], "user_id bigint"))
+    assert rows_of(outcomes)[0] == ("transactions", 3, 3, 0, 2000, 1989)
+    assert bag(lake.cleansed.read("transactions")) == bag(cleanse.CLEANERS["transactions"](lake.raw.read(TRANSACTIONS)))
+    assert sum(shuffled) < 1.2 * len(records)
+
+
 def test_erasure_fails_rather_than_overlook_an_unmigrated_folder(spark, lake):
     write_files(lake.raw.path, {"transactions/2024-03-01/transactions.csv": "user_id\n9\n"})
     with pytest.raises(RuntimeError, match="still name erased users"):

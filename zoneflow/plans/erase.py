@@ -1,6 +1,7 @@
 """Erasing users from the raw and cleansed zones, so that no rebuild brings their records back."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from zoneflow.datasets import LOGS, SOCIAL_POSTS, TRANSACTIONS, USER_ACTIONS, Feed
 from zoneflow.functions import log_lines
 from zoneflow.functions.values import as_integer
-from zoneflow.operators.cleansing import of_known_users
+from zoneflow.operators.cleansing import of_known_users, sifting_raw_rows
 from zoneflow.operators.joins import look_up, stack
-from zoneflow.plans.cleanse import CLEANERS
+from zoneflow.operators.sieve import sieve_of, sift
 from zoneflow.plans.lake import Lake
 from zoneflow.scratch import scratch_scope, store
 from zoneflow.session import run_together, small_frame
@@ -60,21 +61,24 @@ def erase_users(lake: Lake, users: DataFrame) -> DataFrame:
 def _erase(lake: Lake, feed: Feed, erased: DataFrame) -> Erased:
     raw, cleansed = lake.raw.table(feed), lake.cleansed.table(feed.topic)
     raw.recover()
-    marked = _marked(raw.read(), feed, erased).filter("is_erased OR erased_mentions IS NOT NULL")
+    records = raw.read()
+    per_list = store(_erased_per_list(records, erased), "mentions") if feed is SOCIAL_POSTS else None
+    _, suspects = _sifted(records, erased, per_list)
+    marked = suspects.filter("is_erased OR erased_mentions IS NOT NULL")
     n_users, n_deleted, n_edited, days = marked.agg(
         F.count_distinct(F.when(F.col("is_erased"), F.col("trace"))),
         F.count_if("is_erased"),
         F.count_if(~F.col("is_erased")),
         F.collect_set(raw.partition_name()),
     ).first()
-    raw.update(days, lambda rows: _scrubbed(rows, feed, erased))
+    replace(raw, rebalance=False).update(days, lambda rows: _scrubbed(rows, erased, per_list))
 
     remaining = lake.raw.read(feed)
     if lake.cleansed.has(feed.topic):
         cleansed.recover()
-        rebuilt = store(CLEANERS[feed.topic](remaining), "rebuilt")
-        changed = _differing_days(cleansed, rebuilt)
-        cleansed.update(changed, lambda _: rebuilt.filter(cleansed.partition_name().isin(changed)))
+        rebuilt = sifting_raw_rows(feed.topic, remaining).filter("is_kept")
+        # These days need no staged copy: after a stop, they differ from the rebuild again.
+        replace(cleansed, rebalance=False).overwrite_some(_differing_days(cleansed, rebuilt), rebuilt)
     counts = (_count_if_clean(rows, feed, erased) for rows in (remaining, cleansed.read()))
     return Erased(feed.dataset, n_users, n_deleted, n_edited, *counts)
 
@@ -92,27 +96,44 @@ def _traces(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.select(F.posexplode(F.concat(F.array(_user(rows)), *mentions)).alias("place", "trace"))
 
 
-def _marked(rows: DataFrame, feed: Feed, erased: DataFrame) -> DataFrame:
-    """Add whether a record's user ``is_erased`` and, if there are any, its ``erased_mentions``."""
-    marked = rows.withColumn("trace", _user(rows)).join(erased.withColumn("is_erased", F.lit(True)), "trace", "left")
-    marked = marked.fillna({"is_erased": False})
-    if feed is not SOCIAL_POSTS:
-        return marked.withColumn("erased_mentions", F.lit(None))
-    lists = rows.select(_list_key().alias("list"), F.explode("mentions").alias("trace")).join(erased, "trace")
-    per_list = lists.groupBy("list").agg(F.collect_set("trace").alias("erased_mentions"))
-    return look_up(marked.withColumn("list", _list_key()), per_list, "list", "left")
+def _erased_per_list(posts: DataFrame, erased: DataFrame) -> DataFrame:
+    """The ``erased_mentions`` of each ``list`` of mentions that has any."""
+    _, suspects = sift(
+        posts.select(_list_key().alias("list"), F.explode("mentions").alias("trace")),
+        F.xxhash64("trace"),
+        sieve_of(erased, F.xxhash64("trace")),
+    )
+    return suspects.join(erased, "trace").groupBy("list").agg(F.collect_set("trace").alias("erased_mentions"))
+
+
+def _sifted(rows: DataFrame, erased: DataFrame, per_list: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The records that surely stay as they are, unshuffled, and the others.
+
+    These say whether their user ``is_erased`` and, if there are any, their ``erased_mentions``.
+    """
+    untouched, suspects = sift(rows, F.xxhash64(_user(rows)), sieve_of(erased, F.xxhash64("trace")))
+    if per_list is None:
+        suspects = suspects.withColumn("erased_mentions", F.lit(None))
+    else:
+        untouched, mentioning = sift(untouched, F.xxhash64(_list_key()), sieve_of(per_list, F.xxhash64("list")))
+        suspects = look_up(suspects.union(mentioning).withColumn("list", _list_key()), per_list, "list", "left")
+    suspects = suspects.withColumn("trace", _user(rows))
+    marked = suspects.join(erased.withColumn("is_erased", F.lit(True)), "trace", "left")
+    return untouched, marked.fillna({"is_erased": False})
 
 
 def _list_key() -> Column:
     return F.sha2(F.to_json("mentions"), 256)
 
 
-def _scrubbed(rows: DataFrame, feed: Feed, erased: DataFrame) -> DataFrame:
-    kept = _marked(rows, feed, erased).filter("NOT is_erased")
-    if feed is not SOCIAL_POSTS:
-        return kept
-    others = "filter(mentions, id -> array_contains(erased_mentions, id) IS NOT TRUE)"
-    return kept.withColumn("mentions", F.expr(others))
+def _scrubbed(rows: DataFrame, erased: DataFrame, per_list: DataFrame | None) -> DataFrame:
+    """The records that remain, still grouped by day."""
+    untouched, suspects = _sifted(rows, erased, per_list)
+    kept = suspects.filter("NOT is_erased")
+    if per_list is not None:
+        others = "filter(mentions, id -> array_contains(erased_mentions, id) IS NOT TRUE)"
+        kept = kept.withColumn("mentions", F.expr(others))
+    return untouched.unionByName(kept.select(*rows.columns).hint("rebalance", "dt"))
 
 
 def _differing_days(table: Table, wanted: DataFrame) -> Collection[str]:

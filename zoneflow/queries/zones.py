@@ -85,7 +85,7 @@ def erase_deleted_users(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """What erasing the users who have no account any more takes out of each dataset, and what it leaves."""
     datasets = [feed.topic for feed in erase.PERSONAL_FEEDS]
     lake = lake_with_raw_zone(spark, snapshot_dir, *datasets)
-    run_together(spark, [partial(cleanse.rebuild, lake.raw, lake.cleansed, dataset) for dataset in datasets])
+    run_together(spark, [partial(cleanse.rebuild, lake.raw, lake.cleansed, name, sifted=True) for name in datasets])
     return erase.erase_users(lake, erase.users_without_account(lake, raw(spark, snapshot_dir, "users")))
 
 
