@@ -124,6 +124,18 @@ def noting_shuffles(spark):
         spark.conf.unset(setting)
 
 
+def rows_read(spark, job) -> int:
+    """How many rows the tasks of a job read. Rows that Spark has kept count once per batch of many."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    stages = {stage for ran in jobs for stage in ran.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _shuffled_rows(plan) -> int:
     name, children = plan.nodeName(), plan.children()
     if name == "AdaptiveSparkPlan":

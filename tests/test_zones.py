@@ -11,6 +11,7 @@ from tests.helpers import (
     local,
     noting_shuffles,
     rows_of,
+    rows_read,
     stopping_at,
     transaction,
     write_files,
@@ -131,6 +132,34 @@ def test_erasure_shuffles_little_more_than_a_fingerprint_per_record(spark, lake)
     assert sum(shuffled) < 1.2 * len(records)
 
 
+def test_erasure_and_a_sifted_rebuild_parse_the_raw_files_once_per_step(spark, lake):
+    records = [transaction(f"t{n % 1990}", f"2024-03-0{1 + n % 3}", user_id=str(n)) for n in range(2000)]
+    land(spark, lake, TRANSACTIONS, *records)
+    users = small_frame(spark, [(100,), (101,), (102,)], "user_id bigint")
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    n_read = rows_read(spark, lambda: cleanse.rebuild(lake.raw, lake.cleansed, "transactions", sifted=True))
+    assert n_read // len(records) == 1
+    # Raw: to find the days, to rewrite them and to read back. Once the staged copy. Cleansed: before and after.
+    assert rows_read(spark, lambda: erase.erase_users(lake, users)) // len(records) == 6
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
+def test_erasure_keeps_each_wrongly_suspected_record_once(spark, lake, monkeypatch):
+    monkeypatch.setattr("zoneflow.operators.sieve.WORDS", 1)
+    days = ["2024-03-01", "2024-03-02", "é", None]
+    staying = [transaction(key, day, user_id=user) for key in ("a", None) for day in days for user in ("1", None)] * 2
+    leaving = [transaction("a", day, user_id="100") for day in ("2024-03-01", "é", None)]
+    land(spark, lake, TRANSACTIONS, *staying, *leaving, {})
+    land(spark, lake, LOGS, {}, {}, {"date": "", "content": "user_id=100"})
+
+    outcomes = erase.erase_users(lake, spark.range(100, 400).toDF("user_id"))
+    assert rows_of(outcomes)[:2] == [("transactions", 1, 3, 0, 33, 2), ("logs", 1, 1, 0, 2, 1)]
+    expected = frame_of(spark, TRANSACTIONS.raw_types, [*staying, {}])
+    assert bag(lake.raw.read(TRANSACTIONS).drop("dt")) == bag(expected)
+    assert bag(lake.cleansed.read("transactions")) == bag(cleanse.CLEANERS["transactions"](expected))
+
+
 def test_erasure_fails_rather_than_overlook_an_unmigrated_folder(spark, lake):
     write_files(lake.raw.path, {"transactions/2024-03-01/transactions.csv": "user_id\n9\n"})
     with pytest.raises(RuntimeError, match="still name erased users"):

erase_deleted_users: parse the raw files once per step

Symptom: The query read 35.7 million rows for 2.5 million rows of input, and parsed the raw transactions 13 times.
Evidence: The event log showed a full scan for each side of every sieve, and the whole rebuild running twice, once to find the days that differ and once to write them.
Fix: The typed rows, the survivors of repeated keys and the records suspected of naming an erased user are kept on the executors' disks for the length of the job and reused.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2971 -> 1812 s, shuffle 2.92 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 27.77 -> 22.43 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 10707 -> 7143 s, shuffle 25.42 -> 17.13 GB, spill 0.00 -> 0.00 GB, read 173.93 -> 135.13 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 3026 -> 1944 s, shuffle 2.92 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 27.79 -> 22.38 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -17,7 +17,7 @@ from zoneflow.functions.times import as_timestamp, leading_date, post_time, utc_
 from zoneflow.functions.values import as_integer, as_number, evaluated_once, non_empty, present, trusted
 from zoneflow.operators.sieve import sieve_of, sift
 from zoneflow.operators.survivors import SurvivorRule
-from zoneflow.scratch import store
+from zoneflow.scratch import keep, store
 
 # What a missing or unreadable value becomes. Columns not named here stay null.
 TRANSACTION_DEFAULTS = {"user_id": UNKNOWN_USER, "total_amount": 0.0, "payment_method": "Unknown"}
@@ -197,6 +197,14 @@ def clean_users(raw: DataFrame) -> DataFrame:
     return USER_SURVIVOR.apply(users)
 
 
+def read_raw_rows(dataset: str, raw: DataFrame) -> DataFrame:
+    """Every record of a dataset of the raw zone as its cleaner reads it, repeats and undated ones included."""
+    if dataset == "logs":
+        return prepare_logs(raw)
+    read, _, _ = _rules_of(dataset)
+    return read(raw)
+
+
 def counting_raw_rows(dataset: str, raw: DataFrame) -> DataFrame:
     """Cleanse a dataset of the raw zone and, in the same pass, count in ``n_raw`` what each row stands for.
 
@@ -212,17 +220,21 @@ def counting_raw_rows(dataset: str, raw: DataFrame) -> DataFrame:
 def sifting_raw_rows(dataset: str, raw: DataFrame) -> DataFrame:
     """Like ``counting_raw_rows``, for rows that are read day by day and are to be written so without a shuffle.
 
-    Only the keys' fingerprints and the rows whose key may be repeated are shuffled, at the price of three scans. Any
-    number of rows may be not ``is_kept``. Log lines, hardly wider than a fingerprint, are simply shuffled.
+    Only the keys' fingerprints and the rows whose key may be repeated are shuffled. Any number of rows may be not
+    ``is_kept``. Log lines, hardly wider than a fingerprint, are simply shuffled.
+
+    The typed rows and the survivors are kept until the enclosing ``scratch_scope`` ends, so the raw files are parsed
+    once however often the result is used.
     """
+    # A rebalance within kept rows would not split a busy day, so it comes after them.
     if dataset == "logs":
-        return counting_raw_rows(dataset, raw).hint("rebalance", "date")
-    read, rule, is_kept = _rules_of(dataset)
-    rows, fingerprint = read(raw), F.xxhash64(*rule.key)
+        return keep(counting_raw_rows(dataset, raw)).hint("rebalance", "date")
+    _, rule, is_kept = _rules_of(dataset)
+    rows, fingerprint = keep(read_raw_rows(dataset, raw)), F.xxhash64(*rule.key)
     repeated = rows.groupBy(fingerprint.alias("fingerprint")).count().filter("count > 1")
     single, suspects = sift(rows, fingerprint, store(sieve_of(repeated, F.col("fingerprint")), "repeated"))
     single = single.withColumns({"n_raw": F.lit(1), "is_kept": is_kept})
-    return _counted_survivors(suspects, rule, is_kept).hint("rebalance", "date").unionByName(single)
+    return keep(_counted_survivors(suspects, rule, is_kept)).hint("rebalance", "date").unionByName(single)
 
 
 def _rules_of(dataset: str) -> tuple[Callable[[DataFrame], DataFrame], SurvivorRule, Column]:

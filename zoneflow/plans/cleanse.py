@@ -56,7 +56,7 @@ def rebuild_from(rows: DataFrame, cleansed: CleansedZone, dataset: str) -> bool:
 def rebuild(raw: RawZone, cleansed: CleansedZone, dataset: str, sifted: bool = False) -> int:
     """Like ``rebuild_from``, from all day folders of a raw dataset. Returns how many raw rows its one scan read.
 
-    ``sifted`` gives the same table and count with three scans and a fraction of the shuffle, for when disk is short.
+    ``sifted`` gives the same table and count from one local copy of the typed rows in place of two shuffles of them.
     """
     rows = raw.read(RAW_FEEDS[dataset])
     if _is_outage(rows, dataset):

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from zoneflow.datasets import LOGS, SOCIAL_POSTS, TRANSACTIONS, USER_ACTIONS, Feed
 from zoneflow.functions import log_lines
 from zoneflow.functions.values import as_integer
-from zoneflow.operators.cleansing import of_known_users, sifting_raw_rows
+from zoneflow.operators.cleansing import of_known_users, read_raw_rows, sifting_raw_rows
 from zoneflow.operators.joins import look_up, stack
 from zoneflow.operators.sieve import sieve_of, sift
 from zoneflow.plans.lake import Lake
-from zoneflow.scratch import scratch_scope, store
+from zoneflow.scratch import keep, scratch_scope, store
 from zoneflow.session import run_together, small_frame
 from zoneflow.sources.table import Table
 
@@ -64,22 +64,25 @@ def _erase(lake: Lake, feed: Feed, erased: DataFrame) -> Erased:
     records = raw.read()
     per_list = store(_erased_per_list(records, erased), "mentions") if feed is SOCIAL_POSTS else None
     _, suspects = _sifted(records, erased, per_list)
-    marked = suspects.filter("is_erased OR erased_mentions IS NOT NULL")
+    marked = keep(suspects).filter("is_erased OR erased_mentions IS NOT NULL")
     n_users, n_deleted, n_edited, days = marked.agg(
         F.count_distinct(F.when(F.col("is_erased"), F.col("trace"))),
         F.count_if("is_erased"),
         F.count_if(~F.col("is_erased")),
         F.collect_set(raw.partition_name()),
     ).first()
-    replace(raw, rebalance=False).update(days, lambda rows: _scrubbed(rows, erased, per_list))
+    suspects = suspects.filter(raw.partition_name().isin(days))
+    replace(raw, rebalance=False).update(days, lambda rows: _scrubbed(rows, suspects, erased, per_list))
 
-    remaining = lake.raw.read(feed)
+    read_back = remaining = lake.raw.read(feed)
     if lake.cleansed.has(feed.topic):
         cleansed.recover()
+        # The rebuild starts from these same rows, so one scan of the rewritten files serves it and the final check.
+        read_back = keep(read_raw_rows(feed.topic, remaining))
         rebuilt = sifting_raw_rows(feed.topic, remaining).filter("is_kept")
         # These days need no staged copy: after a stop, they differ from the rebuild again.
         replace(cleansed, rebalance=False).overwrite_some(_differing_days(cleansed, rebuilt), rebuilt)
-    counts = (_count_if_clean(rows, feed, erased) for rows in (remaining, cleansed.read()))
+    counts = (_count_if_clean(rows, feed, erased) for rows in (read_back, cleansed.read()))
     return Erased(feed.dataset, n_users, n_deleted, n_edited, *counts)
 
 
@@ -126,9 +129,9 @@ def _list_key() -> Column:
     return F.sha2(F.to_json("mentions"), 256)
 
 
-def _scrubbed(rows: DataFrame, erased: DataFrame, per_list: DataFrame | None) -> DataFrame:
-    """The records that remain, still grouped by day."""
-    untouched, suspects = _sifted(rows, erased, per_list)
+def _scrubbed(rows: DataFrame, suspects: DataFrame, erased: DataFrame, per_list: DataFrame | None) -> DataFrame:
+    """The records that remain, still grouped by day. ``suspects`` are those of them that were set aside before."""
+    untouched, _ = _sifted(rows, erased, per_list)
     kept = suspects.filter("NOT is_erased")
     if per_list is not None:
         others = "filter(mentions, id -> array_contains(erased_mentions, id) IS NOT TRUE)"

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.session import is_local
@@ -57,6 +58,19 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return Iterations(rows.sparkSession, purpose).advance(rows)
 
 
+def keep(rows: DataFrame) -> DataFrame:
+    """Compute rows once, when first used, for the rest of the enclosing ``scratch_scope``.
+
+    They stay partitioned as they are, on the executors' disks and not in their memory. Lost ones are computed again,
+    and so are all of them after a write to a table that they come from.
+    """
+    if not rows.storageLevel.useDisk:
+        rows.persist(StorageLevel.DISK_ONLY)
+        if cleanup := _scope.get():
+            cleanup.callback(rows.unpersist)
+    return rows
+
+
 class Iterations:
     """Stores the state of a loop as Parquet, each step in place of the one before.
 
