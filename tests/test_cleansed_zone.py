@@ -11,12 +11,13 @@ from tests.helpers import (
     noting_shuffles,
     raw_transactions,
     rows_of,
+    rows_read,
     stopping_at,
     transaction,
     write_files,
 )
 from zoneflow.datasets import LOGS, TRANSACTIONS
-from zoneflow.operators.cleansing import clean_logs, clean_transactions
+from zoneflow.operators.cleansing import TRANSACTION_SURVIVOR, clean_logs, clean_transactions
 from zoneflow.plans import cleanse, maintain, report
 from zoneflow.queries.inputs import cleansed
 from zoneflow.queries.reports import export_reports_json
@@ -130,6 +131,36 @@ def test_a_merge_shuffles_only_suspects_and_loses_none(spark, lake, monkeypatch,
     assert sum(shuffled) < most
 
 
+def test_a_merge_reads_the_table_once_to_search_it_and_once_to_rewrite_it(spark, lake):
+    stored = [transaction(f"t{n}", "2024-03-02") for n in range(2000)]
+    offered = raw_transactions(spark, transaction("t0"), transaction("new", "2024-03-09"))
+    cleanse.rebuild_from(raw_transactions(spark, *stored), lake.cleansed, "transactions")
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    # The third pass is over the staged copy.
+    assert rows_read(spark, lambda: maintain.merge_transactions(lake.cleansed, offered)) // len(stored) == 3
+    assert lake.cleansed.read("transactions").count() == len(stored) + 1
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
+@pytest.mark.parametrize("search", [None, ["2024-03-02", "2024-03-03"]])
+def test_a_merge_keeps_wrongly_suspected_rows_despite_a_stop(spark, lake, monkeypatch, search):
+    monkeypatch.setattr("zoneflow.operators.sieve.WORDS", 1)
+
+    def clean(*records):
+        return clean_transactions(raw_transactions(spark, *records))
+
+    table = lake.cleansed.table("transactions")
+    others = clean(transaction(None), transaction("a", "2024-03-02", user_id=None), transaction("b", "2024-03-03"))
+    others = others.union(others)
+    table.append(others.union(clean(*(transaction(f"t{n}", "2024-03-02") for n in range(300)))))
+    offered = clean(*(transaction(f"t{n}") for n in range(300)), transaction("new", "2024-03-03"))
+
+    with stopping_at(Table, "update"):
+        maintain.merge_survivors(table, TRANSACTION_SURVIVOR, offered, search)
+    maintain.merge_survivors(table, TRANSACTION_SURVIVOR, offered, search)
+    assert bag(table.read()) == bag(others.union(offered))
+
+
 def test_a_log_refresh_equals_a_rebuild_and_leaves_other_days(spark, lake):
     def lines(*pairs):
         return frame_of(spark, LOGS.raw_types, [{"date": day, "content": f"user_id={user}"} for day, user in pairs])

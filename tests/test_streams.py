@@ -61,6 +61,14 @@ def test_a_late_copy_moves_a_transaction_to_its_earlier_day(lake, deliver):
     assert job.quarantine.read().count() == 2
 
 
+def test_a_new_transaction_is_added_once_when_its_batch_stops_in_a_rewrite(lake, deliver):
+    job = LiveTransactions(lake.stream_folder("live"))
+    deliver(job, transactions=[transaction("moves", "2024-03-05")])
+    late = [transaction("moves"), transaction("new", "2024-03-09")]
+    deliver(job, (Table, "_overwrite_partitions"), transactions=late)
+    assert bag(job.result(), "transaction_id") == {("moves",): 1, ("new",): 1}
+
+
 def test_a_replaced_transaction_takes_its_count_along(lake, deliver):
     job = LiveTopProducts(lake.stream_folder("live"))
     deliver(job, transactions=[transaction("a", product_id=None), transaction("b"), transaction("b")])

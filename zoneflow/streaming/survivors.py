@@ -63,7 +63,7 @@ class LiveTransactions(StreamJob):
         self.quarantine.append(rows.filter(F.isnotnull("reason")), batch)
         survivors = rows.filter(F.isnull("reason"))
         search = days_to_search(self.table, survivors)
-        merge_survivors(self.table, cleansing.TRANSACTION_SURVIVOR, survivors, search)
+        merge_survivors(self.table, cleansing.TRANSACTION_SURVIVOR, survivors, search, batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
