@@ -19,6 +19,7 @@ from tests.helpers import (
 from zoneflow.datasets import LOGS, TRANSACTIONS
 from zoneflow.operators.cleansing import TRANSACTION_SURVIVOR, clean_logs, clean_transactions
 from zoneflow.plans import cleanse, maintain, report
+from zoneflow.plans.lake import run_lake
 from zoneflow.queries.inputs import cleansed
 from zoneflow.queries.reports import export_reports_json
 from zoneflow.sources.landing import LandingFolder
@@ -39,6 +40,26 @@ def test_one_datasets_trouble_does_not_stop_the_others(spark, lake):
     assert rows_of(lake.cleansed.read("logs"), "date") == [("earlier",)]
 
 
+def test_counting_rows_as_they_are_written_equals_reading_them_back(spark, lake):
+    days = ["2024-03-01", "01", "1", "é", "x/y", "", None]
+    lines = frame_of(spark, LOGS.raw_types, [{"date": day, "content": text} for day in days for text in (None, "")])
+    lake.raw.table(LOGS).append(lines.withColumn("dt", LOGS.day(lines["date"])))
+    lake.raw.table(TRANSACTIONS).append(raw_transactions(spark, transaction("a", "?"), transaction(None, None)))
+    for read_back in (False, True):
+        assert rows_of(cleanse.rebuild_zone(lake.raw, lake.cleansed, read_back=read_back)) == [
+            ("transactions", "written", 2, 0, 0),
+            ("ads", "skipped", 0, None, None),
+            ("logs", "written", 14, 6, 6),
+        ]
+
+
+def test_a_whole_run_reads_the_topics_and_each_zone_once(spark, landing, lake):
+    lines = [f"t{n},2024-03-01,7\n" for n in range(2000)]
+    write_files(landing.root, {"transactions.csv": "transaction_id,date,product_id\n" + "".join(lines)})
+    assert rows_read(spark, lambda: run_lake(landing, lake)) // len(lines) == 3
+    assert json.loads((lake.reports / "top-products.json").read_text()) == [{"product_id": "7", "count": 2000}]
+
+
 def test_a_file_with_other_columns_is_bound_by_name_in_any_folder(spark, lake, monkeypatch):
     slow, read = [], LandingFolder.records
     monkeypatch.setattr(LandingFolder, "records", lambda own, files: slow.extend(files.collect()) or read(own, files))

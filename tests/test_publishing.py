@@ -79,6 +79,19 @@ def test_only_new_and_modified_files_are_published_again(landing, lake):
     assert rows_of(publish.rejected_records(lake.topics), "path", "reason") == [("ads_empty.csv", "empty")]
 
 
+def test_a_scan_that_is_not_stopped_does_not_read_its_claims_back(landing, lake, monkeypatch):
+    tables, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda table, *args: tables.append(table.path.name) or read(table, *args))
+    write_files(landing.root, {"ads.csv": ONE_AD, "ads_empty.csv": "", "products.csv": ONE_AD})
+    publish.publish_changes(landing, lake.topics, lake.manifest)
+    assert tables == [lake.manifest.path.name]
+    assert sorted(rows_of(lake.manifest.read(), "path", "topic", "n_messages", "scan")) == [
+        ("ads.csv", "ads", 1, 1),
+        ("ads_empty.csv", "ads", 0, 1),
+        ("products.csv", None, 0, 1),
+    ]
+
+
 @pytest.mark.parametrize("call", [2, 3], ids=["before the messages", "before the manifest"])
 def test_a_stopped_scan_neither_loses_nor_repeats_a_file(landing, lake, call):
     write_files(landing.root, {"ads.csv": ONE_AD})
