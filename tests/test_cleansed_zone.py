@@ -16,7 +16,7 @@ from tests.helpers import (
     transaction,
     write_files,
 )
-from zoneflow.datasets import LOGS, TRANSACTIONS
+from zoneflow.datasets import LOGS, SOCIAL_POSTS, TRANSACTIONS
 from zoneflow.operators.cleansing import TRANSACTION_SURVIVOR, clean_logs, clean_transactions
 from zoneflow.plans import cleanse, maintain, report
 from zoneflow.plans.lake import run_lake
@@ -71,6 +71,21 @@ def test_a_file_with_other_columns_is_bound_by_name_in_any_folder(spark, lake, m
     assert [file.path for file in slow] == ["dt=2024-03-01/part-9.csv"]
 
 
+def test_own_post_files_take_sparks_reader_and_read_like_foreign_ones(spark, lake):
+    # These posts are made up for the test.
+    odd = {"content": 'é\r\n"\\|😀', "hashtags": ["", None, "NaN"], "mentions": [None, -1, 2**63 - 1], "timestamp": "0"}
+    posts = [odd, odd, {"post_id": "", "user_id": -(2**63), "content": "NaN", "mentions": [], "timestamp": ""}, {}]
+    rows = frame_of(spark, SOCIAL_POSTS.raw_types, posts)
+    rows = rows.select(SOCIAL_POSTS.day(rows["timestamp"]).alias("dt"), "*")
+    lake.raw.table(SOCIAL_POSTS).append(rows)
+    own = lake.raw.read(SOCIAL_POSTS)
+    assert "MapInArrow" not in own._jdf.queryExecution().executedPlan().toString()
+    assert bag(own) == bag(rows)
+
+    write_files(lake.raw.path, {"social_logs/1970-01-01/posts.json": json.dumps(posts)})
+    assert bag(lake.raw.read(SOCIAL_POSTS)) == bag(rows.union(rows))
+
+
 def test_a_bad_byte_is_replaced_in_either_layout(spark, lake):
     damaged = b"date,content\n2024-03-01,\xe9 user_id=1\n"
     table = lake.raw.table(LOGS)

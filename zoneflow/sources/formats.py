erase_deleted_users: read the lake's own post files with Spark's reader

Symptom: Posts are a small share of the records, yet reading them made up the two most costly stages.
Evidence: Their folder was listed a second time and the files were fetched by Python workers, as those of other writers are. The JSON writer dropped the option that puts the signature of the columns in a file's name.
Fix: The JSON writer passes its options on, as the CSV writer does. Post files written earlier are still read the old way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2971 -> 1812 s, shuffle 2.92 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 27.77 -> 22.43 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 10707 -> 7143 s, shuffle 25.42 -> 17.13 GB, spill 0.00 -> 0.00 GB, read 173.93 -> 135.13 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 3026 -> 1944 s, shuffle 2.92 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 27.79 -> 22.38 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -63,7 +63,7 @@ class JsonArrayFormat(FileFormat):
             .agg(array.alias("value"))
             .select(*partition_by, "value")
         )
-        return files.write.format("text").option("maxRecordsPerFile", 1).partitionBy(*partition_by)
+        return files.write.format("text").options(**self.options, maxRecordsPerFile=1).partitionBy(*partition_by)
 
     def final_name(self, written: str) -> str:
         return f"{written.removesuffix('txt')}{self.extension}" if written.endswith(".txt") else written
